@@ -2,11 +2,13 @@
 
 import math
 import uuid
+from collections import defaultdict
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -109,3 +111,47 @@ def add_clicks(data_dir, pairs):
 def physical_plan(frame):
     """The text of the plan that Spark would run."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def connected_sets(edges):
+    """The connected components of a small graph, by walking it."""
+    neighbors = defaultdict(set)
+    for a, b in edges:
+        neighbors[a].add(b)
+        neighbors[b].add(a)
+    while neighbors:
+        found, frontier = set(), {next(iter(neighbors))}
+        while frontier:
+            found |= frontier
+            frontier = set().union(*map(neighbors.pop, frontier)) - found
+        yield found
+
+
+def ridge(vectors, targets, regularisation):
+    """The minimiser of the squared errors plus regularisation * n * its squared length."""
+    vectors = np.array(vectors, float)
+    penalty = regularisation * len(vectors) * np.eye(vectors.shape[1])
+    return np.linalg.solve(vectors.T @ vectors + penalty, vectors.T @ np.array(targets, float))
+
+
+def logistic_optimum(features, labels, regularisation):
+    """Intercept and weights by Newton's method, each weight penalised on its feature's scale."""
+    design = np.column_stack([np.ones(len(labels)), features])
+    penalty = np.diag(regularisation * design.var(axis=0, ddof=1))
+    weights = np.zeros(design.shape[1])
+    for _ in range(30):
+        probabilities = 1 / (1 + np.exp(-design @ weights))
+        slope = design.T @ (probabilities - labels) / len(labels) + penalty @ weights
+        spread = np.asarray(probabilities * (1 - probabilities))[:, None]
+        weights -= np.linalg.solve(design.T @ (spread * design) / len(labels) + penalty, slope)
+    return weights[0], weights[1:]
+
+
+def mean_log_loss(labels, probabilities):
+    """The mean log loss of probabilities of class 1."""
+    return -np.mean(np.log(np.where(labels == 1, probabilities, 1 - probabilities)))
+
+
+def root_mean_square(errors):
+    """The root of the mean square."""
+    return math.sqrt(np.mean(np.square(np.asarray(errors, float))))
