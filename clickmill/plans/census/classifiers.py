@@ -1,4 +1,7 @@
-"""Classifiers for high income: boosted trees, logistic regression, and the two stacked."""
+"""Classifiers for high income: boosted trees, logistic regression, and the two stacked.
+
+Where there is no row to train on, all rows are kept and their scores are null.
+"""
 
 from typing import NamedTuple
 
@@ -30,6 +33,10 @@ from clickmill.storage.workspace import checkpoint
 LOGISTIC_SETTINGS = {"regParam": 0.01}
 
 
+class NoTrainingRows(ValueError):
+    """A model was to be published, but there is nothing to learn it from."""
+
+
 class IncomeModel(NamedTuple):
     """Boosted trees with the dictionary whose slots they were trained on."""
 
@@ -52,6 +59,10 @@ def with_prediction(scored: DataFrame) -> DataFrame:
     return scored.select("line_id", "label", "probability", prediction)
 
 
+def _unscored(vectors: DataFrame, **types: str) -> DataFrame:
+    return vectors.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
+
+
 def vectors_by_side(rows: DataFrame, side: Column) -> DataFrame:
     """Stored one-hot vectors with their ``side``; only training rows define the slots."""
     rows = checkpoint(rows.withColumn("side", side).drop("file_name", "label_text"))
@@ -62,26 +73,38 @@ def vectors_by_side(rows: DataFrame, side: Column) -> DataFrame:
 def train_trees_on_vectors(spark: SparkSession, source: str) -> DataFrame:
     """Boost trees on a folder of prepared vectors and score every row of it."""
     vectors = read_vectors(spark, source)
+    if vectors.isEmpty():
+        return with_prediction(_unscored(vectors, probability="double"))
     return with_prediction(with_probability(fit_trees(vectors), vectors))
 
 
 def score_with_logistic(vectors: DataFrame) -> DataFrame:
     """Fit logistic regression on the training side and add every row's ``probability``."""
-    model = fit_logistic(vectors.where(on_side(TRAIN)), LOGISTIC_SETTINGS)
-    return with_probability(model, vectors)
+    train = vectors.where(on_side(TRAIN))
+    if train.isEmpty():
+        return _unscored(vectors, probability="double")
+    return with_probability(fit_logistic(train, LOGISTIC_SETTINGS), vectors)
 
 
 def stack_trees_and_logistic(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Fit trees on a random 80%, then a logistic model on the leaves that these rows reach."""
     vectors = vectors_by_side(rows, random_side("line_id", seed=seed))
-    trees = fit_trees(vectors.where(on_side(TRAIN)))
-    return score_with_logistic(checkpoint(leaves_as_features(trees, vectors))).drop("features")
+    train = vectors.where(on_side(TRAIN))
+    if train.isEmpty():
+        leaves = _unscored(vectors, leaves="array<int>")
+    else:
+        leaves = checkpoint(leaves_as_features(fit_trees(train), vectors))
+    return score_with_logistic(leaves).drop("features")
 
 
 def score_after_each_tree(spark: SparkSession, source: str) -> StagedScores:
     """Boost trees on the base files and measure each added tree's effect on the later files."""
     vectors = vectors_by_side(clean_rows(read_lines(spark, source)), side_where(is_base_file()))
-    staged = with_staged_log_odds(fit_trees(vectors.where(on_side(TRAIN))), vectors)
+    train = vectors.where(on_side(TRAIN))
+    if train.isEmpty():
+        staged = _unscored(vectors, log_odds="array<double>")
+    else:
+        staged = with_staged_log_odds(fit_trees(train), vectors)
     loss = log_loss(F.col("label"), F.col("stage_odds"))
     losses = checkpoint(
         staged.select("side", "label", F.posexplode("log_odds").alias("stage", "stage_odds"))
@@ -99,6 +122,8 @@ def train_income_model(spark: SparkSession, source: str, model_folder: str) -> s
     base_lines = read_lines(spark, source).where(is_base_file())
     rows = checkpoint(clean_rows(base_lines).drop("file_name", "label_text"))
     encoder = LAYOUT.fit(rows)
+    if encoder.dictionary.rows == 0:
+        raise NoTrainingRows(f"{source} has no complete line in a base file")
     trees = fit_trees(checkpoint(labelled_vectors(encoder.encode(rows))))
     with new_folder(spark, next_version(spark, model_folder)) as version:
         concurrently(

@@ -9,6 +9,11 @@ from clickmill.plans.census.cleaning import NUMERIC_FIELDS
 from clickmill.sources.tables import small_table
 from clickmill.storage.workspace import checkpoint
 
+NODES_SCHEMA = (
+    "tree_no int, node_no int, rule string, row_count bigint, field string, category string, "
+    "threshold double, gain double, field_importance double, log_odds double"
+)
+
 
 def explain_income_model(spark: SparkSession, model_folder: str) -> DataFrame:
     """List every node of a saved income model with the rule that leads to it.

@@ -7,7 +7,7 @@ from clickmill.functions.splits import TRAIN
 from clickmill.functions.vectors import sparse_parts
 from clickmill.plans.census import classifiers, cleaning, explanation, features
 from clickmill.sources.lines import read_lines
-from clickmill.sources.tables import table_path
+from clickmill.sources.tables import empty_table, table_path
 from clickmill.storage.workspace import scratch_path
 
 
@@ -87,5 +87,8 @@ def boosting_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules of trees boosted on the base files, with the importance of each tested field."""
     folder = scratch_path(spark, "income-model")
-    classifiers.train_income_model(spark, _source(data_dir), folder)
+    try:
+        classifiers.train_income_model(spark, _source(data_dir), folder)
+    except classifiers.NoTrainingRows:
+        return empty_table(spark, explanation.NODES_SCHEMA)
     return explanation.explain_income_model(spark, folder)

@@ -72,7 +72,8 @@ def frequent_users(events: DataFrame, share: float = 0.001) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(login_user_id, {tracked})").alias("summary"),
         )
     )
-    overall = groups.agg(
+    # Summaries cannot be combined from nothing, and a grouping gives no row in that case.
+    overall = groups.groupBy(F.lit(True)).agg(
         F.sum("events").alias("events"),
         F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"),
     )

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickmill.plans.census.classifiers import train_income_model
 from clickmill.plans.census.features import BASE_FILE_PREFIX
-from clickmill.sources.tables import table_path
+from clickmill.sources.lines import read_lines
+from clickmill.sources.tables import empty_table, table_path
 from clickmill.storage.workspace import scratch_path
 from clickmill.streaming import (
     archive,
@@ -137,8 +138,10 @@ def event_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def census_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later census files, scored as a stream by a model trained on the base files."""
-    model_folder = scratch_path(spark, "income-model")
-    train_income_model(spark, table_path(data_dir, "census_lines"), model_folder)
+    source, model_folder = table_path(data_dir, "census_lines"), scratch_path(spark, "income-model")
+    if read_lines(spark, source).isEmpty():
+        return empty_table(spark, scoring.SCORES_SCHEMA).drop("file_name", "line")
+    train_income_model(spark, source, model_folder)
     options = {"model_folder": model_folder, "skip_prefix": BASE_FILE_PREFIX}
     target = _drain(scoring.score_census_files, spark, data_dir, "census_lines", **options)
     return scoring.read_scores(spark, target).drop("file_name", "line")

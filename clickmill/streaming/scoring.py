@@ -11,7 +11,7 @@ from clickmill.sources.streams import watch_lines
 from clickmill.storage.batches import append_batch, read_batches
 from clickmill.streaming.runner import BATCH_INTERVAL, start_stream
 
-_SCHEMA = (
+SCORES_SCHEMA = (
     "line_id bigint, file_name string, line string, status string, label double, probability double"
 )
 
@@ -55,4 +55,4 @@ def score_census_files(
 
 def read_scores(spark: SparkSession, target: str) -> DataFrame:
     """What ``score_census_files`` has written."""
-    return read_batches(spark, target, _SCHEMA)
+    return read_batches(spark, target, SCORES_SCHEMA)

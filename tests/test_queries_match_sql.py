@@ -2,6 +2,7 @@
 
 import pytest
 
+from clickmill.cli import named_queries
 from clickmill.plans.census import queries as census
 from clickmill.plans.census import sql as census_sql
 from clickmill.plans.events import queries as events
@@ -121,3 +122,15 @@ def test_on_empty_tables(spark, empty_dir, query):
 @pytest.mark.parametrize("query", SIZE_DEPENDENT_QUERIES, ids=query_name)
 def test_with_the_plans_for_large_tables(spark, small_dir, query):
     assert_same_rows(query(spark, small_dir), run_sql(QUERIES_WITH_SQL[query], small_dir))
+
+
+@pytest.mark.parametrize(
+    "query", [q for q in named_queries().values() if q not in QUERIES_WITH_SQL], ids=query_name
+)
+def test_the_other_queries_cope_with_empty_tables(spark, empty_dir, query):
+    fixed_rows = {
+        movies.parameter_search: 6,
+        movies.training_convergence: 5,
+        streams.topic_live_batches: 2,
+    }
+    assert len(query(spark, empty_dir).collect()) == fixed_rows.get(query, 0)
