@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmill.plans import adhoc
-from clickmill.plans.census import classifiers, explanation, features
+from clickmill.plans.census import classifiers, comparison, explanation, features
 from clickmill.plans.events import estimates
 from clickmill.plans.exports import jobs as exports
-from clickmill.plans.goods import ids, rating_table
+from clickmill.plans.goods import backtest, clicks, ids, rating_table
 from clickmill.plans.goods import training as goods
 from clickmill.plans.movies import loading
 from clickmill.plans.movies import training as movies
@@ -69,9 +69,12 @@ JOBS: Mapping[str, Callable[..., Any]] = {
     "active-users": estimates.estimate_active_users,
     "write-ids": ids.write_id_tables,
     "merge-ids": ids.merge_new_codes,
+    "combine-ratings": clicks.combine_ratings,
     "merge-daily-clicks": rating_table.merge_daily_clicks,
     "train-goods": goods.train_recommender,
     "retrain-goods": goods.retrain_recommender,
+    "refresh-goods": goods.refresh_recommender,
+    "compare-recommenders": backtest.compare_recommenders,
     "serve-goods": lists.serve_recommendations,
     "quarantine-ratings": loading.quarantine_bad_lines,
     "load-ratings": loading.load_flawless_files,
@@ -84,6 +87,7 @@ JOBS: Mapping[str, Callable[..., Any]] = {
     "encode-census": features.encode_later_files,
     "train-trees": classifiers.train_trees_on_vectors,
     "count-useful-trees": classifiers.score_after_each_tree,
+    "compare-classifiers": comparison.compare_classifiers,
     "train-income-model": classifiers.train_income_model,
     "explain-income-model": explanation.explain_income_model,
     "compare-overrides": points.compare_overrides,

@@ -43,6 +43,11 @@ def with_json(frame: DataFrame, text: Column, name: str, arrays: bool = False) -
     return with_columns_once(frame, {name: F.when(opens_well, value)})
 
 
+def may_hold_string(text: Column, value: str) -> Column:
+    """A cheap test that spares parsing: JSON holds a string only as it is or with escapes."""
+    return text.contains(value) | text.contains("\\")
+
+
 def _typed_member(document: Column, path: str, sql_type: str) -> Column:
     member = F.try_variant_get(document, f"$.{path}", "variant")
     return F.when(F.schema_of_variant(member) == sql_type, member.try_cast(sql_type))

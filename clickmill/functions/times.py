@@ -3,11 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def as_utc(instant: Column) -> Column:
     """An instant as the UTC time without a zone that all tables use."""
     since_epoch = F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
+    return F.expr(_EPOCH) + since_epoch
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:
@@ -15,6 +17,11 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("bigint")
 
 
+def hour_number(time: Column) -> Column:
+    """The hours since 1970. Parquet skips row groups by such a number, but not by such a time."""
+    return F.floor(seconds_between(F.expr(_EPOCH), time) / 3600)
+
+
 def floor_time(time: Column, seconds: int) -> Column:
     """The start of the period that holds ``time``, periods being counted from midnight."""
     midnight = time.cast("date").cast("timestamp_ntz")

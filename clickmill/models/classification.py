@@ -1,12 +1,25 @@
-"""What the two-class MLlib models have in common."""
+"""What all two-class models have in common: probabilities and measures of quality."""
 
 from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickmill.functions.metrics import accuracy, log_loss
+from clickmill.operators.roc import roc_area
+
 
 def with_probability(model: ProbabilisticClassificationModel, rows: DataFrame) -> DataFrame:
     """Add the ``probability`` of class 1 that the model gives ``features``."""
     probability = vector_to_array(F.col(model.getProbabilityCol()))[1]
     return model.transform(rows).select(*rows.columns, probability.alias("probability"))
+
+
+def quality_by_group(scored: DataFrame, group: str, label: str) -> DataFrame:
+    """Accuracy, unclipped log loss and exact ROC area from ``prediction`` and ``log_odds``."""
+    means = scored.groupBy(group).agg(
+        F.count("*").alias("row_count"),
+        accuracy(F.col(label), F.col("prediction")).alias("accuracy"),
+        F.avg(log_loss(F.col(label), F.col("log_odds"))).alias("log_loss"),
+    )
+    return means.join(roc_area(scored, group, label, "log_odds"), group)

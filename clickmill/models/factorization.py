@@ -1,8 +1,8 @@
 """Matrix factorisation by alternating least squares (ALS).
 
 Ratings are rows of ``user_id``, ``item_id`` and ``rating``. MLlib's trainer is used wherever it
-can be. It needs 32-bit ids and holds all ratings of a user or item in one task, so beyond that the
-same objective is minimised with aggregations, which have neither limit.
+can be. It needs 32-bit ids, holds all ratings of a user or item in one task and always starts at
+random. Beyond that the same objective is minimised with aggregations, which have no such limits.
 """
 
 import math
@@ -12,14 +12,14 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions import metrics
 from clickmill.functions.splits import DEFAULT_SEED
 from clickmill.functions.vectors import dot
 from clickmill.operators.least_squares import gram_matrix, solve_per_key
-from clickmill.operators.lookup import lookup
+from clickmill.operators.lookup import RepeatedLookup, lookup
 from clickmill.operators.search import top_scores
 from clickmill.operators.sizing import Sized, materialize
 from clickmill.session import concurrently, task_rows
@@ -73,6 +73,10 @@ class FactorModel:
         """The best items for every user, or for each ``user_id`` in ``users``."""
         return top_scores(_among(self.users, users, "user_id"), self.items, limit)
 
+    def top_unrated_items(self, ratings: DataFrame, users: DataFrame, limit: int) -> DataFrame:
+        """For each ``user_id`` in ``users``, the best items that they have no rating of."""
+        return top_scores(_among(self.users, users, "user_id"), self.items, limit, ratings)
+
     def top_users(self, limit: int = LIST_LENGTH, items: DataFrame | None = None) -> DataFrame:
         """The best users for every item, or for each ``item_id`` in ``items``."""
         return top_scores(_among(self.items, items, "item_id"), self.users, limit)
@@ -93,8 +97,13 @@ def mllib_factors(model: ALSModel) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def fit_factors(ratings: DataFrame, settings: AlsSettings) -> FactorModel:
-    """Factorise the ratings, which are read several times and should be stored."""
+def fit_factors(
+    ratings: DataFrame, settings: AlsSettings, earlier_items: DataFrame | None = None
+) -> FactorModel:
+    """Factorise the ratings, which are read several times and should be stored.
+
+    Items with ``features`` in ``earlier_items`` start from these instead of from a random draw.
+    """
     spark = ratings.sparkSession
     ids = ratings.select(F.posexplode(F.array("user_id", "item_id")).alias("side", "id"))
     count, heaviest, ids_fit = (
@@ -106,10 +115,10 @@ def fit_factors(ratings: DataFrame, settings: AlsSettings) -> FactorModel:
     if not count:
         tables = (empty_table(spark, SCHEMAS[name]) for name in ("user_factors", "goods_factors"))
         return FactorModel(*(Sized(table, 0, 0) for table in tables), settings.rank)
-    if ids_fit and heaviest <= task_rows(spark):
+    if ids_fit and heaviest <= task_rows(spark) and earlier_items is None:
         factors = _fit_with_mllib(ratings, settings, count)
     else:
-        factors = _fit_with_aggregations(ratings, settings)
+        factors = _fit_with_aggregations(ratings, settings, earlier_items)
     users, items = concurrently(spark, *(partial(materialize, table) for table in factors))
     return FactorModel(users, items, settings.rank)
 
@@ -137,12 +146,20 @@ def _fit_with_mllib(
 
 
 def _fit_with_aggregations(
-    ratings: DataFrame, settings: AlsSettings
+    ratings: DataFrame, settings: AlsSettings, earlier_items: DataFrame | None
 ) -> tuple[DataFrame, DataFrame]:
-    def drawn(item: Column, component: int) -> Column:
-        return F.pmod(F.xxhash64(F.lit(settings.seed), F.lit(component), item), 1024) / 1024
+    def start(items: DataFrame) -> DataFrame:
+        draws = (
+            F.pmod(F.xxhash64(F.lit(settings.seed), F.lit(component), "item_id"), 1024) / 1024
+            for component in range(1, settings.rank + 1)
+        )
+        features = F.array(*draws)
+        if earlier_items is not None:
+            items = items.join(earlier_items, "item_id", "left")
+            features = F.coalesce("features", features)
+        return items.withColumn("features", features)
 
-    ((users, items),) = deque(alternate(ratings, settings, drawn), maxlen=1)
+    ((users, items),) = deque(alternate(ratings, settings, start), maxlen=1)
     features = F.col("features").cast("array<float>")
     return (
         users.frame.select(F.col("user_id").cast("bigint"), features),
@@ -151,12 +168,12 @@ def _fit_with_aggregations(
 
 
 def alternate(
-    ratings: DataFrame, settings: AlsSettings, start: Callable[[Column, int], Column]
+    ratings: DataFrame, settings: AlsSettings, start: Callable[[DataFrame], DataFrame]
 ) -> Iterator[tuple[Sized, Sized]]:
     """Yield the users' and the items' results of ``solve_per_key`` after each iteration.
 
-    ``start`` gives an item's initial component from its id and the component's number from 1.
-    Nothing is random and all arithmetic is in doubles.
+    ``start`` adds the initial ``features`` to a table of ``item_id``. Nothing here is random, and
+    all arithmetic is in doubles.
     """
     rating = F.col("rating").cast("double")
     weight, target = (rating, 1 + rating) if settings.implicit else (F.lit(1.0), rating)
@@ -171,16 +188,15 @@ def alternate(
         .repartitionByRange("user_id", "item_id")
     )
 
-    def solve(key: str, other_key: str, others: Sized) -> Sized:
-        rows = lookup(pairs, {other_key: others.select(other_key, "features")})
+    def solve(key: str, rated: RepeatedLookup, others: Sized) -> Sized:
         unrated = gram_matrix(others.frame, settings.rank) if settings.implicit else 0.0
         return materialize(
-            solve_per_key(rows, key, settings.rank, settings.regularisation, unrated)
+            solve_per_key(rated.join(others), key, settings.rank, settings.regularisation, unrated)
         )
 
-    first = F.array(*(start(F.col("item_id"), number + 1) for number in range(settings.rank)))
-    items = materialize(pairs.select("item_id").distinct().withColumn("features", first))
-    for _ in range(settings.iterations):
-        users = solve("user_id", "item_id", items)
-        items = solve("item_id", "user_id", users)
-        yield users, items
+    items = materialize(start(pairs.select("item_id").distinct()))
+    with RepeatedLookup(pairs, "user_id") as by_user, RepeatedLookup(pairs, "item_id") as by_item:
+        for _ in range(settings.iterations):
+            users = solve("user_id", by_item, items.select("item_id", "features"))
+            items = solve("item_id", by_user, users.select("user_id", "features"))
+            yield users, items

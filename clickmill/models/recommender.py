@@ -1,7 +1,7 @@
 """A saved goods recommender: factors by id, and the tables that turn codes into these ids."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml.recommendation import ALSModel
@@ -12,7 +12,7 @@ from clickmill.functions.vectors import is_finite_vector
 from clickmill.models.factorization import RANK, FactorModel, mllib_factors
 from clickmill.operators.sizing import measure
 from clickmill.session import concurrently
-from clickmill.sources.tables import read_table, table_path
+from clickmill.sources.tables import read_table, small_table, table_path
 from clickmill.storage.folders import exists
 from clickmill.storage.versions import current_version, publish_tables
 
@@ -38,7 +38,8 @@ class Recommender:
         """
         folder = current_version(spark, folder)
         if not exists(spark, f"{folder}/model/metadata"):
-            return cls(*(read_table(spark, folder, name) for name in _TABLES))
+            tables = (read_table(spark, folder, name) for name in _TABLES)
+            return cls(*tables, _saved_rank(spark, folder))
 
         def id_table(kind: str) -> DataFrame:
             return spark.read.parquet(table_path(folder, f"{kind}s")).select(
@@ -51,12 +52,25 @@ class Recommender:
 
     def publish(self, folder: str, reports: Mapping[str, DataFrame] | None = None) -> "Recommender":
         """Save all tables as one new version of ``folder`` and return it as loaded back."""
+        spark = self.saved_users.sparkSession
         tables = {name: getattr(self, name) for name in _TABLES}
-        stored = publish_tables(
-            self.saved_users.sparkSession, folder, {**tables, **(reports or {})}
-        )
+        if self.rank != RANK:
+            tables["rank"] = small_table(spark, [(self.rank,)], "rank int")
+        stored = publish_tables(spark, folder, {**tables, **(reports or {})})
         return Recommender(*(stored[name] for name in _TABLES), self.rank)
 
+    def updated(self, model: FactorModel) -> "Recommender":
+        """The recommender with the model's factors in place of those it has for the same ids."""
+
+        def merge(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+            return new.unionByName(old.join(new, key, "left_anti"))
+
+        return replace(
+            self,
+            user_factors=merge(self.user_factors, model.users.frame, "user_id"),
+            goods_factors=merge(self.goods_factors, model.items.frame, "item_id"),
+        )
+
     def user_vectors(self) -> DataFrame:
         """``user_id`` and ``features`` of the users whose factors are usable."""
         return self.user_factors.where(is_finite_vector(F.col("features"), self.rank))
@@ -78,3 +92,9 @@ class Recommender:
         vectors = (self.user_vectors(), self.item_vectors())
         sized = concurrently(vectors[0].sparkSession, *(partial(measure, side) for side in vectors))
         return FactorModel(*sized, self.rank)
+
+
+def _saved_rank(spark: SparkSession, folder: str) -> int:
+    """The length of the vectors, which a version records only if it is not the usual one."""
+    path = table_path(folder, "rank")
+    return spark.read.parquet(path).first()["rank"] if exists(spark, path) else RANK

@@ -1,50 +1,105 @@
-"""Join facts with tables that have one row per key, however large or skewed they are."""
+"""Join facts with tables that have one or a few rows per key, however large or skewed they are.
 
-from collections.abc import Mapping, Sequence
+A table that was measured small is broadcast. With a larger one, the facts of each hot key are cut
+into pieces by a salt, and every piece meets its own copy of the key's rows.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.operators.sizing import Sized
-from clickmill.session import shuffle_partitions
+from clickmill.session import shuffle_partitions, task_rows
+from clickmill.storage.workspace import checkpoint
+
+# Pieces land on partitions at random, so they are kept well below what a task can take.
+_PIECES_PER_TASK = 16
 
-# The smallest share of rows that Spark's frequent-items pass can look for.
-_SMALLEST_HOT_SHARE = 1e-4
+# A key that is not among this many of the most frequent holds under 0.01% of the facts.
+_MOST_HOT_KEYS = 10_000
 
 
-def lookup(facts: DataFrame, tables: Mapping[str, Sized], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, tables: Mapping[str, Sized], how: str = "inner", costly: bool = False
+) -> DataFrame:
     """Join ``facts`` with each table on the column that it is listed under.
 
-    A table that was measured small is broadcast. With a larger one, facts of keys frequent enough
-    to fill a partition alone are spread over many tasks, each with a copy of the key's row.
-    ``how`` is inner, left, left_semi or left_anti.
+    ``how`` is inner, left, left_semi or left_anti. Finding the hot keys for a large table reads
+    the facts once more, so in that case facts that are ``costly`` to compute are stored first.
     """
-    hot = _hot_key_hashes(facts, [key for key, table in tables.items() if not table.fits_broadcast])
+    large = [key for key, table in tables.items() if not table.fits_broadcast]
+    if large and costly:
+        facts = checkpoint(facts)
+    saltings = {key: _Salting(facts, key) for key in large}
     for key, table in tables.items():
-        if table.fits_broadcast:
-            facts = facts.join(F.broadcast(table.frame), key, how)
-        elif hot.get(key):
-            facts = _salted_join(facts, table.frame, key, hot[key], how)
+        if key in saltings:
+            facts = saltings[key].join(saltings[key].salted(facts), table.frame, how)
         else:
-            facts = facts.join(table.frame, key, how)
+            facts = facts.join(table.hinted, key, how)
     return facts
 
 
-def _hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> dict[str, list[int]]:
-    """For each key column the hashes of at most 10,000 values, all frequent ones among them."""
-    if not keys or facts.isStreaming:
-        return {}
-    share = max(_SMALLEST_HOT_SHARE, 0.5 / shuffle_partitions(facts.sparkSession))
-    hashes = facts.select(*(F.xxhash64(key).alias(key) for key in keys))
-    return dict(zip(keys, hashes.stat.freqItems(list(keys), share).first()))
+class RepeatedLookup(AbstractContextManager):
+    """Stored facts that an iterative job joins with one version of a table after another.
 
+    When the first table is too large to broadcast, the facts are salted, partitioned and sorted
+    for the join and cached like that. From then on only the tables are shuffled.
+    """
 
-def _salted_join(
-    facts: DataFrame, table: DataFrame, key: str, hot_hashes: Sequence[int], how: str
-) -> DataFrame:
-    is_hot = F.expr(f"xxhash64(`{key}`) IN ({', '.join(map(str, hot_hashes))})")
-    salts = F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
-    # The partition id parts even identical rows; any salt finds its match.
-    salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), "*"), salts))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    def __init__(self, facts: DataFrame, key: str):
+        self._facts = facts
+        self._key = key
+        self._salting: _Salting | None = None
+        self._placed: DataFrame | None = None
+
+    def join(self, table: Sized) -> DataFrame:
+        """The inner join of the facts with the table."""
+        if table.fits_broadcast:
+            return self._facts.join(table.hinted, self._key)
+        if self._placed is None:
+            self._salting = _Salting(self._facts, self._key)
+            keys, partitions = self._salting.join_keys, shuffle_partitions(self._facts.sparkSession)
+            partitioned = self._salting.salted(self._facts).repartition(partitions, *keys)
+            self._placed = partitioned.sortWithinPartitions(keys).persist()
+        return self._salting.join(self._placed, table.frame, "inner")
+
+    def __exit__(self, *failure: object) -> None:
+        if self._placed is not None:
+            self._placed.unpersist()
+
+
+class _Salting:
+    """The way in which the hot keys of some facts are cut into pieces."""
+
+    def __init__(self, facts: DataFrame, key: str):
+        self._hash = F.xxhash64(key).alias("_hash")
+        self._pieces = _pieces_by_hash(facts.select(self._hash))
+        self.join_keys = [key, "_salt"]
+
+    def salted(self, facts: DataFrame) -> DataFrame:
+        """The facts with the number of their piece."""
+        # The partition id parts even identical rows; any salt finds its match.
+        salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), self._pieces)
+        return facts.select("*", self._hash).withColumn("_salt", salt).drop("_hash")
+
+    def join(self, salted: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        """Join salted facts with a copy of the table's rows for each piece."""
+        salts = F.explode(F.sequence(F.lit(0), self._pieces - 1))
+        copies = table.select("*", self._hash).withColumn("_salt", salts).drop("_hash")
+        return salted.join(copies, self.join_keys, how).drop("_salt")
+
+
+def _pieces_by_hash(hashes: DataFrame) -> Column:
+    """The number of pieces for a ``_hash``: a power of two, so that few sets need to be probed."""
+    spark = hashes.sparkSession
+    piece_rows = max(1, task_rows(spark) // _PIECES_PER_TASK)
+    hot = hashes.groupBy("_hash").count().where(F.col("count") > piece_rows)
+    hottest = hot.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS)
+    sets = hottest.groupBy(F.ceil(F.log2(F.col("count") / piece_rows))).agg(F.collect_list("_hash"))
+    pieces, most_pieces = F.lit(1), _PIECES_PER_TASK * shuffle_partitions(spark)
+    for doublings, members in sorted(sets.collect()):
+        is_member = F.expr(f"_hash IN ({', '.join(map(str, members))})")
+        pieces = F.when(is_member, min(2**doublings, most_pieces)).otherwise(pieces)
+    return pieces

@@ -22,3 +22,10 @@ def top_overall(frame: DataFrame, order: Sequence[Column | str], limit: int) ->
     """The first ``limit`` rows of the table; only these reach the window that ranks them."""
     leaders = frame.orderBy(*order).limit(limit)
     return leaders.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+
+
+def gather_lists(ranked: DataFrame, keys: Sequence[str], **lists: str) -> DataFrame:
+    """One row per top list, with an array in the order of ``rank`` for each ``name=column``."""
+    entries = F.sort_array(F.collect_list(F.struct("rank", *lists.values())))
+    arrays = (F.col("entries")[column].alias(name) for name, column in lists.items())
+    return ranked.groupBy(*keys).agg(entries.alias("entries")).select(*keys, *arrays)

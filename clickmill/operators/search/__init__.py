@@ -1,8 +1,8 @@
 """For every query vector, the candidate vectors with the highest dot product.
 
-Queries and candidates are tables of an integer id and ``features``. Results have both ids, under
-their own column names, with ``rank`` and ``score``; ties go to the smaller candidate id. Scores
-are computed in blocks inside tasks, and only the winners ever become rows.
+Queries and candidates are tables that start with an integer id and have ``features``. A result row
+has all other columns of its query, then ``rank``, the candidate's id and ``score``; ties go to the
+smaller id. Scores are computed in blocks inside tasks, and only the winners ever become rows.
 """
 
 from clickmill.operators.search.approximate import approximate_top_scores

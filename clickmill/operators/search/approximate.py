@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.operators.arrays import to_matrix
-from clickmill.operators.lookup import lookup
 from clickmill.operators.search.cells import (
     CellIndex,
     best_cells,
@@ -17,8 +16,15 @@ from clickmill.operators.search.cells import (
     sample_vectors,
 )
 from clickmill.operators.search.exact import top_scores
-from clickmill.operators.search.frames import best_hits, spread_against, with_id_as, with_own_ids
-from clickmill.operators.search.leaders import HITS_SCHEMA, Leaders, make_tiles
+from clickmill.operators.search.frames import (
+    as_candidates,
+    as_queries,
+    best_hits,
+    hits_schema,
+    spread_against,
+    with_own_columns,
+)
+from clickmill.operators.search.leaders import Leaders, make_tiles
 from clickmill.operators.sizing import Sized, materialize
 
 _CALIBRATION_QUERIES = 1024
@@ -34,11 +40,11 @@ def approximate_top_scores(
     """
     if candidates.rows <= limit:
         return top_scores(queries, candidates, limit)
-    askers, offers = with_id_as(queries, "query"), with_id_as(candidates, "candidate")
+    askers, offers = as_queries(queries), as_candidates(candidates)
     centres = choose_centres(offers)
     visits = _visits_needed(askers, offers, centres, limit, recall)
     search = _search_broadcast_cells if offers.fits_broadcast else _search_shuffled_cells
-    return with_own_ids(search(askers, offers, centres, visits, limit), queries, candidates)
+    return with_own_columns(search(askers, offers, centres, visits, limit), candidates)
 
 
 def _visits_needed(
@@ -49,9 +55,7 @@ def _visits_needed(
     sample = materialize(sample_vectors(telling, "query", _CALIBRATION_QUERIES))
     if sample.rows == 0:
         return 1
-    hits = lookup(
-        top_scores(sample, candidates, limit), {"query": sample.select("query", asked="features")}
-    )
+    hits = top_scores(sample.select("query", "features", asked="features"), candidates, limit)
     # There are at most ``limit`` hits for each of the sample's fixed number of queries.
     pairs = candidates.frame.join(F.broadcast(hits), "candidate").toArrow()
     appeal = to_matrix(pairs["asked"]) @ centres.T
@@ -77,9 +81,9 @@ def _search_broadcast_cells(
             visited = best_cells(leaders.vectors, centres, sizes, visits, limit)
             for cell, tiles in enumerate(tiles_by_cell.value):
                 leaders.offer(tiles, np.flatnonzero(visited[:, cell]))
-            yield leaders.hits()
+            yield from leaders.hits().to_batches()
 
-    return spread_against(queries, candidates).mapInArrow(score, HITS_SCHEMA)
+    return spread_against(queries, candidates).mapInArrow(score, hits_schema(queries.frame))
 
 
 def _search_shuffled_cells(

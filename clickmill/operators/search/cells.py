@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from clickmill.operators.arrays import to_matrix
 from clickmill.operators.lookup import lookup
-from clickmill.operators.search.leaders import HITS_SCHEMA, MARGIN, Leaders, tiles_of
+from clickmill.operators.search.frames import hits_schema
+from clickmill.operators.search.leaders import MARGIN, Leaders, tiles_of
 from clickmill.operators.sizing import Sized, materialize
 from clickmill.session import task_rows
 from clickmill.storage.workspace import checkpoint
@@ -131,10 +132,11 @@ class CellIndex:
                 return pa.table({})
             leaders = Leaders(guest_rows, limit)
             leaders.offer(tiles_of(host_rows))
-            return pa.table(leaders.hits())
+            return leaders.hits()
 
         keys = ("cell", "shard", "lane")
-        return guests.groupBy(*keys).cogroup(hosts.groupBy(*keys)).applyInArrow(score, HITS_SCHEMA)
+        meetings = guests.groupBy(*keys).cogroup(hosts.groupBy(*keys))
+        return meetings.applyInArrow(score, hits_schema(queries))
 
     def _visits(self, queries: DataFrame, route: Route) -> DataFrame:
         occupied = self.sizes > 0

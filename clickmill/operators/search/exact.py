@@ -1,6 +1,7 @@
 """Exact top lists, by the cheapest plan that the measured sizes allow."""
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,36 +12,43 @@ from clickmill.operators.arrays import to_matrix
 from clickmill.operators.lookup import lookup
 from clickmill.operators.search.cells import CellIndex, best_cells, choose_centres, reachable_cells
 from clickmill.operators.search.frames import (
+    as_candidates,
+    as_queries,
     best_hits,
+    hits_schema,
     id_column,
     spread_against,
-    with_id_as,
-    with_own_ids,
+    with_own_columns,
 )
-from clickmill.operators.search.leaders import HITS_SCHEMA, Leaders, tiles_of
+from clickmill.operators.search.leaders import Leaders, tiles_of
 from clickmill.operators.sizing import Sized
+from clickmill.storage.workspace import checkpoint
 
 # How many of its most promising cells a query visits to learn what score it can expect.
 _SCOUTED_CELLS = 2
 
+# A task that returns a list for every query should have at least this many candidates to offer.
+_SMALLEST_SHARD = 10_000
+
 
 def top_scores(
     queries: Sized, candidates: Sized, limit: int, excluded: DataFrame | None = None
 ) -> DataFrame:
     """Each query's ``limit`` best candidates, leaving out the id pairs in ``excluded``."""
-    askers, offers = with_id_as(queries, "query"), with_id_as(candidates, "candidate")
+    askers, offers = as_queries(queries), as_candidates(candidates)
     if excluded is not None:
         excluded = excluded.select(
             F.col(id_column(queries)).cast("bigint").alias("query"),
             F.col(id_column(candidates)).cast("bigint").alias("candidate"),
         )
-    if offers.fits_broadcast:
-        hits = _broadcast_candidates(askers, offers, limit, excluded)
-    elif askers.fits_broadcast and excluded is None:
+    lopsided = offers.rows > max(_SMALLEST_SHARD, limit * askers.rows)
+    if askers.fits_broadcast and excluded is None and (lopsided or not offers.fits_broadcast):
         hits = _broadcast_queries(askers, offers, limit)
+    elif offers.fits_broadcast:
+        hits = _broadcast_candidates(askers, offers, limit, excluded)
     else:
         hits = _visit_cells(askers, offers, limit, excluded)
-    return with_own_ids(hits, queries, candidates)
+    return with_own_columns(hits, candidates)
 
 
 def _broadcast_candidates(
@@ -48,20 +56,19 @@ def _broadcast_candidates(
 ) -> DataFrame:
     """Few candidates: every task finishes the lists of its own queries."""
     tiles = queries.frame.sparkSession.sparkContext.broadcast(tiles_of(candidates.frame.toArrow()))
-    rows = spread_against(queries, candidates)
     if excluded is not None:
         # Only candidates enter a list, so none is longer than the table that fits a broadcast.
         known = lookup(excluded, {"candidate": candidates.select("candidate")}, "left_semi")
         lists = known.groupBy("query").agg(F.collect_set("candidate").alias("excluded"))
-        rows = rows.join(lists, "query", "left")
+        queries = replace(queries, frame=queries.frame.join(lists, "query", "left"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             leaders = Leaders(batch, limit)
             leaders.offer(tiles.value)
-            yield leaders.hits()
+            yield from leaders.hits().to_batches()
 
-    return rows.mapInArrow(score, HITS_SCHEMA)
+    return spread_against(queries, candidates).mapInArrow(score, hits_schema(queries.frame))
 
 
 def _broadcast_queries(queries: Sized, candidates: Sized, limit: int) -> DataFrame:
@@ -73,15 +80,18 @@ def _broadcast_queries(queries: Sized, candidates: Sized, limit: int) -> DataFra
             leaders = Leaders(shared.value, limit)
             for batch in batches:
                 leaders.offer(tiles_of(batch))
-            yield leaders.hits()
+            yield from leaders.hits().to_batches()
 
-    return best_hits(spread_against(candidates, queries).mapInArrow(score, HITS_SCHEMA), limit)
+    shards = spread_against(candidates, queries, _SMALLEST_SHARD)
+    return best_hits(shards.mapInArrow(score, hits_schema(queries.frame)), limit)
 
 
 def _visit_cells(
     queries: Sized, candidates: Sized, limit: int, excluded: DataFrame | None
 ) -> DataFrame:
     """Both sides large: a query travels only to the cells that can still improve its list."""
+    if excluded is not None:
+        excluded = checkpoint(excluded)
     index = CellIndex.build(candidates, choose_centres(candidates))
     centres, radii, sizes = index.centres, index.radii, index.sizes
 

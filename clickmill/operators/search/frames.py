@@ -1,9 +1,10 @@
-"""The column names used inside the search, and the way back to the caller's."""
+"""The columns used inside the search, and the way back to the caller's."""
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickmill.operators.ranking import top_per_group
 from clickmill.operators.sizing import Sized
@@ -12,30 +13,44 @@ from clickmill.operators.sizing import Sized
 _PAIRS_PER_TASK = 20_000_000
 
 
+def _own_columns(vectors: Sized) -> list[str]:
+    return [name for name in vectors.frame.columns if name != "features"]
+
+
 def id_column(vectors: Sized) -> str:
-    """The name of the column beside ``features``."""
-    (name,) = set(vectors.frame.columns) - {"features"}
-    return name
+    """The name of the first column beside ``features``."""
+    return _own_columns(vectors)[0]
+
+
+def as_queries(vectors: Sized) -> Sized:
+    """The id as the bigint ``query``, the caller's columns as ``asker``, and ``features``."""
+    query = F.col(id_column(vectors)).cast("bigint").alias("query")
+    asker = F.struct(_own_columns(vectors)).alias("asker")
+    return replace(vectors, frame=vectors.frame.select(query, asker, "features"))
+
+
+def as_candidates(vectors: Sized) -> Sized:
+    """The id as the bigint ``candidate``, and ``features``."""
+    candidate = F.col(id_column(vectors)).cast("bigint").alias("candidate")
+    return replace(vectors, frame=vectors.frame.select(candidate, "features"))
 
 
-def with_id_as(vectors: Sized, role: str) -> Sized:
-    """The vectors with their id as a bigint named ``query`` or ``candidate``."""
-    identifier = F.col(id_column(vectors)).cast("bigint").alias(role)
-    return replace(vectors, frame=vectors.frame.select(identifier, "features"))
+def hits_schema(queries: DataFrame) -> StructType:
+    """The columns in which tasks return the hits of these queries."""
+    asked = StructType([queries.schema["query"], queries.schema["asker"]])
+    return asked.add("rank", "integer").add("candidate", "long").add("score", "double")
 
 
-def with_own_ids(hits: DataFrame, queries: Sized, candidates: Sized) -> DataFrame:
-    """Hits with the ids named and typed as in the caller's tables."""
-    for role, vectors in (("query", queries), ("candidate", candidates)):
-        field = vectors.frame.schema[id_column(vectors)]
-        hits = hits.withColumn(role, F.col(role).cast(field.dataType))
-        hits = hits.withColumnRenamed(role, field.name)
-    return hits
+def with_own_columns(hits: DataFrame, candidates: Sized) -> DataFrame:
+    """Hits with the columns named and typed as in the caller's tables."""
+    field = candidates.frame.schema[id_column(candidates)]
+    candidate = F.col("candidate").cast(field.dataType).alias(field.name)
+    return hits.select("asker.*", "rank", candidate, "score")
 
 
-def spread_against(vectors: Sized, others: Sized) -> DataFrame:
+def spread_against(vectors: Sized, others: Sized, least_rows: int = 1) -> DataFrame:
     """The vectors in enough partitions for scoring each of them against all the others."""
-    return vectors.spread(max(1, _PAIRS_PER_TASK // max(1, others.rows)))
+    return vectors.spread(max(least_rows, _PAIRS_PER_TASK // max(1, others.rows)))
 
 
 def best_hits(hits: DataFrame, limit: int) -> DataFrame:

@@ -5,8 +5,6 @@ import pyarrow as pa
 
 from clickmill.operators.arrays import flatten, lengths, positions_in_runs, to_matrix
 
-HITS_SCHEMA = "query bigint, rank int, candidate bigint, score double"
-
 # Ascending candidate ids, their vectors, and the length of the longest of these.
 Tile = tuple[np.ndarray, np.ndarray, float]
 
@@ -37,7 +35,7 @@ def tiles_of(candidates: pa.Table | pa.RecordBatch) -> list[Tile]:
 
 
 class Leaders:
-    """The best candidates so far for rows of ``query`` and ``features``.
+    """The best candidates so far for rows of ``query``, ``asker`` and ``features``.
 
     A column ``excluded`` lists candidates that a query must not get, and a column ``floor`` gives
     a score below which candidates are of no interest to it.
@@ -46,7 +44,7 @@ class Leaders:
     def __init__(self, queries: pa.Table | pa.RecordBatch, limit: int):
         count = queries.num_rows
         self.vectors = to_matrix(queries["features"])
-        self._queries = queries["query"].to_numpy()
+        self._queries = queries.select(["query", "asker"])
         self._norms = np.linalg.norm(self.vectors, axis=1)
         self._limit = limit
         self._ids = np.zeros((count, limit), np.int64)
@@ -68,12 +66,13 @@ class Leaders:
             for start in range(0, len(rows), _TILE_QUERIES):
                 self._offer_tile(tile, rows[start : start + _TILE_QUERIES])
 
-    def hits(self) -> pa.RecordBatch:
-        """The filled places as rows of ``HITS_SCHEMA``."""
+    def hits(self) -> pa.Table:
+        """One row for each filled place."""
         rows, places = np.nonzero(self._scores > -np.inf)
-        return pa.record_batch(
+        return pa.table(
             {
-                "query": self._queries[rows],
+                "query": self._queries["query"].take(rows),
+                "asker": self._queries["asker"].take(rows),
                 "rank": (places + 1).astype(np.int32),
                 "candidate": self._ids[rows, places],
                 "score": self._scores[rows, places],

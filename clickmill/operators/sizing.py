@@ -27,6 +27,11 @@ class Sized:
         """Whether every executor may hold a copy."""
         return self.bytes <= broadcast_bytes(self.frame.sparkSession)
 
+    @property
+    def hinted(self) -> DataFrame:
+        """The table, marked for broadcast if it fits."""
+        return F.broadcast(self.frame) if self.fits_broadcast else self.frame
+
     def select(self, *columns: str, **renamed: str) -> "Sized":
         """Some of the columns, those given by keyword under that name; the size stays a bound."""
         aliases = (F.col(old).alias(new) for new, old in renamed.items())

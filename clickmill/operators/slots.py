@@ -65,19 +65,19 @@ class SlotEncoder:
             for field, slot in zip(categorical, found)
         }
         marks = (
-            F.when(F.isnotnull(slot), float(position if mark_with_position else 1))
+            F.when(F.isnotnull(slot), position if mark_with_position else 1)
             for position, slot in enumerate(found, start=len(numeric))
         )
         slots = F.array(*map(F.lit, range(len(numeric))), *found).cast("array<int>")
-        values = F.array(*(F.col(field).cast("double") for field in numeric), *marks)
         encoded = lookup(rows, blocks, "left").select(
             *rows.columns,
             F.array_compact(slots).alias("slots"),
-            F.array_compact(values).alias("slot_values"),
+            F.array_compact(F.array(*numeric, *marks)).alias("slot_values"),
         )
         return encoded.withColumns(
             {
                 "features": sparse_vector(self.width, F.col("slots"), F.col("slot_values")),
+                "slot_values": F.col("slot_values").cast("array<double>"),
                 "unseen": len(numeric) + len(categorical) - F.size("slots"),
             }
         )

@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.columns import with_columns_once
+from clickmill.functions.columns import sum_where, with_columns_once
 from clickmill.functions.text import is_blank, to_integer
+from clickmill.sources.tables import small_table
 from clickmill.storage.workspace import checkpoint
 
 # The fields of a line in file order, with their types.
@@ -82,19 +83,22 @@ def clean_rows(lines: DataFrame) -> DataFrame:
 
 def count_missing_values(lines: DataFrame) -> DataFrame:
     """For each field, how often it is missing and how often it alone makes a line incomplete."""
-    parsed = parse_lines(lines).withColumn("lacks_one", missing_count() == 1)
-    results = (
-        F.struct(
-            F.lit(field).alias("field"),
-            F.count("*").alias("line_count"),
-            F.count_if(F.isnull(field)).alias("missing_count"),
-            F.count_if(F.isnull(field) & F.col("lacks_one") & F.lit(field != WEIGHT_FIELD)).alias(
-                "sole_cause"
-            ),
+    gaps = F.array(*map(F.isnull, FIELD_TYPES)).alias("gaps")
+    patterns = parse_lines(lines).groupBy(gaps, (missing_count() == 1).alias("lacks_one")).count()
+    # A pattern without lines keeps every field in the result even if there are no lines at all.
+    unused = [([False] * len(FIELD_TYPES), False, 0)]
+    patterns = patterns.union(small_table(lines.sparkSession, unused, patterns.schema.toDDL()))
+    fields = F.explode(F.map_from_arrays(F.lit(list(FIELD_TYPES)), "gaps")).alias("field", "gap")
+    is_sole_cause = F.col("gap") & F.col("lacks_one") & (F.col("field") != WEIGHT_FIELD)
+    return (
+        patterns.select("*", fields)
+        .groupBy("field")
+        .agg(
+            F.sum("count").alias("line_count"),
+            sum_where(F.col("gap"), "count").alias("missing_count"),
+            sum_where(is_sole_cause, "count").alias("sole_cause"),
         )
-        for field in FIELD_TYPES
     )
-    return parsed.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
 def audit_labels(rows: DataFrame) -> DataFrame:

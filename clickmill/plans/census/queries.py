@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.splits import TRAIN
 from clickmill.functions.vectors import sparse_parts
-from clickmill.plans.census import classifiers, cleaning, explanation, features
+from clickmill.plans.census import classifiers, cleaning, comparison, explanation, features
 from clickmill.sources.lines import read_lines
 from clickmill.sources.tables import empty_table, table_path
 from clickmill.storage.workspace import scratch_path
@@ -84,6 +84,11 @@ def boosting_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged.rows.withColumn("best_round", F.lit(staged.best_tree_count).cast("int"))
 
 
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic regression, boosted trees and the two stacked, measured on the later files."""
+    return comparison.compare_classifiers(spark, _source(data_dir))
+
+
 def tree_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules of trees boosted on the base files, with the importance of each tested field."""
     folder = scratch_path(spark, "income-model")

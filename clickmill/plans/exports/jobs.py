@@ -25,10 +25,8 @@ class ExportReport(NamedTuple):
     video_events: DataFrame
 
 
-def typed_events(records: DataFrame, event_name: str | None = None) -> DataFrame:
-    """The records, or those of one event name, in the columns that the event tables use."""
-    if event_name is not None:
-        records = records.where(F.col("eventName") == event_name)
+def typed_events(records: DataFrame) -> DataFrame:
+    """The records in the columns that the event tables use."""
     return records.select(
         "line_id",
         to_time(F.col("time")).alias("event_time"),
@@ -72,7 +70,7 @@ def report_on_exports(
     tables = {
         "summary": _summary(tallies, top, heavy_user_events),
         "column_types": tallies.agg(*types).unpivot([], None, "field", "inferred_type"),
-        "video_events": typed_events(records, USER_VIDEO),
+        "video_events": typed_events(read_export_records(spark, source, USER_VIDEO)),
     }
     return ExportReport(**publish_tables(spark, target, tables))
 

@@ -26,7 +26,7 @@ def typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def video_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of videos made by users, anonymous ones included."""
-    return typed_events(read_export_records(spark, _source(data_dir)), USER_VIDEO)
+    return typed_events(read_export_records(spark, _source(data_dir), USER_VIDEO))
 
 
 def column_types(spark: SparkSession, data_dir: str) -> DataFrame:

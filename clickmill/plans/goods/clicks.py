@@ -1,12 +1,13 @@
 """Clicks on goods pages, and ratings: how often each user clicked each item."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.columns import stack_labelled, sum_where
 from clickmill.operators.ranking import top_per_group
 from clickmill.plans.exports.jobs import typed_events, with_commodity
-from clickmill.sources.documents import GOODS_CLICK
+from clickmill.sources.documents import GOODS_CLICK, read_event_documents
+from clickmill.sources.exports import read_export_records
 
 PAIR = ("user_code", "item_code")
 
@@ -61,12 +62,12 @@ def top_clicked_per_day(events: DataFrame, limit: int = 100) -> DataFrame:
     return ranked.select("event_day", "rank", "item_code", "click_count", "user_count")
 
 
-def combined_ratings(export_records: DataFrame, events: DataFrame) -> DataFrame:
-    """Ratings over the CSV exports and the event documents together, with each one's share."""
-    exported = with_commodity(typed_events(export_records, GOODS_CLICK))
+def combine_ratings(spark: SparkSession, exports: str, documents: str) -> DataFrame:
+    """Count the clicks of CSV exports and event documents together, with each source's share."""
+    exported = with_commodity(typed_events(read_export_records(spark, exports, GOODS_CLICK)))
     sources = {
         "export": exported.select("login_user_id", "commodity_no").toDF(*PAIR),
-        "doc": all_clicks(events).select(*PAIR),
+        "doc": all_clicks(read_event_documents(spark, documents)).select(*PAIR),
     }
     shares = (F.count_if(F.col("source") == name).alias(f"{name}_clicks") for name in sources)
     clicks = stack_labelled("source", sources).where(has_both_codes())

@@ -8,20 +8,23 @@ from clickmill.operators.components import connected_components
 from clickmill.operators.cooccurrence import top_cooccurrences
 from clickmill.operators.lookup import lookup
 from clickmill.operators.ordering import number_rows
+from clickmill.operators.ranking import top_per_group
 from clickmill.operators.sizing import materialize
 from clickmill.plans.goods.clicks import PAIR
 from clickmill.plans.goods.ids import index_clicks
-from clickmill.storage.workspace import checkpoint
 
+# Cosines are added up as whole billionths, so that the order of adding cannot change a rank.
+_COSINE_UNITS = 1e9
 
-def find_neighbors(clicks: DataFrame, limit: int = 10) -> DataFrame:
-    """For each item, the goods that most of its users clicked too, with the cosine of the two."""
-    pairs = checkpoint(clicks.select(*PAIR).distinct())
+
+def find_neighbors(pairs: DataFrame, limit: int = 10) -> DataFrame:
+    """For each item of stored distinct pairs, the goods that most of its users clicked too."""
     audiences = pairs.groupBy("item_code").agg(F.count("*").alias("users"))
     items = number_rows(audiences, ["item_code"], "member")
     links = lookup(pairs, {"item_code": items}).select(F.col("user_code").alias("group"), "member")
     neighbors = items.select(neighbor="member", neighbor_code="item_code", neighbor_users="users")
-    named = lookup(top_cooccurrences(links, limit), {"member": items, "neighbor": neighbors})
+    lists = top_cooccurrences(links, limit)
+    named = lookup(lists, {"member": items, "neighbor": neighbors}, costly=True)
     cosine = F.col("shared") / F.sqrt(F.col("users").cast("double") * F.col("neighbor_users"))
     return named.select(
         "item_code",
@@ -32,6 +35,23 @@ def find_neighbors(clicks: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
+def recommend_neighbors(neighbors: DataFrame, pairs: DataFrame, limit: int = 10) -> DataFrame:
+    """For each user of distinct pairs, the unclicked goods closest to those that they clicked.
+
+    Every clicked item votes for its ``neighbors`` with their cosine.
+    """
+    weight = F.floor(F.col("cosine") * _COSINE_UNITS).alias("weight")
+    ballots = materialize(neighbors.select("item_code", "neighbor_code", weight))
+    votes = (
+        lookup(pairs, {"item_code": ballots})
+        .groupBy("user_code", F.col("neighbor_code").alias("item_code"))
+        .agg((F.sum("weight") / _COSINE_UNITS).alias("score"))
+    )
+    unseen = votes.join(pairs, list(PAIR), "left_anti")
+    lists = top_per_group(unseen, ["user_code"], [F.desc("score"), "item_code"], limit)
+    return lists.select("user_code", "rank", "item_code", "score")
+
+
 def find_islands(clicks: DataFrame) -> DataFrame:
     """Every user and item with its island: all that chains of clicks connect it with.
 
@@ -48,11 +68,11 @@ def find_islands(clicks: DataFrame) -> DataFrame:
         F.count_if(is_user).alias("island_users"),
         F.count_if(~is_user).alias("island_items"),
     )
-    named = lookup(islands, {"user_id": indexed.users.select("user_id", island="user_code")})
+    named = islands.join(indexed.users.select("user_id", island="user_code").hinted, "user_id")
     nodes = {
         "user": indexed.users.frame.select("user_code", user_node).toDF("code", "node"),
         "item": indexed.items.frame.select("item_code", item_node).toDF("code", "node"),
     }
-    labelled = lookup(stack_labelled("kind", nodes), {"node": labels})
-    placed = lookup(labelled, {"component": materialize(named)})
+    labelled = stack_labelled("kind", nodes).join(labels.hinted, "node")
+    placed = lookup(labelled, {"component": materialize(named)}, costly=True)
     return placed.select("kind", "code", "island", "island_users", "island_items")

@@ -1,6 +1,6 @@
 """Dense numeric ids for user and goods codes, kept as tables so that there may be any number."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -17,6 +17,8 @@ from clickmill.sources.documents import read_event_documents
 from clickmill.storage.versions import write_tables
 from clickmill.storage.workspace import checkpoint
 
+_KINDS = ("user", "item")
+
 
 class IdTables(NamedTuple):
     """``user_id`` by ``user_code``, and ``item_id`` by ``item_code``."""
@@ -38,6 +40,14 @@ class IndexedClicks:
         ids = {"user_code": self.users, "item_code": self.items}
         return lookup(self.pairs.where(has_both_codes()), ids)
 
+    def stored_ratings(self) -> DataFrame:
+        """Only the ids and the ``rating``, stored for a trainer to read several times."""
+        return checkpoint(self.ratings().select("user_id", "item_id", "rating"))
+
+    def with_codes(self, lists: DataFrame) -> DataFrame:
+        """Add both codes to top lists of ids."""
+        return lookup(lists, {"user_id": self.users, "item_id": self.items}, costly=True)
+
 
 def _distinct_codes(clicks: DataFrame, kind: str) -> DataFrame:
     code = f"{kind}_code"
@@ -55,11 +65,13 @@ def index_clicks(clicks: DataFrame) -> IndexedClicks:
     Clicks are counted per pair before any join, which shrinks even the busiest account to one row
     per item.
     """
-    pairs = checkpoint(count_pairs(clicks))
-    steps = (
-        partial(_number_codes, _distinct_codes(pairs, kind), kind) for kind in ("user", "item")
-    )
-    return IndexedClicks(pairs, *concurrently(clicks.sparkSession, *steps))
+    return index_pairs(checkpoint(count_pairs(clicks)))
+
+
+def index_pairs(pairs: DataFrame) -> IndexedClicks:
+    """Number the users and items of stored click counts."""
+    steps = (partial(_number_codes, _distinct_codes(pairs, kind), kind) for kind in _KINDS)
+    return IndexedClicks(pairs, *concurrently(pairs.sparkSession, *steps))
 
 
 def write_id_tables(spark: SparkSession, source: str, target: str) -> IdTables:
@@ -79,18 +91,22 @@ def _extend(saved: DataFrame, factors: DataFrame, clicks: DataFrame, kind: str)
     return saved.withColumn("is_new", F.lit(False)).unionByName(added)
 
 
+def with_new_codes(saved: Recommender, pairs: DataFrame) -> Recommender:
+    """The recommender with an id, marked ``is_new``, for each unknown code of stored pairs."""
+    users, goods = concurrently(
+        pairs.sparkSession,
+        partial(_extend, saved.saved_users, saved.user_factors, pairs, "user"),
+        partial(_extend, saved.saved_goods, saved.goods_factors, pairs, "item"),
+    )
+    return replace(saved, saved_users=users, saved_goods=goods)
+
+
 def merge_new_codes(spark: SparkSession, source: str, model_folder: str, target: str) -> IdTables:
     """Give newly clicked codes ids above all that a saved recommender knows, marked ``is_new``.
 
     The longer id tables are published with the unchanged factors as a version of ``target``,
     which may be ``model_folder`` itself.
     """
-    saved = Recommender.load(spark, model_folder)
     pairs = checkpoint(count_pairs(all_clicks(read_event_documents(spark, source))))
-    users, goods = concurrently(
-        spark,
-        partial(_extend, saved.saved_users, saved.user_factors, pairs, "user"),
-        partial(_extend, saved.saved_goods, saved.goods_factors, pairs, "item"),
-    )
-    merged = Recommender(users, goods, saved.user_factors, saved.goods_factors).publish(target)
+    merged = with_new_codes(Recommender.load(spark, model_folder), pairs).publish(target)
     return IdTables(merged.saved_users, merged.saved_goods)

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.columns import stack_labelled
 from clickmill.functions.splits import stable_side
-from clickmill.plans.goods import clicks, graph, ids, rating_table, training
+from clickmill.plans.goods import backtest, clicks, graph, ids, rating_table, training
 from clickmill.plans.goods.clicks import PAIR, all_clicks, count_pairs, usable_clicks
 from clickmill.sources.documents import read_event_documents
-from clickmill.sources.exports import read_export_records
 from clickmill.sources.tables import table_path
-from clickmill.storage.workspace import scratch_path
+from clickmill.storage.workspace import checkpoint, scratch_path
 
 
 def _source(data_dir: str) -> str:
@@ -21,6 +20,10 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_event_documents(spark, _source(data_dir))
 
 
+def _stored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checkpoint(usable_clicks(_events(spark, data_dir)).select(*PAIR).distinct())
+
+
 def _by_kind(tables: ids.IdTables, *more: str) -> DataFrame:
     kinds = {
         "user": tables.saved_users.select("user_code", "user_id", *more),
@@ -71,8 +74,7 @@ def ratings_stable_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_both_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """One longer rating history from the CSV exports and the event documents."""
-    records = read_export_records(spark, table_path(data_dir, "export_lines"))
-    return clicks.combined_ratings(records, _events(spark, data_dir))
+    return clicks.combine_ratings(spark, table_path(data_dir, "export_lines"), _source(data_dir))
 
 
 def ratings_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +84,13 @@ def ratings_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coclick_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each item, the ten goods most often clicked by the same users."""
-    return graph.find_neighbors(usable_clicks(_events(spark, data_dir)))
+    return graph.find_neighbors(_stored_pairs(spark, data_dir))
+
+
+def coclick_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's ten best unclicked goods among the neighbours of those they clicked."""
+    pairs = _stored_pairs(spark, data_dir)
+    return graph.recommend_neighbors(graph.find_neighbors(pairs), pairs)
 
 
 def click_islands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +125,15 @@ def retrain_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def implicit_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten best goods when click counts mean confidence rather than a rating."""
     return training.recommend_from_implicit_feedback(usable_clicks(_events(spark, data_dir)))
+
+
+def recommender_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's and item's id and factors after the saved recommender has learnt new clicks."""
+    target = scratch_path(spark, "recommender")
+    saved = training.refresh_recommender(spark, _source(data_dir), data_dir, target).recommender
+    return _by_kind(ids.IdTables(saved.known_users(), saved.known_items()), "features")
+
+
+def recommender_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four ways of recommending, compared by the new goods that users clicked in the last week."""
+    return backtest.compare_recommenders(spark, _source(data_dir))

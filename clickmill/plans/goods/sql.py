@@ -114,3 +114,15 @@ SELECT item_code,
        neighbor_code, shared_users, cosine
 FROM shared QUALIFY rank <= 10
 """
+
+COCLICK_RECOMMENDATIONS = f"""
+WITH {CLICKS}, neighbors AS ({COCLICK_NEIGHBORS}), votes AS (
+    SELECT user_code, neighbor_code, sum(floor(cosine * 1e9)::BIGINT) / 1e9 AS score
+    FROM pairs JOIN neighbors USING (item_code) GROUP BY user_code, neighbor_code
+)
+SELECT user_code,
+       row_number() OVER (PARTITION BY user_code ORDER BY score DESC, item_code)::INT AS rank,
+       item_code, score
+FROM (SELECT user_code, neighbor_code AS item_code, score FROM votes)
+ANTI JOIN pairs USING (user_code, item_code) QUALIFY rank <= 10
+"""

@@ -1,6 +1,7 @@
 """Train the goods recommender on click counts and publish it with its id tables."""
 
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from clickmill.functions.splits import DEFAULT_SEED, TEST, TRAIN, on_side, random_side
 from clickmill.models.factorization import LIST_LENGTH, AlsSettings, FactorModel, fit_factors
 from clickmill.models.recommender import Recommender
-from clickmill.operators.lookup import lookup
-from clickmill.plans.goods.clicks import PAIR, all_clicks, audit_pairs, usable_clicks
-from clickmill.plans.goods.ids import IndexedClicks, index_clicks
+from clickmill.operators.sizing import measure
+from clickmill.plans.goods.clicks import PAIR, all_clicks, audit_pairs, count_pairs, usable_clicks
+from clickmill.plans.goods.ids import IndexedClicks, index_clicks, with_new_codes
+from clickmill.session import concurrently
 from clickmill.sources.documents import read_event_documents
 from clickmill.storage.workspace import checkpoint
 
@@ -54,26 +56,49 @@ def train_recommender(
     indexed = index_clicks(all_clicks(read_event_documents(spark, source)))
     ratings = checkpoint(indexed.ratings().withColumn("side", random_side(*PAIR, seed=seed)))
     settings = replace(GOODS_ALS, iterations=iterations, regularisation=regularisation, seed=seed)
-    trained = _with_ids(fit_factors(ratings.where(on_side(TRAIN)), settings), indexed)
-    audit = checkpoint(audit_pairs(indexed.pairs))
-    saved = trained.publish(model_folder, {"audit": audit}).factor_model()
+    model, audit = concurrently(
+        spark,
+        partial(fit_factors, ratings.where(on_side(TRAIN)), settings),
+        partial(checkpoint, audit_pairs(indexed.pairs)),
+    )
+    saved = _with_ids(model, indexed).publish(model_folder, {"audit": audit}).factor_model()
     return TrainingRun(audit, saved.rmse(ratings.where(on_side(TEST))), saved.predict(ratings))
 
 
 def retrain_recommender(spark: SparkSession, source: str, model_folder: str) -> Retraining:
     """Train on all clicks and replace the published factors and id tables as one version."""
     indexed = index_clicks(usable_clicks(read_event_documents(spark, source)))
-    ratings = checkpoint(indexed.ratings().select("user_id", "item_id", "rating"))
+    ratings = indexed.stored_ratings()
     trained = _with_ids(fit_factors(ratings, GOODS_ALS), indexed)
     return Retraining(trained.publish(model_folder), ratings)
 
 
+def refresh_recommender(
+    spark: SparkSession, source: str, model_folder: str, target: str, iterations: int = 3
+) -> Retraining:
+    """Go on training a saved recommender on new clicks for a few iterations, keeping its ids.
+
+    New codes get ids and factors, and users and goods without a click keep the factors they had.
+    The result becomes a version of ``target``, which may be ``model_folder`` itself.
+    """
+    pairs = checkpoint(count_pairs(usable_clicks(read_event_documents(spark, source))))
+    saved = with_new_codes(Recommender.load(spark, model_folder), pairs)
+    users, items = concurrently(
+        spark,
+        partial(measure, saved.saved_users.drop("is_new")),
+        partial(measure, saved.saved_goods.drop("is_new")),
+    )
+    ratings = IndexedClicks(pairs, users, items).stored_ratings()
+    settings = replace(GOODS_ALS, iterations=iterations, rank=saved.rank)
+    refreshed = saved.updated(fit_factors(ratings, settings, saved.item_vectors()))
+    return Retraining(refreshed.publish(target), ratings)
+
+
 def recommend_from_implicit_feedback(clicks: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
     """Each user's best goods by a model that reads clicks as confidence in an interest."""
     indexed = index_clicks(clicks)
-    ratings = checkpoint(indexed.ratings().select("user_id", "item_id", "rating"))
+    ratings = indexed.stored_ratings()
     lists = fit_factors(ratings, replace(GOODS_ALS, implicit=True)).top_items(limit)
-    lists = lists.join(ratings, ["user_id", "item_id"], "left")
-    named = lookup(lists, {"user_id": indexed.users, "item_id": indexed.items})
+    named = indexed.with_codes(lists.join(ratings, ["user_id", "item_id"], "left"))
     own_clicks = F.coalesce("rating", F.lit(0)).alias("own_clicks")
     return named.select("user_code", "rank", "item_code", "score", own_clicks)

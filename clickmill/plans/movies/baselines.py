@@ -5,28 +5,24 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.columns import stack_labelled
 from clickmill.functions.metrics import rmse
-from clickmill.operators.lookup import lookup
+from clickmill.operators.lookup import RepeatedLookup, lookup
 from clickmill.operators.sizing import Sized, materialize
 from clickmill.plans.movies.ratings import Sides
-from clickmill.session import concurrently
 from clickmill.storage.workspace import checkpoint
 
 
 def evaluate_means(sides: Sides) -> DataFrame:
     """The test error of predicting the mean of all training ratings, the user's or the movie's."""
-
-    def means_by(key: str, name: str) -> Sized:
-        return materialize(sides.train.groupBy(key).agg(F.avg("rating").alias(name)))
-
-    users, movies, overall = concurrently(
-        sides.train.sparkSession,
-        lambda: means_by("user_id", "user_mean"),
-        lambda: means_by("movie_id", "movie_mean"),
-        lambda: sides.train.agg(F.avg("rating")).first()[0],
-    )
-    predicted = lookup(sides.test, {"user_id": users, "movie_id": movies}, "left").withColumn(
-        "global_mean", F.lit(overall).cast("double")
-    )
+    groups = sides.train.groupingSets([["user_id"], ["movie_id"], []], "user_id", "movie_id")
+    means = materialize(groups.agg(F.avg("rating").alias("mean")))
+    of_user, of_movie = F.isnotnull("user_id"), F.isnotnull("movie_id")
+    (overall,) = means.frame.where(~of_user & ~of_movie).agg(F.first("mean")).first()
+    tables = {
+        "user_id": means.where(of_user).select("user_id", user_mean="mean"),
+        "movie_id": means.where(of_movie).select("movie_id", movie_mean="mean"),
+    }
+    test = sides.test.withColumn("global_mean", F.lit(overall).cast("double"))
+    predicted = lookup(test, tables, "left")
     results = (
         F.struct(
             F.lit(name).alias("predictor"),
@@ -51,21 +47,19 @@ def fit_biases(ratings: DataFrame, iterations: int = 5, damping: float = 10.0) -
     )
     (mean,) = pairs.agg(F.sum("total") / F.sum("ratings")).first()
 
-    def refit(key: str, other_key: str, others: Sized | None) -> Sized:
-        if others is None:
-            rows = pairs.withColumn("bias", F.lit(0.0))
-        else:
-            rows = lookup(pairs, {other_key: others.select(other_key, "bias")})
+    def refit(key: str, rows: DataFrame) -> Sized:
         residual = F.sum(F.col("total") - F.col("ratings") * (F.col("bias") + mean))
         bias = residual / (F.sum("ratings") + damping)
         return materialize(
             rows.groupBy(key).agg(F.sum("ratings").alias("rating_count"), bias.alias("bias"))
         )
 
-    users = None
-    for _ in range(iterations):
-        movies = refit("movie_id", "user_id", users)
-        users = refit("user_id", "movie_id", movies)
+    with_user_bias = pairs.withColumn("bias", F.lit(0.0))
+    with RepeatedLookup(pairs, "user_id") as by_user, RepeatedLookup(pairs, "movie_id") as by_movie:
+        for _ in range(iterations):
+            movies = refit("movie_id", with_user_bias)
+            users = refit("user_id", by_movie.join(movies.select("movie_id", "bias")))
+            with_user_bias = by_user.join(users.select("user_id", "bias"))
     columns = ("entity_id", "rating_count", "bias")
     return stack_labelled(
         "kind", {"user": users.frame.toDF(*columns), "movie": movies.frame.toDF(*columns)}

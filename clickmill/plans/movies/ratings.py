@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from clickmill.functions.columns import with_columns_once
 from clickmill.functions.splits import DEFAULT_SEED, TEST, TRAIN, on_side, random_side
 from clickmill.functions.text import to_float, to_integer
-from clickmill.operators.lookup import lookup
 from clickmill.operators.sizing import materialize
 
 RATING_COLUMNS = ("line_id", "user_id", "movie_id", "rating", "rated_seconds")
@@ -74,4 +73,4 @@ def latest_per(ratings: DataFrame, *keys: str) -> DataFrame:
 def hold_out_latest(ratings: DataFrame) -> Sides:
     """Each user's latest rating as the test side and all others for training."""
     test = materialize(latest_per(ratings, "user_id").select(*RATING_COLUMNS))
-    return Sides(lookup(ratings, {"line_id": test.select("line_id")}, "left_anti"), test.frame)
+    return Sides(ratings.join(test.select("line_id").hinted, "line_id", "left_anti"), test.frame)

@@ -7,7 +7,7 @@ from functools import partial
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.columns import stack_labelled
@@ -15,6 +15,7 @@ from clickmill.functions.metrics import rmse
 from clickmill.functions.splits import DEFAULT_SEED, TEST, TRAIN, on_side
 from clickmill.models.factorization import LIST_LENGTH, AlsSettings, alternate, fit_factors
 from clickmill.models.selection import trial_table
+from clickmill.operators.ranking import gather_lists
 from clickmill.operators.sizing import Sized
 from clickmill.plans.movies.ratings import (
     Sides,
@@ -102,15 +103,14 @@ def export_factors_with_lists(ratings: DataFrame, limit: int = LIST_LENGTH) -> D
 
     def describe(vectors: Sized, hits: DataFrame, key: str, other_key: str) -> DataFrame:
         counts = ratings.groupBy(key).agg(F.count("*").alias("rating_count"))
-        best_first = F.sort_array(F.collect_list(F.struct("rank", other_key, "score")))
-        lists = hits.groupBy(key).agg(best_first.alias("top"))
+        lists = gather_lists(hits, [key], top_ids=other_key, top_scores="score")
         entities = vectors.frame.join(counts, key).join(lists, key)
         return entities.select(
             F.col(key).cast("int").alias("entity_id"),
             "rating_count",
             "features",
-            F.col("top")[other_key].cast("array<int>").alias("top_ids"),
-            F.col("top.score").alias("top_scores"),
+            F.col("top_ids").cast("array<int>"),
+            "top_scores",
         )
 
     users = describe(model.users, model.top_items(limit), "user_id", "item_id")
@@ -144,8 +144,10 @@ def search_settings(
     )
 
 
-def _fixed_start(movie: Column, component: int) -> Column:
-    return (1 + F.pmod(movie.cast("bigint") * component**2, 101)) / 101
+def _fixed_start(movies: DataFrame) -> DataFrame:
+    movie = F.col("item_id").cast("bigint")
+    components = ((1 + F.pmod(movie * j * j, 101)) / 101 for j in range(1, MOVIE_ALS.rank + 1))
+    return movies.withColumn("features", F.array(*components))
 
 
 def train_from_fixed_start(

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.columns import sum_where
@@ -10,6 +10,7 @@ from clickmill.functions.json_values import integer_member, string_member, value
 from clickmill.functions.text import is_blank
 from clickmill.sources.lines import read_lines
 from clickmill.storage.versions import publish_tables
+from clickmill.storage.workspace import checkpoint
 
 CORRUPT_FIELD = "_corrupt_record"
 
@@ -25,49 +26,66 @@ def _documents(lines: DataFrame) -> DataFrame:
     return with_json(lines.where(~is_blank(F.col("line"))), F.col("line"), "document")
 
 
+def _age() -> Column:
+    return integer_member(F.col("document"), "age").alias("age")
+
+
 def parse_people(lines: DataFrame) -> DataFrame:
     """``line_id``, ``name`` and ``age`` of every non-blank line; null where it has none."""
-    document = F.col("document")
-    return _documents(lines).select(
-        "line_id",
-        string_member(document, "name").alias("name"),
-        integer_member(document, "age").alias("age"),
-    )
+    name = string_member(F.col("document"), "name").alias("name")
+    return _documents(lines).select("line_id", name, _age())
 
 
-def infer_schema(lines: DataFrame) -> DataFrame:
-    """Each top-level member with its type over all lines, and how often it is present and filled.
+def _tally_members(lines: DataFrame) -> DataFrame:
+    """By age, how many ``members`` of each field have each kind of value.
 
-    Integers mixed with other numbers are double; any other mix is string. A line that is no JSON
-    object counts as one with the single string member ``_corrupt_record``.
+    A line adds to ``people`` with its first member only, or with a null field if it has none.
     """
     corrupt = F.create_map(F.lit(CORRUPT_FIELD), F.lit("").cast("variant"))
     members = F.coalesce(F.col("document").cast("map<string, variant>"), corrupt)
-    values = _documents(lines).select(F.explode(members).alias("field", "value"))
+    return (
+        _documents(lines)
+        .select(_age(), members.alias("members"))
+        .select("age", F.posexplode_outer("members").alias("position", "field", "value"))
+        .groupBy("age", "field", value_kind(F.col("value")).alias("kind"))
+        .agg(
+            F.count("field").alias("members"),
+            F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("people"),
+        )
+    )
+
+
+def _schema_of(tallies: DataFrame) -> DataFrame:
     kind = F.col("kind")
     inferred_type = (
-        F.when(F.count(kind) == 1, F.min(kind))
+        F.when(F.min(kind) == F.max(kind), F.min(kind))
         .when(F.every(kind.isin("bigint", "double")), "double")
         .otherwise("string")
     )
-    return (
-        values.groupBy("field", value_kind(F.col("value")).alias("kind"))
-        .count()
-        .groupBy("field")
-        .agg(
-            inferred_type.alias("inferred_type"),
-            F.sum("count").alias("present"),
-            sum_where(kind.isNotNull(), "count").alias("filled"),
-        )
+    fields = tallies.where(F.isnotnull("field")).groupBy("field")
+    return fields.agg(
+        inferred_type.alias("inferred_type"),
+        F.sum("members").alias("present"),
+        sum_where(kind.isNotNull(), "members").alias("filled"),
     )
 
 
+def infer_schema(lines: DataFrame) -> DataFrame:
+    """Each top-level member with its type over all lines, and how often it is present and filled.
+
+    Integers mixed with other numbers are double; any other mix is string. A line that is no JSON
+    object counts as one with the single string member ``_corrupt_record``.
+    """
+    return _schema_of(_tally_members(lines))
+
+
 def publish_age_report(spark: SparkSession, source: str, target: str) -> AgeReport:
     """Count the people in JSON-lines files by age and publish the counts and schema as JSON.
 
-    The result replaces the earlier one as the current version of ``target``.
+    The files are read once. The result replaces the earlier one as the current version of
+    ``target``.
     """
-    lines = read_lines(spark, source)
-    age_counts = parse_people(lines).groupBy("age").agg(F.count("*").alias("people"))
-    tables = {"age_counts": age_counts, "schema": infer_schema(lines)}
+    tallies = checkpoint(_tally_members(read_lines(spark, source)))
+    age_counts = tallies.groupBy("age").agg(F.sum("people").alias("people"))
+    tables = {"age_counts": age_counts, "schema": _schema_of(tallies)}
     return AgeReport(**publish_tables(spark, target, tables, "json"))

@@ -6,21 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.columns import sum_where
-from clickmill.functions.metrics import accuracy, log_loss
+from clickmill.models.classification import quality_by_group
 from clickmill.models.logistic import LinearClassifier
-from clickmill.operators.roc import roc_area
 from clickmill.sources.tables import small_table
 
 
 def measure_quality(model: LinearClassifier, points: DataFrame) -> DataFrame:
     """Accuracy, unclipped log loss and the exact area under the ROC curve for each data set."""
-    scored, label = model.score(points), F.col("class_label")
-    means = scored.groupBy("data_set").agg(
+    quality = quality_by_group(model.score(points), "data_set", "class_label")
+    return quality.withColumnRenamed("row_count", "point_count")
+
+
+def measure_calibration(model: LinearClassifier, points: DataFrame, bins: int = 10) -> DataFrame:
+    """For equally wide bins of probability, the mean probability beside the share of class 1."""
+    bin_no = F.least(F.floor(F.col("probability") * bins) + 1, F.lit(bins)).cast("int")
+    binned = model.score(points).groupBy(bin_no.alias("bin_no"))
+    return binned.agg(
         F.count("*").alias("point_count"),
-        accuracy(label, F.col("prediction")).alias("accuracy"),
-        F.avg(log_loss(label, F.col("log_odds"))).alias("log_loss"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("class_label").alias("positive_share"),
     )
-    return means.join(roc_area(scored, "data_set", "class_label", "log_odds"), "data_set")
 
 
 def sweep_thresholds(

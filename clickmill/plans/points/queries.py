@@ -52,3 +52,10 @@ def threshold_sweep(
 ) -> DataFrame:
     """How the model's errors on the test points change with thresholds from 5% to 95%."""
     return evaluation.sweep_thresholds(model, usable_points(_points(spark, data_dir), TEST))
+
+
+def calibration(
+    spark: SparkSession, data_dir: str, model: LinearClassifier = DEFAULT_MODEL
+) -> DataFrame:
+    """Whether the model's probabilities on the test points can be taken at face value."""
+    return evaluation.measure_calibration(model, usable_points(_points(spark, data_dir), TEST))

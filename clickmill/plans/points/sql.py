@@ -41,3 +41,10 @@ SELECT threshold_percent,
        avg((says = truth)::DOUBLE) AS accuracy
 FROM decided GROUP BY threshold_percent
 """
+
+CALIBRATION = f"""
+WITH {_SCORED}
+SELECT least(floor(probability * 10) + 1, 10)::INT AS bin_no, count(*) AS point_count,
+       avg(probability) AS mean_probability, avg(class_label) AS positive_share
+FROM usable WHERE data_set = 'test' GROUP BY bin_no
+"""

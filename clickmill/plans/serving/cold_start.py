@@ -7,26 +7,23 @@ from clickmill.models.factorization import LIST_LENGTH
 from clickmill.models.recommender import Recommender
 from clickmill.operators.least_squares import solve_per_key
 from clickmill.operators.lookup import lookup
-from clickmill.operators.ordering import number_rows
-from clickmill.operators.ranking import top_per_group
 from clickmill.operators.sizing import materialize
 from clickmill.plans.goods.clicks import count_pairs
+from clickmill.plans.goods.popularity import rank_by_popularity, recommend_popular
 from clickmill.plans.goods.training import GOODS_ALS
 from clickmill.plans.serving.lists import known_sides
 from clickmill.session import concurrently
 from clickmill.sources.documents import GOODS_CLICK
 from clickmill.storage.workspace import checkpoint
 
-# Places of the popularity ranking are checked against a user's clicks this many at a time.
-_PAGE = 1024
-
 
 def fold_in_users(
     saved: Recommender, clicks: DataFrame, regularisation: float = GOODS_ALS.regularisation
 ) -> DataFrame:
     """``features`` for unknown users: one training step against the fixed item vectors."""
     users, items = known_sides(saved)
-    newcomers = lookup(count_pairs(clicks), {"user_code": users.select("user_code")}, "left_anti")
+    known = {"user_code": users.select("user_code")}
+    newcomers = lookup(count_pairs(clicks), known, "left_anti", costly=True)
     rows = lookup(newcomers, {"item_code": items}).withColumns(
         {"observations": F.lit(1), "weight": F.lit(1.0), "target": F.col("rating").cast("double")}
     )
@@ -45,35 +42,5 @@ def popular_unseen_goods(
         lambda: checkpoint(activity.where(F.isnotnull("user_code")).distinct()),
         lambda: materialize(saved.known_users().select("user_code")),
     )
-    audiences = pairs.where(F.isnotnull("item_code")).groupBy("item_code")
-    ranking = number_rows(
-        audiences.agg(F.count("*").alias("popularity")), [
-            F.desc("popularity"),
-            "item_code",
-        ], "place"
-    )
     cold = lookup(pairs, {"user_code": known}, "left_anti")
-    taken = lookup(cold, {"item_code": ranking.select("item_code", "place")}, "left")
-    lists = lookup(_first_free_places(taken, limit), {"place": ranking})
-    return lists.select("user_code", "rank", "item_code", "popularity")
-
-
-def _first_free_places(taken: DataFrame, limit: int) -> DataFrame:
-    """Each user's first places that they have not taken.
-
-    Whoever took n places finds these among the first n + limit, so the work grows with the clicks
-    and not with users times goods.
-    """
-    depths = taken.groupBy("user_code").agg((F.count("place") + limit - 1).alias("last"))
-    pages = depths.withColumn(
-        "page", F.explode(F.sequence(F.lit(0), F.floor(F.col("last") / _PAGE)))
-    )
-    taken_by_page = taken.groupBy("user_code", F.floor(F.col("place") / _PAGE).alias("page")).agg(
-        F.collect_list("place").alias("taken")
-    )
-    first = F.col("page") * _PAGE
-    places = F.sequence(first, F.least(first + _PAGE - 1, "last"))
-    free = F.slice(F.coalesce(F.array_except(places, "taken"), places), 1, limit)
-    offers = pages.join(taken_by_page, ["user_code", "page"], "left")
-    offers = offers.select("user_code", F.explode(free).alias("place"))
-    return top_per_group(offers, ["user_code"], ["place"], limit)
+    return recommend_popular(rank_by_popularity(pairs), cold, limit)

@@ -10,6 +10,7 @@ from clickmill.functions.vectors import dot
 from clickmill.models.factorization import LIST_LENGTH
 from clickmill.models.recommender import Recommender
 from clickmill.operators.lookup import lookup
+from clickmill.operators.ranking import gather_lists
 from clickmill.operators.search import top_scores
 from clickmill.operators.sizing import Sized, materialize, measure
 from clickmill.plans.goods.clicks import PAIR
@@ -27,17 +28,13 @@ class ServedLists(NamedTuple):
 def best_goods(saved: Recommender, user_codes: DataFrame | None, limit: int) -> DataFrame:
     """The best items for every known user, or for those with a ``user_code`` in the table."""
     users, items = _askers_and_offers(saved.known_users(), user_codes, saved.item_vectors())
-    lists = top_scores(users.select("user_id", "features"), items, limit)
-    named = lookup(lists, {"user_id": users.select("user_id", "user_code")})
-    return named.select("user_id", "user_code", "rank", "item_id", "score")
+    return top_scores(users.select("user_id", "user_code", "features"), items, limit)
 
 
 def best_users_for(saved: Recommender, item_codes: DataFrame, limit: int) -> DataFrame:
     """The best users for the known items with an ``item_code`` in the table."""
     items, users = _askers_and_offers(saved.known_items(), item_codes, saved.user_vectors())
-    lists = top_scores(items.select("item_id", "features"), users, limit)
-    named = lookup(lists, {"item_id": items.select("item_id", "item_code")})
-    return named.select("item_id", "item_code", "rank", "user_id", "score")
+    return top_scores(items.select("item_id", "item_code", "features"), users, limit)
 
 
 def _askers_and_offers(known: DataFrame, codes: DataFrame | None, offers: DataFrame) -> list[Sized]:
@@ -46,10 +43,33 @@ def _askers_and_offers(known: DataFrame, codes: DataFrame | None, offers: DataFr
     return concurrently(known.sparkSession, partial(materialize, known), partial(measure, offers))
 
 
+def best_goods_by_code(
+    saved: Recommender, user_codes: DataFrame | None = None, limit: int = LIST_LENGTH
+) -> DataFrame:
+    """The lists of ``best_goods``, with the code of each item that has one."""
+    lists, item_codes = concurrently(
+        saved.saved_goods.sparkSession,
+        partial(best_goods, saved, user_codes, limit),
+        partial(measure, saved.saved_goods),
+    )
+    named = lookup(lists, {"item_id": item_codes}, "left", costly=True)
+    return named.select("user_id", "user_code", "rank", "item_id", "item_code", "score")
+
+
+def one_row_per_user(lists: DataFrame) -> DataFrame:
+    """The rows of ``best_goods_by_code`` as arrays, best first, to be fetched by the user's key."""
+    arrays = {"item_ids": "item_id", "item_codes": "item_code", "scores": "score"}
+    return gather_lists(lists, ["user_id", "user_code"], **arrays)
+
+
 def best_users(saved: Recommender, limit: int = LIST_LENGTH) -> DataFrame:
     """The best users, with their code if they have one, for every item with a vector."""
-    lists = saved.factor_model().top_users(limit)
-    named = lookup(lists, {"user_id": measure(saved.saved_users)}, "left")
+    lists, user_codes = concurrently(
+        saved.saved_users.sparkSession,
+        lambda: saved.factor_model().top_users(limit),
+        partial(measure, saved.saved_users),
+    )
+    named = lookup(lists, {"user_id": user_codes}, "left", costly=True)
     return named.select("item_id", "rank", "user_id", "user_code", "score")
 
 
@@ -58,14 +78,8 @@ def serve_recommendations(
 ) -> ServedLists:
     """Load a saved recommender and publish the best goods per user and best users per item."""
     saved = Recommender.load(spark, model_folder)
-    goods, users, item_codes = concurrently(
-        spark,
-        partial(best_goods, saved, None, limit),
-        partial(best_users, saved, limit),
-        partial(measure, saved.saved_goods),
-    )
-    goods = lookup(goods, {"item_id": item_codes}, "left").select(
-        "user_id", "user_code", "rank", "item_id", "item_code", "score"
+    goods, users = concurrently(
+        spark, partial(best_goods_by_code, saved, limit=limit), partial(best_users, saved, limit)
     )
     return ServedLists(**publish_tables(spark, target, ServedLists(goods, users)._asdict()))
 
@@ -80,11 +94,9 @@ def best_unseen_goods(saved: Recommender, clicks: DataFrame, limit: int = LIST_L
     """For every known user, the best known items that they have not clicked."""
     users, items = known_sides(saved)
     user_ids, item_ids = users.select("user_id", "user_code"), items.select("item_id", "item_code")
-    seen = lookup(clicks.select(*PAIR).distinct(), {"user_code": user_ids, "item_code": item_ids})
-    lists = top_scores(
-        users.select("user_id", "features"), items.select("item_id", "features"), limit, seen
-    )
-    named = lookup(lists, {"user_id": user_ids, "item_id": item_ids})
+    ids = {"user_code": user_ids, "item_code": item_ids}
+    seen = lookup(clicks.select(*PAIR).distinct(), ids, costly=True)
+    named = lookup(top_scores(users, items, limit, seen), {"item_id": item_ids}, costly=True)
     return named.select("user_code", "rank", "item_code", "score")
 
 

@@ -1,7 +1,5 @@
 """Check a saved recommender: whether its tables agree, and how it fares on new clicks."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +9,8 @@ from clickmill.functions.vectors import dot, is_finite_vector
 from clickmill.models.factorization import LIST_LENGTH
 from clickmill.models.recommender import Recommender
 from clickmill.operators.lookup import lookup
-from clickmill.operators.sizing import measure
 from clickmill.plans.goods.clicks import PAIR
-from clickmill.plans.serving.lists import best_goods, known_sides
-from clickmill.session import concurrently
+from clickmill.plans.serving.lists import best_goods_by_code, known_sides
 from clickmill.storage.workspace import checkpoint
 
 
@@ -48,7 +44,7 @@ def score_by_code(saved: Recommender, pairs: DataFrame, drop_unknown: bool) -> D
         "item_code": items.select("item_code", "item_id", item_features="features"),
     }
     score = dot(F.col("user_features"), F.col("item_features"), saved.rank)
-    joined = lookup(pairs, sides, "inner" if drop_unknown else "left")
+    joined = lookup(pairs, sides, "inner" if drop_unknown else "left", costly=True)
     return joined.select(*pairs.columns, "user_id", "item_id", score.alias("score"))
 
 
@@ -70,13 +66,8 @@ def error_by_day(saved: Recommender, clicks: DataFrame) -> DataFrame:
 def measure_ranking(saved: Recommender, clicks: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
     """For each known user who clicked, how many of their listed goods they clicked, and where."""
     pairs = checkpoint(clicks.select(*PAIR).distinct())
-    lists, item_codes = concurrently(
-        clicks.sparkSession,
-        partial(best_goods, saved, pairs.select("user_code"), limit),
-        partial(measure, saved.saved_goods),
-    )
     hits = (
-        lookup(lists, {"item_id": item_codes})
+        best_goods_by_code(saved, pairs.select("user_code"), limit)
         .join(pairs, list(PAIR), "left_semi")
         .groupBy("user_code")
         .agg(F.count("*").alias("hits"), F.min("rank").alias("first_hit_rank"))

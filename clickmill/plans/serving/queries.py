@@ -27,6 +27,11 @@ def goods_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.serve_recommendations(spark, data_dir, target).goods_for_users
 
 
+def lists_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every known user's ten best goods in one row, ready to be loaded into a key-value store."""
+    return lists.one_row_per_user(lists.best_goods_by_code(Recommender.load(spark, data_dir)))
+
+
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every item, the ten users most likely to want it."""
     return lists.best_users(Recommender.load(spark, data_dir))

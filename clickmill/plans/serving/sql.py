@@ -27,6 +27,12 @@ SELECT user_id, user_code, rank, item_id, item_code, score
 FROM goods_lists WHERE user_code IS NOT NULL
 """
 
+LISTS_BY_USER = f"""
+SELECT user_id, user_code, list(item_id ORDER BY rank) AS item_ids,
+       list(item_code ORDER BY rank) AS item_codes, list(score ORDER BY rank) AS scores
+FROM ({GOODS_FOR_USERS}) GROUP BY user_id, user_code
+"""
+
 USERS_FOR_GOODS = f"WITH {SCORES} SELECT item_id, rank, user_id, user_code, score FROM user_lists"
 
 GOODS_FOR_VIDEO_MAKERS = f"""

@@ -1,11 +1,13 @@
 """The app's events as exported to CSV files, each with a header line."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.columns import with_columns_once
 from clickmill.functions.text import is_blank
-from clickmill.sources.lines import LINE_TABLE_SCHEMA
+from clickmill.sources.lines import LINE_TABLE_SCHEMA, line_origin
 from clickmill.sources.tables import is_table
 
 # The export's columns in file order.
@@ -15,21 +17,28 @@ _SCHEMA = ", ".join(f"`{field}` string" for field in EXPORT_FIELDS)
 _DIALECT = {"quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
 
 
-def read_export_records(spark: SparkSession, source: str) -> DataFrame:
+def read_export_records(
+    spark: SparkSession, source: str, event_name: str | None = None
+) -> DataFrame:
     """``line_id``, ``file_name`` and the fields of each record in CSV files or their line table.
 
     Fields stay text, so that codes keep their leading zeros. Empty and absent fields are null,
-    extra ones are ignored, and headers and blank lines are no records.
+    extra ones are ignored, and headers and blank lines are no records. Given ``event_name``, only
+    the records of that name are read.
     """
-    if not is_table(source):
-        records = spark.read.options(**_DIALECT).csv(source, _SCHEMA, header=True)
-        return records.select(
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("_metadata.file_name").alias("file_name"),
-            *EXPORT_FIELDS,
-        )
-
-    lines = spark.read.schema(LINE_TABLE_SCHEMA).parquet(source)
+    if is_table(source):
+        lines = spark.read.schema(LINE_TABLE_SCHEMA).parquet(source)
+        # Quoting leaves the words of a name as they are, so other lines need not be parsed.
+        for word in re.findall(r"\w+", event_name or ""):
+            lines = lines.where(F.col("line").contains(word))
+        records = _parse_lines(lines)
+    else:
+        files = spark.read.options(**_DIALECT).csv(source, _SCHEMA, header=True)
+        records = files.select(*line_origin(), *EXPORT_FIELDS)
+    return records if event_name is None else records.where(F.col("eventName") == event_name)
+
+
+def _parse_lines(lines: DataFrame) -> DataFrame:
     lines = lines.where((F.col("line_no") != 1) & ~is_blank(F.col("line")))
     # Without its line end the parser would swallow a backslash at which a line was cut off.
     record = F.from_csv(F.concat("line", F.lit("\n")), _SCHEMA, {**_DIALECT, "lineSep": "\n"})

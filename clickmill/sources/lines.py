@@ -17,16 +17,15 @@ def file_arrival() -> Column:
     return as_utc(F.col("_metadata.file_modification_time"))
 
 
-def read_lines(spark: SparkSession, source: str) -> DataFrame:
-    """``line_id``, ``file_name`` and ``line`` of text files or of a line table.
+def line_origin() -> tuple[Column, Column]:
+    """``line_id``, unique within one read, and ``file_name`` of a row from a raw file."""
+    line_id = F.monotonically_increasing_id().alias("line_id")
+    return line_id, F.col("_metadata.file_name").alias("file_name")
+
 
-    Lines of raw files get ids that are unique within this read.
-    """
+def read_lines(spark: SparkSession, source: str) -> DataFrame:
+    """``line_id``, ``file_name`` and ``line`` of text files or of a line table."""
     if is_table(source):
         table = spark.read.schema(LINE_TABLE_SCHEMA).parquet(source)
         return table.select("line_id", "file_name", "line")
-    return spark.read.text(source).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("line"),
-    )
+    return spark.read.text(source).select(*line_origin(), F.col("value").alias("line"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from clickmill.sources.lines import LINE_TABLE_SCHEMA, as_utc, file_arrival
+from clickmill.functions.times import as_utc
+from clickmill.sources.lines import LINE_TABLE_SCHEMA, file_arrival
 from clickmill.sources.tables import SCHEMAS, is_table
 from clickmill.storage.folders import is_file
 

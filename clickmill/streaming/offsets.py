@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickmill.functions.times import floor_time
+from clickmill.functions.times import hour_number
 from clickmill.storage.upserts import UpsertTable
 from clickmill.streaming.runner import BatchHandler, cached, start_stream
 
@@ -18,7 +18,7 @@ RECORD_KEY = ("topic", "partition_no", "msg_offset")
 RECORD_KEY_SCHEMA = "topic string, partition_no bigint, msg_offset bigint"
 
 _WORD_KEY = ["hour", "topic", "partition_no", "word"]
-_SCHEMA = "hour timestamp_ntz, topic string, partition_no bigint, word bigint, seen bigint"
+_SCHEMA = "hour bigint, topic string, partition_no bigint, word bigint, seen bigint"
 
 
 def _merge_words(words: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def _merge_words(words: DataFrame) -> DataFrame:
 def _with_word_and_bit(records: DataFrame) -> DataFrame:
     return records.withColumns(
         {
-            "hour": floor_time(F.col("appended_at"), 3600),
+            "hour": hour_number(F.col("appended_at")),
             "word": F.shiftright("msg_offset", 6),
             "bit": F.expr("shiftleft(1L, int(msg_offset & 63))"),
         }
@@ -40,8 +40,7 @@ def _mark_new(batch: DataFrame, ledger: UpsertTable) -> DataFrame:
     if ledger.next_batch_id() == 0:
         return records.withColumn("is_new", F.lit(True))
     first, last = _with_word_and_bit(batch).agg(F.min("hour"), F.max("hour")).first()
-    hours = (F.lit(hour and hour.isoformat()).cast("timestamp_ntz") for hour in (first, last))
-    words = ledger.read().where(F.col("hour").between(*hours))
+    words = ledger.read().where(F.col("hour").between(first, last))
     is_new = F.coalesce("seen", F.lit(0)).bitwiseAND(F.col("bit")) == 0
     joined = _with_word_and_bit(records).join(words, _WORD_KEY, "left")
     return joined.select(*records.columns, is_new.alias("is_new"))

@@ -31,10 +31,11 @@ def _folders(spark: SparkSession, data_dir: str, table: str) -> dict[str, str]:
 
 
 def _drain(
-    job: Callable[
-        ...,
-        StreamingQuery,
-    ], spark: SparkSession, data_dir: str, table: str, **options: Any
+    job: Callable[..., StreamingQuery],
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    **options: Any,
 ) -> str:
     """Run the job to the end of the table and return its target folder."""
     folders = _folders(spark, data_dir, table)

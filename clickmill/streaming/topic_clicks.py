@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickmill.functions.json_values import may_hold_string
 from clickmill.models.recommender import Recommender
 from clickmill.operators.lookup import lookup
-from clickmill.operators.sizing import Sized, materialize, measure
+from clickmill.operators.sizing import Sized, materialize
 from clickmill.plans.goods.clicks import PAIR, has_both_codes
-from clickmill.plans.serving.lists import best_goods
+from clickmill.plans.serving.lists import best_goods_by_code
 from clickmill.sources.documents import GOODS_CLICK
 from clickmill.sources.streams import EVENT_TOPICS, subscribe
 from clickmill.storage.batches import append_batch, read_batches
@@ -23,7 +24,8 @@ _CODES_SCHEMA = "user_code string, item_code string"
 
 
 def _clicks(records: DataFrame) -> DataFrame:
-    events = parse_events(records).where(F.col("event_name") == GOODS_CLICK)
+    likely = records.where(may_hold_string(F.col("msg_value"), GOODS_CLICK))
+    events = parse_events(likely).where(F.col("event_name") == GOODS_CLICK)
     codes = F.col("login_user_id").alias("user_code"), F.col("commodity_no").alias("item_code")
     return events.select(*RECORD_KEY, "appended_at", *codes).where(has_both_codes())
 
@@ -61,7 +63,7 @@ def rate_clicks(
 
 def _two_best_goods(saved: Recommender) -> Sized:
     """Each known user's ``best`` and ``second`` item, of which a click can rule out only one."""
-    lists = lookup(best_goods(saved, None, 2), {"item_id": measure(saved.saved_goods)}, "left")
+    lists = best_goods_by_code(saved, limit=2)
     offer = F.struct("item_id", "item_code", "score")
     best, second = (F.max(F.when(F.col("rank") == rank, offer)) for rank in (1, 2))
     return materialize(lists.groupBy("user_code").agg(best.alias("best"), second.alias("second")))
@@ -86,9 +88,10 @@ def answer_clicks(
         clicked_the_best = F.col("best.item_code") == F.col("item_code")
         offer = F.when(clicked_the_best, F.col("second")).otherwise(F.col("best"))
         answers = lookup(clicks, {"user_code": offers}, "left").select(
-            *RECORD_KEY, *PAIR, offer["item_id"].alias("next_item_id"), offer["score"].alias(
-                "score"
-            )
+            *RECORD_KEY,
+            *PAIR,
+            offer["item_id"].alias("next_item_id"),
+            offer["score"].alias("score"),
         )
         append_batch(answers, target, batch_id)
 

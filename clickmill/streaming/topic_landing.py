@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmill.functions.json_values import string_member, with_json
 from clickmill.functions.text import to_time
-from clickmill.operators.lookup import lookup
 from clickmill.operators.sizing import Sized, measure
 from clickmill.sources.streams import EVENT_TOPICS, read_retained_records, subscribe
 from clickmill.storage.batches import append_batch, append_partitioned_batch, read_batches
@@ -17,6 +16,8 @@ from clickmill.storage.folders import exists, new_folder
 from clickmill.streaming.offsets import RECORD_KEY, RECORD_KEY_SCHEMA, start_without_redeliveries
 from clickmill.streaming.runner import BATCH_INTERVAL
 
+_PARTITION_KEY = ["topic", "partition_no"]
+
 # The text columns of an event and the members of the payload that they come from.
 _EVENT_MEMBERS = {
     "login_user_id": "loginUserId",
@@ -89,10 +90,6 @@ def read_sorted_records(spark: SparkSession, target: str) -> DataFrame:
     return read_batches(spark, target, f"{RECORD_KEY_SCHEMA}, msg_value string, destination string")
 
 
-def _topic_partition() -> Column:
-    return F.concat_ws("/", "topic", "partition_no")
-
-
 def _backlog_ends(
     spark: SparkSession, source: str, topics: Sequence[str], folder: str, since: str
 ) -> Sized:
@@ -100,12 +97,11 @@ def _backlog_ends(
     if not exists(spark, folder):
         records = read_retained_records(spark, source, topics)
         backlog = records.where(F.col("appended_at") < F.lit(since).cast("timestamp_ntz"))
-        ends = backlog.groupBy(_topic_partition().alias("topic_partition")).agg(
-            F.max("msg_offset").alias("backlog_end")
-        )
+        ends = backlog.groupBy(_PARTITION_KEY).agg(F.max("msg_offset").alias("backlog_end"))
         with new_folder(spark, folder) as pending:
             ends.write.parquet(pending.path)
-    return measure(spark.read.schema("topic_partition string, backlog_end bigint").parquet(folder))
+    schema = "topic string, partition_no bigint, backlog_end bigint"
+    return measure(spark.read.schema(schema).parquet(folder))
 
 
 def consume_from_latest(
@@ -127,13 +123,10 @@ def consume_from_latest(
     def append(records: DataFrame, batch_id: int) -> None:
         append_batch(records, target, batch_id)
 
-    records = subscribe(spark, source, topics)
-    placed = records.withColumn("topic_partition", _topic_partition())
+    placed = subscribe(spark, source, topics).join(ends.hinted, _PARTITION_KEY, "left")
     is_beyond = F.isnull("backlog_end") | (F.col("msg_offset") > F.col("backlog_end"))
-    beyond = lookup(placed, {"topic_partition": ends}, "left").where(is_beyond)
-    return start_without_redeliveries(
-        beyond.select(records.columns), append, target, checkpoint, interval
-    )
+    beyond = placed.where(is_beyond).drop("backlog_end")
+    return start_without_redeliveries(beyond, append, target, checkpoint, interval)
 
 
 def read_consumed_records(spark: SparkSession, target: str) -> DataFrame:

@@ -88,6 +88,8 @@ def test_a_model_saved_by_mllib_gives_the_lists_that_mllib_gives(spark, tmp_path
         codes.write.parquet(str(tmp_path / f"{kind}s.parquet"))
 
     saved = Recommender.load(spark, str(tmp_path))
+    saved.publish(str(tmp_path / "copy"))
+    assert Recommender.load(spark, str(tmp_path / "copy")).user_vectors().count() == 30
     assert_rows(saved.known_users().drop("features"), [(0, "first")])
     model = saved.factor_model()
     for found, lists in (

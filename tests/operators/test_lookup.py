@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from clickmill.operators.lookup import lookup
+from clickmill.operators.lookup import RepeatedLookup, lookup
 from clickmill.operators.sizing import materialize, measure
 from clickmill.session import BROADCAST_BYTES
 from tests.support import assert_same_rows, physical_plan, session_settings
@@ -36,6 +36,29 @@ def test_a_hot_key_is_spread_over_tasks(facts, names):
     assert max(loads) < sum(loads) / 3
 
 
+@pytest.mark.usefixtures("nothing_fits")
+def test_costly_facts_are_computed_once(spark, facts, names):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    counted = facts.coalesce(2).mapInArrow(count, facts.schema)
+    assert lookup(counted, {"key": measure(names)}, "left", costly=True).count() == computed.value
+
+
+@pytest.mark.usefixtures("nothing_fits")
+def test_a_repeated_lookup_shuffles_only_the_table(facts, names):
+    with RepeatedLookup(facts, "key") as by_key:
+        for table in (names, names.where("key % 2 = 1")):
+            found = by_key.join(measure(table))
+            assert physical_plan(found).count("ENSURE_REQUIREMENTS") == 1
+            assert_same_rows(found, facts.join(table, "key").toArrow())
+    assert "InMemory" not in physical_plan(found.select("*"))
+
+
 def test_broadcasting_depends_on_measured_bytes(spark, facts, names):
     long_names = names.withColumn("name", F.repeat("name", 1000))
     settings = {BROADCAST_BYTES: 100_000, "spark.sql.autoBroadcastJoinThreshold": -1}

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clickmill.operators.search import approximate_top_scores, top_scores
 from clickmill.operators.sizing import measure
@@ -60,6 +61,23 @@ def test_lists_equal_brute_force(spark, query_count, candidate_count):
     assert_rows(found, brute_force(queries, candidates, 10))
 
 
+@pytest.mark.usefixtures("each_plan")
+def test_further_columns_of_a_query_reach_its_hits(spark):
+    queries, candidates = random_vectors(20, 7), random_vectors(600, 8)
+    code = F.when(F.col("q") > 0, F.col("q").cast("string"))
+    coded = measure(as_table(spark, queries, "q").frame.withColumn("code", code))
+    found = top_scores(coded, as_table(spark, candidates, "c"), 2)
+    hits = brute_force(queries, candidates, 2)
+    assert_rows(found, [(query, str(query) if query > 0 else None, *hit) for query, *hit in hits])
+
+
+def test_many_candidates_stay_in_place_for_few_queries(spark):
+    queries, candidates = random_vectors(4, 9), random_vectors(25_000, 10)
+    found = top_scores(as_table(spark, queries, "q"), as_table(spark, candidates, "c"), 3)
+    assert "WindowGroupLimit" in physical_plan(found)
+    assert_rows(found, brute_force(queries, candidates, 3))
+
+
 @pytest.mark.usefixtures("each_plan")
 def test_excluded_pairs_give_way_to_the_next_best(spark):
     queries, candidates = random_vectors(60, 3), random_vectors(1500, 4)

@@ -50,6 +50,11 @@ def by_line(frame, rows):
     return found
 
 
+def one_hot(rows):
+    columns = pd.get_dummies(rows.drop(columns="label"), columns=list(CATEGORICAL_FIELDS))
+    return columns.to_numpy(float)
+
+
 def roc_area(labels, scores):
     return (scores.rank()[labels == 1].mean() - (labels.sum() + 1) / 2) / (labels == 0).sum()
 
@@ -92,9 +97,7 @@ def test_trees_beat_the_mean_and_every_single_column(spark, data_dir, rows):
 
 def test_the_logistic_baseline_reaches_the_optimum(spark, data_dir, rows):
     found = by_line(queries.logistic_baseline(spark, data_dir), rows)
-    design = pd.get_dummies(rows.drop(columns="label"), columns=list(CATEGORICAL_FIELDS)).to_numpy(
-        float
-    )
+    design = one_hot(rows)
     intercept, weights = logistic_optimum(design, rows.label, 0.01)
     optimal = 1 / (1 + np.exp(-intercept - design @ weights))
     np.testing.assert_allclose(found.probability, optimal, atol=0.005)
@@ -129,6 +132,27 @@ def test_the_best_number_of_trees_has_the_lowest_test_loss(spark, data_dir, rows
     assert staged.best_tree_count == reported.test_loss.argmin() + 1
 
 
+def test_the_comparison_measures_each_model_on_the_later_files(spark, data_dir, rows):
+    found = queries.model_comparison(spark, data_dir).toPandas().set_index("model")
+    staged = by_line(queries.boosting_stages(spark, data_dir), rows)
+    is_base = (staged.side == "train").to_numpy()
+    design = one_hot(rows)
+    design = design[:, design[is_base].std(axis=0) > 0]
+    intercept, weights = logistic_optimum(design[is_base], rows.label[is_base], 0.01)
+    probabilities = {
+        "logistic": 1 / (1 + np.exp(-intercept - design @ weights)),
+        "trees": np.stack(staged.probabilities)[:, -1],
+    }
+    labels = rows.label[~is_base]
+    for model, values in probabilities.items():
+        later = pd.Series(values, rows.index)[~is_base]
+        share = ((later > 0.5) == labels).mean()
+        expected = len(labels), share, mean_log_loss(labels, later), roc_area(labels, later)
+        np.testing.assert_allclose(found.loc[model], expected, atol=0.003)
+    constant_loss = mean_log_loss(labels, rows.label[is_base].mean())
+    assert found.log_loss["trees_then_logistic"] < constant_loss
+
+
 def test_the_exported_rules_are_sql_that_reproduces_the_model(spark, data_dir, tmp_path):
     source = table_path(data_dir, "census_lines")
     classifiers.train_income_model(spark, source, str(tmp_path))

@@ -52,8 +52,9 @@ def test_frequent_users_stand_out_from_a_million_rare_ones(spark):
 
 def test_activity_quantiles_keep_their_rank_bounds(spark, data_dir):
     counts = run_sql(
-        "SELECT event_name, list(n) AS counts FROM (SELECT event_name, login_user_id, count(*) AS n "
-        "FROM event_docs WHERE login_user_id IS NOT NULL GROUP BY ALL) GROUP BY ALL",
+        "SELECT event_name, list(n) AS counts "
+        "FROM (SELECT event_name, login_user_id, count(*) AS n FROM event_docs GROUP BY ALL) "
+        "WHERE login_user_id IS NOT NULL GROUP BY ALL",
         data_dir,
     )
     truth = {row["event_name"]: np.array(row["counts"]) for row in counts.to_pylist()}

@@ -1,3 +1,5 @@
+from collections import Counter
+from dataclasses import replace
 from datetime import datetime
 
 import numpy as np
@@ -8,7 +10,11 @@ from clickmill.models.recommender import Recommender
 from clickmill.plans.goods import queries, sql
 from clickmill.plans.goods.ids import merge_new_codes, write_id_tables
 from clickmill.plans.goods.rating_table import merge_daily_clicks
-from clickmill.plans.goods.training import retrain_recommender, train_recommender
+from clickmill.plans.goods.training import (
+    refresh_recommender,
+    retrain_recommender,
+    train_recommender,
+)
 from clickmill.plans.serving.lists import serve_recommendations
 from clickmill.plans.serving.monitoring import check_consistency
 from tests.support import (
@@ -18,6 +24,7 @@ from tests.support import (
     connected_sets,
     event,
     physical_plan,
+    ridge,
     root_mean_square,
     run_sql,
 )
@@ -46,9 +53,8 @@ def test_id_tables_follow_code_points_and_are_never_overwritten(spark, tmp_path)
 
 
 def test_merged_ids_skip_those_of_orphan_factors_and_are_stable(spark, tmp_path):
-    source, folder = add_clicks(
-        tmp_path, [("old", "x"), ("b", "x"), ("a", None)]
-    ), tmp_path / "model"
+    source = add_clicks(tmp_path, [("old", "x"), ("b", "x"), ("a", None)])
+    folder = tmp_path / "model"
     add_rows(folder, "saved_users", [(3, "old")])
     add_rows(folder, "user_factors", [(8, [1.0])])
     add_rows(folder, "saved_goods", [])
@@ -124,11 +130,7 @@ def test_a_published_model_is_replaced_whole_and_can_be_served(spark, tmp_path):
     first = retrain_recommender(spark, source, folder).recommender
     broken = first.goods_factors.withColumn("item_id", F.raise_error("stopped").cast("bigint"))
     with pytest.raises(Exception, match="stopped"):
-        Recommender(
-            first.saved_users.limit(1), first.saved_goods, first.user_factors, broken
-        ).publish(
-            folder
-        )
+        replace(first, saved_users=first.saved_users.limit(1), goods_factors=broken).publish(folder)
     assert Recommender.load(spark, folder).known_users().count() == 8
 
     retrain_recommender(spark, add_clicks(tmp_path, [("a new user", "a new item")]), folder)
@@ -138,6 +140,42 @@ def test_a_published_model_is_replaced_whole_and_can_be_served(spark, tmp_path):
     assert served.goods_for_users.count() == served.users_for_goods.count() == 81
 
 
+def test_a_refresh_goes_on_from_the_saved_goods_and_keeps_the_idle(spark, tmp_path):
+    folder = tmp_path / "model"
+    start = dict(zip("abcz", np.random.default_rng(1).integers(-64, 64, (4, 10)) / 64))
+    add_rows(folder, "saved_goods", enumerate(start))
+    add_rows(folder, "goods_factors", enumerate(map(list, start.values())))
+    add_rows(folder, "saved_users", [(5, "old"), (7, "idle")])
+    add_rows(folder, "user_factors", [(5, [1.0] * 10), (7, [2.0] * 10)])
+    counts = {("old", "a"): 1, ("old", "b"): 3, ("new", "b"): 2, ("new", "c"): 1}
+    source = add_clicks(tmp_path, [*Counter(counts).elements(), (None, "z")])
+
+    def solve(own, others):
+        solved = {}
+        for key in {pair[own] for pair in counts}:
+            rated = {pair[1 - own]: count for pair, count in counts.items() if pair[own] == key}
+            solved[key] = ridge([others[other] for other in rated], list(rated.values()), 0.01)
+        return solved
+
+    users = solve(0, solve(1, solve(0, start)))
+    saved = refresh_recommender(spark, source, str(folder), str(folder), iterations=2).recommender
+    assert_rows(saved.saved_users.drop("is_new"), [(5, "old"), (7, "idle"), (8, "new")])
+    for known, expected in (
+        (saved.known_users().select("user_code", "features"), {**users, "idle": [2.0] * 10}),
+        (saved.known_items().select("item_code", "features"), {**start, **solve(1, users)}),
+    ):
+        found = dict(known.collect())
+        assert found.keys() == expected.keys()
+        assert all(np.allclose(found[code], expected[code], atol=1e-5) for code in found)
+
+
+def test_a_refreshed_model_knows_every_click_and_beats_the_mean(spark, data_dir, pairs):
+    rows = queries.recommender_refresh(spark, data_dir).toPandas().set_index(["kind", "code"])
+    users, items = rows.loc["user"], rows.loc["item"]
+    products = np.stack(users.features[pairs.user_code]) * np.stack(items.features[pairs.item_code])
+    assert root_mean_square(pairs.rating - products.sum(axis=1)) < pairs.rating.std(ddof=0)
+
+
 def test_published_factors_beat_the_mean(spark, data_dir, pairs):
     rows = queries.retrain_and_publish(spark, data_dir).toPandas().set_index(["kind", "code"])
     users, items = rows.loc["user"], rows.loc["item"]

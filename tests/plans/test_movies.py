@@ -130,9 +130,8 @@ def test_the_recommender_job_publishes_bad_lines_and_all_lists(spark, tmp_path):
 
 
 def test_exported_lists_follow_from_the_exported_factors(spark, data_dir, ratings):
-    rows = queries.factors_and_top_lists(spark, data_dir).toPandas().set_index(
-        ["kind", "entity_id"]
-    )
+    exported = queries.factors_and_top_lists(spark, data_dir)
+    rows = exported.toPandas().set_index(["kind", "entity_id"])
     for kind, other_kind in (("user", "movie"), ("movie", "user")):
         own, others = rows.loc[kind], rows.loc[other_kind]
         assert own.rating_count.to_dict() == ratings[f"{kind}_id"].value_counts().to_dict()

@@ -43,3 +43,10 @@ def test_next_age_is_null_beyond_64_bits(spark, tmp_path):
         queries.age_next_year(spark, str(tmp_path)).drop("line_id"),
         [("Ana", 31), ("Ana", 31), ("", None), (None, 0), *[(None, None)] * 3],
     )
+
+
+def test_an_object_without_members_is_a_person_but_no_field(spark, tmp_path):
+    source = write_text(tmp_path / "in", "people.json", ["{}", '{"":1,"age":2}'])
+    report = publish_age_report(spark, source, str(tmp_path / "out"))
+    assert_rows(report.age_counts, [(None, 1), (2, 1)])
+    assert_rows(report.schema, [("", "bigint", 1, 1), ("age", "bigint", 1, 1)])

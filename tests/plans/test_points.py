@@ -37,9 +37,8 @@ def small_points(folder, labels=(0.0, 0.0, 1.0, 0.0, 1.0, 1.0)):
 def test_both_models_come_close_to_their_optimum(spark, data_dir, sides):
     train, test = sides
     rows = queries.logistic_overrides(spark, data_dir).toPandas().sort_values("point_id")
-    for name, penalty, threshold, slack in (
-        ("base", 0.01, 0.5, 0.03), ("overridden", 0.1, 0.55, 0.005)
-    ):
+    models = [("base", 0.01, 0.5, 0.03), ("overridden", 0.1, 0.55, 0.005)]
+    for name, penalty, threshold, slack in models:
         scores = rows[rows.model == name]
         optimal = 1 / (1 + np.exp(-optimal_log_odds(train, penalty, test)))
         np.testing.assert_allclose(scores.probability, optimal, atol=slack)
@@ -60,6 +59,24 @@ def test_later_overrides_win_and_leave_the_base_alone(spark, tmp_path):
     assert_rows(comparison.scores.select("point_id", "accuracy"), [(13, 1.0)] * 2)
 
 
+def test_a_worked_example_of_seven_points(spark, tmp_path):
+    # Four training points that a plane separates, and three test points.
+    points = [
+        ("train", 1.0, [0.0, 1.1, 0.1]),
+        ("train", 0.0, [2.0, 1.0, -1.0]),
+        ("train", 0.0, [2.0, 1.3, 1.0]),
+        ("train", 1.0, [0.0, 1.2, -1.0]),
+        ("test", 1.0, [-1.0, 1.5, 1.3]),
+        ("test", 0.0, [3.0, 2.0, -0.1]),
+        ("test", 1.0, [0.0, 2.2, -1.5]),
+    ]
+    source = add_rows(tmp_path, "labeled_points", [(at, *point) for at, point in enumerate(points)])
+    scores = compare_overrides(spark, source).scores.where("model = 'overridden'")
+    rows = scores.orderBy("point_id").toPandas()
+    np.testing.assert_allclose(rows.probability, [0.9354, 0.0914, 0.9187], atol=1e-3)
+    assert list(rows.prediction) == [1, 0, 1] and set(rows.accuracy) == {1}
+
+
 def test_coefficients_are_those_of_the_optimum(spark, data_dir, sides):
     rows = queries.logistic_coefficients(spark, data_dir).toPandas().sort_values("term")
     assert (rows.train_rows == len(sides[0])).all()

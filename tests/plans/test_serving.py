@@ -25,9 +25,8 @@ def odd_dir(spark, tmp_path_factory):
     clicks = [(f"u{user}", f"i{item}") for user, item in draw.integers(0, 32, (300, 2))]
     clicks += [(user, f"i{item}") for user in ("u8", "crawler") for item in range(10, 2500)]
     clicks += [("", f"z{item}") for item in range(4)] + [(None, "i8"), ("u7", None)]
-    videos = [(f"u{at}", f"i{at}", "ugc_video") for at in range(0, 40, 2)] + [
-        (None, None, "ugc_video")
-    ]
+    videos = [(f"u{at}", f"i{at}", "ugc_video") for at in range(0, 40, 2)]
+    videos += [(None, None, "ugc_video")]
     add_rows(folder, "event_docs", [event(at, *row) for at, row in enumerate(clicks + videos * 2)])
     return str(folder)
 
@@ -41,8 +40,8 @@ def test_on_an_odd_model(spark, odd_dir, query):
 def test_folded_in_users_solve_their_ridge_regression(spark, request, folder):
     folder = request.getfixturevalue(folder)
     rated = run_sql(
-        f"WITH {sql.SCORES}, {sql.CLICKS} SELECT user_code, list(v) AS v, list(rating) AS r FROM pairs "
-        "JOIN items USING (item_code) ANTI JOIN users USING (user_code) GROUP BY user_code",
+        f"WITH {sql.SCORES}, {sql.CLICKS} SELECT user_code, list(v) AS v, list(rating) AS r "
+        "FROM pairs JOIN items USING (item_code) ANTI JOIN users USING (user_code) GROUP BY ALL",
         folder,
     )
     expected = [

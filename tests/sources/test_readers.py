@@ -50,6 +50,13 @@ def test_each_csv_file_loses_only_its_own_header(spark, tmp_path):
     )
 
 
+def test_only_the_name_field_selects_a_record(spark, tmp_path):
+    lines = [HEADER, '1,u,"say \\"hi\\""', '2,u,say "hi"', '3,say "hi",other', '4,u,say "hi"!']
+    files = write_text(tmp_path / "files", "a.csv", lines)
+    for source in (files, add_lines(tmp_path, "export_lines", lines)):
+        assert_rows(read_export_records(spark, source, 'say "hi"').select("time"), [("1",), ("2",)])
+
+
 def test_lines_of_files_get_unique_ids(spark, tmp_path):
     write_text(tmp_path, "a.txt", ["x", "", "x"])
     lines = read_lines(spark, write_text(tmp_path, "b.txt", ["x"]))

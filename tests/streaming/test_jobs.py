@@ -6,7 +6,15 @@ from pyspark.errors import StreamingQueryException
 
 from clickmill.plans.census.classifiers import train_income_model
 from clickmill.sources.tables import table_path
-from clickmill.streaming import archive, logs, queries, scoring, topic_landing, topic_monitoring
+from clickmill.streaming import (
+    archive,
+    logs,
+    queries,
+    scoring,
+    topic_clicks,
+    topic_landing,
+    topic_monitoring,
+)
 from clickmill.streaming.runner import DRAIN, wait_for
 from tests.support import NOON, add_lines, add_rows, assert_rows, run_sql, write_text
 
@@ -58,6 +66,25 @@ def test_offsets_at_the_borders_of_a_ledger_word_stay_apart(spark, tmp_path, fol
     assert_rows(progress.select("record_count", "redelivered"), [(8, 2)])
 
 
+def test_a_click_is_known_by_its_name_however_that_is_escaped(spark, tmp_path, folders):
+    def payload(name, user):
+        variable = '{"commodity_no":"i"}'
+        return f'{{"eventName":"{name}","loginUserId":"{user}","eventVariable":{variable}}}'
+
+    payloads = [payload("\\u0063lick_goodsDetails", "u"), payload("open", "click_goodsDetails")]
+    source = add_rows(tmp_path, "topic_records", [record(*row) for row in enumerate(payloads)])
+    wait_for(topic_clicks.rate_clicks(spark, source, *folders, interval=DRAIN))
+    assert_rows(topic_clicks.streamed_rating_table(spark, folders[0]).read(), [("u", "i", 1, NOON)])
+
+
+def test_a_batch_without_subscribed_records_changes_nothing(spark, tmp_path, folders):
+    for topic in ("spark-topic-1", "other", "spark-topic-1"):
+        source = add_rows(tmp_path, "topic_records", [record(0, topic=topic)])
+        wait_for(topic_monitoring.track_offsets(spark, source, *folders, interval=DRAIN))
+    progress = topic_monitoring.read_offset_progress(spark, folders[0])
+    assert_rows(progress.select("record_count", "redelivered"), [(1, 1)])
+
+
 def test_the_backlog_is_fixed_at_the_first_start(spark, tmp_path, folders):
     for offsets in ([1, 5], [3, 6, 7]):
         source = add_rows(tmp_path, "topic_records", [record(offset) for offset in offsets])
@@ -93,14 +120,13 @@ def test_the_state_of_an_hour_stays_small_as_tokens_grow(spark, tmp_path, folder
         wait_for(logs.estimate_distinct_tokens(spark, source, *folders, interval=DRAIN))
     (hour,) = logs.distinct_token_table(spark, folders[0]).read().collect()
     assert hour.line_count == 400_000 and hour.distinct_tokens == pytest.approx(300_000, rel=0.05)
-    assert sum(
-        file.stat().st_size for file in tmp_path.glob("checkpoint/state/**/*.delta")
-    ) < 50_000
+    state_files = tmp_path.glob("checkpoint/state/**/*.delta")
+    assert sum(file.stat().st_size for file in state_files) < 50_000
 
 
 def test_streamed_census_lines_are_all_answered(spark, data_dir):
     rows = queries.census_scoring(spark, data_dir).toPandas()
-    later = "SELECT line_id FROM census_lines WHERE file_name NOT LIKE 'base%' AND trim(line, ' ') <> ''"
+    later = "FROM census_lines WHERE file_name NOT LIKE 'base%' AND trim(line, ' ') <> ''"
     assert sorted(rows.line_id) == sorted(run_sql(later, data_dir)["line_id"].to_pylist())
     assert ((rows.status == "incomplete") == rows.probability.isna()).all()
     assert (rows.label.isna() == rows.probability.isna()).all()

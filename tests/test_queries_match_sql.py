@@ -46,7 +46,9 @@ QUERIES_WITH_SQL = {
     goods.ratings_both_sources: goods_sql.RATINGS_FROM_BOTH_SOURCES,
     goods.ratings_daily_upsert: goods_sql.RATINGS_OVER_ALL_DELIVERIES,
     goods.coclick_neighbors: goods_sql.COCLICK_NEIGHBORS,
+    goods.coclick_recommendations: goods_sql.COCLICK_RECOMMENDATIONS,
     serving.goods_for_users: serving_sql.GOODS_FOR_USERS,
+    serving.lists_by_user: serving_sql.LISTS_BY_USER,
     serving.top_users: serving_sql.USERS_FOR_GOODS,
     serving.goods_for_video_makers: serving_sql.GOODS_FOR_VIDEO_MAKERS,
     serving.users_for_video_goods: serving_sql.USERS_FOR_VIDEO_GOODS,
@@ -72,6 +74,7 @@ QUERIES_WITH_SQL = {
     points.apply_model: points_sql.POINT_SCORES,
     points.model_quality: points_sql.MODEL_QUALITY,
     points.threshold_sweep: points_sql.THRESHOLD_SWEEP,
+    points.calibration: points_sql.CALIBRATION,
     streams.topic_archive: streams_sql.ARCHIVED_LINES,
     streams.topic_batch_counts: streams_sql.RECORDS_PER_PERIOD,
     streams.topic_offset_progress: streams_sql.OFFSET_PROGRESS,
