@@ -1,7 +1,9 @@
 """JSON by the strict standard, with members taken only if they have the expected type.
 
 Spark's JSON reader turns numbers into strings, an array into several rows and overlooks text after
-the value. Parsing to a variant keeps every value's own type.
+the value. Parsing to a variant keeps every value's own type, but overlooks such text too. So a
+*document* here is the variant ``[<text>, <checksum of text>]``: the checksum comes out as the
+second element only if the text is exactly one value.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.columns import with_columns_once
 
+_VALUE_PATH, _CHECKSUM_PATH = "$[0]", "$[1]"
+
 # The kind of value behind each family of types that a variant reports.
 _KINDS = {
     "BIGINT": "bigint",
@@ -22,25 +26,18 @@ _KINDS = {
 
 
 def with_json(frame: DataFrame, text: Column, name: str, arrays: bool = False) -> DataFrame:
-    """Add ``text`` as a variant; null unless it is exactly one JSON object.
+    """Add ``text`` as a document; null unless it is exactly one JSON object.
 
     With ``arrays``, one JSON array is accepted as well. Of a repeated member the last counts,
     which Spark offers only as a setting of the session.
     """
     frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     opens_well = text.rlike(r"\A[ \t\r\n]*" + (r"[{\[]" if arrays else r"\{"))
-
-    # The parser stops after the first value. Framed as [text, checksum], the checksum comes out
-    # as the second element only if nothing follows that value.
     checksum = F.xxhash64(text)
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
-
-    def unframe(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "bigint") == checksum
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
-
-    value = F.transform(F.array(framed), unframe)[0]
-    return with_columns_once(frame, {name: F.when(opens_well, value)})
+    parsed = frame.withColumn("_framed", F.when(opens_well, framed))
+    is_intact = F.try_variant_get("_framed", _CHECKSUM_PATH, "bigint") == checksum
+    return with_columns_once(parsed, {name: F.when(is_intact, F.col("_framed"))}).drop("_framed")
 
 
 def may_hold_string(text: Column, value: str) -> Column:
@@ -48,19 +45,21 @@ def may_hold_string(text: Column, value: str) -> Column:
     return text.contains(value) | text.contains("\\")
 
 
-def _typed_member(document: Column, path: str, sql_type: str) -> Column:
-    member = F.try_variant_get(document, f"$.{path}", "variant")
-    return F.when(F.schema_of_variant(member) == sql_type, member.try_cast(sql_type))
-
-
 def string_member(document: Column, path: str) -> Column:
     """The string at a dotted path; null if absent or of another type."""
-    return _typed_member(document, path, "STRING")
+    # Every JSON value can be cast to a string, but only a string to binary.
+    return F.try_variant_get(document, f"{_VALUE_PATH}.{path}", "binary").cast("string")
 
 
 def integer_member(document: Column, path: str) -> Column:
     """The 64-bit integer at a dotted path; null if absent or of another type."""
-    return _typed_member(document, path, "BIGINT")
+    member = F.try_variant_get(document, f"{_VALUE_PATH}.{path}", "variant")
+    return F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast("bigint"))
+
+
+def all_members(document: Column) -> Column:
+    """The top-level members of an object, as a map of their names to variants."""
+    return F.try_variant_get(document, _VALUE_PATH, "map<string, variant>")
 
 
 def value_kind(value: Column) -> Column:

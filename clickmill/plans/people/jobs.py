@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.columns import sum_where
-from clickmill.functions.json_values import integer_member, string_member, value_kind, with_json
+from clickmill.functions.json_values import (
+    all_members,
+    integer_member,
+    string_member,
+    value_kind,
+    with_json,
+)
 from clickmill.functions.text import is_blank
 from clickmill.sources.lines import read_lines
 from clickmill.storage.versions import publish_tables
@@ -42,7 +48,7 @@ def _tally_members(lines: DataFrame) -> DataFrame:
     A line adds to ``people`` with its first member only, or with a null field if it has none.
     """
     corrupt = F.create_map(F.lit(CORRUPT_FIELD), F.lit("").cast("variant"))
-    members = F.coalesce(F.col("document").cast("map<string, variant>"), corrupt)
+    members = F.coalesce(all_members(F.col("document")), corrupt)
     return (
         _documents(lines)
         .select(_age(), members.alias("members"))

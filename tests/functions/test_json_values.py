@@ -13,6 +13,11 @@ TEXTS = [
     ' \n{"s":"\\u00e9\\ud83d\\ude42\\n","n":-0}\t',
     '{"s":"first","s":"last","n":1,"n":null}',
     '{"s":1,"n":"1"}',
+    '{"s":true,"n":true}',
+    '{"s":1.5,"n":{"n":1}}',
+    '{"s":1e300,"n":[1]}',
+    '{"s":{"s":"a"}}',
+    '{"s":""}',
     '{"S":"a","N":1}',
     '{"s":["a"],"n":1.0}',
     '{"n":1e2,"deep":{"s":"a","s":"b"}}',
