@@ -1,5 +1,7 @@
 """Conversions between Arrow columns and numpy for the operators that compute inside tasks."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,6 +9,19 @@ import pyarrow.compute as pc
 ListColumn = pa.Array | pa.ChunkedArray
 
 
+def in_blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """A task's batches joined into tables, each closed as soon as it has ``rows`` rows."""
+    block, held = [], 0
+    for batch in batches:
+        block.append(batch)
+        held += batch.num_rows
+        if held >= rows:
+            yield pa.Table.from_batches(block)
+            block, held = [], 0
+    if held:
+        yield pa.Table.from_batches(block)
+
+
 def flatten(lists: ListColumn) -> np.ndarray:
     """The elements of all lists, one list after the other."""
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False)

@@ -1,18 +1,24 @@
 """Connected components of a graph.
 
 The graph is shrunk by randomised contraction (Boegeholz, Brand and Todor, "In-database connected
-component analysis", ICDE 2020). Each pass removes a constant share of the nodes whatever the
-graph's shape, so even a long chain takes a logarithmic number of passes. A pass needs only a
-minimum per node and two lookups, and neither gathers the edges of a hub in one place.
+component analysis", ICDE 2020) until no edge is left. Each pass removes a constant share of the
+nodes whatever the graph's shape, so even a long chain takes a logarithmic number of passes.
+
+In a pass every task connects the edges that it happens to hold, and each node then follows the
+node with the smallest hash that any task connected it with. A dense component thus collapses at
+once, and the edges of a hub are never gathered in one place.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickmill.operators.arrays import in_blocks
 from clickmill.operators.lookup import lookup
 from clickmill.operators.sizing import Sized, materialize
 from clickmill.session import task_rows
@@ -27,11 +33,11 @@ def connected_components(edges: DataFrame) -> Sized:
     for seed in count():
         passes.append(materialize(_representatives(edges, seed)))
         remaining = materialize(_contract(edges, passes[-1]))
-        edges = remaining.frame
-        if remaining.rows <= task_rows(edges.sparkSession):
+        if remaining.rows == 0:
             break
+        edges = remaining.frame
 
-    labels = materialize(_finish(edges)) if remaining.rows else passes.pop()
+    labels = passes.pop()
     for representatives in reversed(passes):
         later = labels.select(component="node", later="component")
         merged = lookup(representatives.frame, {"component": later}, "left")
@@ -41,14 +47,29 @@ def connected_components(edges: DataFrame) -> Sized:
 
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's choice among itself and its neighbours: the one whose hash is smallest."""
-    hash_a, hash_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(hash_a < hash_b, F.col("a")).otherwise(F.col("b")).alias("choice"),
-        F.least(hash_a, hash_b).alias("hash"),
-    )
-    return offers.groupBy("node").agg(F.min_by("choice", "hash").alias("component"))
+    block_rows = task_rows(edges.sparkSession)
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches, block_rows):
+            yield _smallest_connected(block, seed)
+
+    choices = edges.mapInArrow(connect, "node bigint, choice bigint, hash bigint")
+    return choices.groupBy("node").agg(F.min_by("choice", "hash").alias("component"))
+
+
+def _smallest_connected(edges: pa.Table, seed: int) -> pa.RecordBatch:
+    """For each node of the edges, the node with the smallest hash that they connect it with."""
+    codes, nodes = pd.factorize(np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()]))
+    hashes = pd.util.hash_array(pd.util.hash_array(nodes) + seed).view(np.int64)
+    by_hash = np.argsort(hashes)
+    nodes, hashes, ends = nodes[by_hash], hashes[by_hash], np.argsort(by_hash)[codes].reshape(2, -1)
+    roots = np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+        ends = roots[ends]
+    return pa.record_batch({"node": nodes, "choice": nodes[roots], "hash": hashes[roots]})
 
 
 def _contract(edges: DataFrame, representatives: Sized) -> DataFrame:
@@ -60,19 +81,3 @@ def _contract(edges: DataFrame, representatives: Sized) -> DataFrame:
     return crossing.select(
         F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
     ).distinct()
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label the last edges, which were counted and fit one task, sparing many tiny passes."""
-
-    def label(table: pa.Table) -> pa.Table:
-        nodes, ends = np.unique([table["a"].to_numpy(), table["b"].to_numpy()], return_inverse=True)
-        roots = np.arange(len(nodes))
-        while (ends := ends[:, ends[0] != ends[1]]).size:
-            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(roots, roots[roots]):
-                roots = roots[roots]
-            ends = roots[ends]
-        return pa.table({"node": nodes, "component": nodes[roots]})
-
-    return edges.groupBy().applyInArrow(label, "node bigint, component bigint")
