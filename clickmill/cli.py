@@ -4,6 +4,7 @@ import argparse
 import importlib
 import inspect
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from types import UnionType
 from typing import Any, get_args, get_origin
@@ -12,16 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmill.plans import adhoc
-from clickmill.plans.census import classifiers, comparison, explanation, features
-from clickmill.plans.events import estimates
+from clickmill.plans.census import audits, classifiers, comparison, explanation, features
+from clickmill.plans.events import counts, estimates
 from clickmill.plans.exports import jobs as exports
 from clickmill.plans.goods import backtest, clicks, ids, rating_table
 from clickmill.plans.goods import training as goods
 from clickmill.plans.movies import loading
 from clickmill.plans.movies import training as movies
 from clickmill.plans.people import jobs as people
+from clickmill.plans.points import evaluation
 from clickmill.plans.points import training as points
-from clickmill.plans.serving import lists
+from clickmill.plans.serving import cold_start, export, lists, monitoring
 from clickmill.session import build_session
 from clickmill.storage.versions import publish_tables
 from clickmill.streaming import (
@@ -66,6 +68,7 @@ JOBS: Mapping[str, Callable[..., Any]] = {
     "age-report": people.publish_age_report,
     "export-report": exports.report_on_exports,
     "load-exports": exports.load_exports,
+    "event-report": counts.report_on_events,
     "active-users": estimates.estimate_active_users,
     "write-ids": ids.write_id_tables,
     "merge-ids": ids.merge_new_codes,
@@ -76,12 +79,16 @@ JOBS: Mapping[str, Callable[..., Any]] = {
     "refresh-goods": goods.refresh_recommender,
     "compare-recommenders": backtest.compare_recommenders,
     "serve-goods": lists.serve_recommendations,
+    "serve-active-users": cold_start.serve_active_users,
+    "monitor-goods": monitoring.monitor_recommender,
+    "export-mllib": export.export_to_mllib,
     "quarantine-ratings": loading.quarantine_bad_lines,
     "load-ratings": loading.load_flawless_files,
     "merge-ratings": loading.merge_latest_ratings,
     "split-ratings": loading.split_ratings,
     "recommend-movies": movies.recommend_movies,
     "factorise-movies": movies.train_from_fixed_start,
+    "audit-census": audits.audit_census_files,
     "prepare-census": features.prepare_vectors,
     "save-dictionary": features.save_base_dictionary,
     "encode-census": features.encode_later_files,
@@ -91,6 +98,7 @@ JOBS: Mapping[str, Callable[..., Any]] = {
     "train-income-model": classifiers.train_income_model,
     "explain-income-model": explanation.explain_income_model,
     "compare-overrides": points.compare_overrides,
+    "evaluate-classifier": evaluation.evaluate_classifier,
     "archive-topics": archive.archive_topics,
     "count-records": topic_monitoring.count_records,
     "track-offsets": topic_monitoring.track_offsets,
@@ -167,5 +175,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = arguments.pop("job")
     if job == "query" and arguments["name"] not in named_queries():
         parser.error(f"unknown query {arguments['name']}; 'query --help' lists them")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("clickmill").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"clickmill {job}")
     _present(JOBS[job](spark, **arguments), "result")

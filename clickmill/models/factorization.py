@@ -1,10 +1,12 @@
 """Matrix factorisation by alternating least squares (ALS).
 
 Ratings are rows of ``user_id``, ``item_id`` and ``rating``. MLlib's trainer is used wherever it
-can be. It needs 32-bit ids, holds all ratings of a user or item in one task and always starts at
-random. Beyond that the same objective is minimised with aggregations, which have no such limits.
+can be. It needs 32-bit ids, holds all ratings of a user or item in one task, works with a limited
+number of blocks and always starts at random. Beyond that the same objective is minimised with
+aggregations, which have no such limits.
 """
 
+import logging
 import math
 from collections import deque
 from collections.abc import Callable, Iterator
@@ -12,7 +14,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions import metrics
@@ -34,6 +36,11 @@ _MLLIB_ID_RANGE = (-(2**31), 2**31 - 1)
 # A block with fewer ratings than this costs more in scheduling than it gains in parallel work.
 _SMALLEST_BLOCK = 20_000
 
+# Every task of MLlib's trainer keeps a buffer for each pair of a user block and an item block.
+_MOST_BLOCKS = 512
+
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class AlsSettings:
@@ -115,22 +122,29 @@ def fit_factors(
     if not count:
         tables = (empty_table(spark, SCHEMAS[name]) for name in ("user_factors", "goods_factors"))
         return FactorModel(*(Sized(table, 0, 0) for table in tables), settings.rank)
-    if ids_fit and heaviest <= task_rows(spark) and earlier_items is None:
-        factors = _fit_with_mllib(ratings, settings, count)
+    blocks = _block_count(spark, count)
+    suits_mllib = ids_fit and heaviest <= task_rows(spark) and blocks <= _MOST_BLOCKS
+    if suits_mllib and earlier_items is None:
+        _log.info("factorising %d ratings with MLlib in %d blocks", count // 2, blocks)
+        factors = _fit_with_mllib(ratings, settings, blocks)
     else:
+        _log.info("factorising %d ratings with aggregations", count // 2)
         factors = _fit_with_aggregations(ratings, settings, earlier_items)
     users, items = concurrently(spark, *(partial(materialize, table) for table in factors))
     return FactorModel(users, items, settings.rank)
 
 
+def _block_count(spark: SparkSession, rows: int) -> int:
+    """Enough blocks to keep the cores busy, and more if a block would not fit a task otherwise."""
+    cores = min(spark.sparkContext.defaultParallelism, _MOST_BLOCKS)
+    return max(min(cores, math.ceil(rows / _SMALLEST_BLOCK)), math.ceil(rows / task_rows(spark)))
+
+
 def _fit_with_mllib(
-    ratings: DataFrame, settings: AlsSettings, count: int
+    ratings: DataFrame, settings: AlsSettings, blocks: int
 ) -> tuple[DataFrame, DataFrame]:
-    spark = ratings.sparkSession
     # With a checkpoint folder set, MLlib cuts its lineage every ten iterations.
-    shared_folder(spark)
-    for_speed = min(spark.sparkContext.defaultParallelism, math.ceil(count / _SMALLEST_BLOCK))
-    blocks = max(for_speed, math.ceil(count / task_rows(spark)))
+    shared_folder(ratings.sparkSession)
     trainer = ALS(
         userCol="user_id",
         itemCol="item_id",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.metrics import sigmoid
 from clickmill.functions.vectors import dot, is_finite_vector
+from clickmill.jvm import drop_training_summary
 
 # Values by the names of the parameters of MLlib's LogisticRegression.
 Settings = Mapping[str, Any]
@@ -28,9 +29,7 @@ def fit_logistic(rows: DataFrame, base: Settings, *overrides: Settings) -> Logis
     estimator = LogisticRegression(family="binomial").setParams(**base)
     changed = merge_settings(*overrides).items()
     model = estimator.fit(rows, {estimator.getParam(name): value for name, value in changed})
-    # The training summary holds the session, which would travel with every scoring task and
-    # cannot always be serialised.
-    model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    drop_training_summary(rows.sparkSession, model)
     return model
 
 

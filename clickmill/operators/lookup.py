@@ -4,22 +4,28 @@ A table that was measured small is broadcast. With a larger one, the facts of ea
 into pieces by a salt, and every piece meets its own copy of the key's rows.
 """
 
-from collections.abc import Mapping
-from contextlib import AbstractContextManager
+import logging
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.operators.sizing import Sized
+from clickmill.operators.sizing import Sized, measure
 from clickmill.session import shuffle_partitions, task_rows
-from clickmill.storage.workspace import checkpoint
+from clickmill.storage.workspace import cached, checkpoint
 
 # Pieces land on partitions at random, so they are kept well below what a task can take.
 _PIECES_PER_TASK = 16
 
+# This many rows of a piece are enough to estimate a key's size to about 5%.
+_PROBES_PER_PIECE = 400
+
 # A key that is not among this many of the most frequent holds under 0.01% of the facts.
 _MOST_HOT_KEYS = 10_000
 
+_log = logging.getLogger(__name__)
+
 
 def lookup(
     facts: DataFrame, tables: Mapping[str, Sized], how: str = "inner", costly: bool = False
@@ -41,6 +47,20 @@ def lookup(
     return facts
 
 
+@contextmanager
+def narrowed(table: Sized, facts: DataFrame, key: str) -> Iterator[Sized]:
+    """The rows of the table that a few facts, such as one batch of a stream, can match.
+
+    A table too large to broadcast is then only scanned for their keys instead of being shuffled.
+    """
+    keys = None if table.fits_broadcast else measure(facts.select(key).distinct())
+    if keys is None or not keys.fits_broadcast:
+        yield table
+    else:
+        with cached(table.frame.join(keys.hinted, key, "left_semi")) as matching:
+            yield measure(matching)
+
+
 class RepeatedLookup(AbstractContextManager):
     """Stored facts that an iterative job joins with one version of a table after another.
 
@@ -63,6 +83,8 @@ class RepeatedLookup(AbstractContextManager):
             keys, partitions = self._salting.join_keys, shuffle_partitions(self._facts.sparkSession)
             partitioned = self._salting.salted(self._facts).repartition(partitions, *keys)
             self._placed = partitioned.sortWithinPartitions(keys).persist()
+            # The planner relies on a cache's partitioning only once the cache is filled.
+            self._placed.count()
         return self._salting.join(self._placed, table.frame, "inner")
 
     def __exit__(self, *failure: object) -> None:
@@ -74,6 +96,7 @@ class _Salting:
     """The way in which the hot keys of some facts are cut into pieces."""
 
     def __init__(self, facts: DataFrame, key: str):
+        _log.info("the table for %s is too large to broadcast; shuffling and salting instead", key)
         self._hash = F.xxhash64(key).alias("_hash")
         self._pieces = _pieces_by_hash(facts.select(self._hash))
         self.join_keys = [key, "_salt"]
@@ -92,12 +115,17 @@ class _Salting:
 
 
 def _pieces_by_hash(hashes: DataFrame) -> Column:
-    """The number of pieces for a ``_hash``: a power of two, so that few sets need to be probed."""
+    """The number of pieces for a ``_hash``: a power of two, so that few sets need to be probed.
+
+    The numbers only balance the load and cannot change a join's result, so they are estimated
+    from a thinned copy of the keys, which spares a shuffle of all of them.
+    """
     spark = hashes.sparkSession
     piece_rows = max(1, task_rows(spark) // _PIECES_PER_TASK)
-    hot = hashes.groupBy("_hash").count().where(F.col("count") > piece_rows)
-    hottest = hot.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS)
-    sets = hottest.groupBy(F.ceil(F.log2(F.col("count") / piece_rows))).agg(F.collect_list("_hash"))
+    probes = min(_PROBES_PER_PIECE, piece_rows)
+    counts = hashes.sample(probes / piece_rows, seed=0).groupBy("_hash").count()
+    hottest = counts.where(F.col("count") > probes).orderBy(F.desc("count")).limit(_MOST_HOT_KEYS)
+    sets = hottest.groupBy(F.ceil(F.log2(F.col("count") / probes))).agg(F.collect_list("_hash"))
     pieces, most_pieces = F.lit(1), _PIECES_PER_TASK * shuffle_partitions(spark)
     for doublings, members in sorted(sets.collect()):
         is_member = F.expr(f"_hash IN ({', '.join(map(str, members))})")

@@ -4,49 +4,56 @@ The table is cut into sorted ranges. Each range counts for itself and adds the t
 before it, so only one number per partition is ever collected.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import replace
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.operators.sizing import Sized, size_measures
-from clickmill.storage.workspace import checkpoint
+from clickmill.storage.workspace import checkpoint_counting
 
 # monotonically_increasing_id keeps a row's position within its partition in the low 33 bits.
 _POSITION_MASK = (1 << 33) - 1
 
 
-def _sorted_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _sorted_ranges(frame: DataFrame, order: Sequence[Column | str]) -> tuple[Sized, int]:
+    """The stored rows with their ``_range`` and ``_position`` in it, and the last range."""
     ranges = frame.repartitionByRange(*order).sortWithinPartitions(*order)
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     # Range borders come from a sample, so the ranges are stored before anything counts on them.
-    return checkpoint(ranges.withColumns({"_range": F.spark_partition_id(), "_position": position}))
+    stored, (last_range, *size) = checkpoint_counting(
+        ranges.withColumns({"_range": F.spark_partition_id(), "_position": position}),
+        F.max("_range"),
+        *size_measures(frame.withColumn("_position", position).schema),
+    )
+    return Sized(stored, *size), last_range
 
 
-def _total_of_earlier_ranges(totals: Mapping[int, int], start: int = 0) -> Column:
-    in_order = (totals.get(number, 0) for number in range(max(totals, default=0)))
-    offsets = ", ".join(f"{offset}L" for offset in accumulate(in_order, initial=start))
-    return F.expr(f"array({offsets})[_range]")
+def _total_of_earlier_ranges(ranges: DataFrame, last_range: int, total: Column) -> Column:
+    earlier = ranges.where(F.col("_range") < last_range).groupBy("_range")
+    totals = dict(earlier.agg(total).collect()) if last_range else {}
+    offsets = accumulate((totals.get(number, 0) for number in range(last_range)), initial=0)
+    return F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_range]")
 
 
 def number_rows(
     frame: DataFrame, order: Sequence[Column | str], name: str, start: int = 0
 ) -> Sized:
     """Add ``name``, counting up from ``start`` without gaps. ``order`` must have no ties."""
-    ranges = _sorted_ranges(frame, order)
-    sizes = ranges.groupBy("_range").agg(*size_measures(ranges.schema)).collect()
-    offset = _total_of_earlier_ranges({size["_range"]: size.rows for size in sizes}, start)
-    numbered = ranges.withColumn(name, offset + F.col("_position")).drop("_range", "_position")
-    return Sized(numbered, sum(size.rows for size in sizes), sum(size.bytes for size in sizes))
+    ranges, last_range = _sorted_ranges(frame, order)
+    offset = _total_of_earlier_ranges(ranges.frame, last_range, F.count("*"))
+    numbered = ranges.frame.withColumn(name, offset + F.col("_position") + start)
+    return replace(ranges, frame=numbered.drop("_range", "_position"))
 
 
 def with_total_before(
     frame: DataFrame, order: Sequence[Column | str], count: str, name: str
 ) -> DataFrame:
     """Add ``name``, the sum of the integer ``count`` over all earlier rows."""
-    ranges = _sorted_ranges(frame, order)
-    offset = _total_of_earlier_ranges(dict(ranges.groupBy("_range").agg(F.sum(count)).collect()))
+    ranges, last_range = _sorted_ranges(frame, order)
+    offset = _total_of_earlier_ranges(ranges.frame, last_range, F.sum(count))
     so_far = Window.partitionBy("_range").orderBy("_position")
     within = F.sum(count).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - F.col(count)
-    return ranges.withColumn(name, offset + within).drop("_range", "_position")
+    return ranges.frame.withColumn(name, offset + within).drop("_range", "_position")

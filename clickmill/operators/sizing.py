@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from clickmill.session import broadcast_bytes
-from clickmill.storage.workspace import checkpoint
+from clickmill.storage.workspace import checkpoint_counting
 
 # Spark cuts a table into partitions of about this size by itself.
 _PARTITION_BYTES = 128 << 20
@@ -74,9 +74,5 @@ def measure(frame: DataFrame) -> Sized:
 
 def materialize(frame: DataFrame) -> Sized:
     """Checkpoint a table and size it in the same pass."""
-    # An Observation object would leave the session unserialisable in Spark 4.1, which breaks
-    # MLlib models that were fitted in it. Named metrics have no such effect.
-    observed = frame.observe("size", *size_measures(frame.schema))
-    stored = checkpoint(observed)
-    size = observed._jdf.queryExecution().observedMetrics().apply("size")
-    return Sized(stored, size.getLong(0), size.getLong(1))
+    stored, size = checkpoint_counting(frame, *size_measures(frame.schema))
+    return Sized(stored, *size)

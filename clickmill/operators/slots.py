@@ -4,6 +4,7 @@ The numeric columns own the first slots. Then each categorical column owns a blo
 per value, in code point order. The dictionary is a table, so it may be of any size.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,9 @@ from clickmill.operators.lookup import lookup
 from clickmill.operators.ordering import number_rows
 from clickmill.operators.sizing import Sized
 
+# Stands in for null, since Spark generates code for array_remove but not for array_compact.
+_UNSEEN = -1
+
 
 @dataclass(frozen=True)
 class SlotLayout:
@@ -64,15 +68,15 @@ class SlotEncoder:
             )
             for field, slot in zip(categorical, found)
         }
+        slots = (F.coalesce(slot, F.lit(_UNSEEN)).cast("int") for slot in found)
         marks = (
-            F.when(F.isnotnull(slot), position if mark_with_position else 1)
+            F.when(F.isnull(slot), _UNSEEN).otherwise(position if mark_with_position else 1)
             for position, slot in enumerate(found, start=len(numeric))
         )
-        slots = F.array(*map(F.lit, range(len(numeric))), *found).cast("array<int>")
         encoded = lookup(rows, blocks, "left").select(
             *rows.columns,
-            F.array_compact(slots).alias("slots"),
-            F.array_compact(F.array(*numeric, *marks)).alias("slot_values"),
+            F.concat(F.lit(list(range(len(numeric)))), _without_unseen(slots)).alias("slots"),
+            F.concat(F.array(*numeric), _without_unseen(marks)).alias("slot_values"),
         )
         return encoded.withColumns(
             {
@@ -81,3 +85,7 @@ class SlotEncoder:
                 "unseen": len(numeric) + len(categorical) - F.size("slots"),
             }
         )
+
+
+def _without_unseen(entries: Iterable[Column]) -> Column:
+    return F.array_remove(F.array(*entries), _UNSEEN)

@@ -1,4 +1,4 @@
-"""Read headerless census CSV by its declared schema, keep complete rows and report on the rest."""
+"""Read headerless census CSV by its declared schema and keep the complete rows."""
 
 import operator
 from functools import reduce
@@ -6,10 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.columns import sum_where, with_columns_once
+from clickmill.functions.columns import with_columns_once
 from clickmill.functions.text import is_blank, to_integer
-from clickmill.sources.tables import small_table
-from clickmill.storage.workspace import checkpoint
 
 # The fields of a line in file order, with their types.
 FIELD_TYPES = {
@@ -38,9 +36,6 @@ FEATURE_FIELDS = tuple(field for field in FIELD_TYPES if field not in (WEIGHT_FI
 NUMERIC_FIELDS = tuple(field for field in FEATURE_FIELDS if FIELD_TYPES[field] == "int")
 CATEGORICAL_FIELDS = tuple(field for field in FEATURE_FIELDS if field not in NUMERIC_FIELDS)
 
-# Quantiles are off by at most one in this many ranks.
-_QUANTILE_ACCURACY = 2000
-
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the fifteen typed fields to every non-blank line.
@@ -49,13 +44,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     its type is null, and extra fields are ignored.
     """
 
-    def typed(position: int, sql_type: str) -> Column:
-        text = F.btrim(F.get("fields", position), F.lit(" \t"))
+    def typed(text: Column, sql_type: str) -> Column:
         return to_integer(text) if sql_type == "int" else F.when(~text.isin("", NULL_TOKEN), text)
 
-    split = lines.where(~is_blank(F.col("line"))).withColumn("fields", F.split("line", ","))
-    fields = {name: typed(at, sql_type) for at, (name, sql_type) in enumerate(FIELD_TYPES.items())}
-    return with_columns_once(split, fields).drop("fields")
+    # Trimming in a step of its own keeps the generated code short enough for the JVM to compile.
+    texts = {
+        f"_{name}": F.btrim(F.get("_fields", position), F.lit(" \t"))
+        for position, name in enumerate(FIELD_TYPES)
+    }
+    split = lines.where(~is_blank(F.col("line"))).withColumn("_fields", F.split("line", ","))
+    fields = {name: typed(F.col(f"_{name}"), sql_type) for name, sql_type in FIELD_TYPES.items()}
+    return with_columns_once(split.withColumns(texts), fields).drop("_fields", *texts)
 
 
 def missing_count() -> Column:
@@ -79,50 +78,3 @@ def clean_rows(lines: DataFrame) -> DataFrame:
         F.col("label").alias("label_text"),
         income_label(F.col("label")).alias("label"),
     )
-
-
-def count_missing_values(lines: DataFrame) -> DataFrame:
-    """For each field, how often it is missing and how often it alone makes a line incomplete."""
-    gaps = F.array(*map(F.isnull, FIELD_TYPES)).alias("gaps")
-    patterns = parse_lines(lines).groupBy(gaps, (missing_count() == 1).alias("lacks_one")).count()
-    # A pattern without lines keeps every field in the result even if there are no lines at all.
-    unused = [([False] * len(FIELD_TYPES), False, 0)]
-    patterns = patterns.union(small_table(lines.sparkSession, unused, patterns.schema.toDDL()))
-    fields = F.explode(F.map_from_arrays(F.lit(list(FIELD_TYPES)), "gaps")).alias("field", "gap")
-    is_sole_cause = F.col("gap") & F.col("lacks_one") & (F.col("field") != WEIGHT_FIELD)
-    return (
-        patterns.select("*", fields)
-        .groupBy("field")
-        .agg(
-            F.sum("count").alias("line_count"),
-            sum_where(F.col("gap"), "count").alias("missing_count"),
-            sum_where(is_sole_cause, "count").alias("sole_cause"),
-        )
-    )
-
-
-def audit_labels(rows: DataFrame) -> DataFrame:
-    """Each spelling of the label with its rows; ``suspect`` if a low income became 1."""
-    spellings = checkpoint(rows.groupBy("label_text", "label").agg(F.count("*").alias("row_count")))
-    (total,) = spellings.agg(F.sum("row_count")).first()
-    return spellings.withColumns(
-        {
-            "row_share": F.col("row_count") / F.lit(total).cast("double"),
-            "suspect": (F.col("label") == 1) & F.col("label_text").startswith("<="),
-        }
-    )
-
-
-def estimate_bin_edges(rows: DataFrame, bins: int = 32) -> DataFrame:
-    """For each numeric field, the values that cut the rows into equally filled bins."""
-    shares = [edge / bins for edge in range(1, bins)]
-    fields = (
-        rows.unpivot([], list(NUMERIC_FIELDS), "field", "value")
-        .groupBy("field")
-        .agg(
-            F.percentile_approx("value", shares, _QUANTILE_ACCURACY).alias("edges"),
-            F.count("*").alias("row_count"),
-        )
-    )
-    edges = fields.select("*", F.posexplode("edges").alias("position", "edge"))
-    return edges.select("field", (F.col("position") + 1).alias("edge_no"), "edge", "row_count")

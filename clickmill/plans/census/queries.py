@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.splits import TRAIN
 from clickmill.functions.vectors import sparse_parts
-from clickmill.plans.census import classifiers, cleaning, comparison, explanation, features
+from clickmill.plans.census import audits, classifiers, cleaning, comparison, explanation, features
 from clickmill.sources.lines import read_lines
 from clickmill.sources.tables import empty_table, table_path
 from clickmill.storage.workspace import scratch_path
@@ -26,17 +26,17 @@ def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each field is missing, and how many rows it alone costs in cleaning."""
-    return cleaning.count_missing_values(read_lines(spark, _source(data_dir)))
+    return audits.count_missing_values(read_lines(spark, _source(data_dir)))
 
 
 def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label that each spelling of the income gets, exposing low incomes marked as high."""
-    return cleaning.audit_labels(_rows(spark, data_dir))
+    return audits.audit_labels(_rows(spark, data_dir))
 
 
 def approx_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges of 32 equally filled bins per numeric field, as candidate thresholds for trees."""
-    return cleaning.estimate_bin_edges(_rows(spark, data_dir))
+    return audits.estimate_bin_edges(_rows(spark, data_dir))
 
 
 def slot_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,16 +4,28 @@ Distinct users are counted in two steps, first per user and then per group, so t
 combine on the map side and neither a shared account nor a dominant event overloads a task.
 """
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.columns import sum_where
 from clickmill.operators.ordering import number_rows
-from clickmill.sources.documents import GOODS_CLICK, USER_VIDEO
+from clickmill.sources.documents import GOODS_CLICK, USER_VIDEO, read_event_documents
+from clickmill.storage.versions import publish_tables
 
 HEAVY_USER_EVENTS = 10
 
 
+class EventReport(NamedTuple):
+    """The published tables, as read back."""
+
+    name_counts: DataFrame
+    variable_coverage: DataFrame
+    heavy_users: DataFrame
+    daily_activity: DataFrame
+
+
 def count_by_name(events: DataFrame) -> DataFrame:
     """Each event name with its number of events and its rank, the rarest first."""
     counts = events.groupBy("event_name").agg(F.count("*").alias("event_count"))
@@ -61,3 +73,17 @@ def count_daily_activity(events: DataFrame, least_events: int = HEAVY_USER_EVENT
         F.count("login_user_id").alias("user_count"),
         F.count_if(F.col("count") >= least_events).alias("heavy_users"),
     )
+
+
+def report_on_events(
+    spark: SparkSession, source: str, target: str, heavy_user_events: int = HEAVY_USER_EVENTS
+) -> EventReport:
+    """Publish the event documents' counts by name, by filled field, by heavy user and by day."""
+    events = read_event_documents(spark, source)
+    tables = EventReport(
+        count_by_name(events),
+        count_filled_variables(events),
+        find_heavy_users(events, heavy_user_events),
+        count_daily_activity(events, heavy_user_events),
+    )
+    return EventReport(**publish_tables(spark, target, tables._asdict()))

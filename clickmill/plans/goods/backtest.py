@@ -23,8 +23,14 @@ from clickmill.plans.goods.popularity import rank_by_popularity, recommend_popul
 from clickmill.plans.goods.training import GOODS_ALS
 from clickmill.session import concurrently
 from clickmill.sources.documents import read_event_documents
+from clickmill.sources.tables import empty_table
 from clickmill.storage.workspace import checkpoint
 
+_SCHEMA = (
+    "method string, user_count bigint, listed bigint, distinct_goods bigint, hits bigint, "
+    "hit_rate double, recall double"
+)
+
 
 def compare_recommenders(
     spark: SparkSession, source: str, test_days: int = 7, limit: int = LIST_LENGTH
@@ -33,12 +39,15 @@ def compare_recommenders(
 
     Judged are the users with clicks before these days and a new item within them. ``hit_rate`` is
     the share of them whose list held such an item, and ``recall`` the share of these items listed.
+    Without such users there are no rows.
     """
     pairs = _pairs_by_side(usable_clicks(read_event_documents(spark, source)), test_days)
     history = pairs.where(on_side(TRAIN)).drop("side")
     new_items = F.count_if(on_side(TEST)).alias("new_items")
     per_user = pairs.groupBy("user_code").agg(new_items, F.bool_or(on_side(TRAIN)).alias("known"))
     users = materialize(per_user.where(F.col("known") & (F.col("new_items") > 0)))
+    if users.rows == 0:
+        return empty_table(spark, _SCHEMA)
     (wanted,) = users.frame.agg(F.sum("new_items")).first()
     own_history = lookup(history, {"user_code": users.select("user_code")}, "left_semi")
     by_factors = partial(_recommend_by_factors, index_pairs(history), users.frame, limit)
@@ -57,8 +66,8 @@ def compare_recommenders(
             F.count("*").alias("listed"),
             F.count_distinct("item_code").alias("distinct_goods"),
             hits.alias("hits"),
-            F.try_divide(hit_users, F.lit(users.rows)).alias("hit_rate"),
-            F.try_divide(hits, F.lit(wanted or 0)).alias("recall"),
+            (hit_users / users.rows).alias("hit_rate"),
+            (hits / wanted).alias("recall"),
         )
 
     results = concurrently(spark, *(partial(assess, method) for method in methods.values()))

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.functions.columns import stack_labelled
 from clickmill.models.recommender import Recommender
 from clickmill.operators.lookup import lookup
 from clickmill.operators.ordering import number_rows
@@ -27,6 +28,15 @@ class IdTables(NamedTuple):
     saved_goods: DataFrame
 
 
+def by_kind(tables: IdTables, *more: str) -> DataFrame:
+    """Both tables as one of ``kind``, ``code``, ``code_id`` and any ``more`` of their columns."""
+    kinds = {
+        kind: table.select(f"{kind}_code", f"{kind}_id", *more).toDF("code", "code_id", *more)
+        for kind, table in zip(_KINDS, tables)
+    }
+    return stack_labelled("kind", kinds)
+
+
 @dataclass(frozen=True)
 class IndexedClicks:
     """Click counts per pair of codes, and an id for every code in them."""

@@ -24,16 +24,6 @@ def _stored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(usable_clicks(_events(spark, data_dir)).select(*PAIR).distinct())
 
 
-def _by_kind(tables: ids.IdTables, *more: str) -> DataFrame:
-    kinds = {
-        "user": tables.saved_users.select("user_code", "user_id", *more),
-        "item": tables.saved_goods.select("item_code", "item_id", *more),
-    }
-    return stack_labelled(
-        "kind", {kind: rows.toDF("code", "code_id", *more) for kind, rows in kinds.items()}
-    )
-
-
 def click_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """User, item and time of every goods click, flattened out of the nested documents."""
     return all_clicks(_events(spark, data_dir)).drop("received_at")
@@ -51,13 +41,13 @@ def daily_top_clicked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def code_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dense id for every clicking user and clicked item, as written to the id tables."""
-    return _by_kind(ids.write_id_tables(spark, _source(data_dir), scratch_path(spark, "ids")))
+    return ids.by_kind(ids.write_id_tables(spark, _source(data_dir), scratch_path(spark, "ids")))
 
 
 def merged_code_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved id tables with the newly seen codes added; no saved id changes or is reused."""
     tables = ids.merge_new_codes(spark, _source(data_dir), data_dir, scratch_path(spark, "ids"))
-    return _by_kind(tables, "is_new")
+    return ids.by_kind(tables, "is_new")
 
 
 def click_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +121,7 @@ def recommender_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's and item's id and factors after the saved recommender has learnt new clicks."""
     target = scratch_path(spark, "recommender")
     saved = training.refresh_recommender(spark, _source(data_dir), data_dir, target).recommender
-    return _by_kind(ids.IdTables(saved.known_users(), saved.known_items()), "features")
+    return ids.by_kind(ids.IdTables(saved.known_users(), saved.known_items()), "features")
 
 
 def recommender_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

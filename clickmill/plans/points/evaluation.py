@@ -1,14 +1,32 @@
 """Measure a given logistic model on labelled points."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.columns import sum_where
+from clickmill.functions.splits import TEST
 from clickmill.models.classification import quality_by_group
 from clickmill.models.logistic import LinearClassifier
+from clickmill.plans.points.training import read_points, usable_points
 from clickmill.sources.tables import small_table
+from clickmill.storage.versions import publish_tables
+
+
+class Evaluation(NamedTuple):
+    """The published tables, as read back."""
+
+    scores: DataFrame
+    quality: DataFrame
+    thresholds: DataFrame
+    calibration: DataFrame
+
+
+def score_points(model: LinearClassifier, points: DataFrame) -> DataFrame:
+    """Probability and prediction for every point; null unless its features are usable."""
+    return model.score(points).select("point_id", "probability", "prediction")
 
 
 def measure_quality(model: LinearClassifier, points: DataFrame) -> DataFrame:
@@ -54,3 +72,27 @@ def sweep_thresholds(
             F.try_divide(right, F.sum("count")).alias("accuracy"),
         )
     )
+
+
+def evaluate_classifier(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    intercept: float,
+    weights: Sequence[float],
+    threshold: float = 0.5,
+) -> Evaluation:
+    """Score a table of points with the given logistic model and publish how well it does.
+
+    Quality is measured on each data set, other thresholds and calibration on the test points.
+    """
+    model, points = LinearClassifier(weights, intercept, threshold), read_points(spark, source)
+    labelled = usable_points(points, feature_count=len(weights))
+    test = labelled.where(F.col("data_set") == TEST)
+    tables = Evaluation(
+        score_points(model, points),
+        measure_quality(model, labelled),
+        sweep_thresholds(model, test),
+        measure_calibration(model, test),
+    )
+    return Evaluation(**publish_tables(spark, target, tables._asdict()))

@@ -37,7 +37,7 @@ def apply_model(
     spark: SparkSession, data_dir: str, model: LinearClassifier = DEFAULT_MODEL
 ) -> DataFrame:
     """Probability and prediction for every point, labelled or not; null for unusable features."""
-    return model.score(_points(spark, data_dir)).select("point_id", "probability", "prediction")
+    return evaluation.score_points(model, _points(spark, data_dir))
 
 
 def model_quality(

@@ -47,12 +47,19 @@ class Comparison(NamedTuple):
     scores: DataFrame
 
 
-def usable_points(points: DataFrame, *data_sets: str) -> DataFrame:
-    """The points with a label of 0 or 1 and three finite features, of all or some data sets."""
+def read_points(spark: SparkSession, source: str) -> DataFrame:
+    """A Parquet table in the shape of ``labeled_points``."""
+    return spark.read.schema(SCHEMAS["labeled_points"]).parquet(source)
+
+
+def usable_points(
+    points: DataFrame, *data_sets: str, feature_count: int = FEATURE_COUNT
+) -> DataFrame:
+    """The points with a label of 0 or 1 and all features finite, of all or some data sets."""
     if data_sets:
         points = points.where(F.col("data_set").isin(*data_sets))
     has_label = (F.col("class_label") == 0) | (F.col("class_label") == 1)
-    return points.where(has_label & is_finite_vector(F.col("features"), FEATURE_COUNT))
+    return points.where(has_label & is_finite_vector(F.col("features"), feature_count))
 
 
 def _as_examples(points: DataFrame) -> DataFrame:
@@ -81,7 +88,7 @@ def compare_overrides(
 
     Settings go by the parameter names of MLlib's LogisticRegression. Later overrides win.
     """
-    points = spark.read.schema(SCHEMAS["labeled_points"]).parquet(source)
+    points = read_points(spark, source)
     train = _training_examples(points)
     if train is None:
         return Comparison({}, empty_table(spark, _SCORES_SCHEMA))

@@ -1,46 +1,97 @@
-"""Serve the users whom a saved recommender does not know."""
+"""Serve the users whom a saved recommender does not know, alone or together with the others."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.functions.columns import stack_labelled
 from clickmill.models.factorization import LIST_LENGTH
 from clickmill.models.recommender import Recommender
 from clickmill.operators.least_squares import solve_per_key
 from clickmill.operators.lookup import lookup
-from clickmill.operators.sizing import materialize
+from clickmill.operators.sizing import Sized, materialize
 from clickmill.plans.goods.clicks import count_pairs
 from clickmill.plans.goods.popularity import rank_by_popularity, recommend_popular
 from clickmill.plans.goods.training import GOODS_ALS
-from clickmill.plans.serving.lists import known_sides
+from clickmill.plans.serving.lists import known_sides, top_unseen
 from clickmill.session import concurrently
-from clickmill.sources.documents import GOODS_CLICK
+from clickmill.sources.documents import GOODS_CLICK, read_event_documents
+from clickmill.storage.versions import publish_tables
 from clickmill.storage.workspace import checkpoint
 
 
+def _stored_activity(events: DataFrame) -> DataFrame:
+    """Each named user's ``rating`` per clicked item; their other events have a null item."""
+    clicked = F.when(F.col("event_name") == GOODS_CLICK, F.col("event_variable.commodity_no"))
+    activity = events.select(F.col("login_user_id").alias("user_code"), clicked.alias("item_code"))
+    return checkpoint(count_pairs(activity.where(F.isnotnull("user_code"))))
+
+
+def _of_other_users(pairs: DataFrame, users: Sized, costly: bool = False) -> DataFrame:
+    return lookup(pairs, {"user_code": users.select("user_code")}, "left_anti", costly)
+
+
+def _solve_users(pairs: DataFrame, items: Sized, rank: int, regularisation: float) -> DataFrame:
+    rows = lookup(pairs, {"item_code": items}).withColumns(
+        {"observations": F.lit(1), "weight": F.lit(1.0), "target": F.col("rating").cast("double")}
+    )
+    solved = solve_per_key(rows, "user_code", rank, regularisation)
+    return solved.select("user_code", "features", F.col("observations").alias("rated_items"))
+
+
 def fold_in_users(
     saved: Recommender, clicks: DataFrame, regularisation: float = GOODS_ALS.regularisation
 ) -> DataFrame:
     """``features`` for unknown users: one training step against the fixed item vectors."""
     users, items = known_sides(saved)
-    known = {"user_code": users.select("user_code")}
-    newcomers = lookup(count_pairs(clicks), known, "left_anti", costly=True)
-    rows = lookup(newcomers, {"item_code": items}).withColumns(
-        {"observations": F.lit(1), "weight": F.lit(1.0), "target": F.col("rating").cast("double")}
-    )
-    solved = solve_per_key(rows, "user_code", saved.rank, regularisation)
-    return solved.select("user_code", "features", F.col("observations").alias("rated_items"))
+    newcomers = _of_other_users(count_pairs(clicks), users, costly=True)
+    return _solve_users(newcomers, items, saved.rank, regularisation)
 
 
 def popular_unseen_goods(
     saved: Recommender, events: DataFrame, limit: int = LIST_LENGTH
 ) -> DataFrame:
     """For every unknown user in the events, the most popular goods that they have not clicked."""
-    clicked = F.when(F.col("event_name") == GOODS_CLICK, F.col("event_variable.commodity_no"))
-    activity = events.select(F.col("login_user_id").alias("user_code"), clicked.alias("item_code"))
     pairs, known = concurrently(
         events.sparkSession,
-        lambda: checkpoint(activity.where(F.isnotnull("user_code")).distinct()),
-        lambda: materialize(saved.known_users().select("user_code")),
+        partial(_stored_activity, events),
+        partial(materialize, saved.known_users().select("user_code")),
+    )
+    return recommend_popular(rank_by_popularity(pairs), _of_other_users(pairs, known), limit)
+
+
+def serve_active_users(
+    spark: SparkSession, source: str, model_folder: str, target: str, limit: int = LIST_LENGTH
+) -> DataFrame:
+    """Publish unclicked goods for every user in the events, whether or not the model knows them.
+
+    ``basis`` says what a list rests on: the user's ``saved`` vector, else one ``folded_in`` from
+    their clicks on known goods, else what is ``popular``, in which case there is no score.
+    """
+    saved = Recommender.load(spark, model_folder)
+    pairs, (users, items) = concurrently(
+        spark,
+        partial(_stored_activity, read_event_documents(spark, source)),
+        partial(known_sides, saved),
+    )
+    newcomers = checkpoint(_of_other_users(pairs, users))
+    vectors = {
+        "saved": users.frame.join(pairs.select("user_code").distinct(), "user_code", "left_semi"),
+        "folded_in": _solve_users(newcomers, items, saved.rank, GOODS_ALS.regularisation),
+    }
+    # The search needs some unique number for each user; storing the table fixes these numbers.
+    number = F.monotonically_increasing_id().alias("user_id")
+    served = materialize(
+        stack_labelled("basis", vectors).select(number, "user_code", "basis", "features")
+    )
+    personal, popular = concurrently(
+        spark,
+        partial(top_unseen, served, items, pairs, limit),
+        lambda: recommend_popular(
+            rank_by_popularity(pairs), _of_other_users(newcomers, served), limit
+        ),
     )
-    cold = lookup(pairs, {"user_code": known}, "left_anti")
-    return recommend_popular(rank_by_popularity(pairs), cold, limit)
+    both = personal.unionByName(popular, allowMissingColumns=True).fillna({"basis": "popular"})
+    lists = both.select("user_code", "basis", "rank", "item_code", "score")
+    return publish_tables(spark, target, {"goods_for_users": lists})["goods_for_users"]

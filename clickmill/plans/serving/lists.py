@@ -90,14 +90,18 @@ def known_sides(saved: Recommender) -> list[Sized]:
     return concurrently(sides[0].sparkSession, *(partial(materialize, side) for side in sides))
 
 
+def top_unseen(users: Sized, items: Sized, pairs: DataFrame, limit: int) -> DataFrame:
+    """Each user's best items, with their code, leaving out the distinct pairs of codes."""
+    item_ids = items.select("item_id", "item_code")
+    ids = {"user_code": users.select("user_id", "user_code"), "item_code": item_ids}
+    seen = lookup(pairs.select(*PAIR), ids, costly=True)
+    return lookup(top_scores(users, items, limit, seen), {"item_id": item_ids}, costly=True)
+
+
 def best_unseen_goods(saved: Recommender, clicks: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
     """For every known user, the best known items that they have not clicked."""
-    users, items = known_sides(saved)
-    user_ids, item_ids = users.select("user_id", "user_code"), items.select("item_id", "item_code")
-    ids = {"user_code": user_ids, "item_code": item_ids}
-    seen = lookup(clicks.select(*PAIR).distinct(), ids, costly=True)
-    named = lookup(top_scores(users, items, limit, seen), {"item_id": item_ids}, costly=True)
-    return named.select("user_code", "rank", "item_code", "score")
+    lists = top_unseen(*known_sides(saved), clicks.select(*PAIR).distinct(), limit)
+    return lists.select("user_code", "rank", "item_code", "score")
 
 
 def most_similar_goods(saved: Recommender, limit: int = LIST_LENGTH) -> DataFrame:

@@ -1,6 +1,9 @@
 """Check a saved recommender: whether its tables agree, and how it fares on new clicks."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.columns import stack_labelled
@@ -9,11 +12,23 @@ from clickmill.functions.vectors import dot, is_finite_vector
 from clickmill.models.factorization import LIST_LENGTH
 from clickmill.models.recommender import Recommender
 from clickmill.operators.lookup import lookup
-from clickmill.plans.goods.clicks import PAIR
+from clickmill.plans.goods.clicks import PAIR, usable_clicks
 from clickmill.plans.serving.lists import best_goods_by_code, known_sides
+from clickmill.session import concurrently
+from clickmill.sources.documents import read_event_documents
+from clickmill.storage.versions import publish_tables
 from clickmill.storage.workspace import checkpoint
 
 
+class ModelReport(NamedTuple):
+    """The published tables, as read back."""
+
+    faulty_ids: DataFrame
+    daily_error: DataFrame
+    ranking_quality: DataFrame
+    exposure: DataFrame
+
+
 def check_consistency(saved: Recommender) -> DataFrame:
     """Every id with its code and a status: no_factors, bad_factors, no_code or ok."""
 
@@ -99,3 +114,19 @@ def measure_exposure(saved: Recommender, limit: int = LIST_LENGTH) -> DataFrame:
     )
     items = model.items.frame.select("item_id").join(listed, "item_id", "left").fillna(0)
     return items.withColumn("user_share", F.try_divide("list_count", F.lit(model.users.rows)))
+
+
+def monitor_recommender(
+    spark: SparkSession, source: str, model_folder: str, target: str, limit: int = LIST_LENGTH
+) -> ModelReport:
+    """Publish what is amiss in a saved recommender and how well it foresees newer clicks."""
+    saved = Recommender.load(spark, model_folder)
+    clicks = usable_clicks(read_event_documents(spark, source))
+    measures = concurrently(
+        spark,
+        partial(error_by_day, saved, clicks),
+        partial(measure_ranking, saved, clicks, limit),
+        partial(measure_exposure, saved, limit),
+    )
+    tables = ModelReport(check_consistency(saved).where(F.col("status") != "ok"), *measures)
+    return ModelReport(**publish_tables(spark, target, tables._asdict()))

@@ -7,9 +7,11 @@ from clickmill.models.factorization import LIST_LENGTH
 from clickmill.models.recommender import Recommender
 from clickmill.operators.search import approximate_top_scores
 from clickmill.plans.goods.clicks import PAIR, count_pairs, usable_clicks
+from clickmill.plans.goods.ids import IdTables, by_kind
 from clickmill.plans.serving import cold_start, lists, monitoring
+from clickmill.plans.serving.export import export_to_mllib
 from clickmill.sources.documents import USER_VIDEO
-from clickmill.sources.tables import read_table
+from clickmill.sources.tables import read_table, table_path
 from clickmill.storage.workspace import scratch_path
 
 
@@ -78,6 +80,18 @@ def cold_start_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return cold_start.popular_unseen_goods(Recommender.load(spark, data_dir), events)
 
 
+def goods_for_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unclicked goods for every user in the events, whether the model knows them or not."""
+    source, target = table_path(data_dir, "event_docs"), scratch_path(spark, "lists")
+    return cold_start.serve_active_users(spark, source, data_dir, target)
+
+
+def mllib_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's and item's id and factors as MLlib loads them from the exported model."""
+    exported = Recommender.load(spark, export_to_mllib(spark, data_dir, scratch_path(spark, "als")))
+    return by_kind(IdTables(exported.known_users(), exported.known_items()), "features")
+
+
 def consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every saved id, whether it has both a code and usable factors."""
     return monitoring.check_consistency(Recommender.load(spark, data_dir))

@@ -86,6 +86,16 @@ SELECT user_code,
 FROM offers ANTI JOIN pairs USING (user_code, item_code) QUALIFY rank <= 10
 """
 
+RENUMBERED_FACTORS = f"""
+WITH {SCORES}
+SELECT 'user' AS kind, user_code AS code, row_number() OVER (ORDER BY user_id) - 1 AS code_id,
+       u::FLOAT[] AS features
+FROM users WHERE user_code IS NOT NULL
+UNION ALL
+SELECT 'item', item_code, row_number() OVER (ORDER BY item_id) - 1, v::FLOAT[]
+FROM items WHERE item_code IS NOT NULL
+"""
+
 ID_STATUSES = f"""
 WITH ids AS (
     SELECT 'user' AS kind, user_id AS code_id, user_code AS code, features

@@ -1,9 +1,10 @@
 """The app's events as nested documents."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.text import to_time
+from clickmill.functions.times import as_utc
 from clickmill.sources.lines import file_arrival
 from clickmill.sources.tables import SCHEMAS, is_table
 
@@ -11,23 +12,37 @@ from clickmill.sources.tables import SCHEMAS, is_table
 GOODS_CLICK = "click_goodsDetails"
 USER_VIDEO = "ugc_video"
 
-_JSON_SCHEMA = (
+_DOCUMENT_SCHEMA = (
     "`time` string, loginUserId string, eventName string, "
     "eventVariable struct<commodity_no: string, video_no: string, keyword: string>"
 )
 
 
 def read_event_documents(spark: SparkSession, source: str) -> DataFrame:
-    """Events in the shape of ``event_docs``, from such a table or a JSON-lines dump of the store.
+    """Events in the shape of ``event_docs``, from such a table, a store or its JSON-lines dump.
 
-    The schema is declared, not sampled, so a member that few documents have is never missed.
-    Dumped documents count as received when their file was written.
+    A store is named as ``mongodb://host/database.collection`` and needs its Spark connector. The
+    schema is declared, not sampled, so a member that few documents have is never missed. Dumped
+    documents count as received when their file was written.
     """
     if is_table(source):
         return spark.read.schema(SCHEMAS["event_docs"]).parquet(source)
-    return spark.read.json(source, _JSON_SCHEMA).select(
+    if source.startswith(("mongodb://", "mongodb+srv://")):
+        reader = spark.read.format("mongodb").option("connection.uri", source)
+        return _as_events(reader.load(schema=f"_id string, {_DOCUMENT_SCHEMA}"), _time_of_id())
+    return _as_events(spark.read.json(source, _DOCUMENT_SCHEMA), file_arrival())
+
+
+def _time_of_id() -> Column:
+    """When the store made a document's id, whose first eight digits are the seconds since 1970."""
+    digits = F.regexp_substr("_id", F.lit("[0-9a-f]{24}")).substr(1, 8)
+    return as_utc(F.timestamp_seconds(F.conv(digits, 16, 10).cast("bigint")))
+
+
+def _as_events(documents: DataFrame, received_at: Column) -> DataFrame:
+    return documents.select(
         F.monotonically_increasing_id().alias("doc_id"),
-        file_arrival().alias("received_at"),
+        received_at.alias("received_at"),
         to_time(F.col("time")).alias("event_time"),
         F.col("loginUserId").alias("login_user_id"),
         F.col("eventName").alias("event_name"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.columns import with_columns_once
 from clickmill.functions.text import is_blank
-from clickmill.sources.lines import LINE_TABLE_SCHEMA, line_origin
+from clickmill.sources.lines import line_origin, read_line_table
 from clickmill.sources.tables import is_table
 
 # The export's columns in file order.
@@ -27,7 +27,7 @@ def read_export_records(
     the records of that name are read.
     """
     if is_table(source):
-        lines = spark.read.schema(LINE_TABLE_SCHEMA).parquet(source)
+        lines = read_line_table(spark, source)
         # Quoting leaves the words of a name as they are, so other lines need not be parsed.
         for word in re.findall(r"\w+", event_name or ""):
             lines = lines.where(F.col("line").contains(word))

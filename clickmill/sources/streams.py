@@ -1,6 +1,8 @@
 """Streaming readers: broker topics, watched folders and growing tables."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +16,9 @@ from clickmill.storage.folders import is_file
 # The topics to which the app sends its events.
 EVENT_TOPICS = ("spark-topic-1", "spark-topic-2")
 
-_KAFKA_PREFIX = "kafka://"
-
-# A backlog of files is worked off in batches of this size, so a failure loses little work.
+# A backlog is worked off in batches of this size, so a failure loses little work.
 _BATCH_BYTES = 256 << 30
+_BATCH_RECORDS = 1_000_000_000
 
 
 def _file_stream(spark: SparkSession) -> DataStreamReader:
@@ -66,28 +67,37 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def _kafka_options(source: str, topics: Sequence[str]) -> dict[str, str]:
-    return {
-        "kafka.bootstrap.servers": source.removeprefix(_KAFKA_PREFIX),
+def is_broker(source: str) -> bool:
+    """Whether the source names Kafka servers rather than a ``topic_records`` table."""
+    return source.startswith("kafka://")
+
+
+def kafka_options(source: str, topics: Sequence[str], since: datetime | None) -> dict[str, str]:
+    """The connector's options for ``kafka://host:port,host:port?option=value&option=value``."""
+    address = urlsplit(source)
+    options = {
+        "kafka.bootstrap.servers": address.netloc,
         "subscribe": ",".join(topics),
-        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(_BATCH_RECORDS),
     }
+    if since is None:
+        options["startingOffsets"] = "earliest"
+    else:
+        options["startingTimestamp"] = str(round(since.replace(tzinfo=UTC).timestamp() * 1000))
+        options["startingOffsetsByTimestampStrategy"] = "latest"
+    return {**options, **dict(parse_qsl(address.query))}
 
 
-def subscribe(spark: SparkSession, source: str, topics: Sequence[str]) -> DataFrame:
-    """The topics as one stream of records with string keys and values.
-
-    ``source`` is a growing ``topic_records`` table, or ``kafka://host:port`` on a cluster that
-    has Spark's Kafka connector.
-    """
-    if source.startswith(_KAFKA_PREFIX):
-        return from_kafka(spark.readStream.load(format="kafka", **_kafka_options(source, topics)))
-    return _watch_table(spark, source, SCHEMAS["topic_records"]).where(F.col("topic").isin(*topics))
+def subscribe_to_broker(
+    spark: SparkSession, source: str, topics: Sequence[str], since: datetime | None = None
+) -> DataFrame:
+    """Kafka topics from their start or from the UTC time ``since``; needs Spark's connector."""
+    options = kafka_options(source, topics, since)
+    return from_kafka(spark.readStream.load(format="kafka", **options))
 
 
-def read_retained_records(spark: SparkSession, source: str, topics: Sequence[str]) -> DataFrame:
-    """What ``subscribe`` would deliver up to now, as a table."""
-    if source.startswith(_KAFKA_PREFIX):
-        return from_kafka(spark.read.load(format="kafka", **_kafka_options(source, topics)))
-    records = spark.read.schema(SCHEMAS["topic_records"]).parquet(source)
-    return records.where(F.col("topic").isin(*topics))
+def subscribe(spark: SparkSession, source: str, topics: Sequence[str]) -> DataFrame:
+    """Topics of a broker or of a growing ``topic_records`` table, as one stream of records."""
+    if is_broker(source):
+        return subscribe_to_broker(spark, source, topics)
+    return _watch_table(spark, source, SCHEMAS["topic_records"]).where(F.col("topic").isin(*topics))

@@ -4,35 +4,40 @@ Output is written under a hidden name, which Spark's readers skip, and renamed o
 Spark's own stream checkpoints, this relies on a file system that renames folders atomically.
 """
 
+import logging
 import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from clickmill.jvm import hadoop_path
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+_log = logging.getLogger(__name__)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at the path."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = hadoop_path(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names one existing file."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = hadoop_path(spark, path)
     return file_system.isFile(location)
 
 
+def file_bytes(spark: SparkSession, path: str) -> int:
+    """The size of one existing file."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def visible_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is absent."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = hadoop_path(spark, path)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
@@ -57,16 +62,17 @@ class OwnFolder:
 
     def remove(self) -> None:
         """Delete the folder with all it still holds."""
-        file_system, location = _resolve(self._spark, self.path)
+        file_system, location = hadoop_path(self._spark, self.path)
         file_system.delete(location, True)
 
     def _rename(self, source: str, target: str) -> None:
-        file_system, destination = _resolve(self._spark, target)
+        file_system, destination = hadoop_path(self._spark, target)
         if file_system.exists(destination):
             raise FileExistsError(target)
         file_system.mkdirs(destination.getParent())
-        if not file_system.rename(_resolve(self._spark, source)[1], destination):
+        if not file_system.rename(hadoop_path(self._spark, source)[1], destination):
             raise OSError(f"could not rename {source} to {target}")
+        _log.info("published %s", target)
 
 
 @contextmanager

@@ -2,8 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from clickmill.jvm import observed_counts
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,3 +36,18 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute the frame now and keep it where it survives the loss of any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def checkpoint_counting(frame: DataFrame, *counts: Column) -> tuple[DataFrame, list[int]]:
+    """Checkpoint the frame and compute integer aggregates, 0 without rows, in the same pass."""
+    observed = frame.observe("counts", *counts)
+    return checkpoint(observed), observed_counts(observed, "counts")
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Compute the frame only once within a block, and leave nothing of it behind."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()

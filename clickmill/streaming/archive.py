@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from clickmill.functions.times import as_utc
 from clickmill.sources.streams import EVENT_TOPICS, subscribe
 from clickmill.storage.batches import append_batch, read_batches
-from clickmill.streaming.runner import BATCH_INTERVAL, cached, start_stream
+from clickmill.storage.workspace import cached
+from clickmill.streaming.runner import BATCH_INTERVAL, start_stream
 
 _POLL_SECONDS = 1
 

@@ -9,7 +9,7 @@ from clickmill.operators.ranking import top_per_group
 from clickmill.plans.events.counts import HEAVY_USER_EVENTS
 from clickmill.sources.streams import watch_event_documents
 from clickmill.storage.upserts import UpsertTable
-from clickmill.streaming.runner import BATCH_INTERVAL, start_stream
+from clickmill.streaming.runner import BATCH_INTERVAL, start_aggregation, start_stream
 
 _PROGRESS_SCHEMA = (
     "login_user_id string, earliest array<struct<received_at: timestamp_ntz, doc_id: bigint>>, "
@@ -40,7 +40,7 @@ def count_hourly_events(
         .agg(F.count("*").alias("event_count"), F.count_if(is_late).alias("late_events"))
     )
     table = hourly_count_table(spark, target)
-    return start_stream(counts, table.upsert, target, checkpoint, interval, "update")
+    return start_aggregation(counts, table.upsert, target, checkpoint, interval)
 
 
 def _progress_table(spark: SparkSession, target: str) -> UpsertTable:

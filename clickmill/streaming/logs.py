@@ -10,7 +10,7 @@ from clickmill.operators.ranking import top_overall
 from clickmill.sources.streams import watch_lines
 from clickmill.storage.batches import append_batch, batch_folder, next_batch_id, read_batches
 from clickmill.storage.upserts import UpsertTable
-from clickmill.streaming.runner import BATCH_INTERVAL, cached, start_stream
+from clickmill.streaming.runner import BATCH_INTERVAL, start_aggregation, start_stream
 
 _LEADERS_SCHEMA = "rank int, token string, line_count bigint, last_arrived_at timestamp_ntz"
 
@@ -45,12 +45,6 @@ def read_first_token_counts(spark: SparkSession, target: str) -> DataFrame:
     return counts.groupBy("batch_start", "token").agg(F.sum("line_count").alias("line_count"))
 
 
-def _merge_totals(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("token").agg(
-        F.sum("line_count").alias("line_count"), F.max("last_arrived_at").alias("last_arrived_at")
-    )
-
-
 def rank_first_tokens(
     spark: SparkSession,
     source: str,
@@ -59,30 +53,35 @@ def rank_first_tokens(
     interval: int = BATCH_INTERVAL,
     limit: int = 100,
 ) -> StreamingQuery:
-    """Keep exact totals of all first tokens and write the most frequent after every batch."""
-    schema = "token string, line_count bigint, last_arrived_at timestamp_ntz"
-    totals = UpsertTable(spark, f"{target}/totals", schema, _merge_totals)
-    leaders = f"{target}/leaders"
-
-    def update(lines: DataFrame, batch_id: int) -> None:
-        with cached(_merge_totals(lines)) as changes:
-            totals.upsert(changes, batch_id)
-            # Totals only grow, so a leader either led before or occurs in this batch.
-            earlier = read_batches(spark, batch_folder(leaders, batch_id - 1), _LEADERS_SCHEMA)
-            contenders = totals.read(changes.select("token").union(earlier.select("token")))
-            best = top_overall(contenders, [F.desc("line_count"), "token"], limit)
-            append_batch(best, leaders, batch_id)
-
-    lines = _watch_tokens(spark, source).select(
-        "token", F.lit(1).alias("line_count"), F.col("arrived_at").alias("last_arrived_at")
+    """Keep exact totals of all first tokens and write the most frequent after every batch.
+
+    The totals are the stream's state, so a batch costs by its own tokens, not by all seen so far.
+    """
+    order = [F.desc("line_count"), "token"]
+
+    def refresh(changed: DataFrame, batch_id: int) -> None:
+        # Totals only grow, so a leader either led before or has changed in this batch.
+        earlier = read_batches(spark, batch_folder(target, batch_id - 1), _LEADERS_SCHEMA)
+        contenders = (
+            changed.orderBy(*order)
+            .limit(limit)
+            .unionByName(earlier.drop("rank"))
+            .groupBy("token")
+            .agg(*(F.max(name).alias(name) for name in ("line_count", "last_arrived_at")))
+        )
+        append_batch(top_overall(contenders, order, limit), target, batch_id)
+
+    totals = (
+        _watch_tokens(spark, source)
+        .groupBy("token")
+        .agg(F.count("*").alias("line_count"), F.max("arrived_at").alias("last_arrived_at"))
     )
-    return start_stream(lines, update, target, checkpoint, interval)
+    return start_aggregation(totals, refresh, target, checkpoint, interval, large_state=True)
 
 
 def read_leading_tokens(spark: SparkSession, target: str) -> DataFrame:
     """The leaders after the latest batch of ``rank_first_tokens``."""
-    leaders = f"{target}/leaders"
-    latest = batch_folder(leaders, next_batch_id(spark, leaders) - 1)
+    latest = batch_folder(target, next_batch_id(spark, target) - 1)
     return read_batches(spark, latest, _LEADERS_SCHEMA)
 
 
@@ -113,4 +112,4 @@ def estimate_distinct_tokens(
         )
     )
     table = distinct_token_table(spark, target)
-    return start_stream(hours, table.upsert, target, checkpoint, interval, "update")
+    return start_aggregation(hours, table.upsert, target, checkpoint, interval)

@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickmill.functions.times import hour_number
 from clickmill.storage.upserts import UpsertTable
-from clickmill.streaming.runner import BatchHandler, cached, start_stream
+from clickmill.storage.workspace import cached
+from clickmill.streaming.runner import BatchHandler, start_stream
 
 RECORD_KEY = ("topic", "partition_no", "msg_offset")
 RECORD_KEY_SCHEMA = "topic string, partition_no bigint, msg_offset bigint"

@@ -1,13 +1,13 @@
 """Start a stream whose batches go to a function, and wait for it."""
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from clickmill.session import session_settings
 from clickmill.storage.folders import visible_names
 
 # Seconds between batches. The interval DRAIN works off what is there and then stops.
@@ -17,6 +17,13 @@ DRAIN = 0
 # After a failure Spark hands over the last batch again, so a handler must be safe to repeat.
 BatchHandler = Callable[[DataFrame, int], None]
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _log = logging.getLogger(__name__)
 
 
@@ -41,6 +48,22 @@ def start_stream(
     return writer.foreachBatch(handle).start()
 
 
+def start_aggregation(
+    totals: DataFrame,
+    handle: BatchHandler,
+    target: str,
+    checkpoint: str,
+    interval: int,
+    large_state: bool = False,
+) -> StreamingQuery:
+    """Start or resume a running aggregation whose handler gets the groups that a batch changed.
+
+    A ``large_state``, whose groups grow with the data, is kept in RocksDB instead of on the heap.
+    """
+    with session_settings(totals.sparkSession, _STATE_ON_DISK if large_state else {}):
+        return start_stream(totals, handle, target, checkpoint, interval, "update")
+
+
 def wait_for(query: StreamingQuery) -> None:
     """Block until the stream ends. A failure is logged and raised."""
     try:
@@ -50,12 +73,3 @@ def wait_for(query: StreamingQuery) -> None:
         raise
     finally:
         query.stop()
-
-
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Read a batch from its source only once for several outputs."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickmill.functions.json_values import may_hold_string
 from clickmill.models.recommender import Recommender
-from clickmill.operators.lookup import lookup
+from clickmill.operators.lookup import lookup, narrowed
 from clickmill.operators.sizing import Sized, materialize
 from clickmill.plans.goods.clicks import PAIR, has_both_codes
 from clickmill.plans.serving.lists import best_goods_by_code
@@ -87,13 +87,14 @@ def answer_clicks(
     def answer(clicks: DataFrame, batch_id: int) -> None:
         clicked_the_best = F.col("best.item_code") == F.col("item_code")
         offer = F.when(clicked_the_best, F.col("second")).otherwise(F.col("best"))
-        answers = lookup(clicks, {"user_code": offers}, "left").select(
-            *RECORD_KEY,
-            *PAIR,
-            offer["item_id"].alias("next_item_id"),
-            offer["score"].alias("score"),
-        )
-        append_batch(answers, target, batch_id)
+        with narrowed(offers, clicks, "user_code") as own_offers:
+            answers = lookup(clicks, {"user_code": own_offers}, "left").select(
+                *RECORD_KEY,
+                *PAIR,
+                offer["item_id"].alias("next_item_id"),
+                offer["score"].alias("score"),
+            )
+            append_batch(answers, target, batch_id)
 
     clicks = _clicks(subscribe(spark, source, topics))
     return start_without_redeliveries(clicks, answer, target, checkpoint, interval)

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickmill.functions.json_values import string_member, with_json
 from clickmill.functions.text import to_time
-from clickmill.operators.sizing import Sized, measure
-from clickmill.sources.streams import EVENT_TOPICS, read_retained_records, subscribe
+from clickmill.operators.sizing import measure
+from clickmill.sources.streams import EVENT_TOPICS, is_broker, subscribe, subscribe_to_broker
+from clickmill.sources.tables import SCHEMAS
 from clickmill.storage.batches import append_batch, append_partitioned_batch, read_batches
 from clickmill.storage.folders import exists, new_folder
 from clickmill.streaming.offsets import RECORD_KEY, RECORD_KEY_SCHEMA, start_without_redeliveries
@@ -90,18 +91,24 @@ def read_sorted_records(spark: SparkSession, target: str) -> DataFrame:
     return read_batches(spark, target, f"{RECORD_KEY_SCHEMA}, msg_value string, destination string")
 
 
-def _backlog_ends(
-    spark: SparkSession, source: str, topics: Sequence[str], folder: str, since: str
-) -> Sized:
-    """Each partition's last offset before the first start, found then and stored for good."""
+def _beyond_backlog(
+    spark: SparkSession, table: str, topics: Sequence[str], since: datetime, folder: str
+) -> DataFrame:
+    """A table's records after each partition's last offset before ``since``.
+
+    These offsets are found at the first start and kept in ``folder`` for good.
+    """
     if not exists(spark, folder):
-        records = read_retained_records(spark, source, topics)
-        backlog = records.where(F.col("appended_at") < F.lit(since).cast("timestamp_ntz"))
-        ends = backlog.groupBy(_PARTITION_KEY).agg(F.max("msg_offset").alias("backlog_end"))
+        records = spark.read.schema(SCHEMAS["topic_records"]).parquet(table)
+        is_old = F.col("appended_at") < F.lit(since.isoformat()).cast("timestamp_ntz")
+        partitions = records.where(F.col("topic").isin(*topics) & is_old).groupBy(_PARTITION_KEY)
         with new_folder(spark, folder) as pending:
-            ends.write.parquet(pending.path)
+            partitions.agg(F.max("msg_offset").alias("backlog_end")).write.parquet(pending.path)
     schema = "topic string, partition_no bigint, backlog_end bigint"
-    return measure(spark.read.schema(schema).parquet(folder))
+    ends = measure(spark.read.schema(schema).parquet(folder))
+    placed = subscribe(spark, table, topics).join(ends.hinted, _PARTITION_KEY, "left")
+    is_beyond = F.isnull("backlog_end") | (F.col("msg_offset") > F.col("backlog_end"))
+    return placed.where(is_beyond).drop("backlog_end")
 
 
 def consume_from_latest(
@@ -117,16 +124,18 @@ def consume_from_latest(
 
     The backlog is what was appended before the UTC time ``since``, by default the first start.
     """
-    since = since or datetime.now(UTC).replace(tzinfo=None).isoformat()
-    ends = _backlog_ends(spark, source, topics, f"{checkpoint}/backlog_ends", since)
+    start = datetime.fromisoformat(since) if since else datetime.now(UTC)
+    if start.tzinfo is not None:
+        start = start.astimezone(UTC).replace(tzinfo=None)
 
     def append(records: DataFrame, batch_id: int) -> None:
         append_batch(records, target, batch_id)
 
-    placed = subscribe(spark, source, topics).join(ends.hinted, _PARTITION_KEY, "left")
-    is_beyond = F.isnull("backlog_end") | (F.col("msg_offset") > F.col("backlog_end"))
-    beyond = placed.where(is_beyond).drop("backlog_end")
-    return start_without_redeliveries(beyond, append, target, checkpoint, interval)
+    if is_broker(source):
+        records = subscribe_to_broker(spark, source, topics, start)
+    else:
+        records = _beyond_backlog(spark, source, topics, start, f"{checkpoint}/backlog_ends")
+    return start_without_redeliveries(records, append, target, checkpoint, interval)
 
 
 def read_consumed_records(spark: SparkSession, target: str) -> DataFrame:

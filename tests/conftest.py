@@ -6,8 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from clickmill.session import BROADCAST_BYTES, TASK_ROWS, build_session
-from tests.support import session_settings
+from clickmill.session import BROADCAST_BYTES, TASK_ROWS, build_session, session_settings
 
 
 @pytest.fixture(scope="session")

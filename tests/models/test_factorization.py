@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from clickmill.models import factorization
 from clickmill.models.factorization import AlsSettings, fit_factors
 from clickmill.models.recommender import Recommender
-from clickmill.session import BROADCAST_BYTES, TASK_ROWS
+from clickmill.session import BROADCAST_BYTES, TASK_ROWS, session_settings
 from clickmill.sources.tables import small_table
-from tests.support import assert_rows, ridge, session_settings
+from tests.support import assert_rows, ridge
 
 SCHEMA = "user_id bigint, item_id bigint, rating float"
 TRAINERS = {"mllib": {}, "aggregations": {TASK_ROWS: 5, BROADCAST_BYTES: 0}}
@@ -71,6 +71,13 @@ def test_ids_beyond_32_bits_bypass_mllib(spark, monkeypatch):
     assert fit_factors(ratings, AlsSettings(iterations=2)).rmse(ratings) < 0.5
 
 
+def test_more_blocks_than_mllib_can_pair_up_bypass_it(spark, monkeypatch):
+    monkeypatch.setattr(factorization, "ALS", None)
+    ratings = spark.range(2000).selectExpr("id AS user_id", "id AS item_id", "3.0F AS rating")
+    with session_settings(spark, {TASK_ROWS: 5}):
+        assert fit_factors(ratings, AlsSettings(iterations=1)).rmse(ratings) < 0.1
+
+
 def test_unknown_pairs_get_null_or_are_dropped(spark):
     model = fit_factors(small_table(spark, random_ratings(), SCHEMA), AlsSettings(iterations=1))
     pairs = small_table(spark, [(0, 0, 1.0), (99, 0, 1.0), (0, 99, 1.0)], SCHEMA)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from clickmill.operators.components import connected_components
 from clickmill.operators.cooccurrence import top_cooccurrences
-from clickmill.session import BROADCAST_BYTES, TASK_ROWS
+from clickmill.session import BROADCAST_BYTES, TASK_ROWS, session_settings
 from clickmill.sources.tables import small_table
-from tests.support import assert_rows, connected_sets, session_settings
+from tests.support import assert_rows, connected_sets
 
 SETTINGS = {"roomy": {}, "tight": {BROADCAST_BYTES: 0, TASK_ROWS: 256}}
 

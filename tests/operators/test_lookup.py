@@ -1,10 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from clickmill.operators.lookup import RepeatedLookup, lookup
+from clickmill.operators.lookup import RepeatedLookup, lookup, narrowed
 from clickmill.operators.sizing import materialize, measure
-from clickmill.session import BROADCAST_BYTES
-from tests.support import assert_same_rows, physical_plan, session_settings
+from clickmill.session import BROADCAST_BYTES, TASK_ROWS, session_settings
+from tests.support import assert_same_rows, physical_plan
 
 
 @pytest.fixture
@@ -30,8 +30,11 @@ def test_a_salted_lookup_equals_a_plain_join(facts, names, how):
 
 
 @pytest.mark.usefixtures("nothing_fits")
-def test_a_hot_key_is_spread_over_tasks(facts, names):
-    found = lookup(facts, {"key": measure(names)}).where("name = '7'")
+@pytest.mark.parametrize("scale", [1, 50], ids=["counted", "estimated"])
+def test_a_hot_key_is_spread_over_tasks(spark, facts, names, scale):
+    facts = facts.select(F.explode(F.array_repeat("key", scale)).alias("key"))
+    with session_settings(spark, {TASK_ROWS: 4000 * scale}):
+        found = lookup(facts, {"key": measure(names)}).where("name = '7'")
     loads = [row[1] for row in found.groupBy(F.spark_partition_id()).count().collect()]
     assert max(loads) < sum(loads) / 3
 
@@ -59,6 +62,15 @@ def test_a_repeated_lookup_shuffles_only_the_table(facts, names):
     assert "InMemory" not in physical_plan(found.select("*"))
 
 
+def test_a_few_facts_get_their_part_of_a_large_table_by_broadcast(spark, facts, names):
+    few = facts.where("key < 20 OR key > 990 OR key IS NULL")
+    settings = {BROADCAST_BYTES: 1000, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with session_settings(spark, settings), narrowed(measure(names), few, "key") as part:
+        found = lookup(few, {"key": part}, "left")
+        assert "SortMergeJoin" not in physical_plan(found)
+        assert_same_rows(found, few.join(names, "key", "left").toArrow())
+
+
 def test_broadcasting_depends_on_measured_bytes(spark, facts, names):
     long_names = names.withColumn("name", F.repeat("name", 1000))
     settings = {BROADCAST_BYTES: 100_000, "spark.sql.autoBroadcastJoinThreshold": -1}

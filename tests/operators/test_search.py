@@ -4,9 +4,9 @@ from pyspark.sql import functions as F
 
 from clickmill.operators.search import approximate_top_scores, top_scores
 from clickmill.operators.sizing import measure
-from clickmill.session import BROADCAST_BYTES, TASK_ROWS
+from clickmill.session import BROADCAST_BYTES, TASK_ROWS, session_settings
 from clickmill.sources.tables import small_table
-from tests.support import assert_rows, physical_plan, session_settings
+from tests.support import assert_rows, physical_plan
 
 PLANS = {
     "candidates_broadcast": {},

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from clickmill.models.classification import with_probability
 from clickmill.plans.census import classifiers, features, queries, sql
+from clickmill.plans.census.audits import audit_census_files
 from clickmill.plans.census.cleaning import CATEGORICAL_FIELDS, NUMERIC_FIELDS, clean_rows
 from clickmill.plans.census.explanation import explain_income_model
 from clickmill.sources.lines import read_lines
@@ -66,6 +67,15 @@ def test_on_odd_lines(spark, tmp_path, query):
     assert_same_rows(query(spark, str(tmp_path)), run_sql(QUERIES_WITH_SQL[query], tmp_path))
 
 
+def test_the_audit_of_files_equals_that_of_their_line_table(spark, tmp_path):
+    add_lines(tmp_path, "census_lines", ODD_LINES)
+    source = write_text(tmp_path / "in", "a.csv", ODD_LINES)
+    audit = audit_census_files(spark, source, str(tmp_path / "out"))
+    assert_same_rows(audit.missing_values, run_sql(sql.MISSING_VALUES, tmp_path))
+    assert_same_rows(audit.label_spellings, run_sql(sql.LABEL_SPELLINGS, tmp_path))
+    assert {row.edge for row in audit.bin_edges.where("field = 'age'").collect()} == {7, 30}
+
+
 def test_prepared_files_become_mllib_vectors_and_are_never_overwritten(spark, tmp_path):
     source = write_text(tmp_path / "in", "a.csv", [line(), line(workclass="a", label=">50K")])
     target = str(tmp_path / "out")

@@ -4,8 +4,16 @@ from datetime import date
 import numpy as np
 from pyspark.sql import functions as F
 
-from clickmill.plans.events import estimates, queries
-from tests.support import assert_rows, assert_same_rows, physical_plan, run_sql
+from clickmill.plans.events import counts, estimates, queries, sql
+from tests.support import (
+    NOON,
+    add_rows,
+    assert_rows,
+    assert_same_rows,
+    event,
+    physical_plan,
+    run_sql,
+)
 
 
 def events_on_days(spark, count, user, day):
@@ -69,3 +77,13 @@ def test_activity_quantiles_keep_their_rank_bounds(spark, data_dir):
 def test_only_the_needed_nested_field_is_read(spark, data_dir):
     plan = physical_plan(queries.heavy_users(spark, data_dir))
     assert "event_variable:struct<commodity_no:string>" in plan
+
+
+def test_the_report_keeps_null_and_empty_values_apart(spark, tmp_path):
+    kinds = [(None, "i"), ("", ""), ("u", None), ("u", "i", None), ("U", "i", "ugc_video")]
+    rows = [event(at, *kind) for at, kind in enumerate(kinds * 10)]
+    source = add_rows(tmp_path, "event_docs", [*rows[:-1], (99, NOON, None, "u", "", None)])
+    report = counts.report_on_events(spark, source, str(tmp_path / "out"))
+    statements = (sql.NAME_COUNTS, sql.VARIABLE_COVERAGE, sql.HEAVY_USERS, sql.DAILY_ACTIVITY)
+    for table, statement in zip(report, statements, strict=True):
+        assert_same_rows(table, run_sql(statement, tmp_path))

@@ -5,6 +5,7 @@ import pytest
 
 from clickmill.models.logistic import LinearClassifier
 from clickmill.plans.points import queries
+from clickmill.plans.points.evaluation import evaluate_classifier
 from clickmill.plans.points.training import OVERRIDES, compare_overrides
 from tests.support import add_rows, assert_rows, logistic_optimum, run_sql
 
@@ -118,3 +119,13 @@ def test_a_supplied_model_scores_every_point(spark, tmp_path):
         queries.apply_model(spark, str(tmp_path), model),
         [(0, 0.75, 1.0), (1, 0.5, 0.0), (2, None, None), (3, None, None), (4, None, None)],
     )
+
+
+def test_the_evaluation_job_takes_a_model_of_any_width(spark, tmp_path):
+    points = [(0, "test", 1.0, [1.0]), (1, "test", 0.0, [-1.0]), (2, "test", 1.0, [1.0, 2.0])]
+    source = add_rows(tmp_path, "labeled_points", points)
+    found = evaluate_classifier(spark, source, str(tmp_path / "out"), 0.0, [math.log(3)], 0.8)
+    assert_rows(found.scores, [(0, 0.75, 0.0), (1, 0.25, 0.0), (2, None, None)])
+    assert_rows(found.quality, [("test", 2, 0.5, -math.log(0.75), 1.0)])
+    assert_rows(found.thresholds.where("threshold_percent = 50"), [(50, 1, 0, 1, 0, 1.0)])
+    assert_rows(found.calibration, [(3, 1, 0.25, 0.0), (8, 1, 0.75, 1.0)])

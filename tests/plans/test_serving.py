@@ -2,8 +2,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALSModel
 
 from clickmill.plans.serving import queries, sql
+from clickmill.plans.serving.export import export_to_mllib
+from clickmill.plans.serving.monitoring import monitor_recommender
+from clickmill.sources.tables import table_path
 from tests.support import add_rows, assert_rows, assert_same_rows, event, ridge, run_sql
 from tests.test_queries_match_sql import QUERIES_WITH_SQL, query_name
 
@@ -59,3 +63,57 @@ def test_approximate_lists_are_mostly_exact(spark, data_dir):
     rows = queries.approx_top_goods(spark, data_dir).toPandas().merge(bars)
     assert len(rows.drop_duplicates(["user_id", "item_id"])) == len(rows) == 10 * len(bars)
     assert (rows.score >= rows.tenth).mean() >= 0.9
+
+
+def lists_of_active_users(folder):
+    def rows(statement):
+        return run_sql(f"WITH {sql.SCORES}, {sql.CLICKS} {statement}", folder).to_pylist()
+
+    saved = {row["user_code"]: row["u"] for row in rows("FROM users")}
+    coded = rows("FROM items WHERE item_code IS NOT NULL ORDER BY item_id")
+    goods = {row["item_code"]: np.array(row["v"]) for row in coded}
+    popular = rows("SELECT item_code FROM pairs GROUP BY ALL ORDER BY count(*) DESC, item_code")
+    clicks = {row["login_user_id"]: {} for row in rows("FROM event_docs")}
+    for pair in rows("FROM pairs"):
+        clicks[pair["user_code"]][pair["item_code"]] = pair["rating"]
+    for user in clicks.keys() - {None}:
+        own = clicks[user]
+        known = [item for item in own if item in goods]
+        if user in saved or known:
+            basis = "saved" if user in saved else "folded_in"
+            vector = saved.get(user) or ridge(*zip(*((goods[i], own[i]) for i in known)), 0.01)
+            scores = [(item, float(goods[item] @ vector)) for item in goods]
+            offers = sorted(scores, key=lambda offer: -offer[1])
+        else:
+            basis, offers = "popular", [(row["item_code"], None) for row in popular]
+        unseen = [offer for offer in offers if offer[0] not in own]
+        yield from ((user, basis, rank, *offer) for rank, offer in enumerate(unseen[:10], 1))
+
+
+@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
+def test_every_active_user_gets_the_best_list_that_their_history_allows(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    expected = list(lists_of_active_users(folder))
+    assert {row[1] for row in expected} == {"saved", "folded_in", "popular"}
+    assert_rows(queries.goods_for_active_users(spark, folder), expected)
+
+
+def test_mllib_scores_an_exported_model_as_the_library_does(spark, odd_dir, tmp_path):
+    folder = export_to_mllib(spark, odd_dir, str(tmp_path))
+    scores = queries.score_pairs(spark, odd_dir).select("user_code", "item_code", "score")
+    pairs = (
+        scores.toDF("userCode", "itemCode", "score")
+        .join(spark.read.parquet(f"{folder}/users.parquet"), "userCode")
+        .join(spark.read.parquet(f"{folder}/items.parquet"), "itemCode")
+    )
+    rows = ALSModel.load(f"{folder}/model").transform(pairs).toPandas()
+    assert len(rows) == scores.count() > 0
+    np.testing.assert_allclose(rows.prediction, rows.score, atol=1e-5)
+
+
+def test_the_monitoring_job_publishes_all_measures(spark, odd_dir, tmp_path):
+    report = monitor_recommender(spark, table_path(odd_dir, "event_docs"), odd_dir, str(tmp_path))
+    faulty = f"FROM ({sql.ID_STATUSES}) WHERE status <> 'ok'"
+    statements = (faulty, sql.DAILY_RMSE, sql.RANKING_QUALITY, sql.GOODS_EXPOSURE)
+    for table, statement in zip(report, statements, strict=True):
+        assert_same_rows(table, run_sql(statement, odd_dir))

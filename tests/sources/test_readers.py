@@ -1,14 +1,20 @@
 import itertools
 import os
+import random
 import re
 from datetime import UTC, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader
+
 from clickmill.sources.documents import read_event_documents
 from clickmill.sources.exports import EXPORT_FIELDS, read_export_records
 from clickmill.sources.lines import read_lines
-from clickmill.sources.streams import from_kafka
+from clickmill.sources.streams import from_kafka, kafka_options
 from clickmill.sources.tables import small_table
-from tests.support import add_lines, assert_rows, write_text
+from tests.support import add_lines, assert_rows, physical_plan, write_text
 
 HEADER = ",".join(EXPORT_FIELDS)
 CSV_FIELD = re.compile(r'(?:"((?:\\["\\]|[^"])*+)"?|([^,]*))(,|$)')
@@ -66,6 +72,17 @@ def test_lines_of_files_get_unique_ids(spark, tmp_path):
     assert lines.select("line_id").distinct().count() == 4
 
 
+def test_only_a_lone_line_file_is_dealt_to_several_tasks(spark, tmp_path):
+    draw, folder = random.Random(1), tmp_path / "lines.parquet"
+    lines = {"line_id": range(4000), "line": [draw.randbytes(500).hex() for _ in range(4000)]}
+    folder.mkdir()
+    pq.write_table(pa.table(lines), folder / "lone.parquet")
+    lone = read_lines(spark, str(folder / "lone.parquet"))
+    loads = [row["count"] for row in lone.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 4000 and len(loads) == min(3, spark.sparkContext.defaultParallelism)
+    assert "Exchange" not in physical_plan(read_lines(spark, str(folder)))
+
+
 def test_dumped_documents_take_the_shape_of_the_table(spark, tmp_path):
     document = (
         '{"time":"2024-03-01 10:00:00","loginUserId":"u","eventName":"e",'
@@ -83,6 +100,46 @@ def test_dumped_documents_take_the_shape_of_the_table(spark, tmp_path):
     )
 
 
+def test_stored_documents_are_dated_by_their_id(spark):
+    # The address is made up for the test, and these classes stand in for the store's connector.
+    address = "mongodb://store.example/shop.events"
+
+    class Documents(DataSourceReader):
+        def read(self, partition):
+            yield "00015180" + "ab" * 8, None, "u", "e", ("G1", None, None)
+            yield "an id of the app's own", None, None, "e", None
+
+    class Store(DataSource):
+        @classmethod
+        def name(cls):
+            return "mongodb"
+
+        def reader(self, schema):
+            assert self.options["connection.uri"] == address
+            return Documents()
+
+    spark.dataSource.register(Store)
+    events = read_event_documents(spark, address)
+    assert_rows(
+        events.select("received_at", "login_user_id", "event_variable.commodity_no"),
+        [(datetime(1970, 1, 2), "u", "G1"), (None, None, None)],
+    )
+
+
+def test_a_broker_address_carries_servers_and_options():
+    # The address is made up for the test.
+    address = "kafka://a.example:9092,b.example:9092?startingOffsets=latest&minPartitions=64"
+    options = kafka_options(address, ["one", "two"], None)
+    assert options["kafka.bootstrap.servers"] == "a.example:9092,b.example:9092"
+    assert (options["subscribe"], options["minPartitions"]) == ("one,two", "64")
+    assert options["startingOffsets"] == "latest"
+
+
+def test_a_start_time_lets_the_broker_skip_its_backlog():
+    options = kafka_options("kafka://a.example:9092", ["one"], datetime(1970, 1, 2))
+    assert options["startingTimestamp"] == "86400000" and "startingOffsets" not in options
+
+
 def test_kafka_rows_take_the_shape_of_the_table(spark):
     rows = small_table(
         spark,

@@ -3,7 +3,6 @@
 import math
 import uuid
 from collections import defaultdict
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -21,22 +20,6 @@ from clickmill.sources.tables import SCHEMAS
 NOON = datetime(2024, 3, 1, 12)
 
 
-@contextmanager
-def session_settings(spark, settings):
-    """Change settings of the session for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def run_sql(sql, data_dir):
     """The result of DuckDB SQL over the tables of a data folder, as an Arrow table."""
     with duckdb.connect() as connection:

@@ -55,6 +55,7 @@ QUERIES_WITH_SQL = {
     serving.unseen_goods: serving_sql.UNSEEN_GOODS,
     serving.similar_goods: serving_sql.SIMILAR_GOODS,
     serving.cold_start_fallback: serving_sql.POPULAR_UNSEEN_GOODS,
+    serving.mllib_export: serving_sql.RENUMBERED_FACTORS,
     serving.consistency: serving_sql.ID_STATUSES,
     serving.score_pairs: serving_sql.PAIR_SCORES,
     serving.daily_rmse: serving_sql.DAILY_RMSE,
