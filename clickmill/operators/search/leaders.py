@@ -5,26 +5,40 @@ import pyarrow as pa
 
 from clickmill.operators.arrays import flatten, lengths, positions_in_runs, to_matrix
 
-# Ascending candidate ids, their vectors, and the length of the longest of these.
-Tile = tuple[np.ndarray, np.ndarray, float]
-
 _TILE_CANDIDATES = 1024
 _TILE_QUERIES = 256
 
+# The copies of one vector are parted at these counts; the first is a little above a usual list.
+_COPY_LAYERS = (16, 64, 256)
+
 # A matrix product may sum in any order. This relative margin covers the differences.
 MARGIN = 1e-12
 
+# Ascending candidate ids, their vectors, the length of the longest, and how many candidates with
+# smaller ids have each of these vectors at least. A plain tuple can be unpickled on any executor.
+Tile = tuple[np.ndarray, np.ndarray, float, int]
+
 
 def make_tiles(ids: np.ndarray, vectors: np.ndarray) -> list[Tile]:
-    """Cut candidates into tiles, those with the longest vectors first."""
+    """Cut candidates into tiles, those with the longest vectors first.
+
+    All goods that only one account has clicked get the same vector. Its later copies go into
+    tiles of their own, which few queries ever need.
+    """
     norms = np.linalg.norm(vectors, axis=1)
-    longest_first = np.argsort(-norms, kind="stable")
+    fingerprints = np.sum(vectors * np.sin(np.arange(vectors.shape[1]) + 1), axis=1)
+    order = np.lexsort((ids, fingerprints, -norms))
+    ids, vectors, norms = ids[order], vectors[order], norms[order]
+    run_starts = np.flatnonzero((vectors[1:] != vectors[:-1]).any(axis=1)) + 1
+    copies = positions_in_runs(np.diff(run_starts, prepend=0, append=len(ids)))
+    layers = np.digitize(copies, _COPY_LAYERS)
     tiles = []
-    for start in range(0, len(ids), _TILE_CANDIDATES):
-        members = longest_first[start : start + _TILE_CANDIDATES]
-        members = members[np.argsort(ids[members])]
-        tiles.append((ids[members], vectors[members], float(norms[members].max())))
-    return tiles
+    for layer in np.unique(layers):
+        members = np.flatnonzero(layers == layer)
+        for part in np.split(members, range(_TILE_CANDIDATES, len(members), _TILE_CANDIDATES)):
+            part = part[np.argsort(ids[part])]
+            tiles.append((ids[part], vectors[part], norms[part].max(), copies[part].min()))
+    return sorted(tiles, key=lambda tile: -tile[2])
 
 
 def tiles_of(candidates: pa.Table | pa.RecordBatch) -> list[Tile]:
@@ -51,6 +65,9 @@ class Leaders:
         self._scores = np.full((count, limit), -np.inf)
         columns = queries.schema.names
         self._excluded = queries["excluded"] if "excluded" in columns else None
+        self._useful_copies = np.full(count, limit)
+        if self._excluded is not None:
+            self._useful_copies += lengths(self._excluded)
         self._floors = np.full(count, queries["floor"] if "floor" in columns else -np.inf)
 
     def offer(self, tiles: list[Tile], rows: np.ndarray | None = None) -> None:
@@ -60,11 +77,13 @@ class Leaders:
         """
         rows = np.arange(len(self._queries)) if rows is None else rows
         for tile in tiles:
-            rows = rows[self._norms[rows] * tile[2] * (1 + MARGIN) >= self._bar(rows)]
+            _, _, longest, earlier_copies = tile
+            rows = rows[self._norms[rows] * longest * (1 + MARGIN) >= self._bar(rows)]
             if len(rows) == 0:
                 break
-            for start in range(0, len(rows), _TILE_QUERIES):
-                self._offer_tile(tile, rows[start : start + _TILE_QUERIES])
+            visitors = rows[self._useful_copies[rows] > earlier_copies]
+            for start in range(0, len(visitors), _TILE_QUERIES):
+                self._offer_tile(tile, visitors[start : start + _TILE_QUERIES])
 
     def hits(self) -> pa.Table:
         """One row for each filled place."""
@@ -83,7 +102,7 @@ class Leaders:
         return np.maximum(self._scores[rows, -1], self._floors[rows])
 
     def _offer_tile(self, tile: Tile, rows: np.ndarray) -> None:
-        ids, vectors, _ = tile
+        ids, vectors, _, _ = tile
         at_row, at_column = np.divmod(np.flatnonzero(self._contenders(tile, rows)), len(ids))
         # Summed from the left, equal vectors tie exactly wherever they are scored.
         products = self.vectors[rows[at_row]] * vectors[at_column]
@@ -98,7 +117,7 @@ class Leaders:
 
     def _contenders(self, tile: Tile, rows: np.ndarray) -> np.ndarray:
         """A mask of the pairs of query and candidate that might take a place."""
-        ids, vectors, longest = tile
+        ids, vectors, longest, _ = tile
         scores = self.vectors[rows] @ vectors.T
         if self._excluded is not None:
             scores[self._excluded_pairs(ids, rows)] = -np.inf

@@ -14,7 +14,9 @@ from clickmill.sources.tables import is_table
 EXPORT_FIELDS = ("time", "loginUserId", "eventName", "eventVariable")
 
 _SCHEMA = ", ".join(f"`{field}` string" for field in EXPORT_FIELDS)
-_DIALECT = {"quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
+
+# With the default ``maxColumns``, one runaway line of 20,000 commas would fail the whole read.
+_DIALECT = {"quote": '"', "escape": "\\", "mode": "PERMISSIVE", "maxColumns": "500000"}
 
 
 def read_export_records(

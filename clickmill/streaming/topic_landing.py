@@ -78,12 +78,13 @@ def sort_out_invalid_json(
     """
 
     def append(records: DataFrame, batch_id: int) -> None:
-        append_partitioned_batch(records, target, batch_id, "destination")
+        parsed = with_json(records, F.col("msg_value"), "payload", arrays=True)
+        destination = F.when(F.isnull("payload"), "rejected").otherwise("accepted")
+        routed = parsed.withColumn("destination", destination).drop("payload")
+        append_partitioned_batch(routed, target, batch_id, "destination")
 
-    parsed = with_json(subscribe(spark, source, topics), F.col("msg_value"), "payload", arrays=True)
-    destination = F.when(F.isnull("payload"), "rejected").otherwise("accepted")
-    routed = parsed.withColumn("destination", destination).drop("payload")
-    return start_without_redeliveries(routed, append, target, checkpoint, interval)
+    records = subscribe(spark, source, topics)
+    return start_without_redeliveries(records, append, target, checkpoint, interval)
 
 
 def read_sorted_records(spark: SparkSession, target: str) -> DataFrame:

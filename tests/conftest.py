@@ -1,6 +1,7 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,18 +11,18 @@ from clickmill.session import BROADCAST_BYTES, TASK_ROWS, build_session, session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(
-        "clickmill-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-            # No result may depend on the zone, so the tests use one with a clock change in March.
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-        },
-    )
+def spark(tmp_path_factory):
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        # No result may depend on the zone, so the tests use one with a clock change in March.
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+    }
+    # Started elsewhere, the workers cannot import the package, just like those of a cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("clickmill-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

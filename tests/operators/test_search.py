@@ -90,6 +90,17 @@ def test_excluded_pairs_give_way_to_the_next_best(spark):
     assert_rows(found, brute_force(queries, candidates, 10, excluded))
 
 
+@pytest.mark.usefixtures("each_plan")
+def test_late_copies_of_a_vector_win_once_the_earlier_ones_are_excluded(spark):
+    skipped = [0, 6, 7, 54, 55, 300, 2995]
+    queries = {count: [1.0, 2.0] for count in skipped}
+    candidates = {key: [1.0, 1.0] if key < 3000 else [1.0, -1.0] for key in range(3100)}
+    excluded = [(count, key) for count in skipped for key in range(count)]
+    pairs = small_table(spark, excluded, "q bigint, c bigint")
+    found = top_scores(as_table(spark, queries, "q"), as_table(spark, candidates, "c"), 10, pairs)
+    assert_rows(found, brute_force(queries, candidates, 10, set(excluded)))
+
+
 @pytest.mark.usefixtures("each_plan")
 @pytest.mark.parametrize("candidate_count", [7, 12, 1500])
 def test_approximate_lists_are_full_truly_scored_and_mostly_exact(spark, candidate_count):

@@ -43,6 +43,20 @@ def test_every_short_csv_line_is_split_by_the_dialect(spark, tmp_path):
     assert_rows(records.drop("file_name"), expected)
 
 
+def test_unusual_characters_are_plain_text(spark, tmp_path):
+    spellings = itertools.product('a,"#\t\r\0\ufeff\u2028🙂', repeat=4)
+    lines = [line for line in map("".join, spellings) if split_record(line)]
+    records = read_export_records(spark, add_lines(tmp_path, "export_lines", [HEADER, *lines]))
+    expected = [(at, *split_record(line)) for at, line in enumerate(lines, 1)]
+    assert_rows(records.drop("file_name"), expected)
+
+
+def test_a_line_with_very_many_fields_keeps_its_first_four(spark, tmp_path):
+    lines = [HEADER, "t,u,e,v" + ",x" * 50_000]
+    records = read_export_records(spark, add_lines(tmp_path, "export_lines", lines))
+    assert_rows(records.select(*EXPORT_FIELDS), [("t", "u", "e", "v")])
+
+
 def test_each_csv_file_loses_only_its_own_header(spark, tmp_path):
     write_text(tmp_path, "a.csv", [HEADER, 't,007,e,"{\\"k\\":\\"a,b\\"}",extra', "", HEADER])
     write_text(tmp_path, "b.csv", ["other,header", "  ", "#t, u"])
