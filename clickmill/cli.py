@@ -1,7 +1,7 @@
 """The command line. A job's arguments, defaults and help all come from its function."""
 
 import argparse
-import importlib
+import dataclasses
 import inspect
 import json
 import logging
@@ -12,119 +12,27 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from clickmill.plans import adhoc
-from clickmill.plans.census import audits, classifiers, comparison, explanation, features
-from clickmill.plans.events import counts, estimates
-from clickmill.plans.exports import jobs as exports
-from clickmill.plans.goods import backtest, clicks, ids, rating_table
-from clickmill.plans.goods import training as goods
-from clickmill.plans.movies import loading
-from clickmill.plans.movies import training as movies
-from clickmill.plans.people import jobs as people
-from clickmill.plans.points import evaluation
-from clickmill.plans.points import training as points
-from clickmill.plans.serving import cold_start, export, lists, monitoring
+from clickmill.catalog import JOBS, named_queries
 from clickmill.session import build_session
 from clickmill.storage.versions import publish_tables
-from clickmill.streaming import (
-    archive,
-    events,
-    logs,
-    scoring,
-    topic_clicks,
-    topic_landing,
-    topic_monitoring,
-)
 from clickmill.streaming.runner import wait_for
 
-_BATCH_SUBJECTS = ("census", "events", "exports", "goods", "movies", "people", "points", "serving")
-_QUERY_MODULES = {
-    **{subject: f"clickmill.plans.{subject}.queries" for subject in _BATCH_SUBJECTS},
-    "streaming": "clickmill.streaming.queries",
-}
-
-
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """All queries on a data folder, by names such as ``goods.click_ratings``."""
-    return {
-        f"{subject}.{name}": function
-        for subject, module in _QUERY_MODULES.items()
-        for name, function in vars(importlib.import_module(module)).items()
-        if inspect.isfunction(function) and function.__module__ == module and name[0] != "_"
-    }
-
-
-def run_query(
-    spark: SparkSession, name: str, data_dir: str, target: str | None = None
-) -> DataFrame:
-    """Run a named query on the tables of a data folder and, given a target, publish its result."""
-    result = named_queries()[name](spark, data_dir)
-    return result if target is None else publish_tables(spark, target, {"result": result})["result"]
-
-
-JOBS: Mapping[str, Callable[..., Any]] = {
-    "query": run_query,
-    "sql": adhoc.run_sql,
-    "age-report": people.publish_age_report,
-    "export-report": exports.report_on_exports,
-    "load-exports": exports.load_exports,
-    "event-report": counts.report_on_events,
-    "active-users": estimates.estimate_active_users,
-    "write-ids": ids.write_id_tables,
-    "merge-ids": ids.merge_new_codes,
-    "combine-ratings": clicks.combine_ratings,
-    "merge-daily-clicks": rating_table.merge_daily_clicks,
-    "train-goods": goods.train_recommender,
-    "retrain-goods": goods.retrain_recommender,
-    "refresh-goods": goods.refresh_recommender,
-    "compare-recommenders": backtest.compare_recommenders,
-    "serve-goods": lists.serve_recommendations,
-    "serve-active-users": cold_start.serve_active_users,
-    "monitor-goods": monitoring.monitor_recommender,
-    "export-mllib": export.export_to_mllib,
-    "quarantine-ratings": loading.quarantine_bad_lines,
-    "load-ratings": loading.load_flawless_files,
-    "merge-ratings": loading.merge_latest_ratings,
-    "split-ratings": loading.split_ratings,
-    "recommend-movies": movies.recommend_movies,
-    "factorise-movies": movies.train_from_fixed_start,
-    "audit-census": audits.audit_census_files,
-    "prepare-census": features.prepare_vectors,
-    "save-dictionary": features.save_base_dictionary,
-    "encode-census": features.encode_later_files,
-    "train-trees": classifiers.train_trees_on_vectors,
-    "count-useful-trees": classifiers.score_after_each_tree,
-    "compare-classifiers": comparison.compare_classifiers,
-    "train-income-model": classifiers.train_income_model,
-    "explain-income-model": explanation.explain_income_model,
-    "compare-overrides": points.compare_overrides,
-    "evaluate-classifier": evaluation.evaluate_classifier,
-    "archive-topics": archive.archive_topics,
-    "count-records": topic_monitoring.count_records,
-    "track-offsets": topic_monitoring.track_offsets,
-    "land-events": topic_landing.land_events,
-    "sort-out-json": topic_landing.sort_out_invalid_json,
-    "consume-from-latest": topic_landing.consume_from_latest,
-    "rate-clicks": topic_clicks.rate_clicks,
-    "answer-clicks": topic_clicks.answer_clicks,
-    "count-tokens": logs.count_first_tokens,
-    "rank-tokens": logs.rank_first_tokens,
-    "estimate-tokens": logs.estimate_distinct_tokens,
-    "count-hourly-events": events.count_hourly_events,
-    "flag-heavy-users": events.flag_heavy_users,
-    "score-census": scoring.score_census_files,
-}
-
-
-def _conversion(annotation: Any) -> dict[str, Any]:
-    """How argparse reads a parameter of this type; a mapping is written as JSON."""
+
+def _conversion(annotation: Any, default: Any) -> dict[str, Any]:
+    """How argparse reads a parameter. A mapping, or the changes to some settings, is JSON."""
+
+    def settings(changes: str) -> Any:
+        return dataclasses.replace(default, **json.loads(changes))
+
     origin = get_origin(annotation)
     if origin is UnionType:
-        return _conversion(get_args(annotation)[0])
+        return _conversion(get_args(annotation)[0], default)
     if origin is Sequence:
-        return {**_conversion(get_args(annotation)[0]), "nargs": "+"}
+        return {**_conversion(get_args(annotation)[0], default), "nargs": "+"}
     if annotation is bool:
         return {"action": argparse.BooleanOptionalAction}
+    if dataclasses.is_dataclass(annotation):
+        return {"type": settings, "metavar": "JSON"}
     return {"type": json.loads if origin is Mapping else annotation}
 
 
@@ -132,6 +40,21 @@ def _summary(function: Callable[..., Any]) -> str:
     return inspect.getdoc(function).partition("\n")[0]
 
 
+def _add_arguments(command: argparse.ArgumentParser, job: Callable[..., Any]) -> None:
+    signature = inspect.signature(job)
+    for parameter in list(signature.parameters.values())[1:]:
+        options = _conversion(parameter.annotation, parameter.default)
+        if parameter.default is parameter.empty:
+            command.add_argument(parameter.name, **options)
+        else:
+            options.update(default=parameter.default, help="default: %(default)s")
+            command.add_argument(f"--{parameter.name.replace('_', '-')}", **options)
+    if "target" not in signature.parameters and signature.return_annotation is not str:
+        command.add_argument(
+            "--target", dest="publish_to", metavar="TARGET", help="publish the resulting tables"
+        )
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One command per job: required parameters go by position, the others by option."""
     parser = argparse.ArgumentParser(prog="clickmill")
@@ -143,39 +66,40 @@ def build_parser() -> argparse.ArgumentParser:
             description=inspect.getdoc(job),
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            options = _conversion(parameter.annotation)
-            if parameter.default is parameter.empty:
-                command.add_argument(parameter.name, **options)
-            else:
-                options.update(default=parameter.default, help="default: %(default)s")
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", **options)
+        _add_arguments(command, job)
     listing = (f"  {name}\n      {_summary(query)}" for name, query in named_queries().items())
     commands.choices["query"].epilog = "\n".join(["queries:", *listing])
     return parser
 
 
-def _present(result: Any, title: str) -> None:
-    if isinstance(result, StreamingQuery):
-        wait_for(result)
-    elif isinstance(result, tuple):
-        for name, part in result._asdict().items():
-            _present(part, name)
-    elif isinstance(result, DataFrame):
-        print(f"{title}: {result.schema.simpleString()}")
-        result.show(truncate=60)
+def _present(name: str, part: Any) -> None:
+    if isinstance(part, StreamingQuery):
+        wait_for(part)
+    elif isinstance(part, DataFrame):
+        print(f"{name}: {part.schema.simpleString()}")
+        part.show(truncate=60)
+    elif isinstance(part, list):
+        for entry in part:
+            print(entry)
     else:
-        print(f"{title}: {result}")
+        print(f"{name}: {part}")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and print the start of its results, or wait until its stream is stopped."""
     parser = build_parser()
     arguments = vars(parser.parse_args(argv))
-    job = arguments.pop("job")
+    job, target = arguments.pop("job"), arguments.pop("publish_to", None)
     if job == "query" and arguments["name"] not in named_queries():
         parser.error(f"unknown query {arguments['name']}; 'query --help' lists them")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("clickmill").setLevel(logging.INFO)
+
     spark = SparkSession.getActiveSession() or build_session(f"clickmill {job}")
-    _present(JOBS[job](spark, **arguments), "result")
+    result = JOBS[job](spark, **arguments)
+    parts = result._asdict() if isinstance(result, tuple) else {"result": result}
+    if target is not None:
+        tables = {name: part for name, part in parts.items() if isinstance(part, DataFrame)}
+        parts.update(publish_tables(spark, target, tables))
+    for name, part in parts.items():
+        _present(name, part)

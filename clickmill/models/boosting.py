@@ -1,6 +1,6 @@
 """Gradient-boosted trees for two classes, alone or as the features of a linear model."""
 
-from itertools import accumulate
+from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
@@ -11,29 +11,43 @@ from clickmill.functions.splits import DEFAULT_SEED
 from clickmill.functions.vectors import sparse_vector
 from clickmill.storage.workspace import shared_folder
 
-TREE_COUNT = 10
-TREE_DEPTH = 3
-LEARNING_RATE = 0.3
 
+@dataclass(frozen=True)
+class TreeSettings:
+    """How many trees are boosted, how deep they grow and how much each further one counts."""
 
-def fit_trees(rows: DataFrame) -> GBTClassificationModel:
+    trees: int = 10
+    depth: int = 3
+    learning_rate: float = 0.3
+    seed: int = DEFAULT_SEED
+
+
+DEFAULT_TREES = TreeSettings()
+
+
+def fit_trees(rows: DataFrame, settings: TreeSettings = DEFAULT_TREES) -> GBTClassificationModel:
     """Boost trees with log loss on ``label`` and ``features``."""
+    # With a checkpoint folder set, MLlib cuts its lineage every ten trees.
     shared_folder(rows.sparkSession)
     trainer = GBTClassifier(
-        maxIter=TREE_COUNT, maxDepth=TREE_DEPTH, stepSize=LEARNING_RATE, seed=DEFAULT_SEED
+        maxIter=settings.trees,
+        maxDepth=settings.depth,
+        stepSize=settings.learning_rate,
+        seed=settings.seed,
     )
     return trainer.fit(rows)
 
 
 def with_staged_log_odds(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
     """Add ``log_odds``, an array with the result of the first tree, the first two, and so on."""
-    scored, votes = rows, []
+    scored, stages = rows, [F.lit(0.0)]
     for number, (tree, weight) in enumerate(zip(model.trees, model.treeWeights)):
-        scored = tree.transform(scored, {tree.predictionCol: f"_vote_{number}"})
-        votes.append(weight * F.col(f"_vote_{number}"))
-    # MLlib boosts half the log-odds.
-    stages = F.array(*(2 * margin for margin in accumulate(votes)))
-    return scored.select(*rows.columns, stages.alias("log_odds"))
+        stage = f"_stage_{number}"
+        voted = tree.transform(scored, {tree.predictionCol: stage})
+        # MLlib boosts half the log-odds.
+        scored = voted.withColumn(stage, stages[-1] + 2 * weight * F.col(stage))
+        stages.append(F.col(stage))
+    return scored.select(*rows.columns, F.array(*stages[1:]).alias("log_odds"))
 
 
 def leaves_as_features(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.metrics import log_loss, sigmoid
 from clickmill.functions.splits import DEFAULT_SEED, TEST, TRAIN, on_side, random_side, side_where
-from clickmill.models.boosting import fit_trees, leaves_as_features, with_staged_log_odds
+from clickmill.models.boosting import (
+    DEFAULT_TREES,
+    TreeSettings,
+    fit_trees,
+    leaves_as_features,
+    with_staged_log_odds,
+)
 from clickmill.models.classification import with_probability
 from clickmill.models.logistic import fit_logistic
 from clickmill.operators.slots import SlotEncoder
@@ -70,12 +76,14 @@ def vectors_by_side(rows: DataFrame, side: Column) -> DataFrame:
     return checkpoint(labelled_vectors(encoder.encode(rows), "side"))
 
 
-def train_trees_on_vectors(spark: SparkSession, source: str) -> DataFrame:
+def train_trees_on_vectors(
+    spark: SparkSession, source: str, settings: TreeSettings = DEFAULT_TREES
+) -> DataFrame:
     """Boost trees on a folder of prepared vectors and score every row of it."""
     vectors = read_vectors(spark, source)
     if vectors.isEmpty():
         return with_prediction(_unscored(vectors, probability="double"))
-    return with_prediction(with_probability(fit_trees(vectors), vectors))
+    return with_prediction(with_probability(fit_trees(vectors, settings), vectors))
 
 
 def score_with_logistic(vectors: DataFrame) -> DataFrame:
@@ -97,14 +105,17 @@ def stack_trees_and_logistic(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataF
     return score_with_logistic(leaves).drop("features")
 
 
-def score_after_each_tree(spark: SparkSession, source: str) -> StagedScores:
+def score_after_each_tree(
+    spark: SparkSession, source: str, settings: TreeSettings = DEFAULT_TREES
+) -> StagedScores:
     """Boost trees on the base files and measure each added tree's effect on the later files."""
     vectors = vectors_by_side(clean_rows(read_lines(spark, source)), side_where(is_base_file()))
     train = vectors.where(on_side(TRAIN))
     if train.isEmpty():
         staged = _unscored(vectors, log_odds="array<double>")
     else:
-        staged = with_staged_log_odds(fit_trees(train), vectors)
+        staged = with_staged_log_odds(fit_trees(train, settings), vectors)
+    staged = checkpoint(staged.drop("features"))
     loss = log_loss(F.col("label"), F.col("stage_odds"))
     losses = checkpoint(
         staged.select("side", "label", F.posexplode("log_odds").alias("stage", "stage_odds"))
@@ -117,14 +128,16 @@ def score_after_each_tree(spark: SparkSession, source: str) -> StagedScores:
     return StagedScores(losses.orderBy("tree_count"), best and best.tree_count, rows)
 
 
-def train_income_model(spark: SparkSession, source: str, model_folder: str) -> str:
+def train_income_model(
+    spark: SparkSession, source: str, model_folder: str, settings: TreeSettings = DEFAULT_TREES
+) -> str:
     """Boost trees on the base files and publish them with their dictionary as one version."""
     base_lines = read_lines(spark, source).where(is_base_file())
     rows = checkpoint(clean_rows(base_lines).drop("file_name", "label_text"))
     encoder = LAYOUT.fit(rows)
     if encoder.dictionary.rows == 0:
         raise NoTrainingRows(f"{source} has no complete line in a base file")
-    trees = fit_trees(checkpoint(labelled_vectors(encoder.encode(rows))))
+    trees = fit_trees(checkpoint(labelled_vectors(encoder.encode(rows))), settings)
     with new_folder(spark, next_version(spark, model_folder)) as version:
         concurrently(
             spark,

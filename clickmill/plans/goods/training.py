@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.functions.splits import DEFAULT_SEED, TEST, TRAIN, on_side, random_side
+from clickmill.functions.splits import TEST, TRAIN, on_side, random_side
 from clickmill.models.factorization import LIST_LENGTH, AlsSettings, FactorModel, fit_factors
 from clickmill.models.recommender import Recommender
 from clickmill.operators.sizing import measure
@@ -37,25 +37,20 @@ class Retraining(NamedTuple):
 
 def _with_ids(model: FactorModel, indexed: IndexedClicks) -> Recommender:
     return Recommender(
-        indexed.users.frame, indexed.items.frame, model.users.frame, model.items.frame
+        indexed.users.frame, indexed.items.frame, model.users.frame, model.items.frame, model.rank
     )
 
 
 def train_recommender(
-    spark: SparkSession,
-    source: str,
-    model_folder: str,
-    iterations: int = GOODS_ALS.iterations,
-    regularisation: float = GOODS_ALS.regularisation,
-    seed: int = DEFAULT_SEED,
+    spark: SparkSession, source: str, model_folder: str, settings: AlsSettings = GOODS_ALS
 ) -> TrainingRun:
     """Train on 80% of the clicked pairs, publish the model and measure its error on the rest.
 
     Factors, id tables and an audit of the input become one new version of ``model_folder``.
     """
     indexed = index_clicks(all_clicks(read_event_documents(spark, source)))
-    ratings = checkpoint(indexed.ratings().withColumn("side", random_side(*PAIR, seed=seed)))
-    settings = replace(GOODS_ALS, iterations=iterations, regularisation=regularisation, seed=seed)
+    side = random_side(*PAIR, seed=settings.seed)
+    ratings = checkpoint(indexed.ratings().withColumn("side", side))
     model, audit = concurrently(
         spark,
         partial(fit_factors, ratings.where(on_side(TRAIN)), settings),
@@ -65,11 +60,13 @@ def train_recommender(
     return TrainingRun(audit, saved.rmse(ratings.where(on_side(TEST))), saved.predict(ratings))
 
 
-def retrain_recommender(spark: SparkSession, source: str, model_folder: str) -> Retraining:
+def retrain_recommender(
+    spark: SparkSession, source: str, model_folder: str, settings: AlsSettings = GOODS_ALS
+) -> Retraining:
     """Train on all clicks and replace the published factors and id tables as one version."""
     indexed = index_clicks(usable_clicks(read_event_documents(spark, source)))
     ratings = indexed.stored_ratings()
-    trained = _with_ids(fit_factors(ratings, GOODS_ALS), indexed)
+    trained = _with_ids(fit_factors(ratings, settings), indexed)
     return Retraining(trained.publish(model_folder), ratings)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.columns import stack_labelled
 from clickmill.functions.metrics import rmse
-from clickmill.functions.splits import DEFAULT_SEED, TEST, TRAIN, on_side
+from clickmill.functions.splits import TEST, TRAIN, on_side
 from clickmill.models.factorization import LIST_LENGTH, AlsSettings, alternate, fit_factors
 from clickmill.models.selection import trial_table
 from clickmill.operators.ranking import gather_lists
@@ -67,7 +67,7 @@ def recommend_movies(
     target: str,
     limit: int = LIST_LENGTH,
     preview: int = 3,
-    seed: int = DEFAULT_SEED,
+    settings: AlsSettings = MOVIE_ALS,
 ) -> MovieRun:
     """Train on 80% of the ratings in text files, measure the error on the rest and publish lists.
 
@@ -80,8 +80,8 @@ def recommend_movies(
         name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("line", "file_name")
     }
     checked = checkpoint(lines.withColumns(kept_if_bad))
-    ratings = _as_items(with_random_side(well_formed(checked), seed))
-    model = fit_factors(ratings.where(on_side(TRAIN)), replace(MOVIE_ALS, seed=seed))
+    ratings = _as_items(with_random_side(well_formed(checked), settings.seed))
+    model = fit_factors(ratings.where(on_side(TRAIN)), settings)
 
     test_rmse, *lists = concurrently(
         spark,

@@ -28,20 +28,24 @@ def read_export_records(
     extra ones are ignored, and headers and blank lines are no records. Given ``event_name``, only
     the records of that name are read.
     """
-    if is_table(source):
-        lines = read_line_table(spark, source)
-        # Quoting leaves the words of a name as they are, so other lines need not be parsed.
-        for word in re.findall(r"\w+", event_name or ""):
-            lines = lines.where(F.col("line").contains(word))
-        records = _parse_lines(lines)
-    else:
-        files = spark.read.options(**_DIALECT).csv(source, _SCHEMA, header=True)
-        records = files.select(*line_origin(), *EXPORT_FIELDS)
+    lines = _lines_after_headers(spark, source).where(~is_blank(F.col("line")))
+    # Quoting leaves the words of a name as they are, so other lines need not be parsed.
+    for word in re.findall(r"\w+", event_name or ""):
+        lines = lines.where(F.col("line").contains(word))
+    records = _parse_lines(lines)
     return records if event_name is None else records.where(F.col("eventName") == event_name)
 
 
+def _lines_after_headers(spark: SparkSession, source: str) -> DataFrame:
+    if is_table(source):
+        return read_line_table(spark, source).where(F.col("line_no") != 1)
+    # Only the CSV reader can skip each file's header. A separator that no line holds keeps the
+    # lines whole, so that files and tables go through the same parser.
+    files = spark.read.csv(source, "line string", sep="\r", quote="", header=True)
+    return files.select(*line_origin(spark, source), "line")
+
+
 def _parse_lines(lines: DataFrame) -> DataFrame:
-    lines = lines.where((F.col("line_no") != 1) & ~is_blank(F.col("line")))
     # Without its line end the parser would swallow a backslash at which a line was cut off.
     record = F.from_csv(F.concat("line", F.lit("\n")), _SCHEMA, {**_DIALECT, "lineSep": "\n"})
     fields = (

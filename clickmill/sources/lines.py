@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.times import as_utc
 from clickmill.sources.tables import is_table
-from clickmill.storage.folders import file_bytes, is_file
+from clickmill.storage.folders import common_root, file_bytes, is_file
 
 # A line table needs only the columns that its job uses; absent ones read as null.
 LINE_TABLE_SCHEMA = (
@@ -21,10 +21,15 @@ def file_arrival() -> Column:
     return as_utc(F.col("_metadata.file_modification_time"))
 
 
-def line_origin() -> tuple[Column, Column]:
+def file_name(spark: SparkSession, source: str) -> Column:
+    """The path below ``source`` of a row's file, which keeps namesakes in subfolders apart."""
+    root = common_root(spark, source).rstrip("/")
+    return F.substring_index("_metadata.file_path", f"{root}/", -1).alias("file_name")
+
+
+def line_origin(spark: SparkSession, source: str) -> tuple[Column, Column]:
     """``line_id``, unique within one read, and ``file_name`` of a row from a raw file."""
-    line_id = F.monotonically_increasing_id().alias("line_id")
-    return line_id, F.col("_metadata.file_name").alias("file_name")
+    return F.monotonically_increasing_id().alias("line_id"), file_name(spark, source)
 
 
 def read_line_table(spark: SparkSession, source: str) -> DataFrame:
@@ -43,4 +48,4 @@ def read_lines(spark: SparkSession, source: str) -> DataFrame:
     """``line_id``, ``file_name`` and ``line`` of text files or of a line table."""
     if is_table(source):
         return read_line_table(spark, source).select("line_id", "file_name", "line")
-    return spark.read.text(source).select(*line_origin(), F.col("value").alias("line"))
+    return spark.read.text(source).select(*line_origin(spark, source), F.col("value").alias("line"))

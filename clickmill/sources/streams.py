@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from clickmill.functions.times import as_utc
-from clickmill.sources.lines import LINE_TABLE_SCHEMA, file_arrival
+from clickmill.sources.lines import LINE_TABLE_SCHEMA, file_arrival, file_name
 from clickmill.sources.tables import SCHEMAS, is_table
 from clickmill.storage.folders import is_file
 
@@ -49,7 +49,7 @@ def watch_lines(spark: SparkSession, source: str) -> DataFrame:
     files = _file_stream(spark).text(source)
     return files.select(
         F.lit(None).cast("bigint").alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
+        file_name(spark, source),
         file_arrival().alias("arrived_at"),
         F.col("value").alias("line"),
     )

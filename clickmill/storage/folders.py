@@ -6,6 +6,7 @@ Spark's own stream checkpoints, this relies on a file system that renames folder
 
 import logging
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -35,6 +36,14 @@ def file_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def common_root(spark: SparkSession, source: str) -> str:
+    """The deepest folder that holds all files of a path or pattern, spelt as in a file's URL."""
+    fixed = re.split(r"[*?\[{]", source)[0]
+    folder = posixpath.dirname(fixed) if fixed != source or is_file(spark, source) else source
+    file_system, location = hadoop_path(spark, folder or ".")
+    return file_system.makeQualified(location).toUri().getRawPath()
+
+
 def visible_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is absent."""
     file_system, location = hadoop_path(spark, path)

@@ -1,5 +1,6 @@
 """A keyed Parquet table that takes changes batch by batch."""
 
+import re
 from collections import deque
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -11,6 +12,7 @@ from clickmill.sources.tables import empty_table
 from clickmill.storage.folders import OwnFolder, new_folder, visible_names
 
 _DELIVERY_SCHEMA = "delivery string"
+_PART_NAME = re.compile(r"batches-(\d+)-(\d+)")
 
 # Folders that were merged into a newer one stay for a while, so that running readers can finish.
 _SUPERSEDED_FOLDERS_KEPT = 64
@@ -31,6 +33,26 @@ class _Part(NamedTuple):
         return self.last - self.first + 1
 
 
+def _stored_parts(spark: SparkSession, path: str) -> list[_Part]:
+    matches = map(_PART_NAME.fullmatch, visible_names(spark, path))
+    return [_Part(*map(int, match.groups())) for match in matches if match]
+
+
+def _current(stored: Sequence[_Part]) -> list[_Part]:
+    """The fewest folders that together hold every batch once, oldest first."""
+    parts: list[_Part] = []
+    for part in sorted(stored, key=lambda part: (part.first, -part.last)):
+        if not parts or part.first > parts[-1].last:
+            parts.append(part)
+    return parts
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of an ``UpsertTable`` that were merged into a newer one."""
+    stored = _stored_parts(spark, path)
+    return [f"{path}/{part.name}" for part in sorted(set(stored) - set(_current(stored)))]
+
+
 class UpsertTable:
     """One row per key, kept current by a single writer.
 
@@ -51,12 +73,10 @@ class UpsertTable:
         self._written: dict[_Part, OwnFolder] = {}
         self._superseded: deque[OwnFolder] = deque()
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those matching a row of ``keys``."""
+    def read(self) -> DataFrame:
+        """The current rows."""
         parts = self._parts()
         rows = self._load(parts, "rows", self._schema)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
         return self._merge(rows) if len(parts) > 1 else rows
 
     def next_batch_id(self) -> int:
@@ -78,14 +98,7 @@ class UpsertTable:
         self._add_part(changes, self.next_batch_id(), deliveries)
 
     def _parts(self) -> list[_Part]:
-        """The folders that together hold every batch once, oldest first."""
-        names = visible_names(self._spark, self._path)
-        found = (_Part(*map(int, name.split("-")[1:])) for name in names)
-        parts: list[_Part] = []
-        for part in sorted(found, key=lambda part: (part.first, -part.last)):
-            if not parts or part.first > parts[-1].last:
-                parts.append(part)
-        return parts
+        return _current(_stored_parts(self._spark, self._path))
 
     def _load(self, parts: Sequence[_Part], table: str, schema: str) -> DataFrame:
         if not parts:

@@ -17,9 +17,13 @@ from clickmill.storage.folders import new_folder, visible_names
 _VERSION_NAME = re.compile(r"v\d{6,}")
 
 
-def _latest_number(spark: SparkSession, target: str) -> int:
+def _numbers(spark: SparkSession, target: str) -> list[int]:
     names = filter(_VERSION_NAME.fullmatch, visible_names(spark, target))
-    return max((int(name[1:]) for name in names), default=0)
+    return sorted(int(name[1:]) for name in names)
+
+
+def _latest_number(spark: SparkSession, target: str) -> int:
+    return max(_numbers(spark, target), default=0)
 
 
 def _version_path(target: str, number: int) -> str:
@@ -37,6 +41,11 @@ def next_version(spark: SparkSession, target: str) -> str:
     return _version_path(target, _latest_number(spark, target) + 1)
 
 
+def old_versions(spark: SparkSession, target: str, spare: int) -> list[str]:
+    """The folders of all versions but the current one and the ``spare`` ones before it."""
+    return [_version_path(target, number) for number in _numbers(spark, target)[: -1 - spare]]
+
+
 def write_tables(
     spark: SparkSession, folder: str, tables: Mapping[str, DataFrame], file_format: str = "parquet"
 ) -> dict[str, DataFrame]:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clickmill.models.factorization import AlsSettings
 from clickmill.models.recommender import Recommender
 from clickmill.plans.goods import queries, sql
 from clickmill.plans.goods.ids import merge_new_codes, write_id_tables
@@ -112,7 +113,7 @@ def test_training_scores_exactly_the_pairs_that_it_can_know(spark, data_dir, pai
 
 def test_test_pairs_never_influence_the_model(spark, tmp_path):
     def train():
-        run = train_recommender(spark, source, str(tmp_path / "model"), iterations=3)
+        run = train_recommender(spark, source, str(tmp_path / "model"), AlsSettings(iterations=3))
         return run, run.predictions.orderBy("user_id", "item_id").toPandas()
 
     source = add_clicks(tmp_path, [*GRID, (None, "i0"), ("u0", None)])

@@ -41,6 +41,8 @@ def test_every_short_csv_line_is_split_by_the_dialect(spark, tmp_path):
     records = read_export_records(spark, add_lines(tmp_path, "export_lines", [HEADER, *lines]))
     expected = [(at, *split_record(line)) for at, line in enumerate(lines, 1) if line.strip()]
     assert_rows(records.drop("file_name"), expected)
+    from_file = read_export_records(spark, write_text(tmp_path / "in", "a.csv", [HEADER, *lines]))
+    assert_rows(from_file.select(*EXPORT_FIELDS), [row[1:] for row in expected])
 
 
 def test_unusual_characters_are_plain_text(spark, tmp_path):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clickmill.operators.deliveries import merge_deliveries
 from clickmill.sources.tables import small_table
 from clickmill.storage import upserts
+from clickmill.storage.housekeeping import list_obsolete
 from clickmill.storage.upserts import UpsertTable
 from tests.support import assert_rows
 
@@ -40,6 +41,7 @@ def test_only_superseded_folders_of_the_same_run_are_removed(spark, tmp_path, mo
     for batch_id in (1, 2, 3):
         table.upsert(changes, batch_id)
     assert {path.name for path in tmp_path.iterdir()} == {"batches-0-0", "batches-0-3"}
+    assert list_obsolete(spark, str(tmp_path)) == [f"{tmp_path}/batches-0-0"]
     assert_rows(table.read(), [(1, 4)])
 
 

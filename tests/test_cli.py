@@ -2,10 +2,12 @@ import json
 
 import pytest
 
-from clickmill.cli import JOBS, build_parser, main, named_queries
+from clickmill.catalog import JOBS, named_queries
+from clickmill.cli import build_parser, main
+from clickmill.models.recommender import Recommender
 from clickmill.storage.versions import read_published
 from clickmill.streaming.logs import read_first_token_counts
-from tests.support import assert_rows, write_text
+from tests.support import add_clicks, assert_rows, write_text
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -43,3 +45,25 @@ def test_a_stream_with_interval_zero_works_off_its_source(spark, tmp_path):
     source, target = write_text(tmp_path / "in", "a.log", ["WARN x"]), str(tmp_path / "out")
     main(["count-tokens", source, target, str(tmp_path / "checkpoint"), "--interval", "0"])
     assert_rows(read_first_token_counts(spark, target).drop("batch_start"), [("WARN", 1)])
+
+
+def test_a_model_is_trained_with_other_settings_served_and_outdated(spark, tmp_path, capsys):
+    source = add_clicks(tmp_path, [(user, item) for user in "abcdef" for item in "uvwxyz"])
+    model, run, lists = (str(tmp_path / name) for name in ("model", "run", "lists"))
+    main(["train-goods", source, model, "--settings", '{"iterations": 1}', "--target", run])
+    assert read_published(spark, run, "predictions").count() == 36
+
+    main(["retrain-goods", source, model, "--settings", '{"iterations": 1, "rank": 2}'])
+    assert Recommender.load(spark, model).rank == 2
+    main(["serve-goods", model, lists, "--limit", "3"])
+    assert read_published(spark, lists, "goods_for_users").count() == 18
+
+    capsys.readouterr()
+    main(["list-obsolete", model, "--spare-versions", "0"])
+    assert capsys.readouterr().out == f"{model}/v000001\n"
+
+
+def test_an_unknown_setting_is_refused_before_any_work(capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["train-trees", "vectors", "--settings", '{"leaves": 8}'])
+    assert "invalid settings value" in capsys.readouterr().err

@@ -2,7 +2,7 @@
 
 import pytest
 
-from clickmill.cli import named_queries
+from clickmill.catalog import named_queries
 from clickmill.plans.census import queries as census
 from clickmill.plans.census import sql as census_sql
 from clickmill.plans.events import queries as events
