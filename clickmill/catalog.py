@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmill.plans import adhoc
+from clickmill.plans import adhoc, landing
 from clickmill.plans.census import audits, classifiers, comparison, explanation, features
 from clickmill.plans.events import counts, estimates
 from clickmill.plans.exports import jobs as exports
@@ -55,6 +55,8 @@ def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 JOBS: Mapping[str, Callable[..., Any]] = {
     "query": run_query,
     "sql": adhoc.run_sql,
+    "land-lines": landing.land_lines,
+    "land-documents": landing.land_documents,
     "list-obsolete": housekeeping.list_obsolete,
     "age-report": people.publish_age_report,
     "export-report": exports.report_on_exports,

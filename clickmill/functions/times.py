@@ -17,9 +17,9 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("bigint")
 
 
-def hour_number(time: Column) -> Column:
-    """The hours since 1970. Parquet skips row groups by such a number, but not by such a time."""
-    return F.floor(seconds_between(F.expr(_EPOCH), time) / 3600)
+def minute_number(time: Column) -> Column:
+    """The minutes since 1970. Parquet skips row groups by such a number, but not by such a time."""
+    return F.floor(seconds_between(F.expr(_EPOCH), time) / 60)
 
 
 def floor_time(time: Column, seconds: int) -> Column:

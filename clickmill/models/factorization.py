@@ -52,6 +52,10 @@ class AlsSettings:
     implicit: bool = False
     seed: int = DEFAULT_SEED
 
+    def __post_init__(self) -> None:
+        if min(self.iterations, self.rank, self.regularisation) <= 0:
+            raise ValueError("iterations, rank and regularisation must be positive")
+
 
 @dataclass(frozen=True)
 class FactorModel:

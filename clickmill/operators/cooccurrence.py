@@ -21,9 +21,9 @@ from clickmill.operators.arrays import flatten, lengths, positions_in_runs
 from clickmill.operators.lookup import lookup
 from clickmill.operators.ranking import top_overall, top_per_group
 from clickmill.operators.search import top_scores
-from clickmill.operators.sizing import Sized, materialize
+from clickmill.operators.sizing import Sized, materialize, size_measures
 from clickmill.session import task_rows
-from clickmill.storage.workspace import checkpoint
+from clickmill.storage.workspace import checkpoint, checkpoint_counting
 
 _SIGNATURE_BITS = 63
 _COUNTS_SCHEMA = "member bigint, neighbor bigint, narrow bigint, wide bigint"
@@ -38,22 +38,18 @@ def top_cooccurrences(links: DataFrame, limit: int) -> DataFrame:
     stripe_work = task_rows(spark)
     # A group is wide if its pairs alone would fill a quarter of a stripe.
     narrow_size = max(1, math.isqrt(stripe_work) // 2)
+    links, bit_count = _with_size_and_bit(links, narrow_size)
 
-    sizes = materialize(links.groupBy("group").agg(F.count("*").alias("size")))
-    widest = top_overall(
-        sizes.frame.where(F.col("size") > narrow_size), [F.desc("size"), "group"], _SIGNATURE_BITS
-    )
-    bits = materialize(widest.select("group", F.expr("shiftleft(1L, rank - 1)").alias("bit")))
-    links = checkpoint(lookup(lookup(links, {"group": sizes}), {"group": bits}, "left"))
     is_narrow = F.col("bit").isNull() & (F.col("size") > 1)
-    members = materialize(
-        links.groupBy("member").agg(
-            F.coalesce(F.bit_or("bit"), F.lit(0)).alias("signature"),
-            F.sum(F.when(is_narrow, F.col("size")).otherwise(0)).alias("work"),
-        )
+    summaries = links.groupBy("member").agg(
+        F.coalesce(F.bit_or("bit"), F.lit(0)).alias("signature"),
+        F.sum(F.when(is_narrow, F.col("size")).otherwise(0)).alias("work"),
     )
+    stored, (work, *size) = checkpoint_counting(
+        summaries, F.sum("work"), *size_measures(summaries.schema)
+    )
+    members = Sized(stored, *size)
 
-    work = members.frame.agg(F.sum("work")).first()[0] or 0
     stripes = max(spark.sparkContext.defaultParallelism, math.ceil(work / stripe_work))
     narrow_links = lookup(links.where(is_narrow), {"member": members})
     dealt = _deal_to_stripes(narrow_links, stripes, max(1, stripe_work // 4), narrow_size)
@@ -62,14 +58,26 @@ def top_cooccurrences(links: DataFrame, limit: int) -> DataFrame:
         .groupBy("stripe")
         .applyInArrow(lambda stripe: _count_stripe(stripe, limit), _COUNTS_SCHEMA)
     )
-    if bits.rows:
-        counts = counts.unionByName(_best_by_signature(members, bits.rows, limit))
+    if bit_count:
+        counts = counts.unionByName(_best_by_signature(members, bit_count, limit))
     totals = counts.groupBy("member", "neighbor").agg(
         (F.sum("narrow") + F.max("wide")).alias("shared")
     )
     return top_per_group(totals, ["member"], [F.desc("shared"), "neighbor"], limit)
 
 
+def _with_size_and_bit(links: DataFrame, narrow_size: int) -> tuple[DataFrame, int]:
+    """The stored links with their group's ``size`` and, if among the widest, its ``bit``.
+
+    Also returned is the number of bits. Wide groups that get none are multiplied out in pieces.
+    """
+    sizes = materialize(links.groupBy("group").agg(F.count("*").alias("size")))
+    wide = sizes.frame.where(F.col("size") > narrow_size)
+    widest = top_overall(wide, [F.desc("size"), "group"], _SIGNATURE_BITS)
+    bits = materialize(widest.select("group", F.expr("shiftleft(1L, rank - 1)").alias("bit")))
+    return checkpoint(lookup(lookup(links, {"group": sizes}), {"group": bits}, "left")), bits.rows
+
+
 def _deal_to_stripes(links: DataFrame, stripes: int, lane_work: int, piece_size: int) -> DataFrame:
     """One row per stripe and piece of a group: the stripe's members beside the piece's."""
     pieces = F.ceil(F.col("size") / piece_size)
@@ -105,6 +113,7 @@ def _count_stripe(stripe: pa.Table, limit: int) -> pa.Table:
 
     member_codes, members = pd.factorize(flatten(stripe["members"]))
     neighbor_codes, neighbors = pd.factorize(flatten(stripe["neighbors"]), sort=True)
+    # Each input row adds 1 to a rectangle of the matrix of members by neighbours.
     heights, widths = lengths(stripe["members"]), lengths(stripe["neighbors"])
     run_lengths = np.repeat(widths, heights)
     run_starts = np.repeat(np.cumsum(widths) - widths, heights)
@@ -119,6 +128,7 @@ def _count_stripe(stripe: pa.Table, limit: int) -> pa.Table:
         per_code(member_codes, "member_signatures")[rows]
         & per_code(neighbor_codes, "neighbor_signatures")[columns]
     ).astype(np.int64)
+    # Cells come sorted by member and neighbour, and a stable sort keeps ties in that order.
     order = np.lexsort((-(narrow + wide), rows))
     is_leading = positions_in_runs(np.bincount(rows)) < limit
     kept = order[is_leading | per_code(member_codes, "split")[rows]]

@@ -83,15 +83,17 @@ def recommend_movies(
     ratings = _as_items(with_random_side(well_formed(checked), settings.seed))
     model = fit_factors(ratings.where(on_side(TRAIN)), settings)
 
-    test_rmse, *lists = concurrently(
-        spark,
-        partial(model.rmse, ratings.where(on_side(TEST))),
-        partial(model.top_items, limit),
-        partial(model.top_users, limit),
-        partial(model.top_items, limit, model.users.frame.orderBy("user_id").limit(preview)),
-        partial(model.top_users, limit, model.items.frame.orderBy("item_id").limit(preview)),
-    )
-    tables = dict(zip(MovieRun._fields[2:], [rejected(checked), *map(_as_movies, lists)]))
+    first_users = model.users.frame.orderBy("user_id").limit(preview)
+    first_movies = model.items.frame.orderBy("item_id").limit(preview)
+    searches = {
+        "movies_for_users": partial(model.top_items, limit),
+        "users_for_movies": partial(model.top_users, limit),
+        "movies_for_preview_users": partial(model.top_items, limit, first_users),
+        "users_for_preview_movies": partial(model.top_users, limit, first_movies),
+    }
+    test_error = partial(model.rmse, ratings.where(on_side(TEST)))
+    test_rmse, *lists = concurrently(spark, test_error, *searches.values())
+    tables = dict(zip(searches, map(_as_movies, lists)), rejected_lines=rejected(checked))
     predictions = _as_movies(model.predict(ratings))
     return MovieRun(test_rmse, predictions, **publish_tables(spark, target, tables))
 

@@ -15,7 +15,7 @@ from clickmill.plans.goods.clicks import count_pairs
 from clickmill.plans.goods.popularity import rank_by_popularity, recommend_popular
 from clickmill.plans.goods.training import GOODS_ALS
 from clickmill.plans.serving.lists import known_sides, top_unseen
-from clickmill.session import concurrently
+from clickmill.session import concurrently, task_rows
 from clickmill.sources.documents import GOODS_CLICK, read_event_documents
 from clickmill.storage.versions import publish_tables
 from clickmill.storage.workspace import checkpoint
@@ -33,7 +33,11 @@ def _of_other_users(pairs: DataFrame, users: Sized, costly: bool = False) -> Dat
 
 
 def _solve_users(pairs: DataFrame, items: Sized, rank: int, regularisation: float) -> DataFrame:
-    rows = lookup(pairs, {"item_code": items}).withColumns(
+    rows = lookup(pairs, {"item_code": items})
+    if items.rows <= task_rows(pairs.sparkSession):
+        # A user has at most one row per item, and rows are far smaller to move than partial sums.
+        rows = rows.repartition("user_code")
+    rows = rows.withColumns(
         {"observations": F.lit(1), "weight": F.lit(1.0), "target": F.col("rating").cast("double")}
     )
     solved = solve_per_key(rows, "user_code", rank, regularisation)

@@ -3,14 +3,14 @@
 ``dropDuplicates`` would keep a row of state for every record for ever, or need a watermark and
 then lose the records of a lagging partition. Offsets are nearly consecutive, so 64 of them share
 one stored word here. A redelivery repeats the broker's time, which lets a batch read only the
-words of its own hours.
+words of its own minutes.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickmill.functions.times import hour_number
+from clickmill.functions.times import minute_number
 from clickmill.storage.upserts import UpsertTable
 from clickmill.storage.workspace import cached
 from clickmill.streaming.runner import BatchHandler, start_stream
@@ -18,18 +18,19 @@ from clickmill.streaming.runner import BatchHandler, start_stream
 RECORD_KEY = ("topic", "partition_no", "msg_offset")
 RECORD_KEY_SCHEMA = "topic string, partition_no bigint, msg_offset bigint"
 
-_WORD_KEY = ["hour", "topic", "partition_no", "word"]
-_SCHEMA = "hour bigint, topic string, partition_no bigint, word bigint, seen bigint"
+_WORD_KEY = ["minute", "topic", "partition_no", "word"]
+_SCHEMA = "minute bigint, topic string, partition_no bigint, word bigint, seen bigint"
 
 
 def _merge_words(words: DataFrame) -> DataFrame:
-    return words.groupBy(_WORD_KEY).agg(F.bit_or("seen").alias("seen")).sortWithinPartitions("hour")
+    merged = words.groupBy(_WORD_KEY).agg(F.bit_or("seen").alias("seen"))
+    return merged.sortWithinPartitions("minute")
 
 
 def _with_word_and_bit(records: DataFrame) -> DataFrame:
     return records.withColumns(
         {
-            "hour": hour_number(F.col("appended_at")),
+            "minute": minute_number(F.col("appended_at")),
             "word": F.shiftright("msg_offset", 6),
             "bit": F.expr("shiftleft(1L, int(msg_offset & 63))"),
         }
@@ -40,8 +41,8 @@ def _mark_new(batch: DataFrame, ledger: UpsertTable) -> DataFrame:
     records = batch.groupBy(batch.columns).agg(F.count("*").alias("copies"))
     if ledger.next_batch_id() == 0:
         return records.withColumn("is_new", F.lit(True))
-    first, last = _with_word_and_bit(batch).agg(F.min("hour"), F.max("hour")).first()
-    words = ledger.read().where(F.col("hour").between(first, last))
+    first, last = _with_word_and_bit(batch).agg(F.min("minute"), F.max("minute")).first()
+    words = ledger.read().where(F.col("minute").between(first, last))
     is_new = F.coalesce("seen", F.lit(0)).bitwiseAND(F.col("bit")) == 0
     joined = _with_word_and_bit(records).join(words, _WORD_KEY, "left")
     return joined.select(*records.columns, is_new.alias("is_new"))
