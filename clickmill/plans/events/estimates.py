@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickmill.sources.documents import read_event_documents
@@ -16,9 +16,6 @@ _WEEK_DAYS = 7
 # Frequent-item summaries are merged in this many groups first, so no task receives them all.
 _MERGE_GROUPS = 512
 
-# Quantiles are off by at most one in this many ranks.
-_QUANTILE_ACCURACY = 1000
-
 
 def _of_known_users(events: DataFrame) -> DataFrame:
     return events.where(F.isnotnull("login_user_id"))
@@ -85,13 +82,22 @@ def frequent_users(events: DataFrame, share: float = 0.001) -> DataFrame:
 
 
 def activity_quantiles(events: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """For each event name, percentiles of the number of such events per known user."""
+    """For each event name, percentiles of the number of such events per known user.
+
+    They are read off a histogram of these numbers, which is exact and yet small: n events allow
+    fewer than sqrt(2 * n) different numbers.
+    """
     per_user = _of_known_users(events).groupBy("event_name", "login_user_id").count()
-    shares = [percentile / 100 for percentile in percentiles]
-    names = per_user.groupBy("event_name").agg(
-        F.count("*").alias("user_count"),
-        F.percentile_approx("count", shares, _QUANTILE_ACCURACY).alias("quantiles"),
+    histogram = per_user.groupBy("event_name", "count").agg(F.count("*").alias("users"))
+    name = Window.partitionBy("event_name")
+    bars = histogram.select(
+        "*",
+        F.sum("users").over(name).alias("user_count"),
+        F.sum("users").over(name.orderBy("count")).alias("users_so_far"),
+    )
+    return (
+        bars.withColumn("percentile", F.explode(F.lit(list(percentiles))))
+        .where(100 * F.col("users_so_far") >= F.col("percentile") * F.col("user_count"))
+        .groupBy("event_name", "percentile", "user_count")
+        .agg(F.min("count").alias("events_per_user"))
     )
-    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "quantiles")
-    rows = names.select("*", F.explode(by_percentile).alias("percentile", "events_per_user"))
-    return rows.select("event_name", "percentile", "user_count", "events_per_user")

@@ -38,3 +38,15 @@ SELECT event_day, event_name, count(*) AS event_count,
        count(*) FILTER (nth = 10) AS heavy_users
 FROM numbered GROUP BY event_day, event_name
 """
+
+ACTIVITY_QUANTILES = """
+WITH users AS (
+    SELECT event_name, count(*) AS events
+    FROM event_docs WHERE login_user_id IS NOT NULL GROUP BY event_name, login_user_id
+), names AS (
+    SELECT event_name, list(events ORDER BY events) AS sorted FROM users GROUP BY event_name
+)
+SELECT event_name, percentile, len(sorted) AS user_count,
+       sorted[(percentile * len(sorted) + 99) // 100] AS events_per_user
+FROM names, (VALUES (50), (90), (99)) AS percentiles(percentile)
+"""

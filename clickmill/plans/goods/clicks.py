@@ -38,15 +38,19 @@ def count_pairs(clicks: DataFrame) -> DataFrame:
     return clicks.groupBy(*PAIR).agg(F.count("*").alias("rating"))
 
 
-def audit_pairs(pairs: DataFrame) -> DataFrame:
-    """One row on the size of the training input and its losses, from the pairs of all clicks."""
+def audit_pairs(pairs: DataFrame, code_counts: tuple[int, int] | None = None) -> DataFrame:
+    """One row on the size of the training input and its losses, from the pairs of all clicks.
+
+    ``code_counts``, the numbers of users and of items, spare a shuffle if they are known already.
+    """
+    users, items = map(F.lit, code_counts) if code_counts else map(F.count_distinct, PAIR)
     return pairs.agg(
         sum_where(F.lit(True), "rating").alias("click_count"),
         sum_where(F.isnull("user_code"), "rating").alias("no_user"),
         sum_where(F.isnull("item_code"), "rating").alias("no_item"),
         sum_where(has_both_codes(), "rating").alias("usable_clicks"),
-        F.count_distinct("user_code").alias("user_count"),
-        F.count_distinct("item_code").alias("item_count"),
+        users.cast("bigint").alias("user_count"),
+        items.cast("bigint").alias("item_count"),
         F.count_if(has_both_codes()).alias("rating_count"),
     )
 

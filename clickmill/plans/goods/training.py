@@ -54,7 +54,7 @@ def train_recommender(
     model, audit = concurrently(
         spark,
         partial(fit_factors, ratings.where(on_side(TRAIN)), settings),
-        partial(checkpoint, audit_pairs(indexed.pairs)),
+        partial(checkpoint, audit_pairs(indexed.pairs, (indexed.users.rows, indexed.items.rows))),
     )
     saved = _with_ids(model, indexed).publish(model_folder, {"audit": audit}).factor_model()
     return TrainingRun(audit, saved.rmse(ratings.where(on_side(TEST))), saved.predict(ratings))

@@ -40,10 +40,11 @@ def fit_biases(ratings: DataFrame, iterations: int = 5, damping: float = 10.0) -
 
     ``damping`` is added to the number of ratings, which pulls thinly rated offsets towards 0.
     """
+    # In ranges of the pair, most users lie in one partition while a huge one is cut into many.
     pairs = checkpoint(
-        ratings.groupBy("user_id", "movie_id").agg(
-            F.count("*").alias("ratings"), F.sum("rating").alias("total")
-        )
+        ratings.groupBy("user_id", "movie_id")
+        .agg(F.count("*").alias("ratings"), F.sum("rating").alias("total"))
+        .repartitionByRange("user_id", "movie_id")
     )
     (mean,) = pairs.agg(F.sum("total") / F.sum("ratings")).first()
 

@@ -36,6 +36,7 @@ QUERIES_WITH_SQL = {
     events.name_counts: events_sql.NAME_COUNTS,
     events.heavy_users: events_sql.HEAVY_USERS,
     events.daily_activity: events_sql.DAILY_ACTIVITY,
+    events.approx_activity_quantiles: events_sql.ACTIVITY_QUANTILES,
     goods.click_log: goods_sql.CLICK_LOG,
     goods.click_audit: goods_sql.CLICK_AUDIT,
     goods.daily_top_clicked: goods_sql.DAILY_TOP_CLICKED,
