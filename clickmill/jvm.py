@@ -3,6 +3,8 @@
 No other module touches Py4J, so this is the one to check when Spark is upgraded.
 """
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +16,17 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def observed_counts(frame: DataFrame, name: str) -> list[int]:
-    """The integers that ``observe(name, ...)`` gathered as the frame was computed; 0 for null.
+def parquet_extent(spark: SparkSession, file: str) -> tuple[int, int]:
+    """The bytes of one Parquet file and the number of its row groups."""
+    hadoop = spark._jvm.org.apache.parquet.hadoop
+    _, location = hadoop_path(spark, file)
+    handle = hadoop.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    with closing(hadoop.ParquetFileReader.open(handle)) as reader:
+        return handle.getLength(), reader.getRowGroups().size()
+
+
+def observed_totals(frame: DataFrame, name: str) -> list[float]:
+    """The numbers that ``observe(name, ...)`` gathered as the frame was computed; 0 for null.
 
     PySpark's ``Observation`` gives the same, but in Spark 4.1 it leaves the session unserialisable,
     which breaks MLlib models that were fitted in it.

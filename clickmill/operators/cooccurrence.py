@@ -23,7 +23,7 @@ from clickmill.operators.ranking import top_overall, top_per_group
 from clickmill.operators.search import top_scores
 from clickmill.operators.sizing import Sized, materialize, size_measures
 from clickmill.session import task_rows
-from clickmill.storage.workspace import checkpoint, checkpoint_counting
+from clickmill.storage.workspace import checkpoint, checkpoint_with_totals
 
 _SIGNATURE_BITS = 63
 _COUNTS_SCHEMA = "member bigint, neighbor bigint, narrow bigint, wide bigint"
@@ -45,7 +45,7 @@ def top_cooccurrences(links: DataFrame, limit: int) -> DataFrame:
         F.coalesce(F.bit_or("bit"), F.lit(0)).alias("signature"),
         F.sum(F.when(is_narrow, F.col("size")).otherwise(0)).alias("work"),
     )
-    stored, (work, *size) = checkpoint_counting(
+    stored, (work, *size) = checkpoint_with_totals(
         summaries, F.sum("work"), *size_measures(summaries.schema)
     )
     members = Sized(stored, *size)

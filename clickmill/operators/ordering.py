@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.operators.sizing import Sized, size_measures
-from clickmill.storage.workspace import checkpoint_counting
+from clickmill.storage.workspace import checkpoint_with_totals
 
 # monotonically_increasing_id keeps a row's position within its partition in the low 33 bits.
 _POSITION_MASK = (1 << 33) - 1
@@ -23,7 +23,7 @@ def _sorted_ranges(frame: DataFrame, order: Sequence[Column | str]) -> tuple[Siz
     ranges = frame.repartitionByRange(*order).sortWithinPartitions(*order)
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     # Range borders come from a sample, so the ranges are stored before anything counts on them.
-    stored, (last_range, *size) = checkpoint_counting(
+    stored, (last_range, *size) = checkpoint_with_totals(
         ranges.withColumns({"_range": F.spark_partition_id(), "_position": position}),
         F.max("_range"),
         *size_measures(frame.withColumn("_position", position).schema),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from clickmill.session import broadcast_bytes
-from clickmill.storage.workspace import checkpoint_counting
+from clickmill.storage.workspace import checkpoint_with_totals
 
 # Spark cuts a table into partitions of about this size by itself.
 _PARTITION_BYTES = 128 << 20
@@ -74,5 +74,5 @@ def measure(frame: DataFrame) -> Sized:
 
 def materialize(frame: DataFrame) -> Sized:
     """Checkpoint a table and size it in the same pass."""
-    stored, size = checkpoint_counting(frame, *size_measures(frame.schema))
+    stored, size = checkpoint_with_totals(frame, *size_measures(frame.schema))
     return Sized(stored, *size)

@@ -17,7 +17,7 @@ from clickmill.plans.census.cleaning import (
 from clickmill.sources.lines import read_lines
 from clickmill.sources.tables import small_table
 from clickmill.storage.versions import publish_tables
-from clickmill.storage.workspace import checkpoint_counting
+from clickmill.storage.workspace import checkpoint_with_totals
 
 # Quantiles are off by at most one in this many ranks.
 _QUANTILE_ACCURACY = 2000
@@ -54,7 +54,7 @@ def count_missing_values(lines: DataFrame) -> DataFrame:
 def audit_labels(rows: DataFrame) -> DataFrame:
     """Each spelling of the label with its rows; ``suspect`` if a low income became 1."""
     counts = rows.groupBy("label_text", "label").agg(F.count("*").alias("row_count"))
-    spellings, (total,) = checkpoint_counting(counts, F.sum("row_count"))
+    spellings, (total,) = checkpoint_with_totals(counts, F.sum("row_count"))
     return spellings.withColumns(
         {
             "row_share": F.col("row_count") / total,

@@ -28,7 +28,7 @@ from clickmill.session import concurrently
 from clickmill.sources.lines import read_lines
 from clickmill.sources.tables import small_table
 from clickmill.storage.versions import publish_tables
-from clickmill.storage.workspace import checkpoint
+from clickmill.storage.workspace import checkpoint, checkpoint_with_totals
 
 MOVIE_ALS = AlsSettings(iterations=5)
 
@@ -160,8 +160,11 @@ def train_from_fixed_start(
     A movie's first vector follows from its id, so every cluster arrives at the same result.
     """
     ratings = well_formed(check_lines(read_lines(spark, source)))
-    ratings = checkpoint(_as_items(ratings).select("user_id", "item_id", "rating"))
-    count, squares = ratings.agg(F.count("*"), F.sum(F.pow("rating", 2))).first()
+    ratings, (count, squares) = checkpoint_with_totals(
+        _as_items(ratings).select("user_id", "item_id", "rating"),
+        F.count("*"),
+        F.sum(F.pow("rating", 2)),
+    )
     states = list(alternate(ratings, replace(MOVIE_ALS, iterations=iterations), _fixed_start))
 
     def error_of(movies: Sized) -> float | None:

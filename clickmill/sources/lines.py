@@ -4,17 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.times import as_utc
-from clickmill.sources.tables import is_table
-from clickmill.storage.folders import common_root, file_bytes, is_file
+from clickmill.sources.tables import is_table, spread_for_parsing
+from clickmill.storage.folders import common_root
 
 # A line table needs only the columns that its job uses; absent ones read as null.
 LINE_TABLE_SCHEMA = (
     "line_id bigint, file_name string, line_no bigint, arrived_at timestamp_ntz, line string"
 )
 
-_ROW_GROUP_BYTES = 64 << 20
-_BYTES_WORTH_A_TASK = 1 << 20
-
 
 def file_arrival() -> Column:
     """When the file that a row was read from was last changed."""
@@ -33,15 +30,8 @@ def line_origin(spark: SparkSession, source: str) -> tuple[Column, Column]:
 
 
 def read_line_table(spark: SparkSession, source: str) -> DataFrame:
-    """All columns of a line table, in enough partitions for the parsing that follows.
-
-    Spark cannot split a row group, and a lone file of modest size often has just one. Only such a
-    file is shuffled.
-    """
-    lines = spark.read.schema(LINE_TABLE_SCHEMA).parquet(source)
-    size = file_bytes(spark, source) if is_file(spark, source) else 0
-    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    return lines.repartition(tasks, "line_id") if tasks > 1 and size < _ROW_GROUP_BYTES else lines
+    """All columns of a line table, in enough partitions for the parsing that follows."""
+    return spread_for_parsing(spark.read.schema(LINE_TABLE_SCHEMA).parquet(source), source)
 
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:

@@ -6,6 +6,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from clickmill.jvm import parquet_extent
+from clickmill.storage.folders import is_file
+
 SCHEMAS = {
     "event_docs": (
         "doc_id bigint, received_at timestamp_ntz, event_time timestamp_ntz, "
@@ -25,6 +28,8 @@ SCHEMAS = {
     "goods_factors": "item_id bigint, features array<float>",
 }
 
+_BYTES_WORTH_A_TASK = 1 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table, as one file or a folder of files."""
@@ -41,6 +46,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def spread_for_parsing(rows: DataFrame, source: str) -> DataFrame:
+    """Deal the rows of a table to the cores if reading it would leave most of them idle.
+
+    That is the case only for a lone file with very few row groups, which Spark cannot split.
+    """
+    spark = rows.sparkSession
+    if not is_table(source) or not is_file(spark, source):
+        return rows
+    size, row_groups = parquet_extent(spark, source)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 2 * row_groups else rows
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which Catalyst removes from any union or join."""
     return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")

@@ -30,12 +30,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def file_bytes(spark: SparkSession, path: str) -> int:
-    """The size of one existing file."""
-    file_system, location = hadoop_path(spark, path)
-    return file_system.getFileStatus(location).getLen()
-
-
 def common_root(spark: SparkSession, source: str) -> str:
     """The deepest folder that holds all files of a path or pattern, spelt as in a file's URL."""
     fixed = re.split(r"[*?\[{]", source)[0]

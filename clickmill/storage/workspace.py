@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from clickmill.jvm import observed_counts
+from clickmill.jvm import observed_totals
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,10 +38,10 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def checkpoint_counting(frame: DataFrame, *counts: Column) -> tuple[DataFrame, list[int]]:
-    """Checkpoint the frame and compute integer aggregates, 0 without rows, in the same pass."""
-    observed = frame.observe("counts", *counts)
-    return checkpoint(observed), observed_counts(observed, "counts")
+def checkpoint_with_totals(frame: DataFrame, *totals: Column) -> tuple[DataFrame, list[float]]:
+    """Checkpoint the frame and compute numeric aggregates, 0 without rows, in the same pass."""
+    observed = frame.observe("totals", *totals)
+    return checkpoint(observed), observed_totals(observed, "totals")
 
 
 @contextmanager

@@ -6,26 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickmill.functions.json_values import may_hold_string
 from clickmill.models.recommender import Recommender
 from clickmill.operators.lookup import lookup, narrowed
 from clickmill.operators.sizing import Sized, materialize
 from clickmill.plans.goods.clicks import PAIR, has_both_codes
 from clickmill.plans.serving.lists import best_goods_by_code
 from clickmill.sources.documents import GOODS_CLICK
-from clickmill.sources.streams import EVENT_TOPICS, subscribe
+from clickmill.sources.streams import EVENT_TOPICS
+from clickmill.sources.topic_events import subscribe_to_events
 from clickmill.storage.batches import append_batch, read_batches
 from clickmill.storage.upserts import UpsertTable
 from clickmill.streaming.offsets import RECORD_KEY, RECORD_KEY_SCHEMA, start_without_redeliveries
 from clickmill.streaming.runner import BATCH_INTERVAL
-from clickmill.streaming.topic_landing import parse_events
 
 _CODES_SCHEMA = "user_code string, item_code string"
 
 
-def _clicks(records: DataFrame) -> DataFrame:
-    likely = records.where(may_hold_string(F.col("msg_value"), GOODS_CLICK))
-    events = parse_events(likely).where(F.col("event_name") == GOODS_CLICK)
+def _subscribe_to_clicks(spark: SparkSession, source: str, topics: Sequence[str]) -> DataFrame:
+    events = subscribe_to_events(spark, source, topics, GOODS_CLICK)
     codes = F.col("login_user_id").alias("user_code"), F.col("commodity_no").alias("item_code")
     return events.select(*RECORD_KEY, "appended_at", *codes).where(has_both_codes())
 
@@ -57,7 +55,7 @@ def rate_clicks(
         latest = F.col("appended_at").alias("last_appended_at")
         table.upsert(clicks.select(*PAIR, F.lit(1).alias("rating"), latest), batch_id)
 
-    clicks = _clicks(subscribe(spark, source, topics))
+    clicks = _subscribe_to_clicks(spark, source, topics)
     return start_without_redeliveries(clicks, update, target, checkpoint, interval)
 
 
@@ -96,7 +94,7 @@ def answer_clicks(
             )
             append_batch(answers, target, batch_id)
 
-    clicks = _clicks(subscribe(spark, source, topics))
+    clicks = _subscribe_to_clicks(spark, source, topics)
     return start_without_redeliveries(clicks, answer, target, checkpoint, interval)
 
 

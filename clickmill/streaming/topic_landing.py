@@ -7,37 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickmill.functions.json_values import string_member, with_json
-from clickmill.functions.text import to_time
+from clickmill.functions.json_values import with_json
 from clickmill.operators.sizing import measure
 from clickmill.sources.streams import EVENT_TOPICS, is_broker, subscribe, subscribe_to_broker
 from clickmill.sources.tables import SCHEMAS
+from clickmill.sources.topic_events import subscribe_to_events
 from clickmill.storage.batches import append_batch, append_partitioned_batch, read_batches
 from clickmill.storage.folders import exists, new_folder
-from clickmill.streaming.offsets import RECORD_KEY, RECORD_KEY_SCHEMA, start_without_redeliveries
+from clickmill.streaming.offsets import RECORD_KEY_SCHEMA, start_without_redeliveries
 from clickmill.streaming.runner import BATCH_INTERVAL
 
 _PARTITION_KEY = ["topic", "partition_no"]
 
-# The text columns of an event and the members of the payload that they come from.
-_EVENT_MEMBERS = {
-    "login_user_id": "loginUserId",
-    "event_name": "eventName",
-    "commodity_no": "eventVariable.commodity_no",
-}
-
-
-def parse_events(records: DataFrame) -> DataFrame:
-    """The records whose payload is one JSON object, as typed events."""
-    payload = F.col("payload")
-    parsed = with_json(records, F.col("msg_value"), "payload").where(payload.isNotNull())
-    return parsed.withColumn("time", string_member(payload, "time")).select(
-        *RECORD_KEY,
-        "appended_at",
-        to_time(F.col("time")).alias("event_time"),
-        *(string_member(payload, path).alias(name) for name, path in _EVENT_MEMBERS.items()),
-    )
-
 
 def land_events(
     spark: SparkSession,
@@ -53,14 +34,16 @@ def land_events(
         dated = events.withColumn("appended_day", F.col("appended_at").cast("date"))
         append_partitioned_batch(dated, target, batch_id, "appended_day")
 
-    events = parse_events(subscribe(spark, source, topics))
+    events = subscribe_to_events(spark, source, topics)
     return start_without_redeliveries(events, append, target, checkpoint, interval)
 
 
 def read_landed_events(spark: SparkSession, target: str) -> DataFrame:
     """The table that ``land_events`` fills."""
-    texts = ", ".join(f"{name} string" for name in _EVENT_MEMBERS)
-    schema = f"{RECORD_KEY_SCHEMA}, appended_day date, event_time timestamp_ntz, {texts}"
+    schema = (
+        f"{RECORD_KEY_SCHEMA}, appended_day date, event_time timestamp_ntz, "
+        "login_user_id string, event_name string, commodity_no string"
+    )
     return read_batches(spark, target, schema)
 
 

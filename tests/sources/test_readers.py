@@ -88,7 +88,7 @@ def test_lines_of_files_get_unique_ids(spark, tmp_path):
     assert lines.select("line_id").distinct().count() == 4
 
 
-def test_only_a_lone_line_file_is_dealt_to_several_tasks(spark, tmp_path):
+def test_only_a_lone_unsplittable_file_is_dealt_to_several_tasks(spark, tmp_path):
     draw, folder = random.Random(1), tmp_path / "lines.parquet"
     lines = {"line_id": range(4000), "line": [draw.randbytes(500).hex() for _ in range(4000)]}
     folder.mkdir()
@@ -96,7 +96,9 @@ def test_only_a_lone_line_file_is_dealt_to_several_tasks(spark, tmp_path):
     lone = read_lines(spark, str(folder / "lone.parquet"))
     loads = [row["count"] for row in lone.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 4000 and len(loads) == min(3, spark.sparkContext.defaultParallelism)
-    assert "Exchange" not in physical_plan(read_lines(spark, str(folder)))
+    pq.write_table(pa.table(lines), folder / "splittable.parquet", row_group_size=500)
+    for source in (folder, folder / "splittable.parquet"):
+        assert "Exchange" not in physical_plan(read_lines(spark, str(source)))
 
 
 def test_dumped_documents_take_the_shape_of_the_table(spark, tmp_path):

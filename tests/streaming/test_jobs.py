@@ -114,6 +114,19 @@ def test_text_files_are_picked_up_as_they_appear(spark, tmp_path, folders):
     )
 
 
+def test_a_batch_touches_only_the_totals_of_its_own_tokens(spark, tmp_path, folders):
+    for lines in (["a", "a", "b", "b", *map(str, range(5000))], ["4999", "4999", "new"]):
+        source = add_lines(tmp_path, "log_lines", lines)
+        query = logs.rank_first_tokens(spark, source, *folders, interval=DRAIN, limit=2)
+        wait_for(query)
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.numRowsTotal) == (2, 5003)
+    assert "rocksdbPutCount" in state.customMetrics
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    leaders = logs.read_leading_tokens(spark, folders[0])
+    assert_rows(leaders, [(1, "4999", 3, NOON), (2, "a", 2, NOON)])
+
+
 def test_the_state_of_an_hour_stays_small_as_tokens_grow(spark, tmp_path, folders):
     for start in (0, 100_000):
         source = add_lines(tmp_path, "log_lines", map(str, range(start, start + 200_000)))
