@@ -11,8 +11,8 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.operators.sizing import Sized, measure
-from clickmill.session import shuffle_partitions, task_rows
+from clickmill.operators.sizing import Sized, materialize, measure
+from clickmill.session import broadcast_bytes, shuffle_partitions, task_rows
 from clickmill.storage.workspace import cached, checkpoint
 
 # Pieces land on partitions at random, so they are kept well below what a task can take.
@@ -66,11 +66,15 @@ class RepeatedLookup(AbstractContextManager):
 
     When the first table is too large to broadcast, the facts are salted, partitioned and sorted
     for the join and cached like that. From then on only the tables are shuffled.
+
+    If most facts belong to few keys, as ratings do to popular items, the rows of these keys are
+    still broadcast. Their facts then stay where they lie, so sums over them combine in place.
     """
 
     def __init__(self, facts: DataFrame, key: str):
         self._facts = facts
         self._key = key
+        self._popular: Sized | None = None
         self._salting: _Salting | None = None
         self._placed: DataFrame | None = None
 
@@ -79,19 +83,52 @@ class RepeatedLookup(AbstractContextManager):
         if table.fits_broadcast:
             return self._facts.join(table.hinted, self._key)
         if self._placed is None:
-            self._salting = _Salting(self._facts, self._key)
-            keys, partitions = self._salting.join_keys, shuffle_partitions(self._facts.sparkSession)
-            partitioned = self._salting.salted(self._facts).repartition(partitions, *keys)
-            self._placed = partitioned.sortWithinPartitions(keys).persist()
-            # The planner relies on a cache's partitioning only once the cache is filled.
-            self._placed.count()
-        return self._salting.join(self._placed, table.frame, "inner")
+            self._place_facts(table)
+        shuffled = self._salting.join(self._placed, table.frame, "inner")
+        if self._popular is None:
+            return shuffled
+        popular_rows = materialize(table.frame.join(self._popular.hinted, self._key, "left_semi"))
+        return lookup(self._facts, {self._key: popular_rows}).unionByName(shuffled)
+
+    def _place_facts(self, table: Sized) -> None:
+        facts, spark = self._facts, self._facts.sparkSession
+        # Half of the limit is left free, since a later table may have wider rows.
+        room = broadcast_bytes(spark) * table.rows // (2 * table.bytes)
+        self._popular = _popular_keys(facts, self._key, room) if room else None
+        if self._popular is not None:
+            facts = lookup(facts, {self._key: self._popular}, "left_anti")
+        self._salting = _Salting(facts, self._key)
+        keys = self._salting.join_keys
+        partitioned = self._salting.salted(facts).repartition(shuffle_partitions(spark), *keys)
+        self._placed = partitioned.sortWithinPartitions(keys).persist()
+        # The planner relies on a cache's partitioning only once the cache is filled.
+        self._placed.count()
 
     def __exit__(self, *failure: object) -> None:
         if self._placed is not None:
             self._placed.unpersist()
 
 
+def _popular_keys(facts: DataFrame, key: str, most: int) -> Sized | None:
+    """Up to ``most`` of the most frequent keys; None unless they hold over half of the facts.
+
+    Keys are chosen by the binary magnitude of their count, of which there are fewer than 64.
+    """
+    counts = checkpoint(facts.groupBy(key).count())
+    magnitude = F.floor(F.log2("count"))
+    levels = counts.groupBy(magnitude).agg(F.count("*"), F.sum("count")).collect()
+    chosen, chosen_facts, all_facts = [], 0, 0
+    for level, keys, level_facts in sorted(levels, reverse=True):
+        most -= keys
+        all_facts += level_facts
+        if most >= 0:
+            chosen.append(level)
+            chosen_facts += level_facts
+    if 2 * chosen_facts <= all_facts:
+        return None
+    return materialize(counts.where(magnitude.isin(chosen)).select(key))
+
+
 class _Salting:
     """The way in which the hot keys of some facts are cut into pieces."""
 

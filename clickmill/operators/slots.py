@@ -4,12 +4,15 @@ The numeric columns own the first slots. Then each categorical column owns a blo
 per value, in code point order. The dictionary is a table, so it may be of any size.
 """
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmill.functions.columns import with_columns_once
 from clickmill.functions.vectors import sparse_vector
 from clickmill.operators.lookup import lookup
 from clickmill.operators.ordering import number_rows
@@ -18,6 +21,10 @@ from clickmill.operators.sizing import Sized
 # Stands in for null, since Spark generates code for array_remove but not for array_compact.
 _UNSEEN = -1
 
+# A dictionary of some hundred values becomes part of the plan, which spares a join per column.
+# Spark searches such a map entry by entry, so a larger one is better joined.
+_INLINE_BYTES = 32 << 10
+
 
 @dataclass(frozen=True)
 class SlotLayout:
@@ -62,23 +69,17 @@ class SlotEncoder:
         """
         numeric, categorical = self.layout.numeric, self.layout.categorical
         found = [f"_slot_of_{field}" for field in categorical]
-        blocks = {
-            field: self.dictionary.where(F.col("field") == field).select(
-                **{field: "category", slot: "slot"}
-            )
-            for field, slot in zip(categorical, found)
-        }
         slots = (F.coalesce(slot, F.lit(_UNSEEN)).cast("int") for slot in found)
         marks = (
             F.when(F.isnull(slot), _UNSEEN).otherwise(position if mark_with_position else 1)
             for position, slot in enumerate(found, start=len(numeric))
         )
-        encoded = lookup(rows, blocks, "left").select(
-            *rows.columns,
-            F.concat(F.lit(list(range(len(numeric)))), _without_unseen(slots)).alias("slots"),
-            F.concat(F.array(*numeric), _without_unseen(marks)).alias("slot_values"),
-        )
-        return encoded.withColumns(
+        arrays = {
+            "slots": F.concat(F.lit(list(range(len(numeric)))), _without_unseen(slots)),
+            "slot_values": F.concat(F.array(*numeric), _without_unseen(marks)),
+        }
+        encoded = with_columns_once(self._look_up(rows, dict(zip(categorical, found))), arrays)
+        return encoded.drop(*found).withColumns(
             {
                 "features": sparse_vector(self.width, F.col("slots"), F.col("slot_values")),
                 "slot_values": F.col("slot_values").cast("array<double>"),
@@ -86,6 +87,31 @@ class SlotEncoder:
             }
         )
 
+    def _look_up(self, rows: DataFrame, slot_columns: Mapping[str, str]) -> DataFrame:
+        """Add for each field a column with the slot of its value, or null."""
+        if self.dictionary.fits_broadcast and self.dictionary.bytes <= _INLINE_BYTES:
+            return rows.withColumns(
+                {slot: self._inline[field][F.col(field)] for field, slot in slot_columns.items()}
+            )
+        blocks = {
+            field: self.dictionary.where(F.col("field") == field).select(
+                **{field: "category", slot: "slot"}
+            )
+            for field, slot in slot_columns.items()
+        }
+        return lookup(rows, blocks, "left")
+
+    @cached_property
+    def _inline(self) -> dict[str, Column]:
+        """Each field's block of a tiny dictionary as a constant map."""
+        blocks = {field: {} for field in self.layout.categorical}
+        for entry in self.dictionary.frame.collect():
+            blocks[entry.field][entry.category] = entry.slot
+        return {
+            field: F.from_json(F.lit(json.dumps(block)), "map<string, bigint>")
+            for field, block in blocks.items()
+        }
+
 
 def _without_unseen(entries: Iterable[Column]) -> Column:
     return F.array_remove(F.array(*entries), _UNSEEN)

@@ -47,14 +47,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     def typed(text: Column, sql_type: str) -> Column:
         return to_integer(text) if sql_type == "int" else F.when(~text.isin("", NULL_TOKEN), text)
 
+    def trimmed(text: Column) -> Column:
+        # Trimming a set of characters costs several times as much as trimming spaces.
+        return F.when(F.col("_has_tab"), F.btrim(text, F.lit(" \t"))).otherwise(F.trim(text))
+
+    parts = {"_fields": F.split("line", ","), "_has_tab": F.col("line").contains("\t")}
     # Trimming in a step of its own keeps the generated code short enough for the JVM to compile.
-    texts = {
-        f"_{name}": F.btrim(F.get("_fields", position), F.lit(" \t"))
-        for position, name in enumerate(FIELD_TYPES)
-    }
-    split = lines.where(~is_blank(F.col("line"))).withColumn("_fields", F.split("line", ","))
+    texts = {f"_{name}": trimmed(F.get("_fields", at)) for at, name in enumerate(FIELD_TYPES)}
+    split = lines.where(~is_blank(F.col("line"))).withColumns(parts)
     fields = {name: typed(F.col(f"_{name}"), sql_type) for name, sql_type in FIELD_TYPES.items()}
-    return with_columns_once(split.withColumns(texts), fields).drop("_fields", *texts)
+    return with_columns_once(split.withColumns(texts), fields).drop(*parts, *texts)
 
 
 def missing_count() -> Column:

@@ -65,6 +65,18 @@ def test_implicit_feedback_counts_unrated_pairs_as_zero(spark):
     assert min(np.abs(user_slope).max(), np.abs(item_slope).max()) < 1e-3
 
 
+def test_broadcasting_only_the_popular_items_changes_no_factor(spark):
+    rare = [(item % 30, item, 4.0) for item in range(100, 200)]
+    ratings = small_table(spark, random_ratings() + rare, SCHEMA)
+
+    def item_factors(broadcast_limit):
+        with session_settings(spark, {TASK_ROWS: 5, BROADCAST_BYTES: broadcast_limit}):
+            vectors = vectors_of(fit_factors(ratings, AlsSettings(iterations=2, rank=3)).items)
+        return [vectors[item] for item in sorted(vectors)]
+
+    np.testing.assert_allclose(item_factors(3000), item_factors(1 << 20), atol=1e-5)
+
+
 def test_ids_beyond_32_bits_bypass_mllib(spark, monkeypatch):
     monkeypatch.setattr(factorization, "ALS", None)
     ratings = small_table(spark, random_ratings(first_user=2**40), SCHEMA)

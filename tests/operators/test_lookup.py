@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 from clickmill.operators.lookup import RepeatedLookup, lookup, narrowed
 from clickmill.operators.sizing import materialize, measure
 from clickmill.session import BROADCAST_BYTES, TASK_ROWS, session_settings
-from tests.support import assert_same_rows, physical_plan
+from clickmill.storage.workspace import checkpoint
+from tests.support import assert_rows, assert_same_rows, physical_plan
 
 
 @pytest.fixture
@@ -62,6 +63,24 @@ def test_a_repeated_lookup_shuffles_only_the_table(facts, names):
     assert "InMemory" not in physical_plan(found.select("*"))
 
 
+@pytest.mark.usefixtures("nothing_fits")
+def test_the_facts_of_popular_keys_stay_in_their_partitions(spark, facts, names):
+    facts = checkpoint(facts.coalesce(4).withColumn("home", F.spark_partition_id()))
+    with session_settings(spark, {BROADCAST_BYTES: 1000}), RepeatedLookup(facts, "key") as by_key:
+        for table in (names.where("key != 7"), names.union(names), names):
+            found = by_key.join(measure(table))
+            assert_same_rows(found, facts.join(table, "key").toArrow())
+        places = found.withColumn("place", F.spark_partition_id()).where("key = 7")
+        assert_rows(places.select("home", "place").distinct(), [(at, at) for at in range(4)])
+
+
+@pytest.mark.usefixtures("nothing_fits")
+def test_nothing_is_broadcast_for_evenly_spread_keys(spark, facts, names):
+    facts = facts.where("key != 7")
+    with session_settings(spark, {BROADCAST_BYTES: 1000}), RepeatedLookup(facts, "key") as by_key:
+        assert "Broadcast" not in physical_plan(by_key.join(measure(names)))
+
+
 def test_a_few_facts_get_their_part_of_a_large_table_by_broadcast(spark, facts, names):
     few = facts.where("key < 20 OR key > 990 OR key IS NULL")
     settings = {BROADCAST_BYTES: 1000, "spark.sql.autoBroadcastJoinThreshold": -1}
