@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.plans import adhoc, landing
 from clickmill.plans.census import audits, classifiers, comparison, explanation, features
+from clickmill.plans.events import audits as event_audits
 from clickmill.plans.events import counts, estimates
 from clickmill.plans.exports import jobs as exports
 from clickmill.plans.goods import backtest, clicks, ids, rating_table
@@ -62,6 +63,7 @@ JOBS: Mapping[str, Callable[..., Any]] = {
     "export-report": exports.report_on_exports,
     "load-exports": exports.load_exports,
     "event-report": counts.report_on_events,
+    "audit-events": event_audits.audit_events,
     "active-users": estimates.estimate_active_users,
     "write-ids": ids.write_id_tables,
     "merge-ids": ids.merge_new_codes,
@@ -74,6 +76,7 @@ JOBS: Mapping[str, Callable[..., Any]] = {
     "serve-goods": lists.serve_recommendations,
     "serve-active-users": cold_start.serve_active_users,
     "monitor-goods": monitoring.monitor_recommender,
+    "compare-versions": monitoring.compare_versions,
     "export-mllib": export.export_to_mllib,
     "quarantine-ratings": loading.quarantine_bad_lines,
     "load-ratings": loading.load_flawless_files,

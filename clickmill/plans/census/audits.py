@@ -1,12 +1,13 @@
-"""What cleaning costs, how labels are spelt and how the numbers of census files are spread."""
+"""What cleaning census files costs, how their values are spread and how later files differ."""
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.columns import sum_where
 from clickmill.plans.census.cleaning import (
+    CATEGORICAL_FIELDS,
     FIELD_TYPES,
     NUMERIC_FIELDS,
     WEIGHT_FIELD,
@@ -14,6 +15,7 @@ from clickmill.plans.census.cleaning import (
     missing_count,
     parse_lines,
 )
+from clickmill.plans.census.features import is_base_file
 from clickmill.sources.lines import read_lines
 from clickmill.sources.tables import small_table
 from clickmill.storage.versions import publish_tables
@@ -29,6 +31,7 @@ class CensusAudit(NamedTuple):
     missing_values: DataFrame
     label_spellings: DataFrame
     bin_edges: DataFrame
+    drift: DataFrame
 
 
 def count_missing_values(lines: DataFrame) -> DataFrame:
@@ -78,9 +81,48 @@ def estimate_bin_edges(rows: DataFrame, bins: int = 32) -> DataFrame:
     return edges.select("field", (F.col("position") + 1).alias("edge_no"), "edge", "row_count")
 
 
+def _cut_to_leading_digit(field: str) -> Column:
+    number = F.col(field).cast("bigint")
+    unit = F.pow(10, F.length(F.abs(number)) - 1).cast("bigint")
+    return (number - number % unit).cast("string").alias(field)
+
+
+def measure_drift(rows: DataFrame) -> DataFrame:
+    """For each feature and the label, how far the later files have moved from the base files.
+
+    ``distance`` is the share of rows whose value would have to change for both to look alike, and
+    null unless both have rows. Numbers count by their leading digit, so 37 as 30 and 450 as 400.
+    """
+    values = [*map(_cut_to_leading_digit, (*NUMERIC_FIELDS, "label")), *CATEGORICAL_FIELDS]
+    is_base = F.col("is_base")
+    counts, totals = checkpoint_with_totals(
+        rows.select(is_base_file().alias("is_base"), *values)
+        .unpivot("is_base", None, "field", "value")
+        .groupBy("field", "value")
+        .agg(F.count_if(is_base).alias("base"), F.count_if(~is_base).alias("later")),
+        F.sum("base"),
+        F.sum("later"),
+    )
+    base_rows, later_rows = (F.lit(total // len(values)) for total in totals)
+    growth = F.try_divide("later", later_rows) - F.try_divide("base", base_rows)
+    most_grown = F.min(F.when(growth > 0, F.struct(-growth, "value")))["value"]
+    is_new = F.col("base") == 0
+    return counts.groupBy("field").agg(
+        (F.sum(F.abs(growth)) / 2).alias("distance"),
+        most_grown.alias("most_grown_value"),
+        F.count_if(is_new).alias("new_values"),
+        sum_where(is_new, "later").alias("rows_with_new_value"),
+    )
+
+
 def audit_census_files(spark: SparkSession, source: str, target: str) -> CensusAudit:
-    """Publish the missing values, label spellings and numeric bins of census CSV files."""
+    """Publish the missing values, label spellings, numeric bins and drift of census CSV files."""
     lines = read_lines(spark, source)
     rows = clean_rows(lines)
-    tables = CensusAudit(count_missing_values(lines), audit_labels(rows), estimate_bin_edges(rows))
+    tables = CensusAudit(
+        count_missing_values(lines),
+        audit_labels(rows),
+        estimate_bin_edges(rows),
+        measure_drift(rows),
+    )
     return CensusAudit(**publish_tables(spark, target, tables._asdict()))

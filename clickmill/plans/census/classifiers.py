@@ -5,7 +5,7 @@ Where there is no row to train on, all rows are kept and their scores are null.
 
 from typing import NamedTuple
 
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +32,7 @@ from clickmill.plans.census.features import (
 from clickmill.session import concurrently
 from clickmill.sources.lines import read_lines
 from clickmill.sources.tables import table_path
-from clickmill.storage.folders import new_folder
+from clickmill.storage.folders import exists, new_folder
 from clickmill.storage.versions import current_version, next_version
 from clickmill.storage.workspace import checkpoint
 
@@ -44,11 +44,21 @@ class NoTrainingRows(ValueError):
 
 
 class IncomeModel(NamedTuple):
-    """Boosted trees with the dictionary whose slots they were trained on."""
+    """Boosted trees, the dictionary of their slots and, if stacked, the model of their leaves."""
 
     encoder: SlotEncoder
     trees: GBTClassificationModel
     trees_path: str
+    leaf_model: LogisticRegressionModel | None
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the ``probability`` of a high income to rows that have all five numbers."""
+        encoded = self.encoder.encode(rows)
+        if self.leaf_model is None:
+            scored = with_probability(self.trees, encoded)
+        else:
+            scored = with_probability(self.leaf_model, leaves_as_features(self.trees, encoded))
+        return scored.select(*rows.columns, "probability")
 
 
 class StagedScores(NamedTuple):
@@ -129,31 +139,43 @@ def score_after_each_tree(
 
 
 def train_income_model(
-    spark: SparkSession, source: str, model_folder: str, settings: TreeSettings = DEFAULT_TREES
+    spark: SparkSession,
+    source: str,
+    model_folder: str,
+    settings: TreeSettings = DEFAULT_TREES,
+    stacked: bool = False,
 ) -> str:
-    """Boost trees on the base files and publish them with their dictionary as one version."""
+    """Boost trees on the base files and publish them with their dictionary as one version.
+
+    A ``stacked`` model scores a row by a logistic regression on the leaves that it reaches.
+    """
     base_lines = read_lines(spark, source).where(is_base_file())
     rows = checkpoint(clean_rows(base_lines).drop("file_name", "label_text"))
     encoder = LAYOUT.fit(rows)
     if encoder.dictionary.rows == 0:
         raise NoTrainingRows(f"{source} has no complete line in a base file")
-    trees = fit_trees(checkpoint(labelled_vectors(encoder.encode(rows))), settings)
+    vectors = checkpoint(labelled_vectors(encoder.encode(rows)))
+    trees = fit_trees(vectors, settings)
     with new_folder(spark, next_version(spark, model_folder)) as version:
         concurrently(
             spark,
             lambda: encoder.dictionary.frame.write.parquet(table_path(version.path, "dictionary")),
             lambda: trees.save(f"{version.path}/trees"),
         )
+        if stacked:
+            leaves = checkpoint(leaves_as_features(trees, vectors))
+            fit_logistic(leaves, LOGISTIC_SETTINGS).save(f"{version.path}/leaf_model")
     return version.path
 
 
 def load_income_model(spark: SparkSession, model_folder: str) -> IncomeModel:
     """The current version of what ``train_income_model`` published."""
     version = current_version(spark, model_folder)
-    trees_path = f"{version}/trees"
-    encoder, trees = concurrently(
+    trees_path, leaf_path = f"{version}/trees", f"{version}/leaf_model"
+    encoder, trees, leaf_model = concurrently(
         spark,
         lambda: load_encoder(spark, version),
         lambda: GBTClassificationModel.load(trees_path),
+        lambda: LogisticRegressionModel.load(leaf_path) if exists(spark, leaf_path) else None,
     )
-    return IncomeModel(encoder, trees, trees_path)
+    return IncomeModel(encoder, trees, trees_path, leaf_model)

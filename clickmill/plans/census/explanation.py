@@ -1,6 +1,6 @@
 """The income model's trees in words: slots translated back to fields and values."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickmill.models.boosting import read_tree_nodes
@@ -24,8 +24,6 @@ def explain_income_model(spark: SparkSession, model_folder: str) -> DataFrame:
     model = load_income_model(spark, model_folder)
     nodes = read_tree_nodes(spark, model.trees_path)
     nodes = checkpoint(nodes.join(_describe_slots(spark, model, nodes), "slot", "left"))
-    weight = F.lit(model.trees.treeWeights)[F.col("tree_no")]
-    is_leaf = F.isnull("slot")
     return nodes.join(_rules(nodes), ["tree_no", "node_no"], "left").select(
         "tree_no",
         "node_no",
@@ -36,10 +34,21 @@ def explain_income_model(spark: SparkSession, model_folder: str) -> DataFrame:
         F.when(F.isnull("category"), F.col("threshold")).alias("threshold"),
         "gain",
         "field_importance",
-        F.when(is_leaf, 2 * weight * F.col("vote")).alias("log_odds"),
+        F.when(F.isnull("slot"), _log_odds_of_leaf(model)).alias("log_odds"),
     )
 
 
+def _log_odds_of_leaf(model: IncomeModel) -> Column:
+    """What a leaf adds to a row's log-odds; the trees of a stacked model share its intercept."""
+    if model.leaf_model is None:
+        return 2 * F.lit(model.trees.treeWeights)[F.col("tree_no")] * F.col("vote")
+    weights = model.leaf_model.coefficients.toArray().reshape(model.trees.getNumTrees, -1)
+    # Leaves are numbered from left to right, which is also the order of their nodes.
+    leaf_no = F.count_if(F.isnull("slot")).over(Window.partitionBy("tree_no").orderBy("node_no"))
+    weight = F.lit(weights.tolist())[F.col("tree_no")][leaf_no - 1]
+    return weight + model.leaf_model.intercept / len(weights)
+
+
 def _describe_slots(spark: SparkSession, model: IncomeModel, nodes: DataFrame) -> DataFrame:
     """``field``, ``category`` and ``field_importance`` for each slot that a tree tests."""
     numeric = small_table(spark, list(enumerate(NUMERIC_FIELDS)), "slot bigint, field string")

@@ -39,6 +39,11 @@ def approx_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.estimate_bin_edges(_rows(spark, data_dir))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each field has moved from the base to the later files, to know when to retrain."""
+    return audits.measure_drift(_rows(spark, data_dir))
+
+
 def slot_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each categorical value's vector slot, with its rows and how many of them earn much."""
     encoder = features.LAYOUT.fit(_rows(spark, data_dir), F.sum("label").alias("positive_rows"))

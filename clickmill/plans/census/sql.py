@@ -74,3 +74,24 @@ SELECT line_id, width, list(entry_slot ORDER BY nth) AS slots,
        (13 - count(*))::INT AS unseen
 FROM entries WHERE file_name NOT LIKE 'base%' AND entry_slot IS NOT NULL GROUP BY line_id, width
 """
+
+FIELD_DRIFT = rf"""
+WITH {_CELLS}, observed AS (
+    SELECT field, file_name LIKE 'base%' AS is_base, TRY_CAST(text AS INT)::VARCHAR AS digits,
+           CASE WHEN is_number THEN rpad(regexp_extract(digits, '^-?\d'), length(digits)::INT, '0')
+                WHEN field = 'label' THEN label::VARCHAR ELSE text END AS value
+    FROM cells WHERE gaps = 0 AND field <> 'fnlwgt'
+), counts AS (
+    SELECT field, value, count(*) FILTER (is_base) AS base, count(*) FILTER (NOT is_base) AS later
+    FROM observed GROUP BY field, value
+), shares AS (
+    SELECT *,
+           later / nullif(sum(later) OVER own, 0) - base / nullif(sum(base) OVER own, 0) AS growth
+    FROM counts WINDOW own AS (PARTITION BY field)
+)
+SELECT field, sum(abs(growth)) / 2 AS distance,
+       first(value ORDER BY growth DESC, value) FILTER (growth > 0) AS most_grown_value,
+       count(*) FILTER (base = 0) AS new_values,
+       sum(if(base = 0, later, 0))::BIGINT AS rows_with_new_value
+FROM shares GROUP BY field
+"""

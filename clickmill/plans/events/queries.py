@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmill.plans.events import counts, estimates
+from clickmill.plans.events import audits, counts, estimates
 from clickmill.sources.tables import read_table, table_path
 from clickmill.storage.workspace import scratch_path
 
@@ -31,6 +31,16 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.count_daily_activity(_events(spark, data_dir))
 
 
+def lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each day's documents came, which tells how far back daily figures still change."""
+    return audits.profile_lateness(_events(spark, data_dir))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names and codes that differ from a more usual one only by case, padding or leading zeros."""
+    return audits.find_spelling_variants(_events(spark, data_dir))
+
+
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and trailing seven-day active users, estimated from stored daily sketches."""
     source, target = table_path(data_dir, "event_docs"), scratch_path(spark, "active-users")

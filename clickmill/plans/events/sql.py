@@ -50,3 +50,31 @@ SELECT event_name, percentile, len(sorted) AS user_count,
        sorted[(percentile * len(sorted) + 99) // 100] AS events_per_user
 FROM names, (VALUES (50), (90), (99)) AS percentiles(percentile)
 """
+
+LATENESS_BY_DAY = """
+SELECT received_at::DATE AS received_day, count(*) AS docs,
+       count(*) - count(event_time) AS no_time,
+       count(*) FILTER (event_time > received_at) AS clock_ahead,
+       count(*) FILTER (event_time + INTERVAL 1 HOUR < received_at) AS over_an_hour_late,
+       count(*) FILTER (event_time + INTERVAL 1 DAY < received_at) AS over_a_day_late,
+       min(event_time::DATE) AS earliest_event_day
+FROM event_docs GROUP BY received_day
+"""
+
+SPELLING_VARIANTS = r"""
+WITH texts AS (
+    SELECT unnest(['event_name', 'login_user_id', 'commodity_no']) AS field,
+           unnest([event_name, login_user_id, event_variable.commodity_no]) AS spelling
+    FROM event_docs
+), spellings AS (
+    SELECT field, spelling, count(*) AS event_count
+    FROM texts WHERE spelling IS NOT NULL GROUP BY field, spelling
+)
+SELECT *, first(spelling) OVER kin AS usual_spelling, first(event_count) OVER kin AS usual_count
+FROM spellings
+WINDOW kin AS (
+    PARTITION BY field, regexp_replace(lower(trim(spelling, ' ')), '(?s)^0+(.)', '\1')
+    ORDER BY event_count DESC, spelling
+)
+QUALIFY row_number() OVER kin > 1
+"""

@@ -12,6 +12,7 @@ from clickmill.functions.vectors import dot, is_finite_vector
 from clickmill.models.factorization import LIST_LENGTH
 from clickmill.models.recommender import Recommender
 from clickmill.operators.lookup import lookup
+from clickmill.operators.ranking import gather_lists
 from clickmill.plans.goods.clicks import PAIR, usable_clicks
 from clickmill.plans.serving.lists import best_goods_by_code, known_sides
 from clickmill.session import concurrently
@@ -130,3 +131,30 @@ def monitor_recommender(
     )
     tables = ModelReport(check_consistency(saved).where(F.col("status") != "ok"), *measures)
     return ModelReport(**publish_tables(spark, target, tables._asdict()))
+
+
+def compare_versions(
+    spark: SparkSession, old_model: str, new_model: str, limit: int = LIST_LENGTH
+) -> DataFrame:
+    """Show how much of each user's top list would stay if one recommender replaced another.
+
+    Users and goods are matched by code, since a retraining renumbers them. ``kept_items`` is null
+    for a user whom only one of the two can serve.
+    """
+
+    def lists(folder: str, name: str) -> DataFrame:
+        ranked = best_goods_by_code(Recommender.load(spark, folder), limit=limit)
+        return gather_lists(ranked, ["user_code"], **{name: "item_code"})
+
+    old, new = concurrently(
+        spark, partial(lists, old_model, "old"), partial(lists, new_model, "new")
+    )
+    status = F.when(F.isnull("old"), "gained").when(F.isnull("new"), "lost").otherwise("served")
+    kept = F.array_intersect(F.array_compact("old"), "new")
+    return old.join(new, "user_code", "full").select(
+        "user_code",
+        status.alias("status"),
+        F.array_size(kept).alias("kept_items"),
+        F.get("old", 0).alias("old_first_item"),
+        F.get("new", 0).alias("new_first_item"),
+    )

@@ -8,6 +8,7 @@ from clickmill.models.recommender import Recommender
 from clickmill.operators.search import approximate_top_scores
 from clickmill.plans.goods.clicks import PAIR, count_pairs, usable_clicks
 from clickmill.plans.goods.ids import IdTables, by_kind
+from clickmill.plans.goods.training import refresh_recommender
 from clickmill.plans.serving import cold_start, lists, monitoring
 from clickmill.plans.serving.export import export_to_mllib
 from clickmill.sources.documents import USER_VIDEO
@@ -117,3 +118,10 @@ def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def goods_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each item is recommended, revealing goods that dominate or never appear."""
     return monitoring.measure_exposure(Recommender.load(spark, data_dir))
+
+
+def list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each user's top-ten list stays when the saved recommender learns new clicks."""
+    refreshed = scratch_path(spark, "recommender")
+    refresh_recommender(spark, table_path(data_dir, "event_docs"), data_dir, refreshed)
+    return monitoring.compare_versions(spark, data_dir, refreshed)

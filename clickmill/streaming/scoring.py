@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickmill.models.classification import with_probability
 from clickmill.plans.census.classifiers import load_income_model
 from clickmill.plans.census.cleaning import NUMERIC_FIELDS, income_label, missing_count, parse_lines
 from clickmill.sources.streams import watch_lines
@@ -34,10 +33,9 @@ def score_census_files(
 
     def score(lines: DataFrame, batch_id: int) -> None:
         rows = parse_lines(lines).withColumn("complete", missing_count() == 0)
-        # Incomplete lines pass through the model with stand-in numbers, so one scan serves all.
-        encoded = model.encoder.encode(rows.fillna(0, list(NUMERIC_FIELDS)))
         complete = F.col("complete")
-        scores = with_probability(model.trees, encoded).select(
+        # Incomplete lines pass through the model with stand-in numbers, so one scan serves all.
+        scores = model.score(rows.fillna(0, list(NUMERIC_FIELDS))).select(
             "line_id",
             "file_name",
             "line",

@@ -4,7 +4,6 @@ import pytest
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
-from clickmill.models.classification import with_probability
 from clickmill.plans.census import classifiers, features, queries, sql
 from clickmill.plans.census.audits import audit_census_files
 from clickmill.plans.census.cleaning import CATEGORICAL_FIELDS, NUMERIC_FIELDS, clean_rows
@@ -13,6 +12,7 @@ from clickmill.sources.lines import read_lines
 from clickmill.sources.tables import table_path
 from tests.support import (
     add_lines,
+    assert_rows,
     assert_same_rows,
     logistic_optimum,
     mean_log_loss,
@@ -76,6 +76,17 @@ def test_the_audit_of_files_equals_that_of_their_line_table(spark, tmp_path):
     assert {row.edge for row in audit.bin_edges.where("field = 'age'").collect()} == {7, 30}
 
 
+def test_drift_shows_only_in_the_fields_that_have_changed(spark, tmp_path):
+    base = [line(age="31"), line(age="45")]
+    later = [line(age="39"), line(age="40"), line(age="49"), line("-2147483648", workclass="new")]
+    add_lines(tmp_path, "census_lines", base, "base.csv")
+    add_lines(tmp_path, "census_lines", later, "later.csv", first_id=10)
+    assert_rows(
+        queries.feature_drift(spark, str(tmp_path)).where("distance > 0"),
+        [("age", 0.25, "-2000000000", 1, 1), ("workclass", 0.25, "new", 1, 1)],
+    )
+
+
 def test_prepared_files_become_mllib_vectors_and_are_never_overwritten(spark, tmp_path):
     source = write_text(tmp_path / "in", "a.csv", [line(), line(workclass="a", label=">50K")])
     target = str(tmp_path / "out")
@@ -163,9 +174,10 @@ def test_the_comparison_measures_each_model_on_the_later_files(spark, data_dir,
     assert found.log_loss["trees_then_logistic"] < constant_loss
 
 
-def test_the_exported_rules_are_sql_that_reproduces_the_model(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("stacked", [False, True], ids=["trees", "stacked"])
+def test_the_exported_rules_are_sql_that_reproduces_the_model(spark, data_dir, tmp_path, stacked):
     source = table_path(data_dir, "census_lines")
-    classifiers.train_income_model(spark, source, str(tmp_path))
+    classifiers.train_income_model(spark, source, str(tmp_path), stacked=stacked)
     nodes = explain_income_model(spark, str(tmp_path)).toPandas()
     assert nodes.groupby("field").field_importance.first().sum() == pytest.approx(1)
 
@@ -174,8 +186,7 @@ def test_the_exported_rules_are_sql_that_reproduces_the_model(spark, data_dir, t
         f"if({rule}, {odds}D, 0)" for rule, odds in zip(leaves.rule, leaves.log_odds)
     )
     model = classifiers.load_income_model(spark, str(tmp_path))
-    scored = with_probability(
-        model.trees, model.encoder.encode(clean_rows(read_lines(spark, source)))
-    )
+    assert (model.leaf_model is not None) == stacked
+    scored = model.score(clean_rows(read_lines(spark, source)))
     both = scored.select("probability", F.expr(by_rules).alias("log_odds")).toPandas()
     np.testing.assert_allclose(1 / (1 + np.exp(-both.log_odds)), both.probability)

@@ -1,10 +1,10 @@
 from collections import Counter
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from clickmill.plans.events import counts, estimates, queries, sql
+from clickmill.plans.events import audits, counts, estimates, queries, sql
 from tests.support import (
     NOON,
     add_rows,
@@ -87,3 +87,26 @@ def test_the_report_keeps_null_and_empty_values_apart(spark, tmp_path):
     statements = (sql.NAME_COUNTS, sql.VARIABLE_COVERAGE, sql.HEAVY_USERS, sql.DAILY_ACTIVITY)
     for table, statement in zip(report, statements, strict=True):
         assert_same_rows(table, run_sql(statement, tmp_path))
+
+
+def test_lateness_is_measured_across_a_clock_change_and_to_the_microsecond(spark, tmp_path):
+    received, hour, tick = datetime(2024, 3, 10, 3, 30), timedelta(hours=1), timedelta.resolution
+    times = [None, *(received - delay for delay in (-tick, hour, hour + tick, 24 * hour + tick))]
+    rows = [event(at, "u", received=received, happened=time) for at, time in enumerate(times)]
+    source = add_rows(tmp_path, "event_docs", rows)
+    audit = audits.audit_events(spark, source, str(tmp_path / "out"))
+    assert_rows(audit.lateness, [(date(2024, 3, 10), 5, 1, 1, 2, 1, date(2024, 3, 9))])
+
+
+def test_a_variant_points_to_the_most_frequent_spelling_in_its_own_field(spark, tmp_path):
+    # The misspellings are made up for the test.
+    kinds = [("7", "g1")] * 2 + [("007", "G1 "), ("G1", "7"), ("", None, "E"), ("0", "70", "e")]
+    add_rows(tmp_path, "event_docs", [event(at, *kind) for at, kind in enumerate(kinds)])
+    assert_rows(
+        queries.spelling_variants(spark, str(tmp_path)),
+        [
+            ("login_user_id", "007", 1, "7", 2),
+            ("commodity_no", "G1 ", 1, "g1", 2),
+            ("event_name", "e", 1, "E", 1),
+        ],
+    )

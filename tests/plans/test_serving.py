@@ -6,7 +6,7 @@ from pyspark.ml.recommendation import ALSModel
 
 from clickmill.plans.serving import queries, sql
 from clickmill.plans.serving.export import export_to_mllib
-from clickmill.plans.serving.monitoring import monitor_recommender
+from clickmill.plans.serving.monitoring import compare_versions, monitor_recommender
 from clickmill.sources.tables import table_path
 from tests.support import add_rows, assert_rows, assert_same_rows, event, ridge, run_sql
 from tests.test_queries_match_sql import QUERIES_WITH_SQL, query_name
@@ -117,3 +117,36 @@ def test_the_monitoring_job_publishes_all_measures(spark, odd_dir, tmp_path):
     statements = (faulty, sql.DAILY_RMSE, sql.RANKING_QUALITY, sql.GOODS_EXPOSURE)
     for table, statement in zip(report, statements, strict=True):
         assert_same_rows(table, run_sql(statement, odd_dir))
+
+
+def test_versions_are_compared_by_code_and_not_by_id(spark, tmp_path):
+    def save(name, users, items):
+        for codes, factors, entries in (
+            ("saved_users", "user_factors", users),
+            ("saved_goods", "goods_factors", items),
+        ):
+            add_rows(tmp_path / name, codes, [row for row in enumerate(entries) if row[1]])
+            add_rows(tmp_path / name, factors, enumerate([size] * 10 for size in entries.values()))
+        return str(tmp_path / name)
+
+    old = save("old", {"fan": 1, "critic": -1, "left": 1}, {"a": 3, "b": 2, "c": 1, None: 0})
+    new = save("new", {"came": 1, "critic": -1, "fan": 1}, {None: 0, "d": 1, "a": 2, "b": 3})
+    assert_rows(
+        compare_versions(spark, old, new, limit=2),
+        [
+            ("fan", "served", 2, "a", "b"),
+            ("critic", "served", 0, None, None),
+            ("left", "lost", None, "a", None),
+            ("came", "gained", None, None, "b"),
+        ],
+    )
+
+
+def test_a_refresh_gains_the_new_clickers_and_loses_no_user(spark, odd_dir):
+    statuses = run_sql(
+        f"WITH {sql.SCORES}, {sql.CLICKS} "
+        "SELECT user_code, 'served' AS status FROM users WHERE user_code IS NOT NULL "
+        "UNION SELECT user_code, 'gained' FROM pairs ANTI JOIN users USING (user_code)",
+        odd_dir,
+    )
+    assert_same_rows(queries.list_changes(spark, odd_dir).select("user_code", "status"), statuses)

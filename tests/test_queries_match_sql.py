@@ -36,6 +36,8 @@ QUERIES_WITH_SQL = {
     events.name_counts: events_sql.NAME_COUNTS,
     events.heavy_users: events_sql.HEAVY_USERS,
     events.daily_activity: events_sql.DAILY_ACTIVITY,
+    events.lateness: events_sql.LATENESS_BY_DAY,
+    events.spelling_variants: events_sql.SPELLING_VARIANTS,
     events.approx_activity_quantiles: events_sql.ACTIVITY_QUANTILES,
     goods.click_log: goods_sql.CLICK_LOG,
     goods.click_audit: goods_sql.CLICK_AUDIT,
@@ -70,6 +72,7 @@ QUERIES_WITH_SQL = {
     census.clean_rows: census_sql.CLEAN_ROWS,
     census.missing_values: census_sql.MISSING_VALUES,
     census.label_audit: census_sql.LABEL_SPELLINGS,
+    census.feature_drift: census_sql.FIELD_DRIFT,
     census.slot_dictionary: census_sql.SLOT_DICTIONARY,
     census.feature_preparation: census_sql.PREPARED_VECTORS,
     census.encode_followup: census_sql.ENCODED_LATER_FILES,
@@ -93,6 +96,7 @@ QUERIES_WITH_SQL = {
 
 # The queries whose plan changes once their tables are too large to broadcast.
 SIZE_DEPENDENT_QUERIES = [
+    events.spelling_variants,
     goods.click_ratings,
     goods.ratings_daily_upsert,
     goods.coclick_neighbors,
