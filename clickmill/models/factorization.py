@@ -108,34 +108,50 @@ def mllib_factors(model: ALSModel) -> tuple[DataFrame, DataFrame]:
     )
 
 
+class Factoriser:
+    """Ratings that are sized once and can then be factorised under any number of settings.
+
+    The ratings are read several times and should be stored.
+    """
+
+    def __init__(self, ratings: DataFrame):
+        spark = ratings.sparkSession
+        ids = ratings.select(F.posexplode(F.array("user_id", "item_id")).alias("side", "id"))
+        entries, heaviest, ids_fit = (
+            ids.groupBy("side", "id")
+            .count()
+            .agg(F.sum("count"), F.max("count"), F.every(F.col("id").between(*_MLLIB_ID_RANGE)))
+            .first()
+        )
+        self._ratings = ratings
+        self._count = (entries or 0) // 2
+        self._blocks = _block_count(spark, 2 * self._count)
+        self._suits_mllib = (
+            ids_fit and heaviest <= task_rows(spark) and self._blocks <= _MOST_BLOCKS
+        )
+
+    def fit(self, settings: AlsSettings, earlier_items: DataFrame | None = None) -> FactorModel:
+        """Items with ``features`` in ``earlier_items`` start from these instead of at random."""
+        spark = self._ratings.sparkSession
+        if self._count == 0:
+            schemas = SCHEMAS["user_factors"], SCHEMAS["goods_factors"]
+            users, items = (Sized(empty_table(spark, schema), 0, 0) for schema in schemas)
+            return FactorModel(users, items, settings.rank)
+        if self._suits_mllib and earlier_items is None:
+            _log.info("factorising %d ratings with MLlib in %d blocks", self._count, self._blocks)
+            factors = _fit_with_mllib(self._ratings, settings, self._blocks)
+        else:
+            _log.info("factorising %d ratings with aggregations", self._count)
+            factors = _fit_with_aggregations(self._ratings, settings, earlier_items)
+        users, items = concurrently(spark, *(partial(materialize, table) for table in factors))
+        return FactorModel(users, items, settings.rank)
+
+
 def fit_factors(
     ratings: DataFrame, settings: AlsSettings, earlier_items: DataFrame | None = None
 ) -> FactorModel:
-    """Factorise the ratings, which are read several times and should be stored.
-
-    Items with ``features`` in ``earlier_items`` start from these instead of from a random draw.
-    """
-    spark = ratings.sparkSession
-    ids = ratings.select(F.posexplode(F.array("user_id", "item_id")).alias("side", "id"))
-    count, heaviest, ids_fit = (
-        ids.groupBy("side", "id")
-        .count()
-        .agg(F.sum("count"), F.max("count"), F.every(F.col("id").between(*_MLLIB_ID_RANGE)))
-        .first()
-    )
-    if not count:
-        tables = (empty_table(spark, SCHEMAS[name]) for name in ("user_factors", "goods_factors"))
-        return FactorModel(*(Sized(table, 0, 0) for table in tables), settings.rank)
-    blocks = _block_count(spark, count)
-    suits_mllib = ids_fit and heaviest <= task_rows(spark) and blocks <= _MOST_BLOCKS
-    if suits_mllib and earlier_items is None:
-        _log.info("factorising %d ratings with MLlib in %d blocks", count // 2, blocks)
-        factors = _fit_with_mllib(ratings, settings, blocks)
-    else:
-        _log.info("factorising %d ratings with aggregations", count // 2)
-        factors = _fit_with_aggregations(ratings, settings, earlier_items)
-    users, items = concurrently(spark, *(partial(materialize, table) for table in factors))
-    return FactorModel(users, items, settings.rank)
+    """Factorise stored ratings once; see ``Factoriser``."""
+    return Factoriser(ratings).fit(settings, earlier_items)
 
 
 def _block_count(spark: SparkSession, rows: int) -> int:

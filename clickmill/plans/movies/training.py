@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from clickmill.functions.columns import stack_labelled
 from clickmill.functions.metrics import rmse
 from clickmill.functions.splits import TEST, TRAIN, on_side
-from clickmill.models.factorization import LIST_LENGTH, AlsSettings, alternate, fit_factors
+from clickmill.models.factorization import (
+    LIST_LENGTH,
+    AlsSettings,
+    Factoriser,
+    alternate,
+    fit_factors,
+)
 from clickmill.models.selection import trial_table
 from clickmill.operators.ranking import gather_lists
 from clickmill.operators.sizing import Sized
@@ -128,10 +134,10 @@ def search_settings(
     """Fit every combination on the training side and choose the lowest error on the test side."""
     both = stack_labelled("side", {TRAIN: sides.train, TEST: sides.test})
     ratings = checkpoint(_as_items(both).select("side", "user_id", "item_id", "rating"))
+    factoriser = Factoriser(ratings.where(on_side(TRAIN)))
 
     def trial(rank: int, regularisation: float) -> tuple:
-        settings = replace(MOVIE_ALS, rank=rank, regularisation=regularisation)
-        model = fit_factors(ratings.where(on_side(TRAIN)), settings)
+        model = factoriser.fit(replace(MOVIE_ALS, rank=rank, regularisation=regularisation))
         predictions = [F.when(on_side(side), F.col("prediction")) for side in (TRAIN, TEST)]
         errors = (rmse(F.col("rating"), prediction) for prediction in predictions)
         measured = model.predict(ratings).agg(*map(F.count, predictions), *errors).first()

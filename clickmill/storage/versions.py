@@ -6,8 +6,9 @@ nothing, and a mistyped target destroys nothing.
 """
 
 import re
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Callable, Mapping
+from functools import lru_cache, partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,8 @@ from clickmill.storage.folders import new_folder, visible_names
 
 _VERSION_NAME = re.compile(r"v\d{6,}")
 
+_Loaded = TypeVar("_Loaded")
+
 
 def _numbers(spark: SparkSession, target: str) -> list[int]:
     names = filter(_VERSION_NAME.fullmatch, visible_names(spark, target))
@@ -36,6 +39,22 @@ def current_version(spark: SparkSession, target: str) -> str:
     return _version_path(target, number) if number else target
 
 
+def follow_versions(
+    spark: SparkSession, target: str, load: Callable[[SparkSession, str], _Loaded]
+) -> Callable[[], _Loaded]:
+    """A function that gives the newest version of ``target``, loading each version only once.
+
+    The present version is loaded right away, so that a wrong path fails before any other work.
+    """
+    load_once = lru_cache(maxsize=1)(partial(load, spark))
+
+    def newest() -> _Loaded:
+        return load_once(current_version(spark, target))
+
+    newest()
+    return newest
+
+
 def next_version(spark: SparkSession, target: str) -> str:
     """The folder that the next version of ``target`` is to take."""
     return _version_path(target, _latest_number(spark, target) + 1)

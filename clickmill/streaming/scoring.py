@@ -8,6 +8,7 @@ from clickmill.plans.census.classifiers import load_income_model
 from clickmill.plans.census.cleaning import NUMERIC_FIELDS, income_label, missing_count, parse_lines
 from clickmill.sources.streams import watch_lines
 from clickmill.storage.batches import append_batch, read_batches
+from clickmill.storage.versions import follow_versions
 from clickmill.streaming.runner import BATCH_INTERVAL, start_stream
 
 SCORES_SCHEMA = (
@@ -27,15 +28,16 @@ def score_census_files(
     """Give every arriving census line a saved income model's probability of a high income.
 
     An incomplete line is kept without one. Files whose name starts with ``skip_prefix``, such as
-    those the model was trained on, are left out.
+    those the model was trained on, are left out. A newly published model takes over with the next
+    batch.
     """
-    model = load_income_model(spark, model_folder)
+    newest_model = follow_versions(spark, model_folder, load_income_model)
 
     def score(lines: DataFrame, batch_id: int) -> None:
         rows = parse_lines(lines).withColumn("complete", missing_count() == 0)
         complete = F.col("complete")
         # Incomplete lines pass through the model with stand-in numbers, so one scan serves all.
-        scores = model.score(rows.fillna(0, list(NUMERIC_FIELDS))).select(
+        scores = newest_model().score(rows.fillna(0, list(NUMERIC_FIELDS))).select(
             "line_id",
             "file_name",
             "line",

@@ -16,6 +16,7 @@ from clickmill.sources.streams import EVENT_TOPICS
 from clickmill.sources.topic_events import subscribe_to_events
 from clickmill.storage.batches import append_batch, read_batches
 from clickmill.storage.upserts import UpsertTable
+from clickmill.storage.versions import follow_versions
 from clickmill.streaming.offsets import RECORD_KEY, RECORD_KEY_SCHEMA, start_without_redeliveries
 from clickmill.streaming.runner import BATCH_INTERVAL
 
@@ -59,9 +60,9 @@ def rate_clicks(
     return start_without_redeliveries(clicks, update, target, checkpoint, interval)
 
 
-def _two_best_goods(saved: Recommender) -> Sized:
+def _two_best_goods(spark: SparkSession, model_folder: str) -> Sized:
     """Each known user's ``best`` and ``second`` item, of which a click can rule out only one."""
-    lists = best_goods_by_code(saved, limit=2)
+    lists = best_goods_by_code(Recommender.load(spark, model_folder), limit=2)
     offer = F.struct("item_id", "item_code", "score")
     best, second = (F.max(F.when(F.col("rank") == rank, offer)) for rank in (1, 2))
     return materialize(lists.groupBy("user_code").agg(best.alias("best"), second.alias("second")))
@@ -78,14 +79,15 @@ def answer_clicks(
 ) -> StreamingQuery:
     """Answer every goods click with a saved recommender's best other item for that user.
 
-    All scoring is done once at the start, so a batch costs one lookup.
+    All scoring is done once per version of the model, so a batch costs one lookup. A newly
+    published version takes over with the next batch.
     """
-    offers = _two_best_goods(Recommender.load(spark, model_folder))
+    newest_offers = follow_versions(spark, model_folder, _two_best_goods)
 
     def answer(clicks: DataFrame, batch_id: int) -> None:
         clicked_the_best = F.col("best.item_code") == F.col("item_code")
         offer = F.when(clicked_the_best, F.col("second")).otherwise(F.col("best"))
-        with narrowed(offers, clicks, "user_code") as own_offers:
+        with narrowed(newest_offers(), clicks, "user_code") as own_offers:
             answers = lookup(clicks, {"user_code": own_offers}, "left").select(
                 *RECORD_KEY,
                 *PAIR,
