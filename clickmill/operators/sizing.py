@@ -57,12 +57,15 @@ def _value_bytes(value: str, data_type: DataType) -> str:
     if isinstance(data_type, (StringType, BinaryType)):
         return f"8L + coalesce(octet_length({value}), 0)"
     if isinstance(data_type, ArrayType):
-        return f"8L + 8L * coalesce(array_size({value}), 0)"
+        element = _value_bytes("element", data_type.elementType)
+        if "element" not in element:
+            return f"8L + ({element}) * coalesce(array_size({value}), 0)"
+        return f"8L + coalesce(aggregate({value}, 0L, (total, element) -> total + {element}), 0)"
     return "8L"
 
 
 def size_measures(schema: StructType) -> tuple[Column, Column]:
-    """Aggregates ``rows`` and ``bytes`` for rows of scalars, structs and arrays of numbers."""
+    """Aggregates ``rows`` and ``bytes`` for rows of scalars, structs and arrays."""
     row_bytes = " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in schema)
     return F.count("*").alias("rows"), F.expr(f"coalesce(sum({row_bytes}), 0)").alias("bytes")
 
