@@ -28,6 +28,7 @@ _TRAINING_PARTITIONS = 8
 _MOST_SUFFIXES = 256
 
 # A suffix's share of blocked URLs starts from the overall share, at the weight of so many URLs.
+# One with fewer URLs gets no statistics, since they would give away these URLs' own labels.
 _PRIOR_URLS = 10
 
 
@@ -99,6 +100,7 @@ def fit_url_model(
         sample.select(F.explode(F.array(*_suffixes())).alias("suffix"), "label")
         .groupBy("suffix")
         .agg((F.sum("label") + _PRIOR_URLS * share) / (seen + _PRIOR_URLS), seen)
+        .where(F.col("seen") >= _PRIOR_URLS)
         .orderBy(F.desc("seen"), "suffix")
         .limit(_MOST_SUFFIXES)
     )
