@@ -28,6 +28,7 @@ from clickmill.llm.texts import (
     LOWER,
     UPPER,
     Columns,
+    Spans,
     as_lists,
     find_runs,
     hash_units,
@@ -42,22 +43,28 @@ from clickmill.storage.scratch import ScratchTables
 _IN_WORD = np.isin(KINDS, [LOWER, UPPER, DIGIT])
 _TEXTS_PER_TASK = 200
 
+# The low bits of an n-gram's hash depend only on its first characters, its *stem*. So scoring can
+# stop extending an n-gram with which none in the model begins.
+_STEM_BITS = 16
+_STEMS = 1 << _STEM_BITS
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """How the classifier is trained.
 
     At most ``texts_per_class`` labelled texts of each class are read, whole. Of their n-grams the
-    ``max_features`` that lean most clearly to the toxic class are offered to the regression, whose
-    ``regularisation`` is half L1 and half L2.
+    ``max_features`` that lean most clearly to the toxic class, by ``min_z_score`` standard errors
+    at least, are offered to the regression, whose ``regularisation`` is half L1 and half L2.
     """
 
     shortest: int = 3
     longest: int = 12
     texts_per_class: int = 6000
     max_features: int = 4000
-    regularisation: float = 1e-3
-    iterations: int = 60
+    min_z_score: float = 4.0
+    regularisation: float = 5e-4
+    iterations: int = 40
 
 
 DEFAULT_TOXICITY = ToxicitySettings()
@@ -145,7 +152,10 @@ def ngram_presence(
     folded = FOLDED.take(units)
     codes, distinct = pd.factorize(hash_units(folded, words))
     firsts = run_starts(np.maximum.accumulate(codes))
-    parents, hashes = _word_ngrams(folded, words.starts[firsts], words.stops[firsts], settings)
+    stems = np.full(_STEMS, known is None)
+    if known is not None:
+        stems[known.to_numpy() % _STEMS] = True
+    parents, hashes = _word_ngrams(folded, Spans(*(part[firsts] for part in words)), stems, settings)
 
     known = pd.Index(pd.unique(hashes)) if known is None else known
     features = known.get_indexer(hashes)
@@ -165,24 +175,31 @@ def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _word_ngrams(
-    units: np.ndarray, starts: np.ndarray, stops: np.ndarray, settings: ToxicitySettings
+    units: np.ndarray, words: Spans, wanted_stems: np.ndarray, settings: ToxicitySettings
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the word and the hash of each n-gram of the words."""
-    sizes = stops - starts + 2
-    words, places = np.repeat(np.arange(len(sizes)), sizes), positions_in_runs(sizes)
-    left = sizes[words] - places
-    padded = np.where((places == 0) | (left == 1), ord(" "), units[starts[words] + places - 1])
+    """The number of the word and the hash of each of the words' n-grams with a wanted stem."""
+    sizes = words.stops - words.starts + 2
+    ends = np.cumsum(sizes)
+    padded = units[np.arange(sizes.sum()) + np.repeat(words.stops + 1 - ends, sizes)]
+    padded[ends - sizes] = padded[ends - 1] = ord(" ")
+
+    hashes = np.zeros(max(0, len(padded) - settings.shortest + 1), np.uint64)
+    for offset in range(settings.shortest):
+        hashes += padded[offset : offset + len(hashes)]
+        hashes *= ODD
+    stems = (hashes >> np.uint64(64 - _STEM_BITS)).view(np.int64)
+    at = np.flatnonzero(wanted_stems[stems])
+    hashes, word = hashes[at], np.repeat(np.arange(len(sizes)), sizes)[at]
 
-    at, hashes = np.arange(len(padded)), np.zeros(len(padded), np.uint64)
     parents, ngrams = [], []
-    for size in range(1, settings.longest + 1):
-        fits = left[at] >= size
-        at = at[fits]
-        hashes = (hashes[fits] + padded[at + (size - 1)]) * ODD
-        if size >= settings.shortest:
-            parents.append(words[at])
-            ngrams.append(hashes)
-    return np.concatenate(parents), np.concatenate(ngrams).view(np.int64)
+    for size in range(settings.shortest, settings.longest + 1):
+        fits = np.flatnonzero(at + size <= ends[word])
+        at, hashes, word = at[fits], hashes[fits], word[fits]
+        if size > settings.shortest:
+            hashes = (hashes + padded[at + (size - 1)]) * ODD
+        parents.append(word)
+        ngrams.append(hashes.view(np.int64) & -_STEMS | stems[at])
+    return np.concatenate(parents), np.concatenate(ngrams)
 
 
 def _document_counts(texts: DataFrame, settings: ToxicitySettings) -> DataFrame:
@@ -209,11 +226,12 @@ def _log_count_ratios(
     toxic, clean = F.col("toxic"), F.col("clean")
     texts = toxic_texts + clean_texts
     share = (toxic + clean + 1) / (texts + 2)
-    z_score = (toxic / toxic_texts - clean / clean_texts) / F.sqrt(share * (1 - share))
+    error = F.sqrt(share * (1 - share) * (1 / toxic_texts + 1 / clean_texts))
+    z_score = (toxic / toxic_texts - clean / clean_texts) / error
     # One imagined text that holds every n-gram is shared out between the classes by their size.
     ratio = F.log((toxic / toxic_texts + 1 / texts) / (clean / clean_texts + 1 / texts))
     chosen = (
-        counts.where(z_score > 0)
+        counts.where(z_score >= settings.min_z_score)
         .orderBy(z_score.desc(), "ngram")
         .limit(settings.max_features)
         .select("ngram", ratio.alias("ratio"))
