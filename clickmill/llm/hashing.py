@@ -40,6 +40,14 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.nd
     return sums + sizes.astype(np.uint64)
 
 
+def hash_fixed_spans(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` bytes, at least eight, from each start."""
+    eights, hashes = eight_bytes_at(data), np.full(len(starts), ODD)
+    for offset in (*range(0, size - 8, 8), size - 8):
+        hashes = scramble(hashes + eights[offset:][starts])
+    return hashes
+
+
 def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     """The hash of each run of ``width`` consecutive hashes."""
     count = max(0, len(hashes) - width + 1)

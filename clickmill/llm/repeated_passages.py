@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
@@ -18,9 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.llm.corpus import KEY, KEY_SCHEMA, key_columns, with_findings
-from clickmill.llm.hashing import hash_spans, run_starts, scramble
-from clickmill.llm.suffix_array import Sampling, TiedSuffixes, tied_suffixes
-from clickmill.llm.texts import Columns, carried, map_texts, readable, utf8_bytes
+from clickmill.llm.hashing import hash_fixed_spans, run_starts
+from clickmill.llm.suffix_array import Sampling, TiedSuffixes, find_samples, tied_suffixes
+from clickmill.llm.texts import Columns, Spans, carried, map_texts, readable, utf8_bytes
 from clickmill.operators.arrays import lengths, positions_in_runs
 from clickmill.operators.sizing import materialize
 from clickmill.session import task_rows
@@ -44,9 +45,10 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     texts = docs.select(*key_columns(), "text")
     with ScratchTables(docs.sparkSession) as scratch:
         tied = tied_suffixes(texts, sampling, scratch)
-        bulk = tied.settled.select(*KEY, "start", (F.col("start") + F.col("length")).alias("stop"))
-        flanks = scratch.write(_flanks(texts, _undecided(tied), sampling))
-        runs = materialize(_merge(bulk.unionByName(_equal_windows(flanks, sampling, scratch))))
+        read = scratch.write(_read_off(texts, tied, sampling))
+        bulk = read.where(F.col("rank").isNull()).select(*KEY, "start", "stop")
+        ends = _equal_windows(read.where(F.col("rank").isNotNull()), sampling, scratch)
+        runs = materialize(_merge(bulk.union(ends)))
     no_runs = F.array().cast(runs.frame.schema["repeats"].dataType)
     return with_findings(docs, runs.hinted, repeats=no_runs)
 
@@ -91,137 +93,135 @@ def _others(docs: DataFrame) -> list[str]:
     return [name for name in docs.columns if name != "text"]
 
 
-def _undecided(tied: TiedSuffixes) -> DataFrame:
-    """The tied seeds whose windows must be compared.
+def _read_off(texts: DataFrame, tied: TiedSuffixes, sampling: Sampling) -> DataFrame:
+    """Bring the ties back to their texts.
 
-    A window belongs to the first sample in it. If a sample and the one before are both settled,
-    they cover all its windows, and their ranks spell these out. Of all samples with the same two
-    ranks, one is still needed as a partner for windows elsewhere.
+    Rows without a ``rank`` are runs known to repeat. Every other row is a tied seed: where its
+    first window starts, by how many bytes that ``lead``s the seed, the ``flanks`` that its windows
+    have around the seed, and whether the known runs have ``covered`` all these windows already.
     """
-    settled = tied.settled.select(*KEY, "start", "level", F.col("rank").alias("prefix"))
-    facts = ("gap", "rank", "level", "prefix")
-    samples = (
-        tied.seeds.unionByName(settled, allowMissingColumns=True)
-        .repartition(*KEY)
-        .groupBy(*KEY, "start")
-        .agg(*(F.max(name).alias(name) for name in facts), F.count("gap").alias("copies"))
+    ties = tied.seeds.unionByName(tied.settled, allowMissingColumns=True).repartition(*KEY)
+    listed = ties.groupBy(*KEY).agg(
+        F.collect_list(F.struct("start", "rank", "length")).alias("ties")
     )
-    in_text_order = Window.partitionBy(*KEY).orderBy("start")
-    samples = samples.withColumns(
-        {f"{name}_before": F.lag(name).over(in_text_order) for name in ("start", "level", "prefix")}
-    )
-    covered = (
-        F.col("prefix").isNotNull()
-        & F.col("prefix_before").isNotNull()
-        & (F.col("start") - F.col("start_before") == F.col("gap"))
-    )
-    sample = F.struct(*KEY, "start", "gap", "rank", "copies")
-    partners = (
-        samples.where(covered)
-        .groupBy("prefix", "level", "prefix_before", "level_before", "gap")
-        .agg(F.min(sample).alias("sample"))
-    )
-    # Equal rows were merged above; a second copy is enough for their windows to find each other.
-    twice_at_most = F.array_repeat(sample, F.least("copies", F.lit(2)).cast("int"))
-    uncovered = samples.where(~covered).select(F.inline(twice_at_most))
-    return uncovered.unionByName(partners.select("sample.*")).drop("copies")
-
-
-def _flanks(texts: DataFrame, samples: DataFrame, sampling: Sampling) -> DataFrame:
-    """For each sample a name for the ``core`` that all its windows share, and the bytes around."""
-    listed = samples.groupBy(*KEY).agg(
-        F.collect_list(F.struct("start", "gap", "rank")).alias("samples")
-    )
-    schema = f"{KEY_SCHEMA}, first_window int, lead int, core bigint, flanks binary"
-    return map_texts(texts.join(listed, list(KEY)), partial(_cut_flanks, sampling=sampling), schema)
+    schema = f"{KEY_SCHEMA}, start int, stop int, rank bigint, lead int, covered boolean"
+    joined = texts.join(listed, list(KEY))
+    return map_texts(joined, partial(_cut_flanks, sampling=sampling), f"{schema}, flanks binary")
 
 
 def _cut_flanks(batch: pa.RecordBatch, sampling: Sampling) -> Columns:
     data, offsets = utf8_bytes(batch["text"])
-    owners = np.repeat(np.arange(len(batch)), lengths(batch["samples"]))
-    starts, gaps, ranks = (
-        field.to_numpy().astype(np.int64) for field in pc.list_flatten(batch["samples"]).flatten()
-    )
-    first = starts - gaps + 1
-    last = np.minimum(starts, np.diff(offsets)[owners] - sampling.threshold)
-    has_windows = first <= last
-    owners, starts, ranks, first, last = (
-        values[has_windows] for values in (owners, starts, ranks, first, last)
+    samples = find_samples(data, offsets, sampling)
+    first_windows = samples.positions - samples.gaps + 1
+    starts, ranks, settled = pc.list_flatten(batch["ties"]).flatten()
+    owners = np.repeat(np.arange(len(batch)), lengths(batch["ties"]))
+    at, settled = offsets[owners] + starts.to_numpy(), settled.fill_null(0).to_numpy()
+    is_seed = settled == 0
+    known = _joined_spans(
+        np.append(at[~is_seed], first_windows[samples.echoes]),
+        np.append((at + settled)[~is_seed], samples.positions[samples.echoes] + sampling.threshold),
+        offsets,
     )
 
-    core_bytes = sampling.threshold - sampling.reach + 1
-    at, lead = offsets[owners] + starts, starts - first
-    cores = scramble(ranks.view(np.uint64))
-    cores += hash_spans(data, at + sampling.seed_bytes, at + core_bytes)
-    sizes = last - first + sampling.reach - 1
-    places = positions_in_runs(sizes) - np.repeat(lead, sizes)
-    flanks = data[np.repeat(at, sizes) + places + core_bytes * (places >= 0)]
-    bounds = np.append(0, np.cumsum(sizes))
+    first = first_windows[np.searchsorted(samples.positions, at)]
+    stop = np.minimum(at + sampling.threshold, offsets[owners + 1])
+    has_windows = is_seed & (stop - first >= sampling.threshold)
+    owners, at, first, stop = (values[has_windows] for values in (owners, at, first, stop))
+    reached = np.append(0, known.stops)[np.searchsorted(known.starts, first, "right")]
+
+    sizes = stop - first - sampling.seed_bytes
+    places = positions_in_runs(sizes) + np.repeat(first, sizes)
+    flanks = data[places + sampling.seed_bytes * (places >= np.repeat(at, sizes))]
+    buffers = [None, pa.py_buffer(np.append(0, np.cumsum(sizes))), pa.py_buffer(flanks)]
+    of_seeds = {
+        "rank": ranks.filter(has_windows),
+        "lead": pa.array(at - first),
+        "covered": pa.array(reached >= stop),
+        "flanks": pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers),
+    }
+    owners = np.append(owners, known.owners)
     return {
         **carried(batch, KEY, owners),
-        "first_window": first,
-        "lead": lead,
-        "core": cores.view(np.int64),
-        "flanks": pa.Array.from_buffers(
-            pa.large_binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(flanks)]
-        ),
+        "start": np.append(first, known.starts) - offsets[owners],
+        "stop": np.append(stop, known.stops) - offsets[owners],
+        **{
+            name: pa.concat_arrays([values, pa.nulls(len(known.owners), values.type)])
+            for name, values in of_seeds.items()
+        },
     }
 
 
-def _equal_windows(flanks: DataFrame, sampling: Sampling, scratch: ScratchTables) -> DataFrame:
-    """The spans of the windows that equal another.
+def _joined_spans(starts: np.ndarray, stops: np.ndarray, offsets: np.ndarray) -> Spans:
+    """The unions of overlapping spans. Spans that only touch may lie in different texts."""
+    order = np.argsort(starts)
+    starts, reached = starts[order], np.maximum.accumulate(stops[order])
+    opens = starts >= np.append(0, reached)[:-1]
+    owners = np.searchsorted(offsets, starts[opens], "right") - 1
+    return Spans(starts[opens], reached[np.roll(opens, -1)], owners)
+
 
-    The samples are sorted by core and compared in blocks, so a frequent core spreads over many
-    tasks. A core at a block's border sends on one fingerprint for each of its distinct windows.
+def _equal_windows(seeds: DataFrame, sampling: Sampling, scratch: ScratchTables) -> DataFrame:
+    """The spans of the windows that are not yet covered and equal another.
+
+    The seeds are sorted by rank and compared in blocks, so a frequent one spreads over many tasks.
+    A rank at a block's border sends on one fingerprint for each of its distinct windows.
     """
-    block_rows = max(1, task_rows(flanks.sparkSession) // _ROWS_PER_SUFFIX)
+    block_rows = max(1, task_rows(seeds.sparkSession) // _ROWS_PER_SUFFIX)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), block_rows):
-                yield _compare_block(batch.slice(first, block_rows), sampling)
+                yield _compare_block(_without_surplus(batch.slice(first, block_rows)), sampling)
 
-    ranges = flanks.repartitionByRange("core", *KEY, "first_window").sortWithinPartitions("core")
-    schema = f"{KEY_SCHEMA}, core bigint, start int, stop int, fingerprint bigint"
+    ranges = seeds.drop("stop").repartitionByRange("rank", *KEY).sortWithinPartitions("rank")
+    schema = f"{KEY_SCHEMA}, rank bigint, start int, stop int, fingerprint bigint"
     spans = scratch.write(ranges.mapInArrow(compare, schema))
     at_border = F.col("fingerprint").isNotNull()
-    blocks = F.count("*").over(Window.partitionBy("fingerprint", "core"))
+    blocks = F.count("*").over(Window.partitionBy("fingerprint", "rank"))
     across = spans.where(at_border).withColumn("blocks", blocks).where(F.col("blocks") > 1)
     return spans.where(~at_border).union(across.drop("blocks")).select(*KEY, "start", "stop")
 
 
+def _without_surplus(block: pa.RecordBatch) -> pa.RecordBatch:
+    """Covered seeds matter only as partners for the others, so one of each kind is enough."""
+    kinds = {name: block[name] for name in ("rank", "lead", "covered")}
+    seeds = pd.DataFrame({**kinds, "flanks": block["flanks"].dictionary_encode().indices})
+    return block.filter(~(seeds.duplicated() & seeds["covered"]).to_numpy())
+
+
 def _compare_block(block: pa.RecordBatch, sampling: Sampling) -> pa.RecordBatch:
     data, offsets = utf8_bytes(block["flanks"])
-    width = sampling.reach - 1
+    width = sampling.threshold - sampling.seed_bytes
     counts = np.diff(offsets) - width + 1
     rows, shifts = np.repeat(np.arange(len(block)), counts), positions_in_runs(counts)
-    cores = block["core"].to_numpy()[rows]
+    ranks = block["rank"].to_numpy()[rows]
 
-    windows = np.empty(len(rows), [("core", "i8"), ("lead", "i4"), ("flanks", "u1", (width,))])
-    windows["core"], windows["lead"] = cores, block["lead"].to_numpy()[rows] - shifts
+    windows = np.empty(len(rows), [("rank", "i8"), ("lead", "i4"), ("flanks", "u1", (width,))])
+    windows["rank"], windows["lead"] = ranks, block["lead"].to_numpy()[rows] - shifts
     windows["flanks"] = sliding_window_view(data, width)[offsets[rows] + shifts]
     spelt, size = windows.view(np.uint8), windows.itemsize
     strings = pa.Array.from_buffers(pa.binary(size), len(rows), [None, pa.py_buffer(spelt)])
     codes = strings.dictionary_encode().indices.to_numpy()
 
-    repeated = np.bincount(codes)[codes] > 1
+    uncovered = ~block["covered"].to_numpy(zero_copy_only=False)[rows]
+    repeated = (np.bincount(codes)[codes] > 1) & uncovered
     firsts = np.flatnonzero(run_starts(rows, repeated))
     run_windows = np.diff(firsts, append=len(rows))[repeated[firsts]]
     is_new = run_starts(np.maximum.accumulate(codes))
-    open_windows = np.flatnonzero(is_new & ((cores == cores[0]) | (cores == cores[-1])))
-    fingerprints = hash_spans(spelt, open_windows * size, (open_windows + 1) * size)
+    open_windows = np.flatnonzero(is_new & ((ranks == ranks[0]) | (ranks == ranks[-1])))
+    fingerprints = hash_fixed_spans(spelt, open_windows * size, size).view(np.int64)
 
     chosen = np.append(firsts[repeated[firsts]], open_windows)
-    starts = block["first_window"].to_numpy()[rows[chosen]] + shifts[chosen]
+    starts = block["start"].to_numpy()[rows[chosen]] + shifts[chosen]
     stops = starts + sampling.threshold
     stops[: len(run_windows)] += run_windows - 1
     return pa.record_batch(
         {
-            **carried(block, (*KEY, "core"), rows[chosen]),
+            **carried(block, (*KEY, "rank"), rows[chosen]),
             "start": starts.astype(np.int32),
             "stop": stops.astype(np.int32),
             "fingerprint": pa.concat_arrays(
-                [pa.nulls(len(run_windows), pa.int64()), pa.array(fingerprints.view(np.int64))]
+                [pa.nulls(len(run_windows), pa.int64()), pa.array(fingerprints)]
             ),
         }
     )
@@ -231,7 +231,7 @@ def _merge(spans: DataFrame) -> DataFrame:
     """One row per document with its overlapping and touching spans joined into ``repeats``."""
     in_order = Window.partitionBy(*KEY).orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.withColumn("opens", (F.col("start") > F.coalesce(reached, F.lit(-1))))
+    marked = spans.withColumn("opens", F.col("start") > F.coalesce(reached, F.lit(-1)))
     runs = (
         marked.withColumn("run", F.max(F.when(F.col("opens"), F.col("start"))).over(in_order))
         .groupBy(*KEY, F.col("run").alias("start"))

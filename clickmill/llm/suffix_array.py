@@ -20,17 +20,23 @@ from itertools import count
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.llm.corpus import KEY, KEY_SCHEMA
-from clickmill.llm.hashing import ODD, eight_bytes_at, hash_spans, run_starts
+from clickmill.llm.hashing import (
+    ODD,
+    eight_bytes_at,
+    hash_fixed_spans,
+    hash_spans,
+    run_starts,
+    scramble,
+)
 from clickmill.llm.texts import Columns, carried, map_texts, utf8_bytes
 from clickmill.operators.arrays import in_blocks
-from clickmill.operators.lookup import lookup
-from clickmill.operators.sizing import materialize
 from clickmill.session import task_rows
 from clickmill.storage.scratch import ScratchTables
 
@@ -46,13 +52,13 @@ class Sampling:
     threshold: int
 
     def __post_init__(self) -> None:
-        if self.reach < 1:
-            raise ValueError("repeats must be at least 10 bytes long")
+        if self.reach < 2:
+            raise ValueError("repeats must be at least 11 bytes long")
 
     @property
     def reach(self) -> int:
-        """The largest distance between samples. Twice this and a gram must fit the threshold."""
-        return (self.threshold - _GRAM_BYTES + 1) * 3 // 8
+        """The largest distance between samples. Twice this and a gram just fit the threshold."""
+        return (self.threshold - _GRAM_BYTES + 1) // 2
 
     @property
     def seed_bytes(self) -> int:
@@ -63,36 +69,33 @@ class Sampling:
 class TiedSuffixes(NamedTuple):
     """The sampled suffixes that share a prefix with another, by ``KEY`` and ``start``.
 
-    ``seeds`` are tied on their seed and have its ``rank`` and the ``gap`` to the sample before.
-    ``settled`` are still tied on ``length`` bytes, at least the threshold; their prefixes are
-    equal if their ``level`` and ``rank`` are.
+    ``seeds`` are all whose seed is not known to be unique, with its ``rank``. ``settled`` are
+    certain to be tied on ``length`` bytes, at least the threshold.
     """
 
     seeds: DataFrame
     settled: DataFrame
 
 
-def tied_suffixes(texts: DataFrame, sampling: Sampling, scratch: ScratchTables) -> TiedSuffixes:
-    """Sort the sampled suffixes of the rows of ``KEY`` and ``text`` up to the threshold."""
-    schema = f"{KEY_SCHEMA}, start int, gap int, seed bigint"
-    sampled = map_texts(texts, partial(_sample, sampling=sampling), schema)
-    seeds = _rerank(sampled, ["seed"], scratch)
+class Samples(NamedTuple):
+    """Sampled positions of concatenated texts, their texts, and the distance to the one before.
 
-    tied = seeds.select(*KEY, "start", F.lit(sampling.seed_bytes).alias("length"), "rank")
-    is_settled = F.col("length") >= sampling.threshold
-    settled = []
-    for level in count():
-        pairs = _pair_ranks(tied, 1 << level, sampling.threshold)
-        tied = _rerank(pairs, ["head", "tail", "distance"], scratch)
-        settled.append(tied.where(is_settled).withColumn("level", F.lit(level)))
-        if tied.where(~is_settled).isEmpty():
-            return TiedSuffixes(seeds, reduce(DataFrame.unionByName, settled))
+    A string of the threshold's length belongs to the first sample in it. A sample is an *echo* if
+    two earlier samples of its text own the very same strings. In a periodic text nearly all are,
+    and as they are known to repeat, they need not be sorted.
+    """
 
+    positions: np.ndarray
+    owners: np.ndarray
+    gaps: np.ndarray
+    echoes: np.ndarray
 
-def _sample(batch: pa.RecordBatch, sampling: Sampling) -> Columns:
+
+def find_samples(data: np.ndarray, offsets: np.ndarray, sampling: Sampling) -> Samples:
     """The positions at which the smallest gram of the seed is its first or its last."""
-    data, offsets = utf8_bytes(batch["text"])
-    grams = (eight_bytes_at(data) * ODD >> np.uint64(32)).astype(np.uint32)
+    grams = eight_bytes_at(data).copy()
+    grams *= ODD
+    grams = grams.view("<u4")[1::2].copy()
     reach = sampling.reach
     smallest, covered = grams, 0
     while covered < reach:
@@ -104,12 +107,44 @@ def _sample(batch: pa.RecordBatch, sampling: Sampling) -> Columns:
     fits = positions + sampling.seed_bytes <= offsets[owners + 1]
     fits &= np.diff(offsets)[owners] >= sampling.threshold
     positions, owners = positions[fits], owners[fits]
-    starts = positions - offsets[owners]
+    gaps = np.minimum(np.diff(positions, prepend=-1), positions - offsets[owners] + 1)
+
+    stops = positions + sampling.threshold
+    alike = pd.Index(owners << 32 | grams[positions] ^ gaps).duplicated(keep=False)
+    alike = np.flatnonzero(alike & (stops <= offsets[owners + 1]))
+    owned = hash_spans(data, (positions - gaps + 1)[alike], stops[alike])
+    owned = pd.Index(owned + owners[alike].view(np.uint64))
+    again = owned.duplicated()
+    echoes = np.zeros(len(positions), bool)
+    echoes[alike[again][owned[again].duplicated()]] = True
+    return Samples(positions, owners, gaps, echoes)
+
+
+def tied_suffixes(texts: DataFrame, sampling: Sampling, scratch: ScratchTables) -> TiedSuffixes:
+    """Sort the sampled suffixes of the rows of ``KEY`` and ``text`` up to the threshold."""
+    schema = f"{KEY_SCHEMA}, start int, seed bigint"
+    sampled = map_texts(texts, partial(_seeds, sampling=sampling), schema)
+    seeds = scratch.write(_rerank(sampled, ["seed"]))
+
+    tied = seeds.withColumn("length", F.lit(sampling.seed_bytes))
+    is_long = F.col("length") >= sampling.threshold
+    settled = []
+    for level in count():
+        pairs = _pair_ranks(tied, 1 << level, sampling.threshold)
+        tied = scratch.write(_rerank(pairs, ["head", "tail", "distance"]))
+        settled.append(tied.where(is_long & F.col("certain")).select(*KEY, "start", "length"))
+        if tied.where(~is_long & F.col("certain")).isEmpty():
+            return TiedSuffixes(seeds.drop("certain"), reduce(DataFrame.union, settled))
+
+
+def _seeds(batch: pa.RecordBatch, sampling: Sampling) -> Columns:
+    data, offsets = utf8_bytes(batch["text"])
+    samples = find_samples(data, offsets, sampling)
+    positions, owners = samples.positions[~samples.echoes], samples.owners[~samples.echoes]
     return {
         **carried(batch, KEY, owners),
-        "start": starts,
-        "gap": np.minimum(np.diff(positions, prepend=-1), starts + 1),
-        "seed": hash_spans(data, positions, positions + sampling.seed_bytes).view(np.int64),
+        "start": positions - offsets[owners],
+        "seed": hash_fixed_spans(data, positions, sampling.seed_bytes).view(np.int64),
     }
 
 
@@ -119,64 +154,48 @@ def _pair_ranks(tied: DataFrame, offset: int, threshold: int) -> DataFrame:
     Where no tied prefix continues it without a hole, the suffix cannot be extended and leaves.
     """
     in_text_order = Window.partitionBy(*KEY).orderBy("start")
-    later = {name: F.lead(name, offset).over(in_text_order) for name in ("start", "length", "rank")}
-    pairs = tied.select(
+    later = F.lead(F.struct("start", "length", "rank"), offset).over(in_text_order)
+    distance, length = F.col("later.start") - F.col("start"), F.col("length")
+    pairs = tied.withColumn("later", later).where((length < threshold) & (distance <= length))
+    return pairs.select(
         *KEY,
         "start",
-        F.col("length").alias("head_length"),
         F.col("rank").alias("head"),
-        later["rank"].alias("tail"),
-        (later["start"] - F.col("start")).alias("distance"),
-        (later["start"] - F.col("start") + later["length"]).alias("length"),
-    )
-    head_length = F.col("head_length")
-    return pairs.where((head_length < threshold) & (F.col("distance") <= head_length)).drop(
-        "head_length"
+        F.col("later.rank").alias("tail"),
+        distance.alias("distance"),
+        (distance + F.col("later.length")).alias("length"),
     )
 
 
-def _rerank(suffixes: DataFrame, order: Sequence[str], scratch: ScratchTables) -> DataFrame:
+def _rerank(suffixes: DataFrame, order: Sequence[str]) -> DataFrame:
     """The suffixes that tie in ``order``, with the place of their tie's first row as ``rank``.
 
-    The position takes part in choosing the ranges, so a tie of any size spreads over many tasks.
-    Only the first and last tie of a block can go on in another, and these are mended afterwards.
+    The document takes part in choosing the ranges, so a tie of any size spreads over many tasks.
+    The first and last tie of a block may thus go on in another. They are ranked by a hash of what
+    they tie on, on which all blocks agree; a suffix that is alone there is not ``certain``.
     """
     block_rows = max(1, task_rows(suffixes.sparkSession) // _BLOCKS_PER_TASK)
-    ranges = suffixes.repartitionByRange(*order, *KEY, "start").sortWithinPartitions(*order)
-    others = suffixes.drop(*order).columns
-    schema = suffixes.drop(*order).schema.add("rank", "long")
-    schema = schema.add("border", suffixes.select(*order).schema)
-    rank_blocks = partial(_rank_blocks, order=list(order), block_rows=block_rows)
-    ranked = scratch.write(ranges.mapInArrow(rank_blocks, schema))
-
-    whole_tie = Window.partitionBy("border")
-    parts = ranked.where(F.col("border").isNotNull()).groupBy("border", "rank").count()
-    mends = parts.select(
-        "rank",
-        F.min("rank").over(whole_tie).alias("first_rank"),
-        F.sum("count").over(whole_tie).alias("members"),
-    )
-    mended = lookup(ranked.drop("border"), {"rank": materialize(mends)}, "left")
-    return mended.where(~F.col("members").eqNullSafe(1)).select(
-        *others, F.coalesce("first_rank", "rank").alias("rank")
-    )
+    ranges = suffixes.repartitionByRange(*order, *KEY).sortWithinPartitions(*order)
+    schema = f"{suffixes.drop(*order).schema.toDDL()}, rank bigint, certain boolean"
+    return ranges.mapInArrow(partial(_rank_blocks, order=order, block_rows=block_rows), schema)
 
 
 def _rank_blocks(
-    batches: Iterator[pa.RecordBatch], order: list[str], block_rows: int
+    batches: Iterator[pa.RecordBatch], order: Sequence[str], block_rows: int
 ) -> Iterator[pa.RecordBatch]:
     place = TaskContext.get().partitionId() * _ROWS_PER_PARTITION
     for block in in_blocks(batches, block_rows):
         keys = [block[name].to_numpy() for name in order]
         firsts = np.flatnonzero(run_starts(*keys))
         sizes = np.diff(firsts, append=len(block))
-        ranks = np.repeat(firsts, sizes)
-        inner = (ranks != 0) & (ranks != firsts[-1])
-        stays = np.repeat(sizes > 1, sizes) | ~inner
-        border = pa.StructArray.from_arrays(
-            [key[stays] for key in keys], order, mask=pa.array(inner[stays])
-        )
-        kept = block.drop_columns(order).filter(stays).combine_chunks()
-        kept = kept.append_column("rank", pa.array(place + ranks[stays]))
-        yield from kept.append_column("border", border).to_batches()
+        ranks, stays, borders = place + firsts, sizes > 1, [0, -1]
+        hashes = np.zeros(2, np.uint64)
+        for key in keys:
+            hashes = scramble(hashes * ODD + key[borders].astype(np.uint64) + ODD)
+        ranks[borders], stays[borders] = hashes.view(np.int64), True
+
+        kept = block.drop_columns(order).filter(np.repeat(stays, sizes))
+        for name, values in (("rank", ranks), ("certain", sizes > 1)):
+            kept = kept.append_column(name, pa.array(np.repeat(values[stays], sizes[stays])))
+        yield from kept.combine_chunks().to_batches()
         place += len(block)
