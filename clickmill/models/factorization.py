@@ -1,46 +1,33 @@
 """Matrix factorisation by alternating least squares (ALS).
 
-Ratings are rows of ``user_id``, ``item_id`` and ``rating``. MLlib's trainer is used wherever it
-can be. It needs 32-bit ids, holds all ratings of a user or item in one task, works with a limited
-number of blocks and always starts at random. Beyond that the same objective is minimised with
-aggregations, which have no such limits.
+Ratings are rows of ``user_id``, ``item_id`` and ``rating``. An item's first vector is a hash of the
+seed and its id, and every later step is exact. So one seed gives one model, up to rounding, at any
+size of the data and on any cluster. MLlib's trainer cannot offer that: its start follows its
+blocks, it needs 32-bit ids, and it holds all ratings of a user or item in one task.
 """
 
-import logging
-import math
 from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.recommendation import ALSModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions import metrics
 from clickmill.functions.splits import DEFAULT_SEED
 from clickmill.functions.vectors import dot
-from clickmill.operators.least_squares import gram_matrix, solve_per_key
-from clickmill.operators.lookup import RepeatedLookup, lookup
+from clickmill.operators.block_regression import PlacedObservations, Ridge, Vectors
+from clickmill.operators.lookup import lookup
 from clickmill.operators.search import top_scores
 from clickmill.operators.sizing import Sized, materialize
-from clickmill.session import concurrently, task_rows
-from clickmill.sources.tables import SCHEMAS, empty_table
-from clickmill.storage.workspace import checkpoint, shared_folder
+from clickmill.session import concurrently
+from clickmill.sources.tables import empty_table
 
 RANK = 10
 LIST_LENGTH = 10
 
-_MLLIB_ID_RANGE = (-(2**31), 2**31 - 1)
-
-# A block with fewer ratings than this costs more in scheduling than it gains in parallel work.
-_SMALLEST_BLOCK = 20_000
-
-# Every task of MLlib's trainer keeps a buffer for each pair of a user block and an item block.
-_MOST_BLOCKS = 512
-
-_log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class AlsSettings:
@@ -108,129 +95,99 @@ def mllib_factors(model: ALSModel) -> tuple[DataFrame, DataFrame]:
     )
 
 
-class Factoriser:
-    """Ratings that are sized once and can then be factorised under any number of settings.
+@dataclass(frozen=True)
+class Anchors:
+    """The ``features`` by ``user_id`` and ``item_id`` from which training goes on.
 
-    The ratings are read several times and should be stored.
+    Moving such a vector by a distance d costs ``inertia`` times d squared times the sum of its
+    squared ratings. So no number or size of ratings moves it further than 1 / sqrt(inertia).
     """
 
-    def __init__(self, ratings: DataFrame):
-        spark = ratings.sparkSession
-        ids = ratings.select(F.posexplode(F.array("user_id", "item_id")).alias("side", "id"))
-        entries, heaviest, ids_fit = (
-            ids.groupBy("side", "id")
-            .count()
-            .agg(F.sum("count"), F.max("count"), F.every(F.col("id").between(*_MLLIB_ID_RANGE)))
-            .first()
-        )
-        self._ratings = ratings
-        self._count = (entries or 0) // 2
-        self._blocks = _block_count(spark, 2 * self._count)
-        self._suits_mllib = (
-            ids_fit and heaviest <= task_rows(spark) and self._blocks <= _MOST_BLOCKS
-        )
-
-    def fit(self, settings: AlsSettings, earlier_items: DataFrame | None = None) -> FactorModel:
-        """Items with ``features`` in ``earlier_items`` start from these instead of at random."""
-        spark = self._ratings.sparkSession
-        if self._count == 0:
-            schemas = SCHEMAS["user_factors"], SCHEMAS["goods_factors"]
-            users, items = (Sized(empty_table(spark, schema), 0, 0) for schema in schemas)
-            return FactorModel(users, items, settings.rank)
-        if self._suits_mllib and earlier_items is None:
-            _log.info("factorising %d ratings with MLlib in %d blocks", self._count, self._blocks)
-            factors = _fit_with_mllib(self._ratings, settings, self._blocks)
-        else:
-            _log.info("factorising %d ratings with aggregations", self._count)
-            factors = _fit_with_aggregations(self._ratings, settings, earlier_items)
-        users, items = concurrently(spark, *(partial(materialize, table) for table in factors))
-        return FactorModel(users, items, settings.rank)
+    users: DataFrame
+    items: DataFrame
+    inertia: float
 
 
 def fit_factors(
-    ratings: DataFrame, settings: AlsSettings, earlier_items: DataFrame | None = None
+    ratings: DataFrame, settings: AlsSettings, anchors: Anchors | None = None
 ) -> FactorModel:
-    """Factorise stored ratings once; see ``Factoriser``."""
-    return Factoriser(ratings).fit(settings, earlier_items)
-
-
-def _block_count(spark: SparkSession, rows: int) -> int:
-    """Enough blocks to keep the cores busy, and more if a block would not fit a task otherwise."""
-    cores = min(spark.sparkContext.defaultParallelism, _MOST_BLOCKS)
-    return max(min(cores, math.ceil(rows / _SMALLEST_BLOCK)), math.ceil(rows / task_rows(spark)))
-
-
-def _fit_with_mllib(
-    ratings: DataFrame, settings: AlsSettings, blocks: int
-) -> tuple[DataFrame, DataFrame]:
-    # With a checkpoint folder set, MLlib cuts its lineage every ten iterations.
-    shared_folder(ratings.sparkSession)
-    trainer = ALS(
-        userCol="user_id",
-        itemCol="item_id",
-        rank=settings.rank,
-        maxIter=settings.iterations,
-        regParam=settings.regularisation,
-        implicitPrefs=settings.implicit,
-        seed=settings.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-    )
-    return mllib_factors(trainer.fit(ratings))
-
+    """Factorise the ratings; every user and item with a rating gets a vector."""
 
-def _fit_with_aggregations(
-    ratings: DataFrame, settings: AlsSettings, earlier_items: DataFrame | None
-) -> tuple[DataFrame, DataFrame]:
     def start(items: DataFrame) -> DataFrame:
         draws = (
-            F.pmod(F.xxhash64(F.lit(settings.seed), F.lit(component), "item_id"), 1024) / 1024
+            F.pmod(F.xxhash64(F.lit(settings.seed), F.lit(component), "item_id"), 1024) + 1
             for component in range(1, settings.rank + 1)
         )
-        features = F.array(*draws)
-        if earlier_items is not None:
-            items = items.join(earlier_items, "item_id", "left")
+        features = F.array(*(draw / 1024 for draw in draws))
+        if anchors is not None:
+            items = items.join(anchors.items, "item_id", "left")
             features = F.coalesce("features", features)
         return items.withColumn("features", features)
 
-    ((users, items),) = deque(alternate(ratings, settings, start), maxlen=1)
-    features = F.col("features").cast("array<float>")
-    return (
-        users.frame.select(F.col("user_id").cast("bigint"), features),
-        items.frame.select(F.col("item_id").cast("bigint"), features),
-    )
+    def stored(vectors: Vectors, key: str) -> Sized:
+        features = F.col("features").cast("array<float>")
+        return materialize(vectors.frame.select(F.col("key").alias(key), features))
+
+    ((users, items),) = deque(alternate(ratings, settings, start, anchors), maxlen=1)
+    steps = partial(stored, users, "user_id"), partial(stored, items, "item_id")
+    return FactorModel(*concurrently(ratings.sparkSession, *steps), settings.rank)
 
 
 def alternate(
-    ratings: DataFrame, settings: AlsSettings, start: Callable[[DataFrame], DataFrame]
-) -> Iterator[tuple[Sized, Sized]]:
-    """Yield the users' and the items' results of ``solve_per_key`` after each iteration.
+    ratings: DataFrame,
+    settings: AlsSettings,
+    start: Callable[[DataFrame], DataFrame],
+    anchors: Anchors | None = None,
+) -> Iterator[tuple[Vectors, Vectors]]:
+    """Yield the users' and the items' ``key``, ``features`` and ``explained`` after each iteration.
 
     ``start`` adds the initial ``features`` to a table of ``item_id``. Nothing here is random, and
     all arithmetic is in doubles.
     """
-    rating = F.col("rating").cast("double")
+    spark, rating = ratings.sparkSession, F.col("rating").cast("double")
     weight, target = (rating, 1 + rating) if settings.implicit else (F.lit(1.0), rating)
-    # In ranges of the pair, most users lie in one partition while a huge one is cut into many.
-    pairs = checkpoint(
-        ratings.groupBy("user_id", "item_id")
-        .agg(
+    ids = (F.col(key).cast("bigint").alias(key) for key in ("user_id", "item_id"))
+    pairs = materialize(
+        ratings.groupBy(*ids).agg(
             F.count("*").alias("observations"),
             F.sum(weight).alias("weight"),
             F.sum(target).alias("target"),
         )
-        .repartitionByRange("user_id", "item_id")
     )
-
-    def solve(key: str, rated: RepeatedLookup, others: Sized) -> Sized:
-        unrated = gram_matrix(others.frame, settings.rank) if settings.implicit else 0.0
-        return materialize(
-            solve_per_key(rated.join(others), key, settings.rank, settings.regularisation, unrated)
-        )
-
-    items = materialize(start(pairs.select("item_id").distinct()))
-    with RepeatedLookup(pairs, "user_id") as by_user, RepeatedLookup(pairs, "item_id") as by_item:
+    if pairs.rows == 0:
+        none = empty_table(spark, "key bigint, features array<double>, explained double")
+        yield from [(Vectors(spark, none),) * 2] * settings.iterations
+        return
+
+    def place(key: str, other: str, saved: DataFrame | None) -> PlacedObservations:
+        rows = pairs.frame.withColumnsRenamed({key: "key", other: "other"})
+        if saved is not None:
+            rows = _with_anchor_rows(rows, saved.withColumnRenamed(key, "key"), anchors.inertia)
+        return PlacedObservations(rows)
+
+    def solve(side: PlacedObservations, others: Vectors) -> Vectors:
+        unrated = others.gram_matrix(settings.rank) if settings.implicit else 0.0
+        return side.solve(Ridge(settings.rank, settings.regularisation, unrated), others)
+
+    by_user, by_item = concurrently(
+        spark,
+        partial(place, "user_id", "item_id", anchors and anchors.users),
+        partial(place, "item_id", "user_id", anchors and anchors.items),
+    )
+    first = start(by_item.keys.toDF("item_id")).select(F.col("item_id").alias("key"), "features")
+    items = by_item.keep(first, settings.rank)
+    with by_user, by_item:
         for _ in range(settings.iterations):
-            users = solve("user_id", by_item, items.select("item_id", "features"))
-            items = solve("item_id", by_user, users.select("user_id", "features"))
+            users = solve(by_user, items)
+            items = solve(by_item, users)
             yield users, items
+
+
+def _with_anchor_rows(rows: DataFrame, saved: DataFrame, inertia: float) -> DataFrame:
+    """Give each key with a saved vector one more row, which has no weight but brings that vector."""
+    keys = rows.groupBy("key").agg(
+        F.min("other").alias("other"),
+        F.sum(float(inertia) * F.pow("target", 2) / F.col("observations")).alias("pull"),
+    )
+    anchored = keys.join(saved.select("key", F.col("features").alias("anchor")), "key")
+    return rows.unionByName(anchored, allowMissingColumns=True).fillna(0)

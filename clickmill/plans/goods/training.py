@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.splits import TEST, TRAIN, on_side, random_side
-from clickmill.models.factorization import LIST_LENGTH, AlsSettings, FactorModel, fit_factors
+from clickmill.models.factorization import (
+    LIST_LENGTH,
+    AlsSettings,
+    Anchors,
+    FactorModel,
+    fit_factors,
+)
 from clickmill.models.recommender import Recommender
 from clickmill.operators.sizing import measure
 from clickmill.plans.goods.clicks import PAIR, all_clicks, audit_pairs, count_pairs, usable_clicks
@@ -71,10 +77,18 @@ def retrain_recommender(
 
 
 def refresh_recommender(
-    spark: SparkSession, source: str, model_folder: str, target: str, iterations: int = 3
+    spark: SparkSession,
+    source: str,
+    model_folder: str,
+    target: str,
+    iterations: int = 3,
+    inertia: float = 5.0,
 ) -> Retraining:
     """Go on training a saved recommender on new clicks for a few iterations, keeping its ids.
 
+    The clicks behind the saved model are gone, so its vectors stand in for them: the higher the
+    ``inertia``, the less they move. New goods are tied to the mean of the saved ones in the same
+    way, or a few clicks of one busy account would lift them into everybody's list.
     New codes get ids and factors, and users and goods without a click keep the factors they had.
     The result becomes a version of ``target``, which may be ``model_folder`` itself.
     """
@@ -87,10 +101,21 @@ def refresh_recommender(
     )
     ratings = IndexedClicks(pairs, users, items).stored_ratings()
     settings = replace(GOODS_ALS, iterations=iterations, rank=saved.rank)
-    refreshed = saved.updated(fit_factors(ratings, settings, saved.item_vectors()))
+    anchors = Anchors(saved.user_vectors(), _goods_to_go_on_from(saved), inertia)
+    refreshed = saved.updated(fit_factors(ratings, settings, anchors))
     return Retraining(refreshed.publish(target), ratings)
 
 
+def _goods_to_go_on_from(saved: Recommender) -> DataFrame:
+    """The saved vector of every item with a code, or else their mean; none if none was saved."""
+    vectors = saved.item_vectors()
+    mean = vectors.agg(*(F.avg(F.col("features")[at]) for at in range(saved.rank))).first()
+    if None in mean:
+        return vectors
+    features = F.coalesce("features", F.lit(list(mean))).alias("features")
+    return saved.saved_goods.join(vectors, "item_id", "left").select("item_id", features)
+
+
 def recommend_from_implicit_feedback(clicks: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
     """Each user's best goods by a model that reads clicks as confidence in an interest."""
     indexed = index_clicks(clicks)

@@ -1,7 +1,7 @@
 """Train, tune and export the movie recommender."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 from itertools import product
@@ -13,14 +13,9 @@ from pyspark.sql import functions as F
 from clickmill.functions.columns import stack_labelled
 from clickmill.functions.metrics import rmse
 from clickmill.functions.splits import TEST, TRAIN, on_side
-from clickmill.models.factorization import (
-    LIST_LENGTH,
-    AlsSettings,
-    Factoriser,
-    alternate,
-    fit_factors,
-)
+from clickmill.models.factorization import LIST_LENGTH, AlsSettings, alternate, fit_factors
 from clickmill.models.selection import trial_table
+from clickmill.operators.block_regression import Vectors
 from clickmill.operators.ranking import gather_lists
 from clickmill.operators.sizing import Sized
 from clickmill.plans.movies.ratings import (
@@ -89,17 +84,22 @@ def recommend_movies(
     ratings = _as_items(with_random_side(well_formed(checked), settings.seed))
     model = fit_factors(ratings.where(on_side(TRAIN)), settings)
 
-    first_users = model.users.frame.orderBy("user_id").limit(preview)
-    first_movies = model.items.frame.orderBy("item_id").limit(preview)
-    searches = {
-        "movies_for_users": partial(model.top_items, limit),
-        "users_for_movies": partial(model.top_users, limit),
-        "movies_for_preview_users": partial(model.top_items, limit, first_users),
-        "users_for_preview_movies": partial(model.top_users, limit, first_movies),
+    def lists(search: Callable[[int], DataFrame], askers: Sized, key: str) -> list[DataFrame]:
+        found = checkpoint(search(limit))
+        first = F.broadcast(askers.frame.select(key).orderBy(key).limit(preview))
+        return [_as_movies(found), _as_movies(found.join(first, key, "left_semi"))]
+
+    test_rmse, of_users, of_movies = concurrently(
+        spark,
+        partial(model.rmse, ratings.where(on_side(TEST))),
+        partial(lists, model.top_items, model.users, "user_id"),
+        partial(lists, model.top_users, model.items, "item_id"),
+    )
+    tables = {
+        "rejected_lines": rejected(checked),
+        **dict(zip(("movies_for_users", "movies_for_preview_users"), of_users)),
+        **dict(zip(("users_for_movies", "users_for_preview_movies"), of_movies)),
     }
-    test_error = partial(model.rmse, ratings.where(on_side(TEST)))
-    test_rmse, *lists = concurrently(spark, test_error, *searches.values())
-    tables = dict(zip(searches, map(_as_movies, lists)), rejected_lines=rejected(checked))
     predictions = _as_movies(model.predict(ratings))
     return MovieRun(test_rmse, predictions, **publish_tables(spark, target, tables))
 
@@ -134,10 +134,10 @@ def search_settings(
     """Fit every combination on the training side and choose the lowest error on the test side."""
     both = stack_labelled("side", {TRAIN: sides.train, TEST: sides.test})
     ratings = checkpoint(_as_items(both).select("side", "user_id", "item_id", "rating"))
-    factoriser = Factoriser(ratings.where(on_side(TRAIN)))
+    train = ratings.where(on_side(TRAIN))
 
     def trial(rank: int, regularisation: float) -> tuple:
-        model = factoriser.fit(replace(MOVIE_ALS, rank=rank, regularisation=regularisation))
+        model = fit_factors(train, replace(MOVIE_ALS, rank=rank, regularisation=regularisation))
         predictions = [F.when(on_side(side), F.col("prediction")) for side in (TRAIN, TEST)]
         errors = (rmse(F.col("rating"), prediction) for prediction in predictions)
         measured = model.predict(ratings).agg(*map(F.count, predictions), *errors).first()
@@ -173,7 +173,7 @@ def train_from_fixed_start(
     )
     states = list(alternate(ratings, replace(MOVIE_ALS, iterations=iterations), _fixed_start))
 
-    def error_of(movies: Sized) -> float | None:
+    def error_of(movies: Vectors) -> float | None:
         (explained,) = movies.frame.agg(F.sum("explained")).first()
         return math.sqrt(max(0.0, squares - explained) / count) if count else None
 

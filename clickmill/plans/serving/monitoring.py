@@ -138,8 +138,9 @@ def compare_versions(
 ) -> DataFrame:
     """Show how much of each user's top list would stay if one recommender replaced another.
 
-    Users and goods are matched by code, since a retraining renumbers them. ``kept_items`` is null
-    for a user whom only one of the two can serve.
+    Users and goods are matched by code, since a retraining renumbers them. Goods without a code
+    cannot be matched, so they are counted apart and are neither kept nor lost. ``kept_share`` is
+    over the others. The comparison is null for a user whom only one of the two can serve.
     """
 
     def lists(folder: str, name: str) -> DataFrame:
@@ -150,11 +151,16 @@ def compare_versions(
         spark, partial(lists, old_model, "old"), partial(lists, new_model, "new")
     )
     status = F.when(F.isnull("old"), "gained").when(F.isnull("new"), "lost").otherwise("served")
-    kept = F.array_intersect(F.array_compact("old"), "new")
+    comparable = F.array_size(F.array_compact("old"))
+    kept = F.array_size(F.array_intersect(F.array_compact("old"), "new"))
     return old.join(new, "user_code", "full").select(
         "user_code",
         status.alias("status"),
-        F.array_size(kept).alias("kept_items"),
+        kept.alias("kept_items"),
         F.get("old", 0).alias("old_first_item"),
         F.get("new", 0).alias("new_first_item"),
+        (comparable - kept).alias("lost_items"),
+        F.try_divide(kept, comparable).alias("kept_share"),
+        *(F.array_size(side).alias(f"{side}_items") for side in ("old", "new")),
+        *(F.array_size(F.filter(side, F.isnull)).alias(f"{side}_uncoded") for side in ("old", "new")),
     )

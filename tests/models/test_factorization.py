@@ -3,7 +3,6 @@ import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
-from clickmill.models import factorization
 from clickmill.models.factorization import AlsSettings, fit_factors
 from clickmill.models.recommender import Recommender
 from clickmill.session import BROADCAST_BYTES, TASK_ROWS, session_settings
@@ -11,12 +10,12 @@ from clickmill.sources.tables import small_table
 from tests.support import assert_rows, ridge
 
 SCHEMA = "user_id bigint, item_id bigint, rating float"
-TRAINERS = {"mllib": {}, "aggregations": {TASK_ROWS: 5, BROADCAST_BYTES: 0}}
+PLANS = {"broadcast": {}, "routed": {TASK_ROWS: 1000, BROADCAST_BYTES: 0}}
 
 
-@pytest.fixture(params=TRAINERS)
-def each_trainer(spark, request):
-    with session_settings(spark, TRAINERS[request.param]):
+@pytest.fixture(params=PLANS)
+def each_plan(spark, request):
+    with session_settings(spark, PLANS[request.param]):
         yield
 
 
@@ -30,7 +29,7 @@ def vectors_of(table):
     return {key: np.array(features) for key, features in table.frame.collect()}
 
 
-@pytest.mark.usefixtures("each_trainer")
+@pytest.mark.usefixtures("each_plan")
 def test_explicit_ratings_are_fitted_by_ridge_regression(spark):
     """Whichever side was updated last is exactly optimal against the other, repeats counting."""
     rows = random_ratings() + [(0, 0, 5.0)] * 20
@@ -47,7 +46,7 @@ def test_explicit_ratings_are_fitted_by_ridge_regression(spark):
     assert any(all(is_optimal(own, key) for key in sides[own]) for own in (0, 1))
 
 
-@pytest.mark.usefixtures("each_trainer")
+@pytest.mark.usefixtures("each_plan")
 def test_implicit_feedback_counts_unrated_pairs_as_zero(spark):
     rows = random_ratings()
     settings = AlsSettings(iterations=2, rank=3, implicit=True)
@@ -65,28 +64,33 @@ def test_implicit_feedback_counts_unrated_pairs_as_zero(spark):
     assert min(np.abs(user_slope).max(), np.abs(item_slope).max()) < 1e-3
 
 
-def test_broadcasting_only_the_popular_items_changes_no_factor(spark):
-    rare = [(item % 30, item, 4.0) for item in range(100, 200)]
-    ratings = small_table(spark, random_ratings() + rare, SCHEMA)
+def test_one_seed_gives_one_model_at_every_size_and_partitioning(spark):
+    hot_user = [(0, item, 4.0) for item in range(100, 200)]
+    ratings = small_table(spark, random_ratings() + hot_user, SCHEMA)
 
-    def item_factors(broadcast_limit):
-        with session_settings(spark, {TASK_ROWS: 5, BROADCAST_BYTES: broadcast_limit}):
-            vectors = vectors_of(fit_factors(ratings, AlsSettings(iterations=2, rank=3)).items)
-        return [vectors[item] for item in sorted(vectors)]
+    def predictions(settings, seed=1):
+        with session_settings(spark, settings):
+            model = fit_factors(ratings, AlsSettings(iterations=2, rank=3, seed=seed))
+        return model.predict(ratings).orderBy("user_id", "item_id").toPandas().prediction
 
-    np.testing.assert_allclose(item_factors(3000), item_factors(1 << 20), atol=1e-5)
+    expected = predictions({})
+    for settings in (
+        {TASK_ROWS: 5},
+        {BROADCAST_BYTES: 3000, "spark.sql.adaptive.coalescePartitions.enabled": False},
+        {TASK_ROWS: 1000, BROADCAST_BYTES: 0, "spark.sql.shuffle.partitions": 3},
+    ):
+        np.testing.assert_allclose(predictions(settings), expected, atol=1e-5)
+    assert not np.allclose(predictions({}, seed=2), expected, atol=1e-2)
 
 
-def test_ids_beyond_32_bits_bypass_mllib(spark, monkeypatch):
-    monkeypatch.setattr(factorization, "ALS", None)
+def test_ids_may_exceed_32_bits(spark):
     ratings = small_table(spark, random_ratings(first_user=2**40), SCHEMA)
     assert fit_factors(ratings, AlsSettings(iterations=2)).rmse(ratings) < 0.5
 
 
-def test_more_blocks_than_mllib_can_pair_up_bypass_it(spark, monkeypatch):
-    monkeypatch.setattr(factorization, "ALS", None)
+def test_there_may_be_any_number_of_blocks(spark):
     ratings = spark.range(2000).selectExpr("id AS user_id", "id AS item_id", "3.0F AS rating")
-    with session_settings(spark, {TASK_ROWS: 5}):
+    with session_settings(spark, {TASK_ROWS: 200, BROADCAST_BYTES: 0}):
         assert fit_factors(ratings, AlsSettings(iterations=1)).rmse(ratings) < 0.1
 
 
