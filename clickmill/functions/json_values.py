@@ -4,12 +4,16 @@ Spark's JSON reader turns numbers into strings, an array into several rows and o
 the value. Parsing to a variant keeps every value's own type, but overlooks such text too. So a
 *document* here is the variant ``[<text>, <checksum of text>]``: the checksum comes out as the
 second element only if the text is exactly one value.
+
+Spark's parser also refuses some valid JSON for its size. Only a long text that it has refused is
+handed to a second parser without such limits; all other texts stay in the JVM.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.columns import with_columns_once
+from clickmill.functions.oversized_json import SHORTEST_OVERSIZED, parse_oversized
 
 _VALUE_PATH, _CHECKSUM_PATH = "$[0]", "$[1]"
 
@@ -29,7 +33,8 @@ def with_json(frame: DataFrame, text: Column, name: str, arrays: bool = False) -
     """Add ``text`` as a document; null unless it is exactly one JSON object.
 
     With ``arrays``, one JSON array is accepted as well. Of a repeated member the last counts,
-    which Spark offers only as a setting of the session.
+    which Spark offers only as the setting ``spark.sql.variant.allowDuplicateKeys``. It is read
+    when the result is computed, so it is turned on for the session and must stay on.
     """
     frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     opens_well = text.rlike(r"\A[ \t\r\n]*" + (r"[{\[]" if arrays else r"\{"))
@@ -37,7 +42,10 @@ def with_json(frame: DataFrame, text: Column, name: str, arrays: bool = False) -
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
     parsed = frame.withColumn("_framed", F.when(opens_well, framed))
     is_intact = F.try_variant_get("_framed", _CHECKSUM_PATH, "bigint") == checksum
-    return with_columns_once(parsed, {name: F.when(is_intact, F.col("_framed"))}).drop("_framed")
+    parsed = with_columns_once(parsed, {"_parsed": F.when(is_intact, F.col("_framed"))})
+    in_doubt = F.isnull("_parsed") & (F.octet_length(text) >= SHORTEST_OVERSIZED) & opens_well
+    document = F.coalesce("_parsed", parse_oversized(F.when(in_doubt, F.make_valid_utf8(text))))
+    return with_columns_once(parsed, {name: document}).drop("_framed", "_parsed")
 
 
 def may_hold_string(text: Column, value: str) -> Column:

@@ -15,8 +15,13 @@ EXPORT_FIELDS = ("time", "loginUserId", "eventName", "eventVariable")
 
 _SCHEMA = ", ".join(f"`{field}` string" for field in EXPORT_FIELDS)
 
-# With the default ``maxColumns``, one runaway line of 20,000 commas would fail the whole read.
-_DIALECT = {"quote": '"', "escape": "\\", "mode": "PERMISSIVE", "maxColumns": "500000"}
+_DIALECT = {"quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
+
+# The parser fails on a line of over 20,480 fields, so a line that could have that many is ended
+# after the last field that is read. The possessive loops keep the matcher's stack flat.
+_SAFE_LINE_BYTES = 20_000
+_FIELD = r'(?:"(?:[^"\\]++|\\.)*+"|(?!"))[^,]*+'
+_UP_TO_EXTRA_FIELDS = rf"(?s)\A((?:{_FIELD},){{{len(EXPORT_FIELDS)}}}).*"
 
 
 def read_export_records(
@@ -46,8 +51,10 @@ def _lines_after_headers(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _parse_lines(lines: DataFrame) -> DataFrame:
+    is_long = F.octet_length("line") > _SAFE_LINE_BYTES
+    line = F.when(is_long, F.regexp_replace("line", _UP_TO_EXTRA_FIELDS, "$1")).otherwise(lines.line)
     # Without its line end the parser would swallow a backslash at which a line was cut off.
-    record = F.from_csv(F.concat("line", F.lit("\n")), _SCHEMA, {**_DIALECT, "lineSep": "\n"})
+    record = F.from_csv(F.concat(line, F.lit("\n")), _SCHEMA, {**_DIALECT, "lineSep": "\n"})
     fields = (
         F.nullif(F.rtrim(F.col("record")[field], F.lit("\n")), F.lit("")).alias(field)
         for field in EXPORT_FIELDS

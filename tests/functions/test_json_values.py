@@ -75,6 +75,27 @@ def test_agrees_with_a_strict_parser(spark):
     assert_rows(found, map(expected_row, texts))
 
 
+def test_valid_json_of_any_size_keeps_its_members(spark):
+    extras = [
+        f'"x":{"9" * 5000}',
+        f'"x":0.{"9" * 1001}',
+        f'"x":{"[" * 1000}{"]" * 1000}',
+        f'"x":{"[" * 100_000}{"]" * 100_000}',
+        f'"{"k" * 50_001}":1',
+        f'"x":"{"v" * 20_000_001}"',
+    ]
+    texts = [f'{{"s":"é","n":30,{extra}{end}' for extra in extras for end in ("}", ",}")]
+    texts += [f'{{"s":"é","n":{"9" * 1001}}}', f'{{{extras[0]},"n":NaN}}', f"{{{extras[0]}}} x"]
+    frame = small_table(spark, list(enumerate(texts)), "at int, text string")
+    document = F.col("object")
+    found = with_json(frame, F.col("text"), "object").select(
+        "at", F.isnotnull(document), string_member(document, "s"), integer_member(document, "n")
+    )
+    whole, broken = (True, "é", 30), (False, None, None)
+    expected = [whole, broken] * len(extras) + [(True, "é", None), broken, broken]
+    assert_rows(found, [(at, *row) for at, row in enumerate(expected)])
+
+
 def test_a_text_is_parsed_once_however_it_is_used(spark):
     parsed = with_json(spark.range(3), F.col("id").cast("string"), "object")
     name = string_member(F.col("object"), "name")

@@ -54,11 +54,20 @@ def test_unusual_characters_are_plain_text(spark, tmp_path):
 
 
 def test_a_line_with_very_many_fields_keeps_its_first_four(spark, tmp_path):
-    lines = [HEADER, "t,u,e,v" + ",x" * 50_000]
+    lines = [HEADER, "t,u,e,v" + ",x" * 600_000]
     records = read_export_records(spark, add_lines(tmp_path, "export_lines", lines))
     assert_rows(records.select(*EXPORT_FIELDS), [("t", "u", "e", "v")])
 
 
+def test_an_overlong_line_is_cut_only_outside_quotes(spark, tmp_path):
+    spellings = map("".join, itertools.product('a,"\\', repeat=4))
+    lines = [line for start in spellings if split_record(line := start + "," * 21_000)]
+    lines.append('t,u,e,"' + '\\",' * 100_000 + '",extra')
+    records = read_export_records(spark, add_lines(tmp_path, "export_lines", [HEADER, *lines]))
+    expected = [(at, *split_record(line)) for at, line in enumerate(lines, 1)]
+    assert_rows(records.drop("file_name"), expected)
+
+
 def test_each_csv_file_loses_only_its_own_header(spark, tmp_path):
     write_text(tmp_path, "a.csv", [HEADER, 't,007,e,"{\\"k\\":\\"a,b\\"}",extra', "", HEADER])
     write_text(tmp_path, "b.csv", ["other,header", "  ", "#t, u"])
