@@ -1,27 +1,68 @@
 """Merge named deliveries, such as files or days, into a stored table exactly once each."""
 
-from pyspark.sql import DataFrame
+import hashlib
+from collections.abc import Iterable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.operators.lookup import lookup
 from clickmill.operators.ordering import number_rows
 from clickmill.operators.sizing import measure
+from clickmill.sources.tables import small_table
 from clickmill.storage.upserts import UpsertTable
 from clickmill.storage.workspace import checkpoint
 
+# SQL for a number that names the file of a row and changes whenever that file does.
+FILE_VERSION = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+
+
+class UnreadFiles(NamedTuple):
+    """The files of a source that are new or changed since a table last took it in.
+
+    Their ``receipts`` are the deliveries that mark them as read, and the ``tag`` is a name for
+    this very set of files.
+    """
+
+    versions: list[str]
+    receipts: DataFrame
+    tag: str
+
+
+def in_files(versions: Iterable[str]) -> Column:
+    """A condition under which a scan opens only the files of these versions."""
+    listed = ", ".join(f"{version}L" for version in versions)
+    return F.expr(f"{FILE_VERSION} IN ({listed or 'NULL'})")
+
+
+def unread_files(table: UpsertTable, source: str) -> UnreadFiles:
+    """Compare the listing of a source with the table's receipts, without opening any file."""
+    applied = table.applied_deliveries()
+    spark = applied.sparkSession
+    listing = spark.read.load(source, "binaryFile", recursiveFileLookup=True)
+    versions = listing.select(F.expr(FILE_VERSION).cast("string").alias("delivery"))
+    # This is one number for each new file, and Spark holds the whole listing here anyway.
+    unread = sorted(row.delivery for row in versions.join(applied, "delivery", "left_anti").collect())
+    receipts = small_table(spark, list(zip(unread)), "delivery string")
+    return UnreadFiles(unread, receipts, hashlib.sha256(repr(unread).encode()).hexdigest()[:16])
+
 
-def merge_deliveries(table: UpsertTable, changes: DataFrame, steps: int) -> None:
+def merge_deliveries(
+    table: UpsertTable, changes: DataFrame, steps: int, receipts: DataFrame | None = None
+) -> None:
     """Upsert the rows of every ``delivery`` that the table has not recorded yet.
 
     A backlog is merged in name order, in at most ``steps`` upserts. Each is kept even if a later
-    one fails, and the next run goes on from there.
+    one fails, and the next run goes on from there. The last one also records the ``receipts``.
     """
     applied = measure(table.applied_deliveries())
     fresh = checkpoint(lookup(changes, {"delivery": applied}, "left_anti"))
     pending = number_rows(fresh.select("delivery").distinct(), ["delivery"], "position")
-    steps = min(steps, pending.rows)
+    steps = max(min(steps, pending.rows), int(receipts is not None))
     for step in range(steps):
-        is_due = F.expr(f"position * {steps} div {pending.rows}") == step
+        is_due = F.expr(f"position * {steps} div {max(1, pending.rows)}") == step
         due = pending.where(is_due).select("delivery")
         rows = lookup(fresh, {"delivery": due}, "left_semi").drop("delivery")
-        table.upsert_deliveries(rows, due.frame)
+        completes = receipts is not None and step == steps - 1
+        table.upsert_deliveries(rows, due.frame.union(receipts) if completes else due.frame)

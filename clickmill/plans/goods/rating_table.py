@@ -1,24 +1,45 @@
-"""A stored table of click ratings that takes in each day's newly received events."""
+"""A stored table of click ratings that takes in each day's newly received events.
 
-from pyspark.sql import DataFrame, SparkSession
+A day may still be running when it is read. So each run ends a *period* of the day at the last click
+that it saw, and a pair's row holds its clicks per period. When new files touch a day, the day is
+counted again, and of two counts of one period the higher one stays. Nothing is then lost or counted
+twice, whether the source keeps the morning beside the evening, replaces it, or fills it in later.
+
+The table's deliveries record each period as ``<run>@<end>``, and each day that a file holds as
+``<file>#<day>``, so that counting a day again opens no file of other days.
+"""
+
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.operators.deliveries import merge_deliveries
+from clickmill.operators.deliveries import FILE_VERSION, in_files, merge_deliveries, unread_files
+from clickmill.operators.lookup import lookup
+from clickmill.operators.sizing import Sized, materialize
 from clickmill.plans.goods.clicks import PAIR, usable_clicks
-from clickmill.sources.documents import read_event_documents
+from clickmill.sources.documents import is_store, read_event_documents
 from clickmill.storage.upserts import UpsertTable
+from clickmill.storage.workspace import checkpoint
 
 _SCHEMA = (
     "user_code string, item_code string, rating bigint, deliveries bigint, "
-    "last_event_time timestamp_ntz"
+    "last_event_time timestamp_ntz, periods array<struct<until: timestamp_ntz, clicks: bigint>>"
 )
 
 
 def _merge(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*PAIR).agg(
-        F.sum("rating").alias("rating"),
-        F.sum("deliveries").alias("deliveries"),
+    pairs = rows.groupBy(*PAIR).agg(
         F.max("last_event_time").alias("last_event_time"),
+        F.sort_array(F.flatten(F.collect_list("periods"))).alias("counts"),
+    )
+    highest = F.filter(
+        "counts", lambda count, at: ~count.until.eqNullSafe(F.get("counts", at + 1).until)
+    )
+    clicks = F.aggregate("periods.clicks", F.lit(0).cast("bigint"), lambda a, b: a + b)
+    days = F.size(F.array_distinct(F.col("periods.until").cast("array<date>"))).cast("bigint")
+    return pairs.withColumn("periods", highest).select(
+        *PAIR, clicks.alias("rating"), days.alias("deliveries"), "last_event_time", "periods"
     )
 
 
@@ -30,21 +51,66 @@ def daily_rating_table(spark: SparkSession, path: str) -> UpsertTable:
 def merge_daily_clicks(
     spark: SparkSession, source: str, target: str, before: str | None = None, steps: int = 2
 ) -> DataFrame:
-    """Merge the clicks of each day of receipt that the stored rating table has not seen yet.
+    """Bring the stored rating table up to date with the clicks received so far.
 
-    A day is merged once and for all. If the source already holds part of an unfinished day, give
-    that date as ``before``. A backlog of days is merged in ``steps`` upserts.
+    Only the days that new or changed files touch are counted; a document store has no files and is
+    counted whole. Days from the date ``before`` on are left for a later run. A backlog is merged
+    in ``steps`` upserts.
     """
-    clicks = usable_clicks(read_event_documents(spark, source))
-    if before is not None:
-        clicks = clicks.where(
-            F.col("received_at") < F.lit(before).cast("date").cast("timestamp_ntz")
+    table = daily_rating_table(spark, target)
+    is_due = F.lit(True) if before is None else _day_of("received_at") < F.lit(before).cast("date")
+
+    def clicks(only_files: Column | None = None) -> DataFrame:
+        return usable_clicks(read_event_documents(spark, source, only_files))
+
+    if is_store(source):
+        days = _period_ends(table, clicks().where(is_due))
+        merge_deliveries(table, _count_periods(clicks(), days, uuid.uuid4().hex), steps)
+    elif (files := unread_files(table, source)).versions:
+        file = F.expr(FILE_VERSION).cast("string").alias("file")
+        contents = clicks(in_files(files.versions)).groupBy(file, _day_of("received_at"))
+        contents = checkpoint(contents.agg(F.max("received_at").alias("received_at")))
+        days = _period_ends(table, contents.where(is_due))
+        touched = clicks(in_files([*files.versions, *_earlier_files(table, days)]))
+
+        finished = files.receipts.subtract(contents.where(~is_due).select("file"))
+        receipts = finished.union(contents.where(is_due).select(F.concat_ws("#", "file", "day")))
+        merge_deliveries(table, _count_periods(touched, days, files.tag), steps, receipts)
+    return table.read().drop("periods")
+
+
+def _day_of(time: str) -> Column:
+    return F.col(time).cast("date").alias("day")
+
+
+def _period_ends(table: UpsertTable, arrived: DataFrame) -> Sized:
+    """For each ``day`` of the arrived clicks the ``ends`` of its periods, a new one if need be."""
+    until = F.split_part("delivery", F.lit("@"), F.lit(2)).try_cast("timestamp_ntz")
+    recorded = table.applied_deliveries().select(until.alias("until"))
+    known = recorded.groupBy(_day_of("until")).agg(F.collect_set("until").alias("ends"))
+    days = arrived.groupBy(_day_of("received_at")).agg(F.max("received_at").alias("last"))
+    last = F.array(F.greatest("last", F.array_max("ends")))
+    ends = F.coalesce(F.array_union("ends", last), last)
+    return materialize(days.join(known, "day", "left").select("day", ends.alias("ends")))
+
+
+def _earlier_files(table: UpsertTable, days: Sized) -> list[str]:
+    """The versions of the files that earlier runs found to hold clicks of the days."""
+    file, day = (F.split_part("delivery", F.lit("#"), F.lit(part)) for part in (1, 2))
+    held = table.applied_deliveries().select(file.alias("file"), day.try_cast("date").alias("day"))
+    return [row.file for row in held.join(days.hinted, "day").select("file").distinct().collect()]
+
+
+def _count_periods(clicks: DataFrame, days: Sized, run: str) -> DataFrame:
+    dated = lookup(clicks.select("*", _day_of("received_at")), {"day": days})
+    until = F.array_min(F.filter("ends", lambda end: end >= F.col("received_at")))
+    counts = (
+        dated.withColumn("until", until)
+        .where(F.isnotnull("until"))
+        .groupBy(*PAIR, "until")
+        .agg(
+            F.max("event_time").alias("last_event_time"),
+            F.array(F.struct("until", F.count("*").alias("clicks"))).alias("periods"),
         )
-    days = clicks.groupBy(F.col("received_at").cast("date").alias("delivery"), *PAIR).agg(
-        F.count("*").alias("rating"),
-        F.lit(1).alias("deliveries"),
-        F.max("event_time").alias("last_event_time"),
     )
-    table = daily_rating_table(spark, target)
-    merge_deliveries(table, days.withColumn("delivery", F.col("delivery").cast("string")), steps)
-    return table.read()
+    return counts.withColumn("delivery", F.concat_ws("@", F.lit(run), "until")).drop("until")

@@ -1,6 +1,6 @@
 """Copy raw input into the Parquet tables of a data folder, on which every named query runs."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickmill.operators.lookup import lookup
@@ -14,9 +14,13 @@ from clickmill.storage.workspace import checkpoint
 
 
 def land_documents(spark: SparkSession, source: str, data_dir: str) -> str:
-    """Copy a store's event documents, or a dump of them, into a new table ``event_docs``."""
+    """Copy a store's event documents, or a dump of them, into a new table ``event_docs``.
+
+    They are laid out by their time of receipt, so a job for a few days skips the rest.
+    """
     with new_folder(spark, table_path(data_dir, "event_docs")) as folder:
-        read_event_documents(spark, source).write.parquet(folder.path)
+        events = read_event_documents(spark, source).repartitionByRange("received_at", "event_time")
+        events.sortWithinPartitions("received_at").write.parquet(folder.path)
     return folder.path
 
 
@@ -27,26 +31,32 @@ def land_lines(spark: SparkSession, source: str, data_dir: str, table: str) -> s
     in ``line_id``. The same files thus give the same ids on any cluster.
     """
     with new_folder(spark, table_path(data_dir, table)) as folder:
-        piece = F.struct(file_name(spark, source), "_metadata.file_block_start")
-        lines = checkpoint(
-            spark.read.text(source).select(
-                piece.alias("piece"),
-                F.monotonically_increasing_id().alias("counter"),
-                file_arrival().alias("arrived_at"),
-                F.col("value").alias("line"),
-            )
-        )
-        numbered = lookup(lines, {"piece": _counter_shifts(lines)}).select(
-            (F.col("counter") + F.col("id_shift")).alias("line_id"),
-            "piece.file_name",
-            (F.col("counter") + F.col("number_shift")).alias("line_no"),
-            "arrived_at",
-            "line",
-        )
-        numbered.write.parquet(folder.path)
+        read_numbered_lines(spark, source).write.parquet(folder.path)
     return folder.path
 
 
+def read_numbered_lines(
+    spark: SparkSession, source: str, only_files: Column | None = None
+) -> DataFrame:
+    """The rows that ``land_lines`` writes, of the files whose ``_metadata`` meets the condition."""
+    files = spark.read.text(source).where(F.lit(True) if only_files is None else only_files)
+    lines = checkpoint(
+        files.select(
+            F.struct(file_name(spark, source), "_metadata.file_block_start").alias("piece"),
+            F.monotonically_increasing_id().alias("counter"),
+            file_arrival().alias("arrived_at"),
+            F.col("value").alias("line"),
+        )
+    )
+    return lookup(lines, {"piece": _counter_shifts(lines)}).select(
+        (F.col("counter") + F.col("id_shift")).alias("line_id"),
+        "piece.file_name",
+        (F.col("counter") + F.col("number_shift")).alias("line_no"),
+        "arrived_at",
+        "line",
+    )
+
+
 def _counter_shifts(lines: DataFrame) -> Sized:
     """For each piece of a file, what turns a task's ``counter`` into a line's id and number.
 

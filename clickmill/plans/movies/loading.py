@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.splits import DEFAULT_SEED
-from clickmill.operators.deliveries import merge_deliveries
+from clickmill.operators.deliveries import in_files, merge_deliveries, unread_files
 from clickmill.operators.lookup import lookup
 from clickmill.operators.sizing import materialize
+from clickmill.plans.landing import read_numbered_lines
 from clickmill.plans.movies.ratings import (
     RATING_COLUMNS,
     Sides,
     check_lines,
-    latest_per,
     rejected,
     split_at_random,
     well_formed,
 )
-from clickmill.sources.lines import read_lines
+from clickmill.sources.lines import read_line_table, read_lines
+from clickmill.sources.tables import is_table
 from clickmill.storage.batches import append_batch, next_batch_id, read_batches
 from clickmill.storage.upserts import UpsertTable
 from clickmill.storage.versions import publish_tables
@@ -77,10 +78,11 @@ def latest_rating_table(spark: SparkSession, path: str) -> UpsertTable:
     """Each user's latest rating of each movie."""
 
     def merge(ratings: DataFrame) -> DataFrame:
-        latest = latest_per(ratings, "user_id", "movie_id")
-        return latest.select("user_id", "movie_id", "rating", "rated_seconds", "line_id")
+        latest = F.max(F.struct("rated_seconds", "raw_file", "line_id", "rating")).alias("latest")
+        pairs = ratings.groupBy("user_id", "movie_id").agg(latest).select("*", "latest.*")
+        return pairs.select("user_id", "movie_id", "rating", "rated_seconds", "line_id", "raw_file")
 
-    return UpsertTable(spark, path, _LATEST_SCHEMA, merge)
+    return UpsertTable(spark, path, f"{_LATEST_SCHEMA}, raw_file string", merge)
 
 
 def merge_latest_ratings(
@@ -88,10 +90,21 @@ def merge_latest_ratings(
 ) -> DataFrame:
     """Merge new rating files into the stored table of each user's latest rating of each movie.
 
-    An older rating that arrives later replaces nothing. A backlog is merged in ``steps`` upserts.
+    An older rating that arrives later replaces nothing. Within one second the larger ``line_id``
+    wins; among raw files, that of the later name, whose lines are numbered within the file. Only
+    new and changed files are opened. A backlog is merged in ``steps`` upserts.
     """
-    ratings = check_lines(read_lines(spark, source)).where(F.isnull("reason"))
     table = latest_rating_table(spark, target)
-    changes = ratings.select(F.col("file_name").alias("delivery"), *RATING_COLUMNS)
-    merge_deliveries(table, changes, steps)
-    return table.read()
+    files = unread_files(table, source)
+    if files.versions:
+        unread = in_files(files.versions)
+        if is_table(source):
+            lines = read_line_table(spark, source, unread).withColumn("raw_file", F.lit(""))
+        else:
+            position = {"raw_file": F.col("file_name"), "line_id": F.col("line_no")}
+            lines = read_numbered_lines(spark, source, unread).withColumns(position)
+        delivery = F.concat_ws("/", F.lit(files.tag), "file_name").alias("delivery")
+        ratings = check_lines(lines).where(F.isnull("reason"))
+        changes = ratings.select(delivery, "raw_file", *RATING_COLUMNS)
+        merge_deliveries(table, changes, steps, files.receipts)
+    return table.read().drop("raw_file")

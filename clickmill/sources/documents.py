@@ -18,19 +18,28 @@ _DOCUMENT_SCHEMA = (
 )
 
 
-def read_event_documents(spark: SparkSession, source: str) -> DataFrame:
+def is_store(source: str) -> bool:
+    """Whether the source names a document store rather than files."""
+    return source.startswith(("mongodb://", "mongodb+srv://"))
+
+
+def read_event_documents(
+    spark: SparkSession, source: str, only_files: Column | None = None
+) -> DataFrame:
     """Events in the shape of ``event_docs``, from such a table, a store or its JSON-lines dump.
 
     A store is named as ``mongodb://host/database.collection`` and needs its Spark connector. The
     schema is declared, not sampled, so a member that few documents have is never missed. Dumped
-    documents count as received when their file was written.
+    documents count as received when their file was written. ``only_files`` is a condition on a
+    file's ``_metadata``; other files are not opened.
     """
+    wanted = F.lit(True) if only_files is None else only_files
     if is_table(source):
-        return spark.read.schema(SCHEMAS["event_docs"]).parquet(source)
-    if source.startswith(("mongodb://", "mongodb+srv://")):
+        return spark.read.schema(SCHEMAS["event_docs"]).parquet(source).where(wanted)
+    if is_store(source):
         reader = spark.read.format("mongodb").option("connection.uri", source)
         return _as_events(reader.load(schema=f"_id string, {_DOCUMENT_SCHEMA}"), _time_of_id())
-    return _as_events(spark.read.json(source, _DOCUMENT_SCHEMA), file_arrival())
+    return _as_events(spark.read.json(source, _DOCUMENT_SCHEMA).where(wanted), file_arrival())
 
 
 def _time_of_id() -> Column:

@@ -29,9 +29,15 @@ def line_origin(spark: SparkSession, source: str) -> tuple[Column, Column]:
     return F.monotonically_increasing_id().alias("line_id"), file_name(spark, source)
 
 
-def read_line_table(spark: SparkSession, source: str) -> DataFrame:
-    """All columns of a line table, in enough partitions for the parsing that follows."""
-    return spread_for_parsing(spark.read.schema(LINE_TABLE_SCHEMA).parquet(source), source)
+def read_line_table(
+    spark: SparkSession, source: str, only_files: Column | None = None
+) -> DataFrame:
+    """All columns of a line table, in enough partitions for the parsing that follows.
+
+    ``only_files`` is a condition on the ``_metadata`` of the table's own files.
+    """
+    rows = spark.read.schema(LINE_TABLE_SCHEMA).parquet(source)
+    return spread_for_parsing(rows if only_files is None else rows.where(only_files), source)
 
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:

@@ -30,6 +30,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files in a folder and below it."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def common_root(spark: SparkSession, source: str) -> str:
     """The deepest folder that holds all files of a path or pattern, spelt as in a file's URL."""
     fixed = re.split(r"[*?\[{]", source)[0]
@@ -59,6 +65,11 @@ class OwnFolder:
         self._rename(self.path, target)
         self.path = target
 
+    def succeed(self, target: str, archive: str) -> None:
+        """Take the name of an earlier result, which is kept under the free name ``archive``."""
+        self._rename(target, archive)
+        self.publish(target)
+
     def publish_child(self, name: str, target: str) -> None:
         """Move one entry of the folder to its final name, which must be free."""
         self._rename(f"{self.path}/{name}", target)

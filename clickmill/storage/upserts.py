@@ -3,13 +3,14 @@
 import re
 from collections import deque
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.session import concurrently
 from clickmill.sources.tables import empty_table
-from clickmill.storage.folders import OwnFolder, new_folder, visible_names
+from clickmill.storage.folders import OwnFolder, new_folder, total_bytes, visible_names
 
 _DELIVERY_SCHEMA = "delivery string"
 _PART_NAME = re.compile(r"batches-(\d+)-(\d+)")
@@ -28,10 +29,6 @@ class _Part(NamedTuple):
     def name(self) -> str:
         return f"batches-{self.first}-{self.last}"
 
-    @property
-    def batch_count(self) -> int:
-        return self.last - self.first + 1
-
 
 def _stored_parts(spark: SparkSession, path: str) -> list[_Part]:
     matches = map(_PART_NAME.fullmatch, visible_names(spark, path))
@@ -57,10 +54,10 @@ class UpsertTable:
     """One row per key, kept current by a single writer.
 
     ``merge`` folds rows with equal keys into one, and its result must not depend on how the rows
-    were grouped or ordered. An upsert merges its changes with the newest folders only as far as
-    these cover no more batches than it does. After n batches a row has been rewritten about
-    log2(n) times and a read merges about log2(n) folders, so a small batch does not pay for a
-    large table. Each upsert adds exactly one folder, whole or not at all.
+    were grouped or ordered. An upsert adds one folder, whole or not at all. It then merges that
+    with the folders before it, but only as far as each has at most twice the bytes of the newer
+    ones together. So a small batch never rewrites a large table, and both the folders that a read
+    merges and the times that a row is rewritten grow with the logarithm of the table's size.
     """
 
     def __init__(
@@ -109,25 +106,36 @@ class UpsertTable:
     def _add_part(
         self, changes: DataFrame, batch_id: int, deliveries: DataFrame | None = None
     ) -> None:
-        parts, absorbed = self._parts(), []
-        part = _Part(batch_id, batch_id)
-        while parts and parts[-1].batch_count <= part.batch_count:
-            absorbed.append(parts.pop())
-            part = _Part(absorbed[-1].first, batch_id)
-
-        def write_rows() -> None:
-            stored = self._load(absorbed, "rows", self._schema)
-            rows = changes.unionByName(stored.select(changes.columns))
-            self._merge(rows).write.parquet(f"{folder.path}/rows")
-
-        def write_deliveries() -> None:
-            if deliveries is not None:
-                names = deliveries.union(self._load(absorbed, "deliveries", _DELIVERY_SCHEMA))
-                names.write.parquet(f"{folder.path}/deliveries")
+        self._write(_Part(batch_id, batch_id), changes, deliveries)
+        due = self._due_for_merging()
+        if len(due) == 1:
+            return
+        if deliveries is not None:
+            deliveries = self._load(due, "deliveries", _DELIVERY_SCHEMA)
+        rows = self._load(due, "rows", self._schema)
+        self._write(_Part(due[-1].first, batch_id), rows, deliveries)
+        self._superseded.extend(self._written.pop(old) for old in due if old in self._written)
+        while len(self._superseded) > _SUPERSEDED_FOLDERS_KEPT:
+            self._superseded.popleft().remove()
 
+    def _due_for_merging(self) -> list[_Part]:
+        """The newest folder and those of comparable size before it, newest first."""
+        due, due_bytes = [], 0
+        for part in reversed(self._parts()):
+            size = total_bytes(self._spark, f"{self._path}/{part.name}")
+            if due and size > 2 * due_bytes:
+                break
+            due.append(part)
+            due_bytes += size
+        return due
+
+    def _write(self, part: _Part, rows: DataFrame, deliveries: DataFrame | None) -> None:
+        tables = {"rows": self._merge(rows), "deliveries": deliveries}
         with new_folder(self._spark, f"{self._path}/{part.name}") as folder:
-            concurrently(self._spark, write_rows, write_deliveries)
+            writes = (
+                partial(table.write.parquet, f"{folder.path}/{name}")
+                for name, table in tables.items()
+                if table is not None
+            )
+            concurrently(self._spark, *writes)
         self._written[part] = folder
-        self._superseded.extend(self._written.pop(old) for old in absorbed if old in self._written)
-        while len(self._superseded) > _SUPERSEDED_FOLDERS_KEPT:
-            self._superseded.popleft().remove()

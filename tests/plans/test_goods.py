@@ -25,9 +25,9 @@ from tests.support import (
     connected_sets,
     event,
     physical_plan,
-    ridge,
     root_mean_square,
     run_sql,
+    spoil_files,
 )
 
 GRID = [(f"u{user}", f"i{item}") for user in range(8) for item in range(8) if (user + item) % 3]
@@ -81,6 +81,20 @@ def test_days_are_merged_once_and_late_clicks_never_move_time_back(spark, tmp_pa
         assert_rows(table, [("u", "i", 3, 3, second), ("v", "i", 1, 1, None)])
 
 
+def test_a_day_read_in_several_runs_equals_one_count(spark, tmp_path):
+    def merge(folder, day, *hours):
+        clicks = [event(1, "u", "i", received=datetime(2024, 3, day, hour)) for hour in hours]
+        source = add_rows(tmp_path / folder, "event_docs", clicks)
+        return tuple(merge_daily_clicks(spark, source, str(tmp_path / "ratings")).first()[2:4])
+
+    assert merge("first", 1, 9) == (1, 1)
+    assert merge("first", 1, 8, 9, 20, 21) == (5, 1)
+    # Another source delivers the evening again, and one more click.
+    assert merge("second", 1, 20, 21, 23) == (6, 1)
+    spoil_files(tmp_path / "second")
+    assert merge("second", 2, 9) == (7, 2)
+
+
 def islands_of(clicks):
     for nodes in connected_sets([(("user", user), ("item", item)) for user, item in clicks]):
         users = [code for kind, code in nodes if kind == "user"]
@@ -151,11 +165,18 @@ def test_a_refresh_goes_on_from_the_saved_goods_and_keeps_the_idle(spark, tmp_pa
     counts = {("old", "a"): 1, ("old", "b"): 3, ("new", "b"): 2, ("new", "c"): 1}
     source = add_clicks(tmp_path, [*Counter(counts).elements(), (None, "z")])
 
+    anchors = {**start, "old": np.ones(10)}
+
     def solve(own, others):
         solved = {}
         for key in {pair[own] for pair in counts}:
             rated = {pair[1 - own]: count for pair, count in counts.items() if pair[own] == key}
-            solved[key] = ridge([others[other] for other in rated], list(rated.values()), 0.01)
+            seen = np.array([others[other] for other in rated])
+            pull = 5 * sum(count**2 for count in rated.values()) * (key in anchors)
+            solved[key] = np.linalg.solve(
+                seen.T @ seen + (0.01 * len(rated) + pull) * np.eye(10),
+                seen.T @ list(rated.values()) + pull * anchors.get(key, 0),
+            )
         return solved
 
     users = solve(0, solve(1, solve(0, start)))

@@ -4,8 +4,17 @@ import numpy as np
 import pytest
 
 from clickmill.plans.movies import loading, queries, sql, training
-from clickmill.sources.tables import table_path
-from tests.support import assert_rows, ridge, root_mean_square, run_sql, write_text
+from clickmill.plans.movies.ratings import Sides
+from clickmill.sources.tables import small_table, table_path
+from tests.support import (
+    add_lines,
+    assert_rows,
+    ridge,
+    root_mean_square,
+    run_sql,
+    spoil_files,
+    write_text,
+)
 
 # The bad lines are made up for the test.
 BAD_LINES = {
@@ -60,6 +69,39 @@ def test_an_older_rating_that_arrives_later_replaces_nothing(spark, tmp_path):
         assert_rows(table, [(1, 1, 2.0, 50), (1, 2, 4.0, 51), (2, 1, 1.0, 1)])
 
 
+@pytest.mark.parametrize("order", ["ab", "ba"])
+def test_raw_files_tie_by_name_and_line_and_are_read_once(spark, tmp_path, order):
+    files = {"a": ["2::2::2::2", "2::2::2::2", "1::1::5::50"], "b": ["1::1::4::50", "1::1::1::50"]}
+    for name in order:
+        spoil_files(tmp_path / "in")
+        source = write_text(tmp_path / "in", name, files[name])
+        table = loading.merge_latest_ratings(spark, source, str(tmp_path / "out"))
+    assert_rows(table, [(1, 1, 1.0, 50, 2), (2, 2, 2.0, 2, 2)])
+
+
+def test_test_ratings_never_influence_the_recommender(spark, tmp_path):
+    def predict(name, changed):
+        lines = [f"{at // 9}::{at % 9}::{50 if at in changed else 1 + at % 4}::1" for at in range(90)]
+        source = add_lines(tmp_path / name, "rating_lines", lines)
+        run = training.recommend_movies(spark, source, str(tmp_path / "out"))
+        return run.test_rmse, run.predictions.orderBy("line_id").toPandas()
+
+    _, before = predict("before", set())
+    error, after = predict("after", set(before[before.side == "test"].line_id))
+    assert error > 40
+    np.testing.assert_allclose(after.prediction, before.prediction, atol=1e-5)
+
+
+def test_test_ratings_never_influence_a_trial(spark):
+    schema = "user_id int, movie_id int, rating float"
+    train = small_table(spark, [(at // 9, at % 9, 1.0 + at % 4) for at in range(90)], schema)
+    fair, wild = (
+        training.search_settings(Sides(train, small_table(spark, [row], schema)), [2], [0.1]).first()
+        for row in ((0, 0, 1.0), (0, 0, 50.0))
+    )
+    assert wild.train_rmse == pytest.approx(fair.train_rmse) and wild.test_rmse > 40
+
+
 def test_the_random_split_keeps_every_rating_once(spark, data_dir, ratings):
     rows = queries.random_split(spark, data_dir).toPandas()
     assert sorted(rows.line_id) == sorted(ratings.line_id)

@@ -30,7 +30,16 @@ def test_every_batch_counts_once_and_few_folders_are_read(spark, tmp_path):
             table.upsert(small_table(spark, changes, SCHEMA), batch_id)
         assert_rows(table.read(), expected.items())
     folders = {file.split("/")[-3] for file in table.read().inputFiles()}
-    assert folders == {"batches-0-7", "batches-8-9", "batches-10-10"}
+    assert folders == {"batches-0-10"}
+
+
+def test_small_batches_leave_a_large_one_untouched(spark, tmp_path):
+    table = totals_table(spark, tmp_path)
+    table.upsert(spark.range(200_000).selectExpr("int(id) AS key", "1L AS total"), 0)
+    for batch_id in range(1, 8):
+        table.upsert(small_table(spark, [(7, 1)], SCHEMA), batch_id)
+    assert [path.name for path in tmp_path.glob("batches-0-*")] == ["batches-0-0"]
+    assert_rows(table.read().where("total > 1"), [(7, 8)])
 
 
 def test_only_superseded_folders_of_the_same_run_are_removed(spark, tmp_path, monkeypatch):

@@ -1,6 +1,7 @@
 """Helpers to build small inputs and to compare results."""
 
 import math
+import os
 import uuid
 from collections import defaultdict
 from datetime import datetime
@@ -81,6 +82,14 @@ def write_text(folder, file_name, lines):
     return str(folder)
 
 
+def spoil_files(folder):
+    """Corrupt all files on purpose, keeping size and time, to show that a job does not read them."""
+    for path in filter(Path.is_file, Path(folder).rglob("*")):
+        before = path.stat()
+        path.write_bytes((b"9::9::9::9\n" * before.st_size)[: before.st_size])
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def event(doc_id, user, item=None, name=GOODS_CLICK, received=NOON, happened=NOON):
     """A row of ``event_docs``."""
     return doc_id, received, happened, user, name, {"commodity_no": item}
