@@ -2,8 +2,10 @@
 
 Joining the links with themselves would give a group of n members n * n rows. Instead:
 
-* Members are dealt to stripes of about equal work. A stripe receives the member lists of the
-  groups that touch it, multiplies them out as a sparse matrix and emits only each member's best.
+* Members are dealt to stripes of about equal work. A stripe takes the member lists of the groups
+  that touch it, multiplies them out as a sparse matrix and emits only each member's best.
+* A task works through many stripes but receives each list once, so the shuffle follows the size
+  of the cluster and not the number of stripes.
 * A member with too much work for one stripe is split over several, whose counts are added up.
 * The widest groups are never multiplied out. Each becomes one bit in the signature of its
   members, and two members share as many of them as their signatures share bits.
@@ -26,6 +28,7 @@ from clickmill.session import task_rows
 from clickmill.storage.workspace import checkpoint, checkpoint_with_totals
 
 _SIGNATURE_BITS = 63
+_TASKS_PER_CORE = 2
 _COUNTS_SCHEMA = "member bigint, neighbor bigint, narrow bigint, wide bigint"
 
 
@@ -52,10 +55,11 @@ def top_cooccurrences(links: DataFrame, limit: int) -> DataFrame:
 
     stripes = max(spark.sparkContext.defaultParallelism, math.ceil(work / stripe_work))
     narrow_links = lookup(links.where(is_narrow), {"member": members})
-    dealt = _deal_to_stripes(narrow_links, stripes, max(1, stripe_work // 4), narrow_size)
+    tasks = min(stripes, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    dealt = _deal_to_tasks(narrow_links, tasks, stripes, max(1, stripe_work // 4), narrow_size)
     counts = (
-        dealt.repartition(min(stripes, 4 * spark.sparkContext.defaultParallelism), "stripe")
-        .groupBy("stripe")
+        _by_stripe(dealt.repartitionById(tasks, "task"))
+        .groupBy("task", "stripe")
         .applyInArrow(lambda stripe: _count_stripe(stripe, limit), _COUNTS_SCHEMA)
     )
     if bit_count:
@@ -78,21 +82,32 @@ def _with_size_and_bit(links: DataFrame, narrow_size: int) -> tuple[DataFrame, i
     return checkpoint(lookup(lookup(links, {"group": sizes}), {"group": bits}, "left")), bits.rows
 
 
-def _deal_to_stripes(links: DataFrame, stripes: int, lane_work: int, piece_size: int) -> DataFrame:
-    """One row per stripe and piece of a group: the stripe's members beside the piece's."""
+def _deal_to_tasks(
+    links: DataFrame, tasks: int, stripes: int, lane_work: int, piece_size: int
+) -> DataFrame:
+    """One row per task and piece of a group: the task's ``own`` members and the piece's ``others``."""
     pieces = F.ceil(F.col("size") / piece_size)
     lanes = F.ceil(F.col("work") / lane_work)
     lists = links.groupBy("group", F.pmod(F.xxhash64("member"), pieces).alias("piece")).agg(
         F.collect_list(F.struct("member", "signature")).alias("others")
     )
     lane = F.pmod(F.xxhash64("group", "piece"), lanes)
-    visitor = F.struct("member", "signature", (lanes > 1).alias("split"))
+    visitor = F.struct("member", "signature", (lanes > 1).alias("split"), "stripe")
     visits = (
         links.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        .groupBy("group", "piece", F.pmod(F.xxhash64("member", lane), stripes).alias("stripe"))
+        .withColumn("stripe", F.pmod(F.xxhash64("member", lane), stripes))
+        .groupBy("group", "piece", (F.col("stripe") % tasks).cast("int").alias("task"))
         .agg(F.collect_list(visitor).alias("own"))
     )
-    return visits.join(lists, ["group", "piece"]).select(
+    return visits.join(lists, ["group", "piece"]).select("task", "own", "others")
+
+
+def _by_stripe(dealt: DataFrame) -> DataFrame:
+    """Within a task, one row per stripe and piece: the stripe's members beside the piece's."""
+    stripes = dealt.withColumn("stripe", F.explode(F.array_distinct("own.stripe")))
+    own = F.filter("own", lambda member: member.stripe == F.col("stripe"))
+    return stripes.withColumn("own", own).select(
+        "task",
         "stripe",
         F.col("own.member").alias("members"),
         F.col("own.signature").alias("member_signatures"),

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from clickmill.operators.arrays import to_matrix
 from clickmill.operators.lookup import lookup
 from clickmill.operators.search.frames import hits_schema
-from clickmill.operators.search.leaders import MARGIN, Leaders, tiles_of
+from clickmill.operators.search.leaders import MARGIN, Leaders, make_tiles
 from clickmill.operators.sizing import Sized, materialize
 from clickmill.session import task_rows
-from clickmill.storage.workspace import checkpoint
 
 _MAX_CELLS = 2048
 _SAMPLE_PER_CELL = 8
@@ -24,6 +23,8 @@ _CENTRE_REFINEMENTS = 4
 # A vector weighs about as much as this many of the plain rows that ``task_rows`` counts.
 _ROWS_PER_VECTOR = 40
 
+_QUERIES_ROUTED_AT_ONCE = 4096
+
 # Maps rows of queries to a mask with one row per query and one column per cell to visit.
 Route = Callable[[pa.RecordBatch], np.ndarray]
 
@@ -103,57 +104,88 @@ class CellIndex:
     def search(
         self, queries: DataFrame, route: Route, limit: int, excluded: DataFrame | None = None
     ) -> DataFrame:
-        """Up to ``limit`` hits per query from each part of each cell that ``route`` names.
+        """Up to ``limit`` hits per query from each task that holds cells which ``route`` names.
 
-        A crowded cell is cut into shards and a popular one serves its visitors in lanes, so that
-        one shard and one lane always fit a task together.
+        Cells are packed into districts that fill a task, and a query travels once to a district,
+        however many of its cells it needs. A crowded district is cut into shards and a popular
+        one serves its visitors in lanes, so that one shard and one lane always fit a task together.
+        The queries are read twice and should be stored; their visits never are.
         """
-        visits = checkpoint(self._visits(queries, route))
-        visitors = np.zeros_like(self.sizes)
-        for cell, count in visits.groupBy("cell").count().collect():
-            visitors[cell] = count
         block = max(1, task_rows(queries.sparkSession) // _ROWS_PER_VECTOR)
-        shards, lanes = _blocks_of_cell(self.sizes, block), _blocks_of_cell(visitors, block)
-        own_shard = F.pmod(F.hash("candidate"), shards)
+        districts = self._districts(block)
+        sizes = np.bincount(districts, self.sizes).astype(np.int64)
+        visits, visitors = self._visits(queries, route, districts), np.zeros_like(sizes)
+        for district, count in visits.groupBy("district").count().collect():
+            visitors[district] = count
+        shards, lanes = (
+            _per("district", np.maximum(1, -(-counts // block))) for counts in (sizes, visitors)
+        )
+        housed = self.members.frame.withColumn("district", _per("cell", districts))
+        housed = housed.withColumn("shard", F.pmod(F.hash("candidate"), shards))
+        members = replace(self.members, frame=housed)
 
-        hosts = self.members.frame.withColumns({"shard": own_shard, "lane": _each_below(lanes)})
+        hosts = members.frame.drop("distance").withColumn("lane", _each_below(lanes))
         guests = visits.withColumns(
             {"shard": _each_below(shards), "lane": F.pmod(F.hash("query"), lanes)}
         )
         if excluded is not None:
-            placed = lookup(excluded, {"candidate": self.members.select("candidate", "cell")})
-            lists = placed.groupBy("query", "cell", own_shard.alias("shard")).agg(
-                F.collect_set("candidate").alias("excluded")
-            )
-            guests = guests.join(lists, ["query", "cell", "shard"], "left")
+            homes = members.select("candidate", "district", "shard")
+            placed = lookup(excluded, {"candidate": homes}).groupBy("query", "district", "shard")
+            lists = placed.agg(F.collect_set("candidate").alias("excluded"))
+            guests = guests.join(lists, ["query", "district", "shard"], "left")
 
         def score(guest_rows: pa.Table, host_rows: pa.Table) -> pa.Table:
-            if guest_rows.num_rows == 0:
-                return pa.table({})
-            leaders = Leaders(guest_rows, limit)
-            leaders.offer(tiles_of(host_rows))
-            return leaders.hits()
+            return _score_district(guest_rows, host_rows, route, limit)
 
-        keys = ("cell", "shard", "lane")
+        keys = ("district", "shard", "lane")
         meetings = guests.groupBy(*keys).cogroup(hosts.groupBy(*keys))
         return meetings.applyInArrow(score, hits_schema(queries))
 
-    def _visits(self, queries: DataFrame, route: Route) -> DataFrame:
-        occupied = self.sizes > 0
+    def _districts(self, block: int) -> np.ndarray:
+        """The district of each cell. Cells that reach equally far, and so are as popular, share."""
+        districts, district, room = np.zeros(len(self.sizes), np.int64), -1, -1
+        for cell in np.argsort(np.linalg.norm(self.centres, axis=1) + self.radii):
+            if self.sizes[cell] > room:
+                district, room = district + 1, block
+            districts[cell], room = district, room - self.sizes[cell]
+        return districts
+
+    def _visits(self, queries: DataFrame, route: Route, districts: np.ndarray) -> DataFrame:
+        occupied, by_district = self.sizes > 0, np.argsort(districts)
+        firsts = np.unique(districts[by_district], return_index=True)[1]
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                rows, cells = np.nonzero(route(batch) & occupied)
-                for start in range(0, len(rows), batch.num_rows):
-                    part = slice(start, start + batch.num_rows)
-                    yield batch.take(rows[part]).append_column("cell", pa.array(cells[part]))
-
-        return queries.mapInArrow(send, f"{queries.schema.toDDL()}, cell bigint")
-
-
-def _blocks_of_cell(counts: np.ndarray, block: int) -> Column:
-    blocks = np.maximum(1, -(-counts // block))
-    return F.expr(f"array({', '.join(map(str, blocks))})[int(cell)]")
+                cells = (route(batch) & occupied)[:, by_district]
+                wanted = np.logical_or.reduceat(cells, firsts, axis=1)
+                bounds = np.append(0, np.cumsum(wanted.sum(axis=1))).astype(np.int32)
+                lists = pa.ListArray.from_arrays(bounds, wanted.nonzero()[1].astype(np.int32))
+                yield batch.append_column("district", lists)
+
+        routed = queries.mapInArrow(send, f"{queries.schema.toDDL()}, district array<int>")
+        return routed.withColumn("district", F.explode("district"))
+
+
+def _score_district(guests: pa.Table, hosts: pa.Table, route: Route, limit: int) -> pa.Table:
+    """The guests' hits among the hosts, each guest looking only at the cells on its route."""
+    if guests.num_rows == 0 or hosts.num_rows == 0:
+        return pa.table({})
+    homes, ids = hosts["cell"].to_numpy(), hosts["candidate"].to_numpy()
+    vectors = to_matrix(hosts["features"])
+    tiles = {cell: make_tiles(ids[homes == cell], vectors[homes == cell]) for cell in set(homes)}
+    longest_first = sorted(tiles, key=lambda cell: -tiles[cell][0][2])
+    hits = []
+    for batch in guests.to_batches(_QUERIES_ROUTED_AT_ONCE):
+        leaders, visited = Leaders(batch, limit), route(batch)
+        for cell in longest_first:
+            leaders.offer(tiles[cell], np.flatnonzero(visited[:, cell]))
+        hits.append(leaders.hits())
+    return pa.concat_tables(hits)
+
+
+def _per(position: str, values: np.ndarray) -> Column:
+    """The value at the position that a column names."""
+    return F.expr(f"array({', '.join(map(str, values))})[int({position})]")
 
 
 def _each_below(count: Column) -> Column:

@@ -105,4 +105,4 @@ def _visit_cells(
     scouted = best_hits(index.search(queries.frame, promising, limit, excluded), limit)
     floors = scouted.where(F.col("rank") == limit).select("query", F.col("score").alias("floor"))
     bounded = queries.frame.join(floors, "query", "left").fillna({"floor": float("-inf")})
-    return best_hits(index.search(bounded, reachable, limit, excluded), limit)
+    return best_hits(index.search(checkpoint(bounded), reachable, limit, excluded), limit)

@@ -1,15 +1,17 @@
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import pairwise, permutations
 
 import pytest
 from pyspark.sql import functions as F
 
+from clickmill.operators import cooccurrence
 from clickmill.operators.components import connected_components
 from clickmill.operators.cooccurrence import top_cooccurrences
 from clickmill.session import BROADCAST_BYTES, TASK_ROWS, session_settings
 from clickmill.sources.tables import small_table
-from tests.support import assert_rows, connected_sets
+from tests.support import assert_rows, connected_sets, physical_plan
 
 SETTINGS = {"roomy": {}, "tight": {BROADCAST_BYTES: 0, TASK_ROWS: 256}}
 
@@ -66,3 +68,19 @@ def test_groups_that_hold_every_member_are_not_multiplied_out(spark):
     links = members.select(F.explode(F.lit(["crawler", "other crawler"])).alias("group"), "member")
     found = top_cooccurrences(links, 2).groupBy("neighbor", "shared").count()
     assert_rows(found, [(0, 2, 199_999), (1, 2, 199_999), (2, 2, 2)])
+
+
+def test_a_list_is_shuffled_once_per_task_however_many_stripes_need_it(spark, monkeypatch):
+    entries, by_stripe = [], cooccurrence._by_stripe
+
+    def count_entries(dealt):
+        entries.append(dealt.agg(F.sum(F.size("others")), F.count_distinct("task")).first())
+        return by_stripe(dealt)
+
+    monkeypatch.setattr(cooccurrence, "_by_stripe", count_entries)
+    links = spark.range(80_000).selectExpr("id div 200 AS `group`", "id * 7 % 5003 AS member")
+    with session_settings(spark, {TASK_ROWS: 160_000}):
+        plan = physical_plan(top_cooccurrences(links, 3))
+    ((shuffled, tasks),) = entries
+    assert shuffled <= 80_000 * tasks and tasks <= 2 * spark.sparkContext.defaultParallelism
+    assert not re.search("Exchange.*stripe", plan)
