@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickmill.plans import adhoc, landing
 from clickmill.plans.census import audits, classifiers, comparison, explanation, features
 from clickmill.plans.events import audits as event_audits
-from clickmill.plans.events import counts, estimates
+from clickmill.plans.events import counts, estimates, funnel, retention
 from clickmill.plans.exports import jobs as exports
 from clickmill.plans.goods import backtest, clicks, ids, rating_table
 from clickmill.plans.goods import training as goods
@@ -19,13 +19,14 @@ from clickmill.plans.movies import training as movies
 from clickmill.plans.people import jobs as people
 from clickmill.plans.points import evaluation
 from clickmill.plans.points import training as points
-from clickmill.plans.serving import cold_start, export, lists, monitoring
-from clickmill.storage import housekeeping
+from clickmill.plans.serving import cold_start, export, lists, monitoring, reranking
+from clickmill.storage import housekeeping, versions
 from clickmill.streaming import (
     archive,
     events,
     logs,
     scoring,
+    sessions,
     topic_clicks,
     topic_landing,
     topic_monitoring,
@@ -59,12 +60,15 @@ JOBS: Mapping[str, Callable[..., Any]] = {
     "land-lines": landing.land_lines,
     "land-documents": landing.land_documents,
     "list-obsolete": housekeeping.list_obsolete,
+    "export-current": versions.export_current,
     "age-report": people.publish_age_report,
     "export-report": exports.report_on_exports,
     "load-exports": exports.load_exports,
     "event-report": counts.report_on_events,
     "audit-events": event_audits.audit_events,
     "active-users": estimates.estimate_active_users,
+    "purchase-funnel": funnel.follow_purchases,
+    "retention-report": retention.publish_retention,
     "write-ids": ids.write_id_tables,
     "merge-ids": ids.merge_new_codes,
     "combine-ratings": clicks.combine_ratings,
@@ -75,6 +79,7 @@ JOBS: Mapping[str, Callable[..., Any]] = {
     "compare-recommenders": backtest.compare_recommenders,
     "serve-goods": lists.serve_recommendations,
     "serve-active-users": cold_start.serve_active_users,
+    "rerank-goods": reranking.rerank_goods,
     "monitor-goods": monitoring.monitor_recommender,
     "compare-versions": monitoring.compare_versions,
     "export-mllib": export.export_to_mllib,
@@ -108,5 +113,6 @@ JOBS: Mapping[str, Callable[..., Any]] = {
     "estimate-tokens": logs.estimate_distinct_tokens,
     "count-hourly-events": events.count_hourly_events,
     "flag-heavy-users": events.flag_heavy_users,
+    "track-sessions": sessions.track_sessions,
     "score-census": scoring.score_census_files,
 }

@@ -1,5 +1,6 @@
-"""One-off SQL over files whose schema is not declared anywhere."""
+"""An analyst's SQL text over named files, whose schema need not be declared anywhere."""
 
+import uuid
 from collections.abc import Mapping
 from contextlib import ExitStack
 from typing import Any
@@ -17,19 +18,39 @@ def run_sql(
     tables: Mapping[str, Mapping[str, Any]],
     target: str | None = None,
     file_format: str = "parquet",
+    views: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Run a SQL statement over files and, given a target, publish its result.
 
     ``tables`` maps each name in the statement to arguments of Spark's reader, for example
     {"people": {"format": "json", "path": "in/people"}}. Without a ``schema`` Spark infers one, and
     CSV files are taken to have a header. Any connector installed on the cluster can be named.
+    ``views`` names the results of earlier statements, each of which may use those before it.
+
+    The names hold for this call only. A view that the session already has under one of them is
+    hidden from the statements, but left as it is.
     """
-    with ExitStack() as views:
+    stand_ins: dict[str, str] = {}
+
+    def run(text: str) -> DataFrame:
+        if not stand_ins:
+            return spark.sql(text)
+        hiding = ", ".join(f"`{name}` AS (TABLE {view})" for name, view in stand_ins.items())
+        return spark.sql(f"WITH {hiding} ({text.rstrip().rstrip(';')}\n)")
+
+    def offer(frame: DataFrame, name: str) -> None:
+        if spark.catalog.tableExists(name):
+            stand_ins[name] = name = f"view_{uuid.uuid4().hex}"
+        frame.createTempView(name)
+        own_views.callback(spark.catalog.dropTempView, name)
+
+    with ExitStack() as own_views:
         for name, options in tables.items():
             defaults = _READ_DEFAULTS.get(options.get("format"), {})
-            spark.read.load(**{**defaults, **options}).createTempView(name)
-            views.callback(spark.catalog.dropTempView, name)
-        result = spark.sql(statement)
+            offer(spark.read.load(**{**defaults, **options}), name)
+        for name, text in (views or {}).items():
+            offer(run(text), name)
+        result = run(statement)
         if target is None:
             return result
         return publish_tables(spark, target, {"result": result}, file_format)["result"]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmill.plans.events import audits, counts, estimates
+from clickmill.plans.events import audits, counts, estimates, funnel, retention
 from clickmill.sources.tables import read_table, table_path
 from clickmill.storage.workspace import scratch_path
 
@@ -55,3 +55,15 @@ def approx_frequent_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, 90th and 99th percentile of events per user, to set a heavy-user threshold."""
     return estimates.activity_quantiles(_events(spark, data_dir))
+
+
+def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's users from click to cart to order, by SQL text over views of the tables."""
+    tables = (table_path(data_dir, name) for name in ("event_docs", "saved_goods"))
+    return funnel.follow_purchases(spark, *tables)
+
+
+def retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each weekly cohort that is active in each later week, as published in JSON."""
+    sources = (table_path(data_dir, name) for name in ("export_lines", "event_docs"))
+    return retention.publish_retention(spark, *sources, scratch_path(spark, "retention"))

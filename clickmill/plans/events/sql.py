@@ -1,5 +1,7 @@
 """The exact event reports as DuckDB SQL over a view ``event_docs``."""
 
+from clickmill.plans.exports.sql import EXPORT_RECORDS
+
 NAME_COUNTS = """
 SELECT event_name, count(*) AS event_count,
        row_number() OVER (ORDER BY count(*), event_name NULLS FIRST) AS rank
@@ -78,3 +80,39 @@ WINDOW kin AS (
 )
 QUALIFY row_number() OVER kin > 1
 """
+
+PURCHASE_FUNNEL = """
+WITH steps AS (
+    SELECT DISTINCT login_user_id AS user_code, event_variable.commodity_no AS item_code,
+           event_name, event_time
+    FROM event_docs WHERE user_code IS NOT NULL AND item_code IS NOT NULL AND event_time IS NOT NULL
+)
+SELECT click.item_code, item_id, count(DISTINCT click.user_code) AS click_users,
+       count(DISTINCT cart.user_code) AS cart_users, count(DISTINCT sale.user_code) AS order_users
+FROM steps AS click
+LEFT JOIN (FROM steps WHERE event_name = 'cart_add') AS cart
+  ON cart.user_code = click.user_code AND cart.item_code = click.item_code
+ AND cart.event_time >= click.event_time
+LEFT JOIN (FROM steps WHERE event_name = 'order_submit') AS sale
+  ON sale.user_code = cart.user_code AND sale.item_code = cart.item_code
+ AND sale.event_time >= cart.event_time
+LEFT JOIN saved_goods ON saved_goods.item_code = click.item_code
+WHERE click.event_name = 'click_goodsDetails'
+GROUP BY ALL
+"""
+
+WEEKLY_RETENTION = f"""
+WITH {EXPORT_RECORDS}, activities AS (
+    SELECT login_user_id, date_trunc('week', event_time)::DATE AS week,
+           min(week) OVER (PARTITION BY login_user_id) AS cohort_week
+    FROM (SELECT login_user_id, event_time FROM records
+          UNION ALL SELECT login_user_id, event_time FROM event_docs)
+    WHERE login_user_id IS NOT NULL AND event_time IS NOT NULL
+), cohorts AS (
+    SELECT cohort_week, count(DISTINCT login_user_id) AS cohort_users FROM activities GROUP BY ALL
+)
+SELECT cohort_week, ((week - cohort_week) // 7)::INT AS week_no,
+       count(DISTINCT login_user_id) AS active_users, cohort_users,
+       active_users / cohort_users AS retention
+FROM activities JOIN cohorts USING (cohort_week) GROUP BY cohort_week, week_no, cohort_users
+"""

@@ -15,7 +15,7 @@ from clickmill.functions.json_values import (
 )
 from clickmill.functions.text import is_blank
 from clickmill.sources.lines import read_lines
-from clickmill.storage.versions import publish_tables
+from clickmill.storage.versions import publish_at_fixed_path, publish_tables
 from clickmill.storage.workspace import checkpoint
 
 CORRUPT_FIELD = "_corrupt_record"
@@ -89,9 +89,11 @@ def publish_age_report(spark: SparkSession, source: str, target: str) -> AgeRepo
     """Count the people in JSON-lines files by age and publish the counts and schema as JSON.
 
     The files are read once. The result replaces the earlier one as the current version of
-    ``target``.
+    ``target``. A plain JSON reader also finds the counts in ``<target>/current``.
     """
     tallies = checkpoint(_tally_members(read_lines(spark, source)))
     age_counts = tallies.groupBy("age").agg(F.sum("people").alias("people"))
     tables = {"age_counts": age_counts, "schema": _schema_of(tallies)}
-    return AgeReport(**publish_tables(spark, target, tables, "json"))
+    report = AgeReport(**publish_tables(spark, target, tables, "json"))
+    publish_at_fixed_path(report.age_counts, target, "json")
+    return report

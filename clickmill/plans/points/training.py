@@ -21,9 +21,10 @@ from clickmill.models.logistic import (
     fitted_settings,
 )
 from clickmill.models.selection import trial_table
-from clickmill.operators.sizing import Sized, materialize
+from clickmill.operators.sizing import Sized, size_measures
 from clickmill.session import concurrently
 from clickmill.sources.tables import SCHEMAS, empty_table, small_table
+from clickmill.storage.workspace import checkpoint_with_totals
 
 FEATURE_COUNT = 3
 
@@ -69,13 +70,11 @@ def _as_examples(points: DataFrame) -> DataFrame:
 
 def _training_examples(points: DataFrame) -> Sized | None:
     """The stored training points; None unless both labels occur among them."""
-    train = usable_points(points, TRAIN)
-    examples, labels = concurrently(
-        points.sparkSession,
-        partial(materialize, _as_examples(train).drop("point_id")),
-        train.select("class_label").distinct().collect,
+    examples = _as_examples(usable_points(points, TRAIN)).drop("point_id")
+    stored, (lowest, highest, *size) = checkpoint_with_totals(
+        examples, F.min("label"), F.max("label"), *size_measures(examples.schema)
     )
-    return examples if len(labels) == 2 else None
+    return Sized(stored, *size) if lowest != highest else None
 
 
 def compare_overrides(

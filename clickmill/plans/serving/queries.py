@@ -9,7 +9,7 @@ from clickmill.operators.search import approximate_top_scores
 from clickmill.plans.goods.clicks import PAIR, count_pairs, usable_clicks
 from clickmill.plans.goods.ids import IdTables, by_kind
 from clickmill.plans.goods.training import refresh_recommender
-from clickmill.plans.serving import cold_start, lists, monitoring
+from clickmill.plans.serving import cold_start, lists, monitoring, reranking
 from clickmill.plans.serving.export import export_to_mllib
 from clickmill.sources.documents import USER_VIDEO
 from clickmill.sources.tables import read_table, table_path
@@ -125,3 +125,9 @@ def list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     refreshed = scratch_path(spark, "recommender")
     refresh_recommender(spark, table_path(data_dir, "event_docs"), data_dir, refreshed)
     return monitoring.compare_versions(spark, data_dir, refreshed)
+
+
+def reranked_goods(spark: SparkSession, data_dir: str, cutoff: str = "2024-03-25") -> DataFrame:
+    """Every known user's fifty best goods, reordered by a model of the last week's clicks."""
+    source, target = table_path(data_dir, "event_docs"), scratch_path(spark, "reranked-lists")
+    return reranking.rerank_goods(spark, source, data_dir, target, cutoff).candidates

@@ -144,3 +144,20 @@ SELECT item_id, count(rank) AS list_count, count(*) FILTER (rank = 1) AS first_c
        count(rank) / nullif((SELECT count(*) FROM users), 0) AS user_share
 FROM items LEFT JOIN goods_lists USING (item_id) GROUP BY item_id
 """
+
+CANDIDATE_FEATURES = f"""
+WITH {SCORES}, {CLICKS}, candidates AS (
+    SELECT * FROM scores WHERE user_code IS NOT NULL AND item_code IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) <= 50
+), earlier AS (
+    SELECT user_code AS u, item_code AS i FROM clicks WHERE received_at < '2024-03-25'
+), later AS (
+    SELECT user_code AS u, item_code AS i FROM clicks WHERE received_at >= '2024-03-25'
+)
+SELECT user_code, item_id, item_code, score,
+       (SELECT count(*) FROM earlier WHERE u = user_code AND i = item_code) AS pair_clicks,
+       (SELECT count(*) FROM earlier WHERE u = user_code) AS user_clicks,
+       (SELECT count(*) FROM earlier WHERE i = item_code) AS item_clicks,
+       (EXISTS (FROM later WHERE u = user_code AND i = item_code))::DOUBLE AS label
+FROM candidates
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from clickmill.storage.upserts import superseded_folders
-from clickmill.storage.versions import old_versions
+from clickmill.storage.versions import earlier_results, old_versions
 
 
 def list_obsolete(spark: SparkSession, target: str, spare_versions: int = 1) -> list[str]:
@@ -14,4 +14,8 @@ def list_obsolete(spark: SparkSession, target: str, spare_versions: int = 1) ->
     """
     if spare_versions < 0:
         raise ValueError("spare_versions must not be negative")
-    return old_versions(spark, target, spare_versions) + superseded_folders(spark, target)
+    return [
+        *old_versions(spark, target, spare_versions),
+        *old_versions(spark, earlier_results(target), spare_versions),
+        *superseded_folders(spark, target),
+    ]

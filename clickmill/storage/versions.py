@@ -2,7 +2,8 @@
 
 A run writes all its tables to ``<target>/v000001``, ``<target>/v000002`` and so on, and readers
 take the highest number. Tables that belong together thus change together, a failed run changes
-nothing, and a mistyped target destroys nothing.
+nothing, and a mistyped target destroys nothing. For programs that know only one path, a table can
+also be kept in ``<target>/current``.
 """
 
 import re
@@ -13,7 +14,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.session import concurrently
-from clickmill.storage.folders import new_folder, visible_names
+from clickmill.storage.folders import OwnFolder, exists, new_folder, visible_names
 
 _VERSION_NAME = re.compile(r"v\d{6,}")
 
@@ -93,3 +94,36 @@ def read_published(
 ) -> DataFrame:
     """One table of the current result of ``target``."""
     return spark.read.load(f"{current_version(spark, target)}/{name}.{file_format}", file_format)
+
+
+def earlier_results(target: str) -> str:
+    """The folder whose versions are the tables that ``<target>/current`` held before."""
+    return f"{target}/earlier"
+
+
+def publish_at_fixed_path(table: DataFrame, target: str, file_format: str = "parquet") -> DataFrame:
+    """Make ``<target>/current`` hold exactly this table, and return it as read back.
+
+    The table is written in full before the one there is set aside among the ``earlier_results``.
+    Between these two renames the path is absent for an instant; it never holds a mixture.
+    """
+    spark, path = table.sparkSession, f"{target}/current"
+    folder = OwnFolder(spark, target)
+    try:
+        table.write.save(folder.path, file_format)
+    except Exception:
+        folder.remove()
+        raise
+    if exists(spark, path):
+        folder.succeed(path, next_version(spark, earlier_results(target)))
+    else:
+        folder.publish(path)
+    return spark.read.load(path, file_format, table.schema)
+
+
+def export_current(
+    spark: SparkSession, target: str, name: str, file_format: str = "parquet"
+) -> DataFrame:
+    """Copy one table of a job's newest version to ``<target>/current``, for any plain reader."""
+    table = read_published(spark, target, name, file_format)
+    return publish_at_fixed_path(table, target, file_format)

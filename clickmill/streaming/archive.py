@@ -13,6 +13,7 @@ from clickmill.storage.workspace import cached
 from clickmill.streaming.runner import BATCH_INTERVAL, start_stream
 
 _POLL_SECONDS = 1
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def _with_heartbeat(stream: DataFrame) -> DataFrame:
@@ -23,6 +24,18 @@ def _with_heartbeat(stream: DataFrame) -> DataFrame:
     return stream.unionByName(clock.where(F.col("value") < 0).select(), allowMissingColumns=True)
 
 
+def _with_signature(payloads: DataFrame) -> DataFrame:
+    """Readers take U+FEFF at the start of a file for the signature of its encoding and drop it.
+
+    So a file whose first payload begins with that character gets a real signature before it.
+    """
+    text = F.col("msg_value")
+    # The low 33 bits of this id count the rows of a task, which writes one file.
+    opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
+    signature = F.when(opens_file & text.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    return payloads.select(F.concat_ws("", signature, text).alias("msg_value"))
+
+
 def archive_topics(
     spark: SparkSession,
     source: str,
@@ -39,7 +52,7 @@ def archive_topics(
 
     def archive(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            append_batch(batch.dropna(), f"{target}/payloads", batch_id, "text")
+            append_batch(_with_signature(batch.dropna()), f"{target}/payloads", batch_id, "text")
             count = batch.agg(F.count("*").alias("record_count"))
             stamped = count.withColumn("archived_at", as_utc(F.current_timestamp()))
             append_batch(stamped, f"{target}/counts", batch_id)

@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickmill.plans.census.classifiers import train_income_model
+from clickmill.plans.census.classifiers import NoTrainingRows, train_income_model
 from clickmill.plans.census.features import BASE_FILE_PREFIX
-from clickmill.sources.lines import read_lines
-from clickmill.sources.tables import empty_table, table_path
+from clickmill.sources.tables import table_path
 from clickmill.storage.workspace import scratch_path
 from clickmill.streaming import (
     archive,
     events,
     logs,
     scoring,
+    sessions,
     topic_clicks,
     topic_landing,
     topic_monitoring,
@@ -137,12 +137,19 @@ def event_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.read_heavy_user_flags(spark, target)
 
 
+def event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's visits: runs of events at most half an hour apart, however late they came."""
+    target = _drain(sessions.track_sessions, spark, data_dir, "event_docs")
+    return sessions.read_sessions(spark, target)
+
+
 def census_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later census files, scored as a stream by a model trained on the base files."""
     source, model_folder = table_path(data_dir, "census_lines"), scratch_path(spark, "income-model")
-    if read_lines(spark, source).isEmpty():
-        return empty_table(spark, scoring.SCORES_SCHEMA).drop("file_name", "line")
-    train_income_model(spark, source, model_folder)
+    try:
+        train_income_model(spark, source, model_folder)
+    except NoTrainingRows:
+        model_folder = None
     options = {"model_folder": model_folder, "skip_prefix": BASE_FILE_PREFIX}
     target = _drain(scoring.score_census_files, spark, data_dir, "census_lines", **options)
     return scoring.read_scores(spark, target).drop("file_name", "line")

@@ -19,7 +19,7 @@ SCORES_SCHEMA = (
 def score_census_files(
     spark: SparkSession,
     source: str,
-    model_folder: str,
+    model_folder: str | None,
     target: str,
     checkpoint: str,
     interval: int = BATCH_INTERVAL,
@@ -29,15 +29,19 @@ def score_census_files(
 
     An incomplete line is kept without one. Files whose name starts with ``skip_prefix``, such as
     those the model was trained on, are left out. A newly published model takes over with the next
-    batch.
+    batch. Without a model, lines are only checked and labelled.
     """
-    newest_model = follow_versions(spark, model_folder, load_income_model)
+    newest_model = model_folder and follow_versions(spark, model_folder, load_income_model)
 
     def score(lines: DataFrame, batch_id: int) -> None:
         rows = parse_lines(lines).withColumn("complete", missing_count() == 0)
         complete = F.col("complete")
-        # Incomplete lines pass through the model with stand-in numbers, so one scan serves all.
-        scores = newest_model().score(rows.fillna(0, list(NUMERIC_FIELDS))).select(
+        if newest_model:
+            # Incomplete lines pass through the model with stand-in numbers, so one scan serves all.
+            rows = newest_model().score(rows.fillna(0, list(NUMERIC_FIELDS)))
+        else:
+            rows = rows.withColumn("probability", F.lit(None).cast("double"))
+        scores = rows.select(
             "line_id",
             "file_name",
             "line",

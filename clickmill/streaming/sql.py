@@ -111,3 +111,17 @@ TENTH_EVENTS = """
 SELECT login_user_id, doc_id AS tenth_doc_id, received_at AS reached_at FROM event_docs
 QUALIFY row_number() OVER (PARTITION BY login_user_id ORDER BY received_at, doc_id) = 10
 """
+
+SESSIONS = """
+WITH events AS (
+    SELECT *, event_time - lag(event_time) OVER in_order > INTERVAL 30 MINUTE AS opens
+    FROM event_docs WHERE login_user_id IS NOT NULL AND event_time IS NOT NULL
+    WINDOW in_order AS (PARTITION BY login_user_id ORDER BY event_time)
+), numbered AS (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY login_user_id ORDER BY event_time) AS visit
+    FROM events
+)
+SELECT login_user_id, min(event_time) AS session_start, max(event_time) AS session_end,
+       count(*) AS event_count, count(*) FILTER (event_name = 'click_goodsDetails') AS goods_clicks
+FROM numbered GROUP BY login_user_id, visit
+"""

@@ -142,6 +142,24 @@ def test_stacked_log_odds_are_additive_in_the_leaves(spark, data_dir, rows):
         assert mean_log_loss(side.label, side.probability) < mean_log_loss(side.label, constant)
 
 
+@pytest.mark.parametrize(
+    ("query", "score"),
+    [(queries.trees_then_logistic, "probability"), (queries.boosting_stages, "probabilities")],
+)
+def test_test_rows_never_influence_a_classifier(spark, tmp_path, query, score):
+    def scores(name, flipped):
+        for file_name, first in (("base.csv", 0), ("followup.csv", 60)):
+            highs = {at: (at % 60 > 30) != (at in flipped) for at in range(first, first + 60)}
+            lines = [line(at % 60, label=">50K" if high else "<=50K") for at, high in highs.items()]
+            add_lines(tmp_path / name, "census_lines", lines, file_name, first)
+        return query(spark, str(tmp_path / name)).orderBy("line_id").toPandas()
+
+    before = scores("before", set())
+    after = scores("after", set(before[before.side == "test"].line_id))
+    assert (before.label != after.label).any()
+    np.testing.assert_allclose(np.stack(after[score]), np.stack(before[score]), atol=1e-6)
+
+
 def test_the_best_number_of_trees_has_the_lowest_test_loss(spark, data_dir, rows):
     staged = classifiers.score_after_each_tree(spark, table_path(data_dir, "census_lines"))
     found, reported = by_line(staged.rows, rows), staged.losses.toPandas()

@@ -7,8 +7,17 @@ from pyspark.ml.recommendation import ALSModel
 from clickmill.plans.serving import queries, sql
 from clickmill.plans.serving.export import export_to_mllib
 from clickmill.plans.serving.monitoring import compare_versions, monitor_recommender
+from clickmill.plans.serving.reranking import rerank_goods
 from clickmill.sources.tables import table_path
-from tests.support import add_rows, assert_rows, assert_same_rows, event, ridge, run_sql
+from tests.support import (
+    add_rows,
+    assert_rows,
+    assert_same_rows,
+    event,
+    mean_log_loss,
+    ridge,
+    run_sql,
+)
 from tests.test_queries_match_sql import QUERIES_WITH_SQL, query_name
 
 SERVING_QUERIES = [query for query in QUERIES_WITH_SQL if query.__module__ == queries.__name__]
@@ -131,8 +140,11 @@ def test_versions_are_compared_by_code_and_not_by_id(spark, tmp_path):
 
     old = save("old", {"fan": 1, "critic": -1, "left": 1}, {"a": 3, "b": 2, "c": 1, None: 0})
     new = save("new", {"came": 1, "critic": -1, "fan": 1}, {None: 0, "d": 1, "a": 2, "b": 3})
+    unchanged = compare_versions(spark, old, old).select("lost_items", "kept_share", "old_uncoded")
+    assert_rows(unchanged, [(0, 1.0, 1)] * 3)
+    changes = compare_versions(spark, old, new, limit=2)
     assert_rows(
-        compare_versions(spark, old, new, limit=2),
+        changes.select(changes.columns[:5]),
         [
             ("fan", "served", 2, "a", "b"),
             ("critic", "served", 0, None, None),
@@ -150,3 +162,30 @@ def test_a_refresh_gains_the_new_clickers_and_loses_no_user(spark, odd_dir):
         odd_dir,
     )
     assert_same_rows(queries.list_changes(spark, odd_dir).select("user_code", "status"), statuses)
+
+
+def test_a_refresh_leaves_users_with_one_click_or_none_most_of_their_list(spark, data_dir):
+    clicks = f"WITH {sql.CLICKS} SELECT user_code, sum(rating)::INT AS clicks FROM pairs GROUP BY ALL"
+    changes = queries.list_changes(spark, data_dir).where("status = 'served'").toPandas()
+    changes = changes.merge(run_sql(clicks, data_dir).to_pandas(), "left").fillna({"clicks": 0})
+    kept = changes.groupby("clicks").kept_share.mean()
+    assert kept[0] > 0.7 and kept[1] > 0.7
+
+
+def test_reranked_candidates_have_their_counts_and_beat_the_factor_score(spark, data_dir):
+    reranked = queries.reranked_goods(spark, data_dir)
+    features = run_sql(sql.CANDIDATE_FEATURES, data_dir)
+    assert_same_rows(reranked.select(features.column_names), features)
+
+    rows = reranked.toPandas()
+    assert mean_log_loss(rows.label, rows.fitted) < mean_log_loss(rows.label, rows.label.mean())
+    assert rows.fitted.rank()[rows.label == 1].mean() >= rows.score.rank()[rows.label == 1].mean()
+    in_order = rows.sort_values(["probability", "score", "item_id"], ascending=[False, False, True])
+    assert (in_order.groupby("user_code").cumcount() + 1 == in_order["rank"]).all()
+
+
+def test_without_later_clicks_the_factor_order_is_published(spark, odd_dir, tmp_path):
+    source = table_path(odd_dir, "event_docs")
+    run = rerank_goods(spark, source, odd_dir, str(tmp_path), "2030-01-01", candidates=12)
+    assert_rows(run.candidates.select("label", "fitted", "probability").distinct(), [(0, 0, 0)])
+    assert 12 * run.goods_for_users.count() == 10 * run.candidates.count()

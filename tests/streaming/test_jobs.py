@@ -1,5 +1,5 @@
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,12 +11,13 @@ from clickmill.streaming import (
     logs,
     queries,
     scoring,
+    sessions,
     topic_clicks,
     topic_landing,
     topic_monitoring,
 )
 from clickmill.streaming.runner import DRAIN, wait_for
-from tests.support import NOON, add_lines, add_rows, assert_rows, run_sql, write_text
+from tests.support import NOON, add_lines, add_rows, assert_rows, event, run_sql, write_text
 
 
 def record(offset, value="{}", topic="spark-topic-1", appended_at=NOON):
@@ -157,3 +158,32 @@ def test_a_score_depends_neither_on_the_label_nor_on_the_batch(spark, small_dir,
     rows = scoring.read_scores(spark, folders[0]).toPandas()
     assert sorted(rows.status) == ["incomplete", "incomplete", "scored", "scored"]
     assert set(rows.label.dropna()) == {0, 1} and rows.probability.nunique() == 1
+
+
+def test_without_a_clean_base_line_census_lines_come_back_unscored(spark, tmp_path):
+    lines = ["50, w, 1, e, 12, m, o, r, w, s, 0, 0, 40, c, >50K", "50", ""]
+    add_lines(tmp_path, "census_lines", lines, "followup.csv")
+    found = queries.census_scoring(spark, str(tmp_path))
+    assert_rows(found, [(0, "scored", 1.0, None), (1, "incomplete", None, None)])
+
+
+def test_a_leading_byte_order_mark_survives_the_archive(spark, tmp_path):
+    add_rows(tmp_path, "topic_records", [record(offset, "\ufeffx") for offset in range(3)])
+    assert_rows(queries.topic_archive(spark, str(tmp_path)), [("\ufeffx", 3)])
+
+
+def test_a_late_event_joins_two_stored_sessions(spark, tmp_path, folders):
+    gap, tick = timedelta(minutes=7), timedelta(microseconds=1)
+    # The tests' time zone skips this hour, which must not matter.
+    start = datetime(2024, 3, 10, 1, 55)
+
+    def track(*times, gap_seconds=420):
+        source = add_rows(tmp_path, "event_docs", [event(1, "u", happened=at) for at in times])
+        wait_for(sessions.track_sessions(spark, source, *folders, gap_seconds, DRAIN))
+        return sessions.read_sessions(spark, folders[0]).drop("login_user_id", "goods_clicks")
+
+    times = start, start + 2 * gap, start + 3 * gap + tick
+    assert_rows(track(*times, None), [(at, at, 1) for at in times])
+    assert_rows(track(start + gap), [(*times[:2], 3), (times[2], times[2], 1)])
+    with pytest.raises(ValueError):
+        track(start, gap_seconds=60)

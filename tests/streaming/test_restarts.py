@@ -11,12 +11,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from clickmill.plans.census.classifiers import train_income_model
 from clickmill.sources.tables import table_path
 from clickmill.storage.folders import OwnFolder
 from clickmill.streaming import (
     archive,
     events,
     logs,
+    scoring,
+    sessions,
     sql,
     topic_clicks,
     topic_landing,
@@ -35,6 +38,12 @@ SELECT date_trunc('hour', arrived_at) AS hour_start, count(*) AS line_count,
        count(DISTINCT split_part(line, ' ', 1)) AS distinct_tokens
 FROM log_lines GROUP BY ALL
 """
+LINES_TO_ANSWER = "SELECT line_id, line FROM census_lines WHERE trim(line, ' ') <> ''"
+
+
+def answered_lines(spark, target):
+    scores = scoring.read_scores(spark, target)
+    return scores.where("status = 'incomplete' OR probability >= 0").select("line_id", "line")
 
 
 def rows_of(table):
@@ -71,8 +80,14 @@ LOG_JOBS = [
 EVENT_JOBS = [
     (events.count_hourly_events, rows_of(events.hourly_count_table), sql.HOURLY_EVENT_COUNTS),
     (events.flag_heavy_users, events.read_heavy_user_flags, sql.TENTH_EVENTS),
+    (sessions.track_sessions, sessions.read_sessions, sql.SESSIONS),
 ]
-JOBS_BY_TABLE = {"topic_records": TOPIC_JOBS, "log_lines": LOG_JOBS, "event_docs": EVENT_JOBS}
+JOBS_BY_TABLE = {
+    "topic_records": TOPIC_JOBS,
+    "log_lines": LOG_JOBS,
+    "event_docs": EVENT_JOBS,
+    "census_lines": [(scoring.score_census_files, answered_lines, LINES_TO_ANSWER)],
+}
 CASES = [
     Case(job, table, read, statement)
     for table, jobs in JOBS_BY_TABLE.items()
@@ -110,6 +125,9 @@ def test_the_result_is_that_of_one_pass(spark, small_dir, tmp_path, monkeypatch,
         topic_landing.consume_from_latest: {"since": "2024-04-02 00:00:00"},
         topic_clicks.answer_clicks: {"model_folder": small_dir},
     }.get(case.job, {})
+    if case.job is scoring.score_census_files:
+        base_lines = table_path(small_dir, case.table)
+        options = {"model_folder": train_income_model(spark, base_lines, str(tmp_path / "model"))}
     folders = {name: str(tmp_path / name) for name in ("target", "checkpoint")}
 
     def run():

@@ -39,6 +39,8 @@ QUERIES_WITH_SQL = {
     events.lateness: events_sql.LATENESS_BY_DAY,
     events.spelling_variants: events_sql.SPELLING_VARIANTS,
     events.approx_activity_quantiles: events_sql.ACTIVITY_QUANTILES,
+    events.purchase_funnel: events_sql.PURCHASE_FUNNEL,
+    events.retention_report: events_sql.WEEKLY_RETENTION,
     goods.click_log: goods_sql.CLICK_LOG,
     goods.click_audit: goods_sql.CLICK_AUDIT,
     goods.daily_top_clicked: goods_sql.DAILY_TOP_CLICKED,
@@ -92,6 +94,7 @@ QUERIES_WITH_SQL = {
     streams.log_running_top_tokens: streams_sql.LEADING_TOKENS,
     streams.event_hourly_counts: streams_sql.HOURLY_EVENT_COUNTS,
     streams.event_heavy_users: streams_sql.TENTH_EVENTS,
+    streams.event_sessions: streams_sql.SESSIONS,
 }
 
 # The queries whose plan changes once their tables are too large to broadcast.
