@@ -17,6 +17,8 @@ from clickmill.session import build_session
 from clickmill.storage.versions import publish_tables
 from clickmill.streaming.runner import wait_for
 
+Jobs = Mapping[str, Callable[..., Any]]
+
 
 def _conversion(annotation: Any, default: Any) -> dict[str, Any]:
     """How argparse reads a parameter. A mapping, or the changes to some settings, is JSON."""
@@ -55,11 +57,11 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable[..., Any]) ->
         )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One command per job: required parameters go by position, the others by option."""
     parser = argparse.ArgumentParser(prog="clickmill")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(
             name,
             help=_summary(job).replace("%", "%%"),
@@ -67,8 +69,9 @@ def build_parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         _add_arguments(command, job)
-    listing = (f"  {name}\n      {_summary(query)}" for name, query in named_queries().items())
-    commands.choices["query"].epilog = "\n".join(["queries:", *listing])
+    if "query" in jobs:
+        listing = (f"  {name}\n      {_summary(query)}" for name, query in named_queries().items())
+        commands.choices["query"].epilog = "\n".join(["queries:", *listing])
     return parser
 
 
@@ -85,9 +88,9 @@ def _present(name: str, part: Any) -> None:
         print(f"{name}: {part}")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job and print the start of its results, or wait until its stream is stopped."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     arguments = vars(parser.parse_args(argv))
     job, target = arguments.pop("job"), arguments.pop("publish_to", None)
     if job == "query" and arguments["name"] not in named_queries():
@@ -96,7 +99,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("clickmill").setLevel(logging.INFO)
 
     spark = SparkSession.getActiveSession() or build_session(f"clickmill {job}")
-    result = JOBS[job](spark, **arguments)
+    result = jobs[job](spark, **arguments)
     parts = result._asdict() if isinstance(result, tuple) else {"result": result}
     if target is not None:
         tables = {name: part for name, part in parts.items() if isinstance(part, DataFrame)}

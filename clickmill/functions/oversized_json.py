@@ -25,7 +25,7 @@ _LONGEST_INTEGER = len(str(-(2**63)))
 
 
 class _WideBuilder(VariantBuilder):
-    """PySpark's builder stops at offsets of three bytes, where the format and the JVM allow four."""
+    """PySpark's builder stops at offsets of three bytes, though the format allows four."""
 
     def _get_integer_size(self, value: int) -> int:
         return max(1, (value.bit_length() + 7) // 8)

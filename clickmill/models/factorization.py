@@ -184,7 +184,7 @@ def alternate(
 
 
 def _with_anchor_rows(rows: DataFrame, saved: DataFrame, inertia: float) -> DataFrame:
-    """Give each key with a saved vector one more row, which has no weight but brings that vector."""
+    """Give each key with a saved vector one more row, without weight, that brings this vector."""
     keys = rows.groupBy("key").agg(
         F.min("other").alias("other"),
         F.sum(float(inertia) * F.pow("target", 2) / F.col("observations")).alias("pull"),

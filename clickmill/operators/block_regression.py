@@ -145,7 +145,8 @@ class PlacedObservations(AbstractContextManager):
 
         parts = results.select("key", "equations").dropna().groupBy("key")
         borders = checkpoint(parts.applyInArrow(finish, _SOLVED))
-        return Vectors(self._spark, results.drop("equations").dropna(subset="features").union(borders))
+        inner = results.drop("equations").dropna(subset="features")
+        return Vectors(self._spark, inner.union(borders))
 
     def _with_whole_side(self, ridge: Ridge, others: pa.Table) -> DataFrame:
         ids, vectors = pd.Index(others["key"].to_numpy()), to_matrix(others["features"])

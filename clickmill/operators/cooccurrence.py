@@ -85,7 +85,7 @@ def _with_size_and_bit(links: DataFrame, narrow_size: int) -> tuple[DataFrame, i
 def _deal_to_tasks(
     links: DataFrame, tasks: int, stripes: int, lane_work: int, piece_size: int
 ) -> DataFrame:
-    """One row per task and piece of a group: the task's ``own`` members and the piece's ``others``."""
+    """One row per task and piece of a group: the task's ``own`` members and all ``others``."""
     pieces = F.ceil(F.col("size") / piece_size)
     lanes = F.ceil(F.col("work") / lane_work)
     lists = links.groupBy("group", F.pmod(F.xxhash64("member"), pieces).alias("piece")).agg(

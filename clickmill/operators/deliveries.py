@@ -15,7 +15,9 @@ from clickmill.storage.upserts import UpsertTable
 from clickmill.storage.workspace import checkpoint
 
 # SQL for a number that names the file of a row and changes whenever that file does.
-FILE_VERSION = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+FILE_VERSION = (
+    "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+)
 
 
 class UnreadFiles(NamedTuple):
@@ -42,8 +44,9 @@ def unread_files(table: UpsertTable, source: str) -> UnreadFiles:
     spark = applied.sparkSession
     listing = spark.read.load(source, "binaryFile", recursiveFileLookup=True)
     versions = listing.select(F.expr(FILE_VERSION).cast("string").alias("delivery"))
+    unrecorded = versions.join(applied, "delivery", "left_anti")
     # This is one number for each new file, and Spark holds the whole listing here anyway.
-    unread = sorted(row.delivery for row in versions.join(applied, "delivery", "left_anti").collect())
+    unread = sorted(row.delivery for row in unrecorded.collect())
     receipts = small_table(spark, list(zip(unread)), "delivery string")
     return UnreadFiles(unread, receipts, hashlib.sha256(repr(unread).encode()).hexdigest()[:16])
 

@@ -29,9 +29,10 @@ _SCHEMA = (
 
 
 def _merge(rows: DataFrame) -> DataFrame:
+    periods = F.coalesce("periods", F.raise_error("a table without periods must be built anew"))
     pairs = rows.groupBy(*PAIR).agg(
         F.max("last_event_time").alias("last_event_time"),
-        F.sort_array(F.flatten(F.collect_list("periods"))).alias("counts"),
+        F.sort_array(F.flatten(F.collect_list(periods))).alias("counts"),
     )
     highest = F.filter(
         "counts", lambda count, at: ~count.until.eqNullSafe(F.get("counts", at + 1).until)

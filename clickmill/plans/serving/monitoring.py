@@ -151,6 +151,7 @@ def compare_versions(
         spark, partial(lists, old_model, "old"), partial(lists, new_model, "new")
     )
     status = F.when(F.isnull("old"), "gained").when(F.isnull("new"), "lost").otherwise("served")
+    sides = "old", "new"
     comparable = F.array_size(F.array_compact("old"))
     kept = F.array_size(F.array_intersect(F.array_compact("old"), "new"))
     return old.join(new, "user_code", "full").select(
@@ -161,6 +162,6 @@ def compare_versions(
         F.get("new", 0).alias("new_first_item"),
         (comparable - kept).alias("lost_items"),
         F.try_divide(kept, comparable).alias("kept_share"),
-        *(F.array_size(side).alias(f"{side}_items") for side in ("old", "new")),
-        *(F.array_size(F.filter(side, F.isnull)).alias(f"{side}_uncoded") for side in ("old", "new")),
+        *(F.array_size(side).alias(f"{side}_items") for side in sides),
+        *(F.array_size(F.filter(side, F.isnull)).alias(f"{side}_uncoded") for side in sides),
     )

@@ -47,8 +47,8 @@ def rerank_goods(
     """Reorder each user's best goods by click probability and publish the first of them by code.
 
     Boosted trees, then logistic regression on their leaves, learn from the factor score and the
-    clicks received before the date ``cutoff`` which candidates were clicked from then on. ``fitted``
-    is their probability on these features. The lists follow ``probability``, which is the same
+    clicks received before the date ``cutoff`` which candidates were clicked from then on.
+    ``fitted`` is their probability on these features. The lists follow ``probability``, the same
     model on the clicks of all dates. If all candidates have one label, both are that label.
     """
     users, items = known_sides(Recommender.load(spark, model_folder))
@@ -61,7 +61,8 @@ def rerank_goods(
     columns = ("user_code", "item_id", "item_code", "score", *_EARLIER, "label", "fitted")
     ranked = top_per_group(scored.select(*columns, "probability"), ["user_code"], order, candidates)
     ranked = checkpoint(ranked)
-    lists = ranked.where(F.col("rank") <= limit).select("user_code", "rank", "item_code", "probability")
+    lists = ranked.where(F.col("rank") <= limit)
+    lists = lists.select("user_code", "rank", "item_code", "probability")
     return Reranking(ranked, **publish_tables(spark, target, {"goods_for_users": lists}))
 
 

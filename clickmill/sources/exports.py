@@ -51,8 +51,8 @@ def _lines_after_headers(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _parse_lines(lines: DataFrame) -> DataFrame:
-    is_long = F.octet_length("line") > _SAFE_LINE_BYTES
-    line = F.when(is_long, F.regexp_replace("line", _UP_TO_EXTRA_FIELDS, "$1")).otherwise(lines.line)
+    ended = F.regexp_replace("line", _UP_TO_EXTRA_FIELDS, "$1")
+    line = F.when(F.octet_length("line") > _SAFE_LINE_BYTES, ended).otherwise(F.col("line"))
     # Without its line end the parser would swallow a backslash at which a line was cut off.
     record = F.from_csv(F.concat(line, F.lit("\n")), _SCHEMA, {**_DIALECT, "lineSep": "\n"})
     fields = (

@@ -47,7 +47,8 @@ def join_sessions(sessions: DataFrame, gap_seconds: int) -> DataFrame:
     in_order = Window.partitionBy("login_user_id").orderBy("session_start")
     ended = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.col("session_start") - ended > F.expr(f"INTERVAL {gap_seconds} SECONDS")
-    numbered = pieces.withColumn("opens", opens).withColumn("part", F.count_if("opens").over(in_order))
+    marked = pieces.withColumn("opens", opens)
+    numbered = marked.withColumn("part", F.count_if("opens").over(in_order))
     return _combine(numbered.groupBy("login_user_id", "part"))
 
 

@@ -81,7 +81,8 @@ def test_raw_files_tie_by_name_and_line_and_are_read_once(spark, tmp_path, order
 
 def test_test_ratings_never_influence_the_recommender(spark, tmp_path):
     def predict(name, changed):
-        lines = [f"{at // 9}::{at % 9}::{50 if at in changed else 1 + at % 4}::1" for at in range(90)]
+        stars = [50 if at in changed else 1 + at % 4 for at in range(90)]
+        lines = [f"{at // 9}::{at % 9}::{rating}::1" for at, rating in enumerate(stars)]
         source = add_lines(tmp_path / name, "rating_lines", lines)
         run = training.recommend_movies(spark, source, str(tmp_path / "out"))
         return run.test_rmse, run.predictions.orderBy("line_id").toPandas()
@@ -95,10 +96,8 @@ def test_test_ratings_never_influence_the_recommender(spark, tmp_path):
 def test_test_ratings_never_influence_a_trial(spark):
     schema = "user_id int, movie_id int, rating float"
     train = small_table(spark, [(at // 9, at % 9, 1.0 + at % 4) for at in range(90)], schema)
-    fair, wild = (
-        training.search_settings(Sides(train, small_table(spark, [row], schema)), [2], [0.1]).first()
-        for row in ((0, 0, 1.0), (0, 0, 50.0))
-    )
+    splits = (Sides(train, small_table(spark, [(0, 0, stars)], schema)) for stars in (1.0, 50.0))
+    fair, wild = (training.search_settings(sides, [2], [0.1]).first() for sides in splits)
     assert wild.train_rmse == pytest.approx(fair.train_rmse) and wild.test_rmse > 40
 
 

@@ -165,7 +165,7 @@ def test_a_refresh_gains_the_new_clickers_and_loses_no_user(spark, odd_dir):
 
 
 def test_a_refresh_leaves_users_with_one_click_or_none_most_of_their_list(spark, data_dir):
-    clicks = f"WITH {sql.CLICKS} SELECT user_code, sum(rating)::INT AS clicks FROM pairs GROUP BY ALL"
+    clicks = f"WITH {sql.CLICKS} SELECT user_code, count(*) AS clicks FROM clicks GROUP BY ALL"
     changes = queries.list_changes(spark, data_dir).where("status = 'served'").toPandas()
     changes = changes.merge(run_sql(clicks, data_dir).to_pandas(), "left").fillna({"clicks": 0})
     kept = changes.groupby("clicks").kept_share.mean()

@@ -83,7 +83,7 @@ def write_text(folder, file_name, lines):
 
 
 def spoil_files(folder):
-    """Corrupt all files on purpose, keeping size and time, to show that a job does not read them."""
+    """Corrupt all files on purpose, keeping size and time, to show that no job reads them."""
     for path in filter(Path.is_file, Path(folder).rglob("*")):
         before = path.stat()
         path.write_bytes((b"9::9::9::9\n" * before.st_size)[: before.st_size])
