@@ -158,7 +158,8 @@ def search_shard(queries: pa.Table, blocks: pa.Table, k: int) -> tuple[pa.Table,
     done, visits, everyone = 0, 0, np.arange(len(queries))
     while done < len(blocks) and (bounds[:, done] >= leaders.scores[:, -1]).any():
         step = slice(done, done + min(done + 1, _WIDEST_STEP))
-        askers, places = leaders.would_admit(everyone, bounds[:, step], first_ids[:, step]).nonzero()
+        promising = leaders.would_admit(everyone, bounds[:, step], first_ids[:, step])
+        askers, places = promising.nonzero()
         entries = []
         for block, own in _grouped(order[:, step][askers, places], askers):
             rows = slice(borders[block], borders[block + 1])

@@ -1,8 +1,8 @@
 """The probability of words under a unigram model of subword pieces, over all segmentations.
 
 A word's *lattice* has a node between every two bytes and an edge for each piece that spells the
-bytes between two nodes. The forward recursion adds up all paths in log space (Kudo, ACL 2018). Every
-single byte is a piece, so each word has a path. The words of a slice advance side by side.
+bytes between two nodes. The forward recursion adds up all paths in log space (Kudo, ACL 2018).
+Every single byte is a piece, so each word has a path. The words of a slice advance side by side.
 """
 
 from dataclasses import dataclass, replace

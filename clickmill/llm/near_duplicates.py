@@ -8,7 +8,8 @@
    holds several components, its hubs retire and further stars are laid over the rest.
 
 Pages that merely share boilerplate would keep a bucket open for long. They are ruled out first, and
-without loss, by counting the shingles that no other candidate has.
+without loss, by counting the shingles that no other candidate has. Should buckets still be crowded
+after the first stars, their members are dealt anew by their rarest shingles, also without loss.
 """
 
 import hashlib
@@ -18,7 +19,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.llm.minhash import band_buckets, probe_order, shingle_sets, signatures
@@ -34,6 +35,9 @@ from clickmill.storage.workspace import checkpoint
 # Each further pass over a bucket lays up to this many times the stars of the one before.
 _STAR_GROWTH = 16
 
+# Buckets are crowded if their members have more uncompared partners than this on average.
+_CROWD = 32
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -181,6 +185,8 @@ def _link_by_stars(
         labelled = lookup(others.drop("hubs", "component"), {"node": components}, "left")
         labelled = labelled.withColumn("component", F.coalesce("component", "node"))
         contested = _contested(labelled, similarity)
+        if passes == 0 and contested.rows:
+            contested = _less_crowded(contested, sets, similarity)
         if contested.rows == 0:
             return components
         links = components.select(a="node", b="component").frame
@@ -196,6 +202,41 @@ def _contested(members: DataFrame, similarity: Similarity) -> Sized:
     return materialize(lookup(members, {"bucket": mixed}).where(hopeful).drop("smallest"))
 
 
+def _less_crowded(members: Sized, sets: DataFrame, similarity: Similarity) -> Sized:
+    """The members in their buckets, or in those of their rarest shingles if that spares work."""
+    open_pairs = _open_pairs(members)
+    if open_pairs <= _CROWD * members.rows:
+        return members
+    dealt_anew = _contested(_by_rarest_shingles(members.frame, sets, similarity), similarity)
+    return dealt_anew if _open_pairs(dealt_anew) < open_pairs else members
+
+
+def _open_pairs(members: Sized) -> float:
+    """How many ordered pairs of members share a bucket but not a component."""
+    parts = members.frame.groupBy("bucket", "component").count()
+    pairs = F.pow(F.sum("count"), 2) - F.sum(F.pow("count", 2))
+    return parts.groupBy("bucket").agg(pairs.alias("pairs")).agg(F.sum("pairs")).first()[0] or 0
+
+
+def _by_rarest_shingles(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members in one bucket for each shingle that can be the rarest they share with a partner.
+
+    Only that shingle and the more frequent ones can then be common to both, which bounds the
+    intersection. Boilerplate comes last in this order, where the bound rules it out.
+    """
+    nodes = members.select("node", "component").distinct()
+    size = F.size("shingles").cast("bigint").alias("size")
+    held = sets.dropDuplicates(["node", "set_id"]).join(nodes, "node").select("*", size)
+    held = checkpoint(held.withColumn("bucket", F.explode("shingles")).drop("shingles"))
+    counted = lookup(held, {"bucket": materialize(held.groupBy("bucket").count())})
+    place = F.row_number().over(Window.partitionBy("node", "set_id").orderBy("count", "bucket"))
+    bounded = counted.select(
+        "bucket", "node", "size", (F.col("size") - place + 1).alias("shared"), "component"
+    )
+    shared = F.col("shared")
+    return checkpoint(bounded.where(similarity.is_reached(shared, F.col("size"), shared)))
+
+
 def _hubs(members: DataFrame, passes: int) -> DataFrame:
     """The ``hubs`` of each bucket: one at first, then one for each of a growing number of lanes.
 

@@ -162,7 +162,7 @@ def describe_lines(texts: pa.Array) -> Lines:
 
     def share(kind: int) -> np.ndarray:
         places = np.flatnonzero(kinds == kind)
-        return (np.searchsorted(places, lines.stops) - np.searchsorted(places, lines.starts)) / sizes
+        return (places.searchsorted(lines.stops) - places.searchsorted(lines.starts)) / sizes
 
     def mean_per_word(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, firsts, dtype=float) / word_counts

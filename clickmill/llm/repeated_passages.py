@@ -102,7 +102,7 @@ def _read_off(texts: DataFrame, tied: TiedSuffixes, sampling: Sampling) -> DataF
     """
     ties = tied.seeds.unionByName(tied.settled, allowMissingColumns=True).repartition(*KEY)
     listed = ties.groupBy(*KEY).agg(
-        F.collect_list(F.struct("start", "rank", "length")).alias("ties")
+        F.collect_set(F.struct("start", "rank", "length")).alias("ties")
     )
     schema = f"{KEY_SCHEMA}, start int, stop int, rank bigint, lead int, covered boolean"
     joined = texts.join(listed, list(KEY))

@@ -12,7 +12,16 @@ import pandas as pd
 import pyarrow as pa
 
 from clickmill.llm.hashing import run_starts, scramble
-from clickmill.llm.texts import DIGIT, FOLDED, KINDS, LOWER, UPPER, find_runs, hash_units, utf16_units
+from clickmill.llm.texts import (
+    DIGIT,
+    FOLDED,
+    KINDS,
+    LOWER,
+    UPPER,
+    find_runs,
+    hash_units,
+    utf16_units,
+)
 from clickmill.operators.arrays import positions_in_runs
 
 LITERAL, NUMBER, NAME, UNIT, _COMMON = range(5)

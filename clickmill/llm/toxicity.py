@@ -97,7 +97,7 @@ def fit_toxicity(
     """Learn the ``toxic`` column of the labels from the ``text`` of their ``doc_id``.
 
     See ``labelled_sample`` for odd labels. If nothing tells the classes apart, as with one class or
-    no rows, every text gets the smoothed share of toxic examples, which is under a half without any.
+    no rows, every text gets the smoothed share of toxic examples; a third without any.
     """
     sample = labelled_sample(docs, labels, "toxic", settings.texts_per_class)
     toxic = sample.frame.where(F.col("label") == 1).count()
@@ -155,7 +155,8 @@ def ngram_presence(
     stems = np.full(_STEMS, known is None)
     if known is not None:
         stems[known.to_numpy() % _STEMS] = True
-    parents, hashes = _word_ngrams(folded, Spans(*(part[firsts] for part in words)), stems, settings)
+    first_uses = Spans(*(part[firsts] for part in words))
+    parents, hashes = _word_ngrams(folded, first_uses, stems, settings)
 
     known = pd.Index(pd.unique(hashes)) if known is None else known
     features = known.get_indexer(hashes)

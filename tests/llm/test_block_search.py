@@ -35,7 +35,8 @@ def test_the_search_equals_scoring_every_pair(spark, request, limits):
     rows = list(enumerate(matrix.tolist()))
     rows += [rows[40], (-20, []), (-40, [0.5]), (-60, [0.01] * 300), (-1, [2.0**22] * 2)]
     rows += [(-80, [2.0**22 + 1 / 64] * 2)]
-    unusable = [(None, [1.0]), (2000, None), (2020, [None]), (2040, [math.nan]), (2060, [-math.inf])]
+    unusable = [(None, [1.0]), (2000, None), (2020, [None])]
+    unusable += [(2040, [math.nan]), (2060, [-math.inf])]
     vectors = vectors_of(spark, rows + unusable)
     found = search_blocks(build_block_index(vectors, 16), vectors.where("vec_id % 20 = 0"), 7)
     exact = [(vec_id, [math.floor(64 * x) for x in vector]) for vec_id, vector in rows]

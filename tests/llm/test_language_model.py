@@ -13,8 +13,9 @@ from clickmill.session import BROADCAST_BYTES, session_settings
 from tests.llm.support import documents, prose, with_clashing_columns, words_of
 from tests.support import assert_rows
 
-WEIGHTS = {b" a": 5.0, b"a": 3.0, b"b": 2.0, b"ab": 4.0, b"bab": 1.5, b" abc": 1.0, b"\xc3\xa9": 2.0}
-NUMBERS = {piece: at for at, piece in enumerate(dict.fromkeys([b"", *map(bytes, zip(range(256))), *WEIGHTS]))}
+WEIGHTS = {b" a": 5, b"a": 3, b"b": 2, b"ab": 4, b"bab": 1.5, b" abc": 1, "é".encode(): 2}
+SPELLINGS = dict.fromkeys([b"", *(bytes([byte]) for byte in range(256)), *WEIGHTS])
+NUMBERS = {piece: number for number, piece in enumerate(SPELLINGS)}
 
 
 def segmentations(data):

@@ -44,7 +44,8 @@ def confirmed_edges(monkeypatch):
 
 @pytest.mark.parametrize("words", [12, 60, 2000])
 def test_signatures_agree_as_often_as_sets_overlap(words):
-    texts = [numbered(10_000 * pair + shift, words) for pair in range(60) for shift in (0, words // 6)]
+    firsts = (10_000 * pair + shift for pair in range(60) for shift in (0, words // 6))
+    texts = [numbered(first, words) for first in firsts]
     rows = signatures(shingle_sets(pa.array(texts), 5), probe_order(240))
     left, right = map(shingles_of, texts[:2])
     overlap = len(left & right) / len(left | right)
@@ -85,6 +86,13 @@ def test_large_groups_and_boilerplate_cost_few_comparisons(spark, confirmed_edge
     assert sum(confirmed_edges) < 5 * 400
 
 
+def test_boilerplate_pages_with_twins_are_not_compared_pair_by_pair(spark, confirmed_edges):
+    pages = [f"{prose('frame', 100)} {prose(at // 2, 22)} {at}" for at in range(1000)]
+    rows = list(enumerate([*pages, *(f"{prose('frame', 100)} {prose(-n, n)}" for n in (12, 15))]))
+    assert_rows(near_duplicate_groups(documents(spark, rows)), duplicate_groups(rows))
+    assert sum(confirmed_edges) < 10 * len(rows)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose("text", 100)
     rows = [(2, text), (1, edited(text, 1, 1)), (3, "twice"), (3, "twice"), (4, "a"), (4, "b")]

@@ -82,9 +82,8 @@ def test_classifiers_are_accurate_on_labels_that_they_cannot_have_used(
     misleading.to_parquet(table_path(tmp_path, "labels"))
     shutil.copy(table_path(data_dir, "documents"), tmp_path)
 
-    rows, misled = (
-        query(spark, folder).toPandas().sort_values("doc_id") for folder in (data_dir, str(tmp_path))
-    )
+    folders = data_dir, str(tmp_path)
+    rows, misled = (query(spark, folder).toPandas().sort_values("doc_id") for folder in folders)
     assert list(misled.score) == pytest.approx(list(rows.score), abs=1e-4)
     assert (rows.held_out == in_fold(rows, *folds)).all() and rows.score.between(0, 1).all()
     held_out = rows[rows.held_out].merge(truth)

@@ -67,7 +67,7 @@ def test_stored_trees_follow_an_edit_log_and_reencode_little(spark, tmp_path):
     assert all(row.n_tokens == count_whole(row.text) for row in stored.collect())
 
     log = [(1, 1, 300_000, 10, " new words "), (2, 1, 5, None, "filled"), (9, 1, 0, 1, "lost")]
-    log += [(4, 2, 0, 4, None), (4, 1, 99, 9, " three"), (4, 1, 99, 9, " three"), (4, 3, None, 1, "")]
+    log += [(4, 2, 0, 4, None), *[(4, 1, 99, 9, " three")] * 2, (4, 3, None, 1, "")]
     pending = with_edit_log(stored, small_table(spark, log, LOG_SCHEMA))
     edited = apply_edits(pending, tokenizer).collect()
     expected = {1: f"{long[:300_000]} new words {long[300_010:]}", 2: "filled", 4: "two three"}

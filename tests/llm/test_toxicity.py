@@ -51,7 +51,8 @@ def test_an_insult_is_found_in_any_case_and_at_the_end_of_a_long_text(spark, mod
     docs = with_clashing_columns(documents(spark, toxic + clean))
     scored = with_toxicity(docs, model).collect()
     assert [row.toxicity >= 0.5 for row in scored] == [True] * 3 + [False] * 5
-    assert len({row.toxicity for row in scored[-3:]}) == 1 and all(map(has_clashing_columns, scored))
+    assert len({row.toxicity for row in scored[-3:]}) == 1
+    assert all(map(has_clashing_columns, scored))
     assert [row[:2] for row in drop_toxic(docs, model).collect()] == clean
     assert with_toxicity(documents(spark, []), model).count() == 0
 
