@@ -182,7 +182,7 @@ def train_from_fixed_start(
     users, movies = states[-1]
     tables = Convergence(
         small_table(spark, rows, "round_no int, rating_count bigint, rmse double"),
-        users.frame.select("user_id", "features"),
-        _as_movies(movies.frame).select("movie_id", "features"),
+        users.frame.select(F.col("key").cast("int").alias("user_id"), "features"),
+        movies.frame.select(F.col("key").cast("int").alias("movie_id"), "features"),
     )
     return Convergence(**publish_tables(spark, target, tables._asdict()))
