@@ -33,20 +33,13 @@ def gram_matrix(vectors: DataFrame, size: int) -> np.ndarray:
     return _symmetric(np.array([triangle]), size)[0]
 
 
-def solve_per_key(
-    rows: DataFrame,
-    key: str,
-    size: int,
-    regularisation: float,
-    background: np.ndarray | float = 0.0,
-) -> DataFrame:
+def solve_per_key(rows: DataFrame, key: str, size: int, regularisation: float) -> DataFrame:
     """For each key, the ``features`` x that solve
 
-        (sum of weight * v * v' + background + regularisation * n * I) x = sum of target * v
+        (sum of weight * v * v' + regularisation * n * I) x = sum of target * v
 
     where each row has a vector v in ``features``, the doubles ``weight`` and ``target``, and
-    ``observations``, which add up to n. Also returned are n and ``explained``: by how much x
-    lowers the weighted sum of squared errors against predicting zero.
+    ``observations``, which add up to n. That is returned too.
     """
     moments = ", ".join(f"sum(target * features[{i}])" for i in range(size))
     sums = rows.groupBy(key).agg(
@@ -57,18 +50,15 @@ def solve_per_key(
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left = _symmetric(to_matrix(batch["triangle"]), size) + background
+            left = _symmetric(to_matrix(batch["triangle"]), size)
             right = to_matrix(batch["moments"])
             penalties = regularisation * batch["observations"].to_numpy()
             left += penalties[:, None, None] * np.eye(size)
             solutions = np.linalg.solve(left, right[:, :, None])[:, :, 0]
-            explained = np.sum(solutions * (right + penalties[:, None] * solutions), axis=1)
             yield pa.record_batch(
-                [batch[key], batch["observations"], to_lists(solutions), pa.array(explained)],
-                names=[key, "observations", "features", "explained"],
+                [batch[key], batch["observations"], to_lists(solutions)],
+                names=[key, "observations", "features"],
             )
 
     key_type = rows.schema[key].dataType.simpleString()
-    return sums.mapInArrow(
-        solve, f"{key} {key_type}, observations bigint, features array<double>, explained double"
-    )
+    return sums.mapInArrow(solve, f"{key} {key_type}, observations bigint, features array<double>")

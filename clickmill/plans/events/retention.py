@@ -26,8 +26,12 @@ def weekly_retention(events: DataFrame) -> DataFrame:
     )
     # Every member is active in the first week.
     members = F.max("active_users").over(Window.partitionBy("cohort_week"))
-    return active.withColumns(
-        {"cohort_users": members, "retention": F.col("active_users") / members}
+    return active.select(
+        "cohort_week",
+        "week_no",
+        members.alias("cohort_users"),
+        "active_users",
+        (F.col("active_users") / members).alias("retention"),
     )
 
 

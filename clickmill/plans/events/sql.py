@@ -112,7 +112,7 @@ WITH {EXPORT_RECORDS}, activities AS (
     SELECT cohort_week, count(DISTINCT login_user_id) AS cohort_users FROM activities GROUP BY ALL
 )
 SELECT cohort_week, ((week - cohort_week) // 7)::INT AS week_no,
-       count(DISTINCT login_user_id) AS active_users, cohort_users,
+       cohort_users, count(DISTINCT login_user_id) AS active_users,
        active_users / cohort_users AS retention
 FROM activities JOIN cohorts USING (cohort_week) GROUP BY cohort_week, week_no, cohort_users
 """
