@@ -37,7 +37,7 @@ def test_each_stage_removes_its_kind_of_planted_document(spark, data_dir, tmp_pa
 
 
 @pytest.mark.parametrize("is_empty", [False, True])
-def test_stages_pass_on_odd_rows_and_further_columns(spark, small_dir, tmp_path, is_empty):
+def test_stages_pass_on_odd_rows_and_further_columns(spark, data_dir, tmp_path, is_empty):
     long = prose("long", 60_000)
     rows = [(1, None), (2, ""), (3, long), (None, "no id"), (4, "said twice"), (4, "said twice")]
     docs = with_clashing_columns(documents(spark, [] if is_empty else rows)).withColumns(
@@ -46,7 +46,7 @@ def test_stages_pass_on_odd_rows_and_further_columns(spark, small_dir, tmp_path,
     columns = docs.dtypes
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
-        stage(spark, docs, small_dir).write.parquet(str(tmp_path / name))
+        stage(spark, docs, data_dir).write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
     mixed = docs.collect()
     assert len(mixed) == (0 if is_empty else 5) and {row[:2] for row in mixed} <= set(rows)
