@@ -29,10 +29,10 @@ def connected_components(edges: DataFrame) -> Sized:
 
     A component is named after one of its nodes.
     """
-    passes = []
+    passes, edges = [], materialize(edges).packed().frame
     for seed in count():
-        passes.append(materialize(_representatives(edges, seed)))
-        remaining = materialize(_contract(edges, passes[-1]))
+        passes.append(materialize(_representatives(edges, seed)).packed())
+        remaining = materialize(_contract(edges, passes[-1])).packed()
         if remaining.rows == 0:
             break
         edges = remaining.frame

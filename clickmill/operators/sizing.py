@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from clickmill.session import broadcast_bytes
+from clickmill.session import broadcast_bytes, task_rows
 from clickmill.storage.workspace import checkpoint_with_totals
 
 # Spark cuts a table into partitions of about this size by itself.
@@ -49,6 +49,15 @@ class Sized:
             return self.frame
         return self.frame.repartition(wanted)
 
+    def packed(self) -> "Sized":
+        """The table in no more partitions than its size is worth, a few megabytes each.
+
+        Iterative jobs shrink their tables, and would else start as many tasks for the last hundred
+        rows as for the first billion.
+        """
+        partitions = math.ceil(self.bytes / task_rows(self.frame.sparkSession))
+        return replace(self, frame=self.frame.coalesce(max(1, partitions)))
+
 
 def _value_bytes(value: str, data_type: DataType) -> str:
     if isinstance(data_type, StructType):
