@@ -5,16 +5,16 @@
 2. In each bucket the members are compared with a *hub*, not with each other: a star of n edges
    instead of n² pairs. Every edge is confirmed on the full sets.
 3. A star misses the link between two members that are both unlike the hub. So while a bucket still
-   holds several components, its hubs retire and further stars are laid over the rest.
+   holds several components, its hubs retire and the strays outside its largest component take over.
 
 Pages that merely share boilerplate would keep a bucket open for long. They are ruled out first, and
-without loss, by counting the shingles that no other candidate has. Should buckets still be crowded
-after the first stars, their members are dealt anew by their rarest shingles, also without loss.
+without loss, by counting the shingles that no other candidate has. The few sets that are still in
+doubt after the first stars move to buckets of their rarest shingles, also without loss, unless that
+would leave more to compare.
 """
 
 import hashlib
 from dataclasses import dataclass
-from functools import partial
 from itertools import count
 
 import numpy as np
@@ -28,15 +28,12 @@ from clickmill.operators.arrays import to_lists
 from clickmill.operators.components import connected_components
 from clickmill.operators.lookup import lookup
 from clickmill.operators.ranking import top_per_group
-from clickmill.operators.sizing import Sized, materialize
+from clickmill.operators.sizing import Sized, materialize, size_measures
 from clickmill.storage.scratch import ScratchTables
-from clickmill.storage.workspace import checkpoint
+from clickmill.storage.workspace import checkpoint, checkpoint_with_totals
 
-# Each further pass over a bucket lays up to this many times the stars of the one before.
-_STAR_GROWTH = 16
-
-# Buckets are crowded if their members have more uncompared partners than this on average.
-_CROWD = 32
+# The second pass lays up to so many stars over a bucket, and each further pass twice as many.
+_LATER_STARS = 128
 
 
 @dataclass(frozen=True)
@@ -54,7 +51,7 @@ class Similarity:
 
     def is_reached(self, common: Column, size: Column, other_size: Column) -> Column:
         """Whether two sets of these sizes with so many common shingles are linked."""
-        return 100 * common >= self.percent * (size + other_size - common)
+        return (100 + self.percent) * common >= self.percent * (size + other_size)
 
 
 DEFAULT_SIMILARITY = Similarity()
@@ -175,47 +172,50 @@ def _link_by_stars(
     scratch: ScratchTables,
 ) -> Sized:
     """The components of the given links together with all links within buckets."""
-    contested = _contested(members.withColumn("component", F.col("node")), similarity)
+    alone = members.withColumns({"component": F.col("node"), "is_stray": F.lit(True)})
+    contested = materialize(alone).packed()
     for passes in count():
-        stars = lookup(contested.frame, {"bucket": materialize(_hubs(contested.frame, passes))})
+        hubs = _hubs(contested.frame, _LATER_STARS << (passes - 1) if passes else 1)
+        stars = lookup(contested.frame.drop("is_stray"), {"bucket": hubs})
         confirmed = scratch.write(_confirm(_edges(stars, similarity), sets, similarity))
         components = connected_components(links.union(confirmed))
 
         others = stars.where(~F.array_contains(F.col("hubs.node"), F.col("node")))
         labelled = lookup(others.drop("hubs", "component"), {"node": components}, "left")
         labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-        contested = _contested(labelled, similarity)
+        contested, work = _contested(labelled, similarity)
         if passes == 0 and contested.rows:
-            contested = _less_crowded(contested, sets, similarity)
+            dealt_anew = _by_rarest_shingles(contested.frame, sets, similarity)
+            alternative, its_work = _contested(dealt_anew, similarity)
+            contested = alternative if its_work < work else contested
         if contested.rows == 0:
             return components
         links = components.select(a="node", b="component").frame
 
 
-def _contested(members: DataFrame, similarity: Similarity) -> Sized:
-    """The members that may still have a link with another component in their bucket."""
-    buckets = members.groupBy("bucket").agg(
-        (F.min("component") != F.max("component")).alias("mixed"), F.min("size").alias("smallest")
-    )
-    mixed = materialize(buckets.where("mixed").drop("mixed"))
-    hopeful = similarity.is_reached(F.col("shared"), F.col("size"), F.col("smallest"))
-    return materialize(lookup(members, {"bucket": mixed}).where(hopeful).drop("smallest"))
-
-
-def _less_crowded(members: Sized, sets: DataFrame, similarity: Similarity) -> Sized:
-    """The members in their buckets, or in those of their rarest shingles if that spares work."""
-    open_pairs = _open_pairs(members)
-    if open_pairs <= _CROWD * members.rows:
-        return members
-    dealt_anew = _contested(_by_rarest_shingles(members.frame, sets, similarity), similarity)
-    return dealt_anew if _open_pairs(dealt_anew) < open_pairs else members
-
+def _contested(members: DataFrame, similarity: Similarity) -> tuple[Sized, float]:
+    """The members that may still have a link with another component in their bucket.
 
-def _open_pairs(members: Sized) -> float:
-    """How many ordered pairs of members share a bucket but not a component."""
-    parts = members.frame.groupBy("bucket", "component").count()
-    pairs = F.pow(F.sum("count"), 2) - F.sum(F.pow("count", 2))
-    return parts.groupBy("bucket").agg(pairs.alias("pairs")).agg(F.sum("pairs")).first()[0] or 0
+    One ``is_stray`` unless it belongs to the bucket's largest component, so every missing link has
+    a stray at one end. Also returned is how many pairs of a stray and a member there are.
+    """
+    mixed = members.groupBy("bucket").agg(
+        F.when(F.min("component") != F.max("component"), F.min("size")).alias("smallest")
+    )
+    hopeful = lookup(members, {"bucket": materialize(mixed.dropna()).packed()}).where(
+        similarity.is_reached(F.col("shared"), F.col("size"), F.col("smallest"))
+    )
+    parts = hopeful.groupBy("bucket", "component").agg(F.count("*").cast("double").alias("members"))
+    buckets = parts.groupBy("bucket").agg(
+        F.max(F.struct("members", "component"))["component"].alias("largest"),
+        (F.sum("members") * (F.sum("members") - F.max("members"))).alias("work"),
+    )
+    unsettled, (work, *size) = checkpoint_with_totals(
+        buckets.where(F.col("work") > 0), F.sum("work"), *size_measures(buckets.schema)
+    )
+    remaining = lookup(hopeful, {"bucket": Sized(unsettled, *size).packed()})
+    is_stray = (F.col("component") != F.col("largest")).alias("is_stray")
+    return materialize(remaining.select(*members.columns, is_stray)).packed(), work
 
 
 def _by_rarest_shingles(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -224,46 +224,40 @@ def _by_rarest_shingles(members: DataFrame, sets: DataFrame, similarity: Similar
     Only that shingle and the more frequent ones can then be common to both, which bounds the
     intersection. Boilerplate comes last in this order, where the bound rules it out.
     """
-    nodes = members.select("node", "component").distinct()
+    nodes = materialize(members.select("node", "component").distinct()).packed()
     size = F.size("shingles").cast("bigint").alias("size")
-    held = sets.dropDuplicates(["node", "set_id"]).join(nodes, "node").select("*", size)
-    held = checkpoint(held.withColumn("bucket", F.explode("shingles")).drop("shingles"))
+    held = sets.join(nodes.hinted, "node").select("*", size)
+    held = held.withColumn("bucket", F.explode("shingles")).drop("shingles")
     counted = lookup(held, {"bucket": materialize(held.groupBy("bucket").count())})
-    place = F.row_number().over(Window.partitionBy("node", "set_id").orderBy("count", "bucket"))
+    place = F.dense_rank().over(Window.partitionBy("node", "set_id").orderBy("count", "bucket"))
     bounded = counted.select(
         "bucket", "node", "size", (F.col("size") - place + 1).alias("shared"), "component"
     )
     shared = F.col("shared")
-    return checkpoint(bounded.where(similarity.is_reached(shared, F.col("size"), shared)))
+    hopeful = bounded.where(similarity.is_reached(shared, F.col("size"), shared))
+    return materialize(hopeful).packed().frame
 
 
-def _hubs(members: DataFrame, passes: int) -> DataFrame:
-    """The ``hubs`` of each bucket: one at first, then one for each of a growing number of lanes.
+def _hubs(members: DataFrame, most: int) -> Sized:
+    """The ``hubs`` of each bucket: its strays with the fewest shingles of their own.
 
-    A hub is the member with the fewest shingles of its own, most likely the original of its lane.
-    Lanes first part the components, so that a stray document becomes a hub and is compared with a
-    large group just once. Only later do they part the members of one component.
+    Of a group of edited copies that is the original, with which each has most in common.
     """
-    lanes = (
-        F.pmod(F.xxhash64("component", F.lit(passes)), F.lit(_STAR_GROWTH**passes)),
-        F.pmod(F.xxhash64("node"), F.lit(_STAR_GROWTH ** max(0, passes - 1))),
-    )
-    private = (F.col("size") - F.col("shared")).alias("private")
-    hub = F.min(F.struct(private, "size", "node", "shared", "component"))
-    by_lane = members.groupBy("bucket", *lanes).agg(hub.alias("hub"))
-    return by_lane.groupBy("bucket").agg(F.collect_list("hub").alias("hubs"))
+    order = [F.col("size") - F.col("shared"), "size", "node"]
+    chosen = top_per_group(members.where("is_stray"), ["bucket"], order, most)
+    hubs = F.collect_list(F.struct("node", "size", "shared", "component")).alias("hubs")
+    return materialize(chosen.groupBy("bucket").agg(hubs)).packed()
 
 
 def _edges(stars: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs of a ``node`` and a ``hub`` that would join two components."""
-    rays = stars.select("node", "size", "shared", "component", F.explode("hubs").alias("hub"))
-    at_best = F.least("shared", "hub.shared")
-    return (
-        rays.where(F.col("component") != F.col("hub.component"))
-        .where(similarity.is_reached(at_best, F.col("size"), F.col("hub.size")))
-        .select("node", F.col("hub.node").alias("hub"))
-        .distinct()
-    )
+    """The distinct pairs of a ``node`` and a ``hub`` that could join two components."""
+
+    def could_link(hub: Column) -> Column:
+        at_best = similarity.is_reached(F.least("shared", hub.shared), F.col("size"), hub["size"])
+        return (hub.component != F.col("component")) & at_best
+
+    hubs = F.filter("hubs", could_link)["node"]
+    return stars.select("node", F.explode(hubs).alias("hub")).distinct()
 
 
 def _confirm(edges: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -272,24 +266,11 @@ def _confirm(edges: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
     The hubs' sets are joined last, when the rows already have their weight, so that adaptive
     execution sees a large star and splits it.
     """
-
-    @F.arrow_udf("bigint")
-    def intersection_size(left: pa.Array, right: pa.Array) -> pa.Array:
-        common = partial(np.intersect1d, assume_unique=True)
-        sizes = (len(common(a.values.to_numpy(), b.values.to_numpy())) for a, b in zip(left, right))
-        return pa.array(sizes, pa.int64())
-
     of_hubs = sets.select(F.col("node").alias("hub"), F.col("shingles").alias("hub_shingles"))
     pairs = edges.join(sets.select("node", "shingles"), "node").join(of_hubs, "hub")
-    measured = pairs.select(
-        F.col("node").alias("a"),
-        F.col("hub").alias("b"),
-        intersection_size("shingles", "hub_shingles").alias("common"),
-        F.size("shingles").cast("bigint").alias("size"),
-        F.size("hub_shingles").alias("hub_size"),
-    )
-    linked = similarity.is_reached(F.col("common"), F.col("size"), F.col("hub_size"))
-    return measured.where(linked).select("a", "b")
+    measured = F.array_intersect("shingles", "hub_shingles"), "shingles", "hub_shingles"
+    linked = similarity.is_reached(*(F.size(shingles).cast("bigint") for shingles in measured))
+    return pairs.where(linked).select(F.col("node").alias("a"), F.col("hub").alias("b"))
 
 
 def _name_groups(sketches: DataFrame, components: Sized) -> DataFrame:
