@@ -6,7 +6,8 @@ slots are consistent: what the item calls by one value, the document calls by on
 question with other figures is caught, while text that fills the same frame at random is not.
 
 Nearly no window of a corpus is in the benchmark. A bit set of bounded size drops these in the
-task that cuts them, so the corpus is scanned but not shuffled.
+task that cuts them, so the corpus is scanned but not shuffled. Equal items are matched as one, and
+get their ids back only once a leak is confirmed.
 """
 
 from dataclasses import dataclass
@@ -84,19 +85,36 @@ def drop_contaminated(
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Sized:
-    items = materialize(_item_windows(benchmark, matching))
+    spellings = materialize(_spellings(benchmark))
+    items = materialize(_item_windows(spellings.frame, matching))
     widths = [row.width for row in items.frame.select("width").distinct().collect()]
     cut = partial(_likely_windows, widths=widths, bits=_bit_set(items), matching=matching)
     windows = map_texts(docs.select(*key_columns(), "text"), cut, f"{KEY_SCHEMA}, {_WINDOW_SCHEMA}")
     wanted = items.select(
-        "template", "item_id", "spelling", "tokens", item_position="position", item_slots="slots"
+        "template", "spelling", "tokens", item_position="position", item_slots="slots"
     )
     hits = lookup(windows.drop("tokens"), {"template": wanted}, costly=True)
-    return materialize(_judge(hits, matching))
+    ids = spellings.select("spelling", "item_id")
+    leaked = lookup(_judge(hits, matching), {"spelling": ids}, costly=True)
+    return materialize(
+        leaked.groupBy(*KEY).agg(
+            F.lit(True).alias("contaminated"),
+            F.sort_array(F.collect_set("item_id")).alias("leaked_items"),
+            F.max("covered").alias("leaked_tokens"),
+            F.max("changed").alias("reparameterised"),
+        )
+    )
+
 
+def _spellings(benchmark: DataFrame) -> DataFrame:
+    """Each item as written, and in lower case for copies that show no names."""
+    texts = F.explode(F.array("text", F.lower("text"))).alias("text")
+    written = benchmark.select(F.col("item_id").cast("bigint"), texts).distinct()
+    return written.withColumn("spelling", F.xxhash64("text"))
 
-def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The windows of each item as written, and in lower case for copies that show no names."""
+
+def _item_windows(spellings: DataFrame, matching: Matching) -> DataFrame:
+    """The windows of each distinct spelling, however many items have it."""
 
     def cut(batch: pa.RecordBatch) -> Columns:
         tokens = template_tokens(batch["text"])
@@ -107,13 +125,10 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
             np.copyto(templates[: len(hashes)], hashes, where=own_widths[: len(hashes)] == width)
         starts = np.arange(len(templates))
         owners, columns = _describe(tokens, starts, own_widths, templates, matching)
-        return {**carried(batch, ("item_id", "spelling"), owners), **columns}
+        return {**carried(batch, ("spelling",), owners), **columns}
 
-    spellings = benchmark.select(
-        F.col("item_id").cast("bigint"), F.explode(F.array("text", F.lower("text"))).alias("text")
-    ).distinct()
-    spellings = spellings.withColumn("spelling", F.xxhash64("text"))
-    return map_texts(spellings, cut, f"item_id bigint, spelling bigint, {_WINDOW_SCHEMA}")
+    distinct = spellings.select("spelling", "text").distinct()
+    return map_texts(distinct, cut, f"spelling bigint, {_WINDOW_SCHEMA}")
 
 
 def _bit_set(items: Sized) -> Broadcast:
@@ -169,8 +184,8 @@ def _describe(
 
 
 def _judge(hits: DataFrame, matching: Matching) -> DataFrame:
-    """One row per contaminated document. No group is larger than what one text has of one item."""
-    item = ("item_id", "spelling", "tokens")
+    """The spellings that each document leaks. No group exceeds what one text has of one item."""
+    item = ("spelling", "tokens")
     first = F.col("item_position")
     occurrences = hits.groupBy(*KEY, *item, F.col("position") - first).agg(
         F.collect_set(F.sequence(first, first + F.col("width") - 1)).alias("covered"),
@@ -190,10 +205,4 @@ def _judge(hits: DataFrame, matching: Matching) -> DataFrame:
             F.max(changed).alias("changed"),
         )
     )
-    leaked = found.where(F.col("covered") >= F.least("tokens", F.lit(matching.min_tokens)))
-    return leaked.groupBy(*KEY).agg(
-        F.lit(True).alias("contaminated"),
-        F.sort_array(F.collect_set("item_id")).alias("leaked_items"),
-        F.max("covered").alias("leaked_tokens"),
-        F.max("changed").alias("reparameterised"),
-    )
+    return found.where(F.col("covered") >= F.least("tokens", F.lit(matching.min_tokens)))

@@ -1,6 +1,7 @@
 import pyarrow as pa
 import pytest
 
+from clickmill.llm import decontamination
 from clickmill.llm.decontamination import drop_contaminated, find_leaks
 from clickmill.llm.templates import LITERAL, NAME, NUMBER, UNIT, template_tokens
 from clickmill.sources.tables import small_table
@@ -67,6 +68,20 @@ def test_each_row_is_judged_by_its_own_text(spark):
     assert sorted(map(str, clean)) == sorted(str(tuple(row[:2])) for row in kept.collect())
 
 
+def test_copies_of_an_item_are_all_listed_but_matched_once(spark, monkeypatch):
+    judge, matched = decontamination._judge, []
+
+    def count_and_judge(hits, matching):
+        matched.append(hits.count())
+        return judge(hits, matching)
+
+    monkeypatch.setattr(decontamination, "_judge", count_and_judge)
+    copies = [(item_id, PASSAGE) for item_id in range(10, 500)]
+    found = find_leaks(documents(spark, [PASSAGE]), benchmark(spark, *copies)).first()
+    assert found.leaked_items == [2, *range(10, 500)]
+    assert matched == [len(PASSAGE.split()) - decontamination.DEFAULT_MATCHING.window + 1]
+
+
 def test_empty_tables_leak_nothing(spark):
     assert find_leaks(documents(spark, []), benchmark(spark)).count() == 0
     assert drop_contaminated(documents(spark, [QUESTION]), benchmark(spark).limit(0)).count() == 1
