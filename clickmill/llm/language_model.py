@@ -33,6 +33,9 @@ _MOST_FREQUENT_WORDS = 1 << 18
 _FREQUENT_WORD_BYTES = 44
 _FREQUENT_ROW_BYTES = 64
 
+# Equal rows are scored as one and then repeated, in arrays of at most this length.
+_REPEATS_AT_ONCE = 4096
+
 # No word is empty, so the empty string can stand for the end of a document.
 _END_TOKEN = ""
 
@@ -116,7 +119,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
         "score",
     )
-    return totals.select(F.inline(F.array_repeat(scores, rows.cast("int"))))
+    pending = F.explode(F.sequence(rows, F.lit(1), F.lit(-_REPEATS_AT_ONCE)))
+    repeats = F.least("pending", F.lit(_REPEATS_AT_ONCE)).cast("int")
+    return totals.withColumn("pending", pending).select(F.inline(F.array_repeat(scores, repeats)))
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

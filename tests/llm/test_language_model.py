@@ -73,6 +73,14 @@ def test_training_makes_unseen_text_of_the_same_kind_likelier(spark):
     assert before < after < 0
 
 
+def test_every_row_of_a_large_group_of_equal_ones_is_scored(spark):
+    sizes = {None: 10_000, 1: 4096, 2: 4097, 3: 1}
+    docs = documents(spark, [(doc_id, "ab b") for doc_id in Counter(sizes).elements()])
+    scored = score_documents(docs, fit_language_model(docs, Pieces.of(WEIGHTS, 1.0), 0)).collect()
+    assert Counter(row.doc_id for row in scored) == sizes
+    assert len({row[1:] for row in scored}) == 1
+
+
 def test_empty_tables_train_and_score(spark):
     model = fit_language_model(documents(spark, []), Pieces.of(WEIGHTS, 1.0))
     assert score_documents(documents(spark, []), model).count() == 0
