@@ -4,9 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.llm import queries
 from clickmill.llm.token_counts import Tokenizer, apply_edits, with_edit_log, with_token_trees
+from clickmill.llm.url_filter import fit_url_model, judge_urls, label_by_rules
 from clickmill.storage.versions import publish_tables, read_published
 
 
+def apply_block_list(spark: SparkSession, source: str, block_list: str, target: str) -> DataFrame:
+    """Publish a Parquet table of pages with a verdict on each ``url``, by a list of any length.
+
+    The list is a Parquet table of verdict, host and path. Trees learn from the URLs that it
+    decides and judge the others.
+    """
+    pages, rules = spark.read.parquet(source), spark.read.parquet(block_list)
+    judged = judge_urls(pages, rules, fit_url_model(label_by_rules(pages, rules)))
+    return publish_tables(spark, target, {"pages": judged})["pages"]
+
+
 def count_tokens(spark: SparkSession, source: str, rank_file: str, target: str) -> DataFrame:
     """Publish a Parquet table of documents with their token counts and the trees that keep them."""
     counted = with_token_trees(spark.read.parquet(source), Tokenizer.load(spark, rank_file))
@@ -25,6 +37,7 @@ def edit_documents(spark: SparkSession, edit_log: str, rank_file: str, target: s
 
 JOBS = {
     "judge-urls": queries.url_verdicts,
+    "apply-block-list": apply_block_list,
     "score-toxicity": queries.toxicity_scores,
     "score-quality": queries.quality_scores,
     "score-likelihood": queries.document_likelihoods,

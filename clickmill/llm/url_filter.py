@@ -1,7 +1,7 @@
 """Allow or block URLs: by rule where one fits, else by boosted trees on what the URL looks like.
 
-Features and rules are column expressions and the trees are MLlib's, so judging a table is one scan
-without a shuffle.
+Features and a short list of rules are column expressions and the trees are MLlib's, so judging a
+table is one scan without a shuffle. A block list of any length is given as a table and joined.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from clickmill.functions.columns import with_columns_once
 from clickmill.models.boosting import TreeSettings, fit_trees
 from clickmill.models.classification import with_probability
+from clickmill.operators.lookup import lookup
+from clickmill.operators.sizing import Sized, materialize
 from clickmill.storage.workspace import checkpoint_with_totals
 
 ALLOW, BLOCK = "allow", "block"
@@ -50,6 +52,10 @@ class Rule:
         return self.host + self.path
 
 
+# Up to some hundred rules, or a table with any number of rows of the same three fields.
+Rules = Sequence[Rule] | DataFrame
+
+
 @dataclass(frozen=True)
 class UrlModel:
     """The trees, the share of blocked URLs, and that share and the URLs seen for each suffix."""
@@ -70,7 +76,7 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, 2), F.lit(""))
 
 
-def label_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def label_by_rules(pages: DataFrame, rules: Rules) -> DataFrame:
     """``url`` and ``blocked`` of the pages that a rule fits: examples to learn the rest from."""
     ruled = _with_rule(pages.select("url"), rules).where(F.col("ruling").isNotNull())
     return ruled.select("url", (F.col("ruling.verdict") == BLOCK).alias("blocked"))
@@ -111,7 +117,7 @@ def fit_url_model(
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule], model: UrlModel, threshold: float = 0.5
+    pages: DataFrame, rules: Rules, model: UrlModel, threshold: float = 0.5
 ) -> DataFrame:
     """Add ``host``, ``path``, the fitting ``rule``, the ``verdict`` and the ``block_score``.
 
@@ -119,6 +125,9 @@ def judge_urls(
     URL is blocked if its score reaches the threshold. A null or empty ``url``, or one without
     ``://``, has an empty host and path and is left to the model. URLs of any length are read whole,
     equal rows get equal verdicts, and an empty table stays empty.
+
+    A table of rules has no order, so there a tie goes to ``block`` and then to the greater name. A
+    null path stands for ``/``, and a row without a host or a known verdict is no rule.
     """
     rows = _with_rule(pages.select("url", F.struct("*").alias("page")), rules)
     if model.trees is None:
@@ -202,8 +211,11 @@ def _with_parts(rows: DataFrame) -> DataFrame:
     return with_columns_once(rows, {"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
 
 
-def _with_rule(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _with_rule(rows: DataFrame, rules: Rules) -> DataFrame:
     """Add ``host``, ``path`` and the ``ruling`` of the longest rule that fits, or null."""
+    if isinstance(rules, DataFrame):
+        located = _with_parts(rows).withColumn("address", F.concat("host", "path"))
+        return lookup(located, {"address": _rulings(located, _by_name(rules))}, "left")
     dotted = F.concat(F.lit("."), "host")
     rulings = (
         F.when(
@@ -214,3 +226,37 @@ def _with_rule(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
     none = F.lit(None).cast("struct<rule: string, verdict: string>")
     return _with_parts(rows).withColumn("ruling", F.coalesce(*rulings, none))
+
+
+def _by_name(rules: DataFrame) -> Sized:
+    """``domain``, ``rule`` and ``verdict``, once for each name that can fit a URL."""
+    host, path = F.col("host"), F.coalesce("path", F.lit("/"))
+    can_fit = ~host.contains("/") & ((path == "") | path.startswith("/"))
+    named = rules.where(can_fit & F.col("verdict").isin(ALLOW, BLOCK)).select(
+        host.alias("domain"), F.concat(host, path).alias("rule"), "verdict"
+    )
+    return materialize(named.groupBy("domain", "rule").agg(F.max("verdict").alias("verdict")))
+
+
+def _rulings(located: DataFrame, rules: Sized) -> Sized:
+    """The ``ruling`` for each ``address`` that a rule fits.
+
+    A URL is not compared with the rules of its domains. It is cut to each length that their names
+    have and looked up, so a host with many URLs and many rules does not cost their product.
+    """
+    lengths = rules.frame.select("domain", F.length("rule").alias("length")).distinct()
+    most_labels = rules.frame.agg(F.max(_label_count("domain"))).first()[0] or 1
+    labels = F.explode(F.sequence(F.lit(1), F.least(_label_count("host"), F.lit(most_labels))))
+    domains = located.withColumn("labels", labels).select(
+        "address", "path", F.expr("substring_index(host, '.', -labels)").alias("domain")
+    )
+    name = F.left(F.concat("domain", "path"), F.col("length")).alias("rule")
+    names = lookup(domains, {"domain": materialize(lengths)}).select("address", name)
+    longest = F.max(F.struct(F.length("rule"), "verdict", "rule"))
+    ruling = F.struct(longest["rule"].alias("rule"), longest["verdict"].alias("verdict"))
+    fitting = lookup(names, {"rule": rules.select("rule", "verdict")}, costly=True)
+    return materialize(fitting.groupBy("address").agg(ruling.alias("ruling")))
+
+
+def _label_count(host: str) -> Column:
+    return F.regexp_count(host, F.lit(r"\.")) + 1

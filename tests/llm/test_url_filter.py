@@ -1,12 +1,16 @@
 import math
 import random
 from collections import Counter
+from dataclasses import astuple
 
 import pytest
 from pyspark.sql import functions as F
 
+from clickmill.llm.jobs import apply_block_list
 from clickmill.llm.queries import URL_RULES
 from clickmill.llm.url_filter import (
+    Rule,
+    UrlModel,
     fit_url_model,
     host_of,
     judge_urls,
@@ -20,6 +24,8 @@ from tests.llm.support import has_clashing_columns, prose, with_clashing_columns
 
 # All addresses here are made up for the tests.
 
+RULE_SCHEMA = "verdict string, host string, path string"
+
 
 def pages_of(spark, urls):
     return with_clashing_columns(small_table(spark, [(url,) for url in urls], "url string"))
@@ -43,6 +49,45 @@ def test_the_longest_fitting_rule_decides(spark):
     assert len(judged) == 2 * len(expected) and all(map(has_clashing_columns, judged))
 
 
+@pytest.mark.parametrize("limits", [None, "nothing_fits"])
+def test_a_table_of_rules_decides_like_their_list(spark, request, limits):
+    if limits:
+        request.getfixturevalue(limits)
+    hosts = ["net", "Example.NET", "badexample.net", "a.example.com", "é.org", "org.", ""]
+    hosts.append("x." * 20_000 + "example.net")
+    paths = ["", "/", "/en", "/en/", "/en/é/b", "/de/?q", "/fr/a"]
+    urls = [f"http://{host}{path}" for host in hosts for path in paths] + [None, "", "net/"]
+    pages = pages_of(spark, urls + urls[:9])
+
+    listed = [Rule("block", "example.net", "/en/é"), *URL_RULES, Rule("block", "org", "")]
+    odd = [("allow", "net", "/"), ("block", "com", None), ("block", "or", "g/fr/")]
+    odd += [(None, "é.org", "/fr/"), ("maybe", "é.org", "/de/"), ("block", None, "")]
+    table = with_clashing_columns(small_table(spark, [*map(astuple, listed), *odd], RULE_SCHEMA))
+    by_list, by_table = (
+        Counter(judge_urls(pages, rules, UrlModel(None, 0.0, {})).collect())
+        for rules in ([*listed, Rule("block", "com")], table)
+    )
+    assert by_table == by_list
+    assert {row.rule for row in by_table} == {None, "com/", *(rule.name for rule in listed)}
+
+
+def test_an_empty_table_of_rules_decides_nothing(spark):
+    no_rules = small_table(spark, [], RULE_SCHEMA)
+    assert label_by_rules(pages_of(spark, ["http://example.net/"]), no_rules).count() == 0
+
+
+def test_one_host_may_have_many_rules_and_many_pages(spark, tmp_path):
+    pages, rules, target = (str(tmp_path / name) for name in ("pages", "rules", "target"))
+    users = spark.range(50_000).select(F.format_string("/%d/", "id").alias("path"))
+    urls = F.format_string("http://www.host.example%spost", "path")
+    users.select(urls.alias("url")).write.parquet(pages)
+    constants = {"verdict": F.lit("block"), "host": F.lit("host.example")}
+    users.withColumns(constants).write.parquet(rules)
+    judged = apply_block_list(spark, pages, rules, target)
+    by_own_rule = F.col("url") == F.format_string("http://www.%spost", "rule")
+    assert judged.groupBy("verdict", by_own_rule).count().collect() == [("block", True, 50_000)]
+
+
 def test_lexical_features_are_what_their_names_say(spark):
     text, url = "http://a-1.b.org/x/22/?p=1&q=&r=%20#s&t", F.col("url")
     features = lexical_features(url, host_of(url), path_of(url))
