@@ -20,10 +20,15 @@ EVENT_TOPICS = ("spark-topic-1", "spark-topic-2")
 _BATCH_BYTES = 256 << 30
 _BATCH_RECORDS = 1_000_000_000
 
+# A stream remembers the files of this period before its newest, and skips any that is older.
+FILE_MEMORY = "spark.clickmill.fileMemory"
+_FOR_EVER = "36500d"
+
 
 def _file_stream(spark: SparkSession) -> DataStreamReader:
     # By default Spark skips a file that is a week older than the newest; a late file must count.
-    return spark.readStream.options(maxBytesPerTrigger=_BATCH_BYTES, maxFileAge="36500d")
+    period = spark.conf.get(FILE_MEMORY, _FOR_EVER)
+    return spark.readStream.options(maxBytesPerTrigger=_BATCH_BYTES, maxFileAge=period)
 
 
 def _watch_table(spark: SparkSession, source: str, schema: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.sources.tables import empty_table
-from clickmill.storage.folders import OwnFolder, exists, new_folder, visible_names
+from clickmill.storage.folders import OwnFolder, exists, iterate_names, new_folder, visible_names
 
 
 def batch_folder(target: str, batch_id: int) -> str:
@@ -13,7 +13,7 @@ def batch_folder(target: str, batch_id: int) -> str:
 
 def next_batch_id(spark: SparkSession, target: str) -> int:
     """The number after that of the last batch folder in ``target``."""
-    numbers = (int(name.removeprefix("batch_id=")) for name in visible_names(spark, target))
+    numbers = (int(name.removeprefix("batch_id=")) for name in iterate_names(spark, target))
     return max(numbers, default=-1) + 1
 
 

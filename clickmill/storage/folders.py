@@ -44,13 +44,25 @@ def common_root(spark: SparkSession, source: str) -> str:
     return file_system.makeQualified(location).toUri().getRawPath()
 
 
-def visible_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder, without hidden ones; none if the folder is absent."""
+def iterate_names(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names in a folder as they are listed, without hidden ones; none if it is absent."""
     file_system, location = hadoop_path(spark, path)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    if file_system.exists(location):
+        entries = file_system.listStatusIterator(location)
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name
+
+
+def visible_names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder of few entries, without hidden ones."""
+    return sorted(iterate_names(spark, path))
+
+
+def has_entries(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds anything that is not hidden; the listing stops at the first."""
+    return any(iterate_names(spark, path))
 
 
 class OwnFolder:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmill.session import session_settings
-from clickmill.storage.folders import visible_names
+from clickmill.storage.folders import has_entries
 
 # Seconds between batches. The interval DRAIN works off what is there and then stops.
 BATCH_INTERVAL = 10
@@ -38,7 +38,7 @@ def start_stream(
     """Start or resume a stream whose handler writes to ``target``."""
     spark = stream.sparkSession
     # A new checkpoint counts batches from 0, and the target would take them for replays.
-    if visible_names(spark, target) and not visible_names(spark, f"{checkpoint}/offsets"):
+    if has_entries(spark, target) and not has_entries(spark, f"{checkpoint}/offsets"):
         raise FileExistsError(f"{target} was not written under the checkpoint {checkpoint}")
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if interval == DRAIN:
