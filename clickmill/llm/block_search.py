@@ -6,12 +6,14 @@ Each query visits its blocks in the order of their bounds, and stops at the firs
 below its k-th score so far.
 
 Blocks are dealt into shards and queries into groups, both of bounded size, and one task searches
-one shard for one group. Nothing is broadcast, and equal vectors are spread like all others.
+one shard for one group. Every group gets a copy of the index, so groups are about as large as
+shards. Nothing is broadcast, and equal vectors are spread like all others.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,8 @@ from clickmill.operators.ranking import top_per_group
 from clickmill.operators.sizing import Sized, materialize
 from clickmill.session import task_rows
 
-_QUERIES_PER_GROUP = 1024
+_QUERIES_PER_GROUP = 32_768
+_QUERIES_AT_ONCE = 1024
 _BLOCKS_PER_SHARD = 1024
 _WIDEST_STEP = 32
 _NO_SCORE, _NO_ID = np.iinfo(np.int64).min + 1, np.iinfo(np.int64).max
@@ -81,11 +84,9 @@ def search_blocks(index: Sized, queries: DataFrame, k: int) -> DataFrame:
     asked = materialize(
         queries.groupBy(F.col("vec_id").alias("query_id")).agg(F.max("weights").alias("weights"))
     )
-    groups = max(1, math.ceil(asked.rows / _QUERIES_PER_GROUP))
+    groups = _parts(asked, _QUERIES_PER_GROUP)
     shards = max(
-        math.ceil(index.rows / _BLOCKS_PER_SHARD),
-        math.ceil(index.bytes / (8 * task_rows(spark))),
-        math.ceil(spark.sparkContext.defaultParallelism / groups),
+        _parts(index, _BLOCKS_PER_SHARD), math.ceil(spark.sparkContext.defaultParallelism / groups)
     )
 
     def dealt(frame: DataFrame, by: str, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
@@ -107,6 +108,12 @@ def search_blocks(index: Sized, queries: DataFrame, k: int) -> DataFrame:
     return best.select("query_id", "rank", "vec_id", "score")
 
 
+def _parts(table: Sized, most_rows: int) -> int:
+    """Into how many parts a table must be dealt for one task to hold each."""
+    most_bytes = 8 * task_rows(table.frame.sparkSession)
+    return max(1, math.ceil(table.rows / most_rows), math.ceil(table.bytes / most_bytes))
+
+
 def _padded(vectors: ListColumn, terms: int) -> np.ndarray:
     """Lists of integers as the rows of a matrix, filled up with zeros."""
     matrix = np.zeros((len(vectors), terms), np.int64)
@@ -114,6 +121,16 @@ def _padded(vectors: ListColumn, terms: int) -> np.ndarray:
     return matrix
 
 
+class _Shard(NamedTuple):
+    """Some blocks as matrices. Block n has the rows from ``borders[n]`` to ``borders[n + 1]``."""
+
+    ids: np.ndarray
+    borders: np.ndarray
+    forward: np.ndarray
+    highs: np.ndarray
+    lows: np.ndarray
+
+
 @dataclass
 class _Leaders:
     """The best rows of each query so far, best first."""
@@ -145,18 +162,29 @@ def search_shard(queries: pa.Table, blocks: pa.Table, k: int) -> tuple[pa.Table,
         for column in (queries["weights"], vectors, blocks["highs"], blocks["lows"])
     ]
     exact_type = _exact_type(*matrices[:2])
-    weights, forward, highs, lows = (matrix.astype(exact_type) for matrix in matrices)
-    query_ids, ids = queries["query_id"].to_numpy(), flatten(blocks["ids"])
+    weights, *matrices = (matrix.astype(exact_type) for matrix in matrices)
     borders = np.append(0, np.cumsum(lengths(blocks["ids"])))
+    shard = _Shard(flatten(blocks["ids"]), borders, *matrices)
+
+    query_ids, starts = queries["query_id"].to_numpy(), range(0, len(queries), _QUERIES_AT_ONCE)
+    turns = zip(np.split(query_ids, starts[1:]), np.split(weights, starts[1:]))
+    found, visits = zip(*(_visit_blocks(*turn, shard, k) for turn in turns))
+    return pa.concat_tables(found), sum(visits)
+
 
+def _visit_blocks(
+    query_ids: np.ndarray, weights: np.ndarray, shard: _Shard, k: int
+) -> tuple[pa.Table, int]:
+    """Search for so few queries that their bounds for all of the shard's blocks fit in memory."""
+    ids, borders, forward, highs, lows = shard
     bounds = (weights.clip(min=0) @ highs.T + weights.clip(max=0) @ lows.T).astype(np.int64)
     order = np.argsort(-bounds, axis=1)
     bounds, first_ids = np.take_along_axis(bounds, order, axis=1), ids[borders[:-1]][order]
-    leaders = _Leaders(np.full((len(queries), k), _NO_SCORE), np.full((len(queries), k), _NO_ID))
+    leaders = _Leaders(np.full((len(weights), k), _NO_SCORE), np.full((len(weights), k), _NO_ID))
 
     # All queries take their next few blocks together, so a block is scored for many at once.
-    done, visits, everyone = 0, 0, np.arange(len(queries))
-    while done < len(blocks) and (bounds[:, done] >= leaders.scores[:, -1]).any():
+    done, visits, everyone = 0, 0, np.arange(len(weights))
+    while done < len(highs) and (bounds[:, done] >= leaders.scores[:, -1]).any():
         step = slice(done, done + min(done + 1, _WIDEST_STEP))
         promising = leaders.would_admit(everyone, bounds[:, step], first_ids[:, step])
         askers, places = promising.nonzero()

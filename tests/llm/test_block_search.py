@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from clickmill.llm import block_search
 from clickmill.llm.block_search import build_block_index, quantise, search_blocks, search_shard
 from clickmill.sources.tables import small_table
 from tests.llm.support import with_clashing_columns
@@ -52,6 +53,22 @@ def test_most_blocks_are_skipped_where_ids_follow_topics(spark):
     assert visits < len(queries) * len(blocks) / 10
 
 
+@pytest.mark.parametrize("group_size", [None, 700])
+def test_many_queries_get_the_same_lists_in_turns_or_in_groups(spark, monkeypatch, group_size):
+    if group_size:
+        monkeypatch.setattr(block_search, "_QUERIES_PER_GROUP", group_size)
+    weights = np.random.default_rng(0).integers(-4, 5, (2500, 5))
+    vectors = vectors_of(spark, list(enumerate((weights / 64).tolist())))
+    scores = weights @ weights.T
+    np.fill_diagonal(scores, scores.min() - 1)
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :3]
+    expected = [
+        (query_id, place + 1, int(vec_id), int(scores[query_id, vec_id]))
+        for (query_id, place), vec_id in np.ndenumerate(best)
+    ]
+    assert_rows(search_blocks(build_block_index(vectors), vectors, 3), expected)
+
+
 def test_few_or_no_candidates_give_short_or_no_lists(spark):
     two, none = vectors_of(spark, [(0, [-0.01]), (1, [1.0])]), vectors_of(spark, [])
     assert_rows(search_blocks(build_block_index(two), two, 5), [(0, 1, 1, -64), (1, 1, 0, -64)])
