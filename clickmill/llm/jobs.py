@@ -2,21 +2,81 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmill.llm import queries
+from clickmill.llm import queries, saved_models
+from clickmill.llm.corpus import read_corpus_table
+from clickmill.llm.language_model import fit_language_model, score_documents
+from clickmill.llm.lattice import Pieces
+from clickmill.llm.quality import DEFAULT_QUALITY, QualitySettings, fit_quality, with_quality
 from clickmill.llm.token_counts import Tokenizer, apply_edits, with_edit_log, with_token_trees
-from clickmill.llm.url_filter import fit_url_model, judge_urls, label_by_rules
+from clickmill.llm.toxicity import DEFAULT_TOXICITY, ToxicitySettings, fit_toxicity, with_toxicity
+from clickmill.llm.url_filter import URL_TREES, fit_url_model, judge_urls, label_by_rules
+from clickmill.models.boosting import TreeSettings
 from clickmill.storage.versions import publish_tables, read_published
 
 
-def apply_block_list(spark: SparkSession, source: str, block_list: str, target: str) -> DataFrame:
+def train_url_model(
+    spark: SparkSession, source: str, target: str, settings: TreeSettings = URL_TREES
+) -> str:
+    """Publish trees that learn ``blocked`` from ``url`` in a Parquet table of labelled URLs."""
+    model = fit_url_model(spark.read.parquet(source), settings=settings)
+    return saved_models.save_url_model(spark, model, target)
+
+
+def apply_block_list(
+    spark: SparkSession, source: str, block_list: str, target: str, model: str | None = None
+) -> DataFrame:
     """Publish a Parquet table of pages with a verdict on each ``url``, by a list of any length.
 
-    The list is a Parquet table of verdict, host and path. Trees learn from the URLs that it
-    decides and judge the others.
+    The list is a Parquet table of verdict, host and path. The URLs that it leaves open are judged
+    by the saved model, or else by trees that learn from those that it decides.
     """
     pages, rules = spark.read.parquet(source), spark.read.parquet(block_list)
-    judged = judge_urls(pages, rules, fit_url_model(label_by_rules(pages, rules)))
-    return publish_tables(spark, target, {"pages": judged})["pages"]
+    if model is None:
+        trees = fit_url_model(label_by_rules(pages, rules))
+    else:
+        trees = saved_models.load_url_model(spark, model)
+    return publish_tables(spark, target, {"pages": judge_urls(pages, rules, trees)})["pages"]
+
+
+def train_toxicity(
+    spark: SparkSession, data_dir: str, target: str, settings: ToxicitySettings = DEFAULT_TOXICITY
+) -> str:
+    """Publish a toxicity classifier learnt from the labelled documents of a data folder."""
+    model = fit_toxicity(*_documents_and_labels(spark, data_dir), settings)
+    return saved_models.save_toxicity(spark, model, target)
+
+
+def train_quality(
+    spark: SparkSession, data_dir: str, target: str, settings: QualitySettings = DEFAULT_QUALITY
+) -> str:
+    """Publish a quality classifier learnt from the labelled documents of a data folder."""
+    model = fit_quality(*_documents_and_labels(spark, data_dir), settings)
+    return saved_models.save_quality(spark, model, target)
+
+
+def apply_classifiers(
+    spark: SparkSession, source: str, toxicity_model: str, quality_model: str, target: str
+) -> DataFrame:
+    """Publish a Parquet table of documents with the toxicity and quality that saved models give."""
+    toxicity = saved_models.load_toxicity(spark, toxicity_model)
+    quality = saved_models.load_quality(spark, quality_model)
+    scored = with_quality(with_toxicity(spark.read.parquet(source), toxicity), quality)
+    return publish_tables(spark, target, {"documents": scored})["documents"]
+
+
+def train_language_model(
+    spark: SparkSession, source: str, vocabulary: str, target: str, refinements: int = 1
+) -> str:
+    """Publish a model of a Parquet table of documents, on the pieces of a SentencePiece file."""
+    model = fit_language_model(spark.read.parquet(source), Pieces.load(vocabulary), refinements)
+    return saved_models.save_language_model(spark, model, target)
+
+
+def apply_language_model(spark: SparkSession, source: str, model: str, target: str) -> DataFrame:
+    """Publish the log-probabilities that a saved model gives a Parquet table of documents."""
+    loaded = saved_models.load_language_model(spark, model)
+    scores = score_documents(spark.read.parquet(source), loaded)
+    return publish_tables(spark, target, {"scores": scores})["scores"]
 
 
 def count_tokens(spark: SparkSession, source: str, rank_file: str, target: str) -> DataFrame:
@@ -35,12 +95,22 @@ def edit_documents(spark: SparkSession, edit_log: str, rank_file: str, target: s
     return publish_tables(spark, target, {"documents": edited})["documents"]
 
 
+def _documents_and_labels(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_corpus_table(spark, data_dir, name) for name in ("documents", "labels")]
+
+
 JOBS = {
     "judge-urls": queries.url_verdicts,
+    "train-url-model": train_url_model,
     "apply-block-list": apply_block_list,
     "score-toxicity": queries.toxicity_scores,
     "score-quality": queries.quality_scores,
+    "train-toxicity": train_toxicity,
+    "train-quality": train_quality,
+    "apply-classifiers": apply_classifiers,
     "score-likelihood": queries.document_likelihoods,
+    "train-language-model": train_language_model,
+    "apply-language-model": apply_language_model,
     "find-near-duplicates": queries.near_duplicates,
     "find-repeats": queries.repeated_bytes,
     "find-leaks": queries.benchmark_leaks,
