@@ -4,10 +4,11 @@ Every stage takes the session, the documents that the stage before it kept, and
 which supplies labels and the benchmark. All stages accept empty tables, nulls in any column and
 repeated rows, and pass further columns on; the operators' own docstrings say with what result.
 
-    spark-submit corpus_pipeline.py DATA_DIR TARGET
+    spark-submit corpus_pipeline.py DATA_DIR TARGET [--keep-stages]
 """
 
 import argparse
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ from clickmill.llm.queries import SOURCE_WEIGHTS
 from clickmill.llm.repeated_passages import remove_repeats
 from clickmill.llm.toxicity import drop_toxic, fit_toxicity
 from clickmill.session import build_session
-from clickmill.storage.folders import new_folder
+from clickmill.sources.tables import small_table, table_path
+from clickmill.storage.folders import exists, new_folder
 from clickmill.storage.scratch import ScratchTables
 from clickmill.storage.workspace import scratch_path
 
@@ -81,9 +83,68 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     return spark.read.schema(mix.schema).parquet(target)
 
 
+def run_keeping_stages(spark: SparkSession, sf_dir: str, target: str) -> DataFrame:
+    """Keep each stage's output as ``<target>/<step>_<name>``, and return what each one kept.
+
+    A stage's folder appears only when whole, so a run that lost its whole application goes on
+    after the last finished stage when it is started again. It refuses to if an input file has
+    changed meanwhile. The report has ``documents`` and ``text_bytes`` by step; 0 is the input.
+    """
+    inputs = _input_files(spark, sf_dir)
+    if not exists(spark, f"{target}/inputs"):
+        _write_whole(inputs, f"{target}/inputs")
+    if not inputs.exceptAll(spark.read.parquet(f"{target}/inputs")).isEmpty():
+        raise ValueError(f"the stages in {target} were made from other input; name a new target")
+
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    sizes = [_size(docs, 0, "input")]
+    for step, (name, stage) in enumerate(STAGES, 1):
+        path = f"{target}/{step}_{name}"
+        if not exists(spark, path):
+            _write_whole(stage(spark, docs, sf_dir), path)
+        docs = spark.read.parquet(path)
+        sizes.append(_size(docs, step, name))
+    return reduce(DataFrame.union, sizes).orderBy("step")
+
+
+def _input_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each input table, one hash of its files' paths, sizes and times; no row is read."""
+
+    def fingerprint(name: str) -> int:
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        of_file = F.xxhash64("path", "length", "modificationTime")
+        return listing.load(table_path(sf_dir, name)).agg(F.bit_xor(of_file)).first()[0]
+
+    rows = [(name, fingerprint(name)) for name in ("documents", "labels", "benchmark")]
+    return small_table(spark, rows, "name string, fingerprint bigint")
+
+
+def _write_whole(table: DataFrame, path: str) -> None:
+    with new_folder(table.sparkSession, path) as folder:
+        table.write.parquet(folder.path)
+
+
+def _size(docs: DataFrame, step: int, stage: str) -> DataFrame:
+    return docs.agg(
+        F.lit(step).alias("step"),
+        F.lit(stage).alias("stage"),
+        F.count("*").alias("documents"),
+        F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("text_bytes"),
+    )
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
     parser.add_argument("target", help="a new folder for the mix")
+    parser.add_argument(
+        "--keep-stages",
+        action="store_true",
+        help="keep every stage below the target, and go on after those that are already there",
+    )
     arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.data_dir, arguments.target)
+    session = build_session("corpus pipeline")
+    if arguments.keep_stages:
+        run_keeping_stages(session, arguments.data_dir, arguments.target).show(truncate=False)
+    else:
+        run(session, arguments.data_dir, arguments.target)

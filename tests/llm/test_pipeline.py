@@ -36,6 +36,33 @@ def test_each_stage_removes_its_kind_of_planted_document(spark, data_dir, tmp_pa
         corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "mix"))
 
 
+def test_a_failed_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    source, target, calls = str(tmp_path), str(tmp_path / "stages"), []
+    for name in ("documents", "labels", "benchmark"):
+        documents(spark, ["a", "bé", None]).write.parquet(table_path(source, name))
+
+    def drop_first(spark, docs, sf_dir):
+        calls.append("drop_first")
+        return docs.where("doc_id > 0")
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("fail_once")
+        failing = docs.withColumn("text", F.raise_error("lost").cast("string"))
+        return failing if len(calls) == 2 else docs.where("text IS NULL")
+
+    stages = [(stage.__name__, stage) for stage in (drop_first, fail_once)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.run_keeping_stages(spark, source, target)
+    report = corpus_pipeline.run_keeping_stages(spark, source, target).collect()
+    assert report == [(0, "input", 3, 4), (1, "drop_first", 2, 3), (2, "fail_once", 1, 0)]
+    assert calls == ["drop_first", "fail_once", "fail_once"]
+
+    documents(spark, ["late"]).write.mode("append").parquet(table_path(source, "benchmark"))
+    with pytest.raises(ValueError, match="other input"):
+        corpus_pipeline.run_keeping_stages(spark, source, target)
+
+
 @pytest.mark.parametrize("is_empty", [False, True])
 def test_stages_pass_on_odd_rows_and_further_columns(spark, data_dir, tmp_path, is_empty):
     long = prose("long", 60_000)
