@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.operators.ranking import top_per_group
 from clickmill.operators.sizing import Sized, materialize
 from clickmill.sources.tables import spread_for_parsing, table_path
 
@@ -27,9 +28,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def key_columns(id_column: str = "doc_id") -> list[Column]:
     """The two columns of ``KEY``, never null, for rows with an id and a ``text``."""
+    own_id = F.col(id_column).cast("bigint")
+    # The hash tells a missing id from a real -1.
     return [
-        F.coalesce(F.col(id_column).cast("bigint"), F.lit(-1)).alias(KEY[0]),
-        F.xxhash64("text").alias(KEY[1]),
+        F.coalesce(own_id, F.lit(-1)).alias(KEY[0]),
+        F.xxhash64("text", F.when(own_id.isNull(), True)).alias(KEY[1]),
     ]
 
 
@@ -55,7 +58,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
 
     The ids with the smallest hashes are taken, so the sample does not depend on partitioning, and
     only ids are shuffled to draw it. Labels other than 0 and 1 and null texts are left out; of
-    conflicting labels for one id, 1 wins.
+    conflicting labels for one id, 1 wins. A repeated id gives its greatest text, once.
     """
     known = (
         labels.where(F.col(label).isin(0, 1))
@@ -68,4 +71,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
         for value in (0, 1)
     )
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
-    return materialize(texts.join(F.broadcast(negatives.union(positives)), "doc_id"))
+    drawn = texts.join(F.broadcast(negatives.union(positives)), "doc_id")
+    return materialize(top_per_group(drawn, ["doc_id"], [F.desc("text")], 1).drop("rank"))

@@ -95,7 +95,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
     """One row of each group: that with the smallest ``doc_id``, and then the greatest text.
 
-    Rows without an id or without words are in no group and stay. All columns are kept.
+    Rows without an id stay, and so does one row of each id without words. All columns are kept.
     """
     groups = near_duplicate_groups(docs, similarity)
     rows = docs.select("doc_id", F.struct("*").alias("document"))

@@ -37,7 +37,7 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of near duplicates, and all rows without words or id."""
+    """Keep the first of each group of near duplicates, and documents without words or id."""
     return drop_near_duplicates(docs)
 
 

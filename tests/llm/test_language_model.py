@@ -85,3 +85,10 @@ def test_empty_tables_train_and_score(spark):
     model = fit_language_model(documents(spark, []), Pieces.of(WEIGHTS, 1.0))
     assert score_documents(documents(spark, []), model).count() == 0
     assert_rows(score_documents(documents(spark, ["a b"]), model).drop("score"), [(0, 3, 0, 0.0)])
+
+
+def test_a_row_without_an_id_never_takes_that_of_an_equal_text(spark):
+    docs = documents(spark, [(None, "a b"), (-1, "a b"), (None, None), (-1, None)])
+    model = fit_language_model(docs, Pieces.of({b"a": 1.0}, 1.0), refinements=0)
+    scored = score_documents(docs, model).select("doc_id", "n_tokens").collect()
+    assert set(scored) == {(None, 3), (-1, 3), (None, 1), (-1, 1)}

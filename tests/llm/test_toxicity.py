@@ -68,3 +68,9 @@ def test_the_sample_is_bounded_per_class_and_skips_odd_labels(spark):
     labels = [(at, 0) for at in range(30)] + [(0, 1), (31, None), (32, 7), (None, 1), (99, 1)]
     sample = labelled_sample(documents(spark, ["x"] * 40), labels_of(spark, labels), "toxic", 5)
     assert sorted(row.label for row in sample.frame.collect()) == [0] * 5 + [1]
+
+
+def test_a_repeated_id_gives_the_sample_one_text(spark):
+    docs = documents(spark, [*((1, f"text {at % 7}") for at in range(100)), (1, None), (2, "x")])
+    sample = labelled_sample(docs, labels_of(spark, [(1, 1), (2, 0)]), "toxic", 5)
+    assert sorted(sample.frame.collect()) == [(1, "text 6", 1), (2, "x", 0)]
