@@ -5,6 +5,9 @@ windows that an item and a document share at one alignment form an *occurrence*.
 slots are consistent: what the item calls by one value, the document calls by one value too. So a
 question with other figures is caught, while text that fills the same frame at random is not.
 
+A window of nearly all slots would fit any table of figures. It is widened until it has enough
+ordinary words, and its item is also sought word for word, which needs no ordinary word at all.
+
 Nearly no window of a corpus is in the benchmark. A bit set of bounded size drops these in the
 task that cuts them, so the corpus is scanned but not shuffled. Equal items are matched as one, and
 get their ids back only once a leak is confirmed.
@@ -20,14 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.llm.corpus import KEY, KEY_SCHEMA, key_columns, with_findings
-from clickmill.llm.hashing import hash_windows
+from clickmill.llm.hashing import RangeHashes
 from clickmill.llm.templates import LITERAL, Tokens, template_tokens
 from clickmill.llm.texts import Columns, as_lists, carried, map_texts
 from clickmill.operators.arrays import positions_in_runs
 from clickmill.operators.lookup import lookup
 from clickmill.operators.sizing import Sized, materialize
 
-_WINDOW_SCHEMA = "template bigint, position int, width int, tokens int, slots array<bigint>"
+_WINDOW_SCHEMA = "template bigint, position int, slots array<bigint>"
+_ITEM_SCHEMA = "spelling bigint, tokens int, width int, verbatim boolean, length int, head bigint"
 _BITS_PER_WINDOW = 1024
 _MOST_BITS = 1 << 28
 
@@ -36,8 +40,9 @@ _MOST_BITS = 1 << 28
 class Matching:
     """What counts as a leak of an item.
 
-    Windows have ``window`` tokens, of which ``min_literals`` must be ordinary words; a shorter item
-    is one window. Consistent occurrences must cover ``min_tokens`` of the item's tokens, or all.
+    Windows have ``window`` tokens; a shorter item is one window. Slots may take other values only
+    in a window with ``min_literals`` ordinary words, so one with fewer is widened to that many.
+    Consistent and verbatim occurrences must cover ``min_tokens`` of the item's tokens, or all.
     Consistency is 1 if the slot values of item and document correspond one to one. The default
     leaves room for a value that is repeated in the item by chance.
     """
@@ -60,7 +65,8 @@ def find_leaks(
     ``leaked_tokens`` is the most tokens found of one item, and ``reparameterised`` says whether a
     slot had another value than in the item.
 
-    Null and empty texts, and items with too few ordinary words, match nothing. Long texts are
+    Items with too few ordinary words match wherever their own words and figures stand in order.
+    Null and empty texts, and those of nothing but punctuation, match nothing. Long texts are
     searched whole. Every row is judged by its own text, whatever its ``doc_id``. Equal items are
     all listed; an item without an id contaminates but is not listed. With an empty benchmark every
     document is clean, and an empty table stays empty.
@@ -87,13 +93,12 @@ def drop_contaminated(
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Sized:
     spellings = materialize(_spellings(benchmark))
     items = materialize(_item_windows(spellings.frame, matching))
-    widths = [row.width for row in items.frame.select("width").distinct().collect()]
-    cut = partial(_likely_windows, widths=widths, bits=_bit_set(items), matching=matching)
+    lengths = dict(items.frame.groupBy("verbatim").agg(F.collect_set("length")).collect())
+    cut = partial(_likely_windows, lengths=lengths, bits=_bit_set(items), matching=matching)
     windows = map_texts(docs.select(*key_columns(), "text"), cut, f"{KEY_SCHEMA}, {_WINDOW_SCHEMA}")
-    wanted = items.select(
-        "template", "spelling", "tokens", item_position="position", item_slots="slots"
-    )
-    hits = lookup(windows.drop("tokens"), {"template": wanted}, costly=True)
+    described = ("template", "spelling", "tokens", "width", "verbatim")
+    wanted = items.select(*described, item_position="position", item_slots="slots")
+    hits = lookup(windows, {"template": wanted}, costly=True)
     ids = spellings.select("spelling", "item_id")
     leaked = lookup(_judge(hits, matching), {"spelling": ids}, costly=True)
     return materialize(
@@ -114,28 +119,67 @@ def _spellings(benchmark: DataFrame) -> DataFrame:
 
 
 def _item_windows(spellings: DataFrame, matching: Matching) -> DataFrame:
-    """The windows of each distinct spelling, however many items have it."""
+    """The windows of each distinct spelling, however many items have it.
+
+    A window covers ``width`` tokens. Its ``template`` is the hash of ``length`` symbols, or of that
+    many words if it is ``verbatim``, and its ``head`` that of the first ``window`` of these.
+    """
 
     def cut(batch: pa.RecordBatch) -> Columns:
         tokens = template_tokens(batch["text"])
-        own_widths = np.minimum(np.bincount(tokens.owners), matching.window)[tokens.owners]
-        templates, symbols = np.zeros(len(own_widths), np.uint64), tokens.symbols
-        for width in np.unique(own_widths):
-            hashes = hash_windows(symbols, width)
-            np.copyto(templates[: len(hashes)], hashes, where=own_widths[: len(hashes)] == width)
-        starts = np.arange(len(templates))
-        owners, columns = _describe(tokens, starts, own_widths, templates, matching)
-        return {**carried(batch, ("spelling",), owners), **columns}
+        bounds, verbatim = _item_bounds(tokens, matching)
+        hashes = RangeHashes(np.append(tokens.symbols, tokens.wording))
+        starts, stops = np.where(verbatim, len(tokens.kinds) + tokens.word_offsets[bounds], bounds)
+        templates = hashes.at(starts, stops - starts)
+        owners, columns = _describe(tokens, bounds, verbatim, templates, matching)
+        return {
+            **carried(batch, ("spelling",), owners),
+            **columns,
+            "tokens": np.bincount(tokens.owners)[owners],
+            "verbatim": verbatim,
+            "length": stops - starts,
+            "head": hashes.at(starts, np.minimum(stops - starts, matching.window)),
+        }
 
     distinct = spellings.select("spelling", "text").distinct()
-    return map_texts(distinct, cut, f"spelling bigint, {_WINDOW_SCHEMA}")
+    return map_texts(distinct, cut, f"{_ITEM_SCHEMA}, {_WINDOW_SCHEMA}")
+
+
+def _item_bounds(tokens: Tokens, matching: Matching) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and stops of windows that cover every token, and whether each is verbatim."""
+    counts = np.bincount(tokens.owners)
+    starts = np.arange(len(tokens.owners))
+    stops = starts + np.minimum(counts, matching.window)[tokens.owners]
+    plain = np.stack([starts, stops])[:, stops <= np.cumsum(counts)[tokens.owners]]
+
+    before_start, before_stop = np.searchsorted(np.flatnonzero(tokens.kinds == LITERAL), plain)
+    sparse = before_stop - before_start < matching.min_literals
+    framed = np.hstack([plain[:, ~sparse], _widened(tokens, matching)])
+    owners = tokens.owners[plain[0]]
+    return _side_by_side(framed, plain[:, np.isin(owners, owners[sparse])])
+
+
+def _widened(tokens: Tokens, matching: Matching) -> np.ndarray:
+    """The bounds of the windows with too few literals, widened to each side that has enough."""
+    window, enough, is_literal = matching.window, matching.min_literals, tokens.kinds == LITERAL
+    literals, before = np.flatnonzero(is_literal), np.append(0, np.cumsum(is_literal))
+    starts = np.flatnonzero(before[window:] - before[:-window] < enough)
+    stops = starts + window
+    first, last = before[stops] - enough, before[starts] + enough - 1
+    # A run from literal to literal would come from both of its ends.
+    to_left, to_right = (first >= 0) & ~is_literal[stops - 1], last < len(literals)
+    leftwards = np.stack([literals[first[to_left]], stops[to_left]])
+    rightwards = np.stack([starts[to_right], literals[last[to_right]] + 1])
+    bounds = np.hstack([leftwards, rightwards])
+    return bounds[:, _in_one_text(tokens, bounds)]
 
 
 def _bit_set(items: Sized) -> Broadcast:
-    """At most 32 MiB with one bit set for the low bits of each template."""
+    """At most 32 MiB with one bit set for the low bits of each template and head."""
     size = min(_MOST_BITS, 1 << (_BITS_PER_WINDOW * max(1, items.rows)).bit_length())
     filled = (
-        items.frame.select(F.col("template").bitwiseAND(size - 1).alias("bit"))
+        items.frame.select(F.explode(F.array("template", "head")).alias("hash"))
+        .select(F.col("hash").bitwiseAND(size - 1).alias("bit"))
         .groupBy(F.shiftright("bit", 6).alias("word"))
         .agg(F.expr("bit_or(shiftleft(1L, int(bit & 63)))").alias("bits"))
         .toArrow()
@@ -146,39 +190,91 @@ def _bit_set(items: Sized) -> Broadcast:
 
 
 def _likely_windows(
-    batch: pa.RecordBatch, widths: list[int], bits: Broadcast, matching: Matching
+    batch: pa.RecordBatch, lengths: dict[bool, list[int]], bits: Broadcast, matching: Matching
 ) -> Columns:
     tokens = template_tokens(batch["text"])
-    symbols, found = tokens.symbols, [np.zeros((3, 0), np.int64)]
-    for width in widths:
-        templates = hash_windows(symbols, width).view(np.int64)
-        places = templates & (8 * len(bits.value) - 1)
-        starts = np.flatnonzero(bits.value[places >> 3] >> (places & 7) & 1)
-        found.append(np.stack([starts, np.full_like(starts, width), templates[starts]]))
-    owners, columns = _describe(tokens, *np.hstack(found), matching)
+    framed, templates = _likely_frames(tokens, lengths.get(False, []), bits.value, matching)
+    quoted, wordings = _likely_quotes(tokens, lengths.get(True, []), bits.value, matching.window)
+    bounds, verbatim = _side_by_side(framed, quoted)
+    whole, hashes = _in_one_text(tokens, bounds), np.append(templates, wordings)
+    owners, columns = _describe(tokens, bounds[:, whole], verbatim[whole], hashes[whole], matching)
     return {**carried(batch, KEY, owners), **columns}
 
 
+def _likely_frames(
+    tokens: Tokens, lengths: list[int], bits: np.ndarray, matching: Matching
+) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds and hashes of the template windows that pass the bit set."""
+    hashes, everywhere = RangeHashes(tokens.symbols), np.arange(len(tokens.kinds))
+    widened = _widened(tokens, matching)
+    found = [widened[:, _passes(hashes.at(widened[0], widened[1] - widened[0]), bits)]]
+    for length in lengths:
+        if length <= matching.window:
+            found.append(_likely_runs(hashes, everywhere, length, bits))
+    bounds = np.hstack(found)
+    return bounds, hashes.at(bounds[0], bounds[1] - bounds[0])
+
+
+def _likely_quotes(
+    tokens: Tokens, lengths: list[int], bits: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The same for runs of words. Long ones share a scan: they start where a head passes."""
+    if not lengths:
+        return np.zeros((2, 0), np.int64), np.zeros(0, np.int64)
+    hashes, everywhere = RangeHashes(tokens.wording), np.arange(len(tokens.words))
+    heads = _likely_runs(hashes, everywhere, window, bits)[0]
+    starts, stops = np.hstack(
+        [_likely_runs(hashes, everywhere if n < window else heads, n, bits) for n in lengths]
+    )
+    first, last = np.searchsorted(tokens.word_offsets, [starts, stops - 1], "right") - 1
+    return np.stack([first, last + 1]), hashes.at(starts, stops - starts)
+
+
+def _likely_runs(
+    hashes: RangeHashes, starts: np.ndarray, length: int, bits: np.ndarray
+) -> np.ndarray:
+    starts = starts[: np.searchsorted(starts, hashes.size - length, "right")]
+    starts = starts[_passes(hashes.at(starts, length), bits)]
+    return np.stack([starts, starts + length])
+
+
+def _passes(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    places = hashes & (8 * len(bits) - 1)
+    return (bits[places >> 3] >> (places & 7) & 1).astype(bool)
+
+
+def _in_one_text(tokens: Tokens, bounds: np.ndarray) -> np.ndarray:
+    return tokens.owners[bounds[0]] == tokens.owners[bounds[1] - 1]
+
+
+def _side_by_side(framed: np.ndarray, quoted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds of template windows and of verbatim ones, and which are the latter."""
+    return np.hstack([framed, quoted]), np.repeat([False, True], [framed.shape[1], quoted.shape[1]])
+
+
 def _describe(
-    tokens: Tokens, starts: np.ndarray, widths: np.ndarray, hashes: np.ndarray, matching: Matching
+    tokens: Tokens, bounds: np.ndarray, verbatim: np.ndarray, hashes: np.ndarray, matching: Matching
 ) -> tuple[np.ndarray, Columns]:
-    """The texts and columns of those windows that lie in one text and have enough literals."""
+    """The texts and columns of the windows. A verbatim one has no slots to fill.
+
+    A widened window with a slot at one end covers only the ``window`` tokens there. Narrower ones
+    cover the rest, so a long run of slots is not repeated for each window in it.
+    """
+    starts, stops = bounds
+    is_slot = tokens.kinds != LITERAL
+    stops = np.where(is_slot[starts], np.minimum(stops, starts + matching.window), stops)
+    starts = np.where(is_slot[stops - 1], np.maximum(starts, stops - matching.window), starts)
+
     counts = np.bincount(tokens.owners)
     owners = tokens.owners[starts]
-    positions = starts - (np.cumsum(counts) - counts)[owners]
-    slots = np.flatnonzero(tokens.kinds != LITERAL)
+    slots = np.flatnonzero(is_slot)
     first_slots = np.searchsorted(slots, starts)
-    slot_counts = np.searchsorted(slots, starts + widths) - first_slots
-
-    usable = positions + widths <= counts[owners]
-    usable &= widths - slot_counts >= matching.min_literals
-    slot_counts = slot_counts[usable]
-    filled = slots[np.repeat(first_slots[usable], slot_counts) + positions_in_runs(slot_counts)]
-    return owners[usable], {
-        "template": hashes[usable].view(np.int64),
-        "position": positions[usable],
-        "width": widths[usable],
-        "tokens": counts[owners[usable]],
+    slot_counts = np.where(verbatim, 0, np.searchsorted(slots, stops) - first_slots)
+    filled = slots[np.repeat(first_slots, slot_counts) + positions_in_runs(slot_counts)]
+    return owners, {
+        "template": hashes,
+        "position": starts - (np.cumsum(counts) - counts)[owners],
+        "width": stops - starts,
         "slots": as_lists(tokens.values[filled].view(np.int64), slot_counts),
     }
 
@@ -187,15 +283,17 @@ def _judge(hits: DataFrame, matching: Matching) -> DataFrame:
     """The spellings that each document leaks. No group exceeds what one text has of one item."""
     item = ("spelling", "tokens")
     first = F.col("item_position")
-    occurrences = hits.groupBy(*KEY, *item, F.col("position") - first).agg(
+    occurrences = hits.groupBy(*KEY, *item, "verbatim", F.col("position") - first).agg(
         F.collect_set(F.sequence(first, first + F.col("width") - 1)).alias("covered"),
         F.collect_set(F.arrays_zip("item_slots", "slots")).alias("bindings"),
     )
     occurrences = occurrences.withColumns(
-        {name: F.array_distinct(F.flatten(name)) for name in ("covered", "bindings")}
+        {"covered": F.array_distinct(F.flatten("covered")), "bindings": F.flatten("bindings")}
     )
     values = (F.size(F.array_distinct(f"bindings.{side}")) for side in ("item_slots", "slots"))
-    consistent = F.least(*values) >= matching.min_consistency * F.size("bindings")
+    # Spark finds distinct structs by comparing all with all, but distinct numbers with a set.
+    pairs = F.array_distinct(F.transform("bindings", lambda binding: F.xxhash64(binding)))
+    consistent = F.least(*values) >= matching.min_consistency * F.size(pairs)
     changed = F.exists("bindings", lambda binding: binding["item_slots"] != binding["slots"])
     found = (
         occurrences.where(consistent)

@@ -9,6 +9,8 @@ ODD = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
+_INVERSE_OF_ODD = np.uint64(pow(int(ODD), -1, 1 << 64))
+
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -58,6 +60,21 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return scramble(windows)
 
 
+class RangeHashes:
+    """Hashes of runs of consecutive hashes, at a cost that does not grow with their lengths."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.size = len(hashes)
+        powers = np.cumprod(np.full(self.size, ODD))
+        self._sums = np.append(np.uint64(0), np.cumsum(hashes * powers))
+        self._inverses = np.cumprod(np.full(self.size, _INVERSE_OF_ODD))
+
+    def at(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        """The signed hash of each non-empty run; equal runs get equal ones wherever they lie."""
+        sums = (self._sums[starts + lengths] - self._sums[starts]) * self._inverses[starts]
+        return scramble(sums + np.asarray(lengths, np.uint64)).view(np.int64)
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Whether each row differs from the one before it in any of the columns."""
     differs = np.zeros(len(columns[0]), bool)

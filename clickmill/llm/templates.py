@@ -63,11 +63,16 @@ _CLASSES = _CLASSES.astype(np.uint8)
 
 
 class Tokens(NamedTuple):
-    """For each token its kind, the hash of what it says, and the number of its text."""
+    """For each token its kind, the hash of what it says, and the number of its text.
+
+    A slot may consist of several ``words``. Those of a token lie between two ``word_offsets``.
+    """
 
     kinds: np.ndarray
     values: np.ndarray
     owners: np.ndarray
+    words: np.ndarray
+    word_offsets: np.ndarray
 
     @property
     def symbols(self) -> np.ndarray:
@@ -75,6 +80,11 @@ class Tokens(NamedTuple):
         placeholders = scramble(np.arange(_COMMON, dtype=np.uint64))
         return np.where(self.kinds == LITERAL, self.values, placeholders[self.kinds])
 
+    @property
+    def wording(self) -> np.ndarray:
+        """A hash of each word in any case, which differs from the word's symbol in a template."""
+        return ~self.words
+
 
 def _lexicon() -> tuple[pd.Index, np.ndarray]:
     """The hashes of the listed words, and their kinds followed by that of all other words."""
@@ -117,4 +127,5 @@ def template_tokens(texts: pa.Array) -> Tokens:
     firsts = np.flatnonzero(opens)
     part_no = positions_in_runs(np.diff(firsts, append=len(values))).view(np.uint64)
     joined = np.add.reduceat(values * (2 * part_no + 1), firsts)
-    return Tokens(kinds[firsts], joined, words.owners[firsts])
+    word_offsets = np.append(firsts, len(values))
+    return Tokens(kinds[firsts], joined, words.owners[firsts], values, word_offsets)

@@ -1,3 +1,5 @@
+import random
+
 import pyarrow as pa
 import pytest
 
@@ -46,7 +48,8 @@ def test_copies_and_reparameterised_items_leak_and_nothing_else(spark, request,
         f"{prose('long', 150_000)} {SHORT}, {RENAMED}": ([1, 3], True),
         SCRAMBLED: ([], False),
         " ".join(words[5:17]): ([], False),
-        "Is 7 + 5? the same as 8 + 4?": ([], False),
+        "Is 7 + 5? the same as 8 + 4?": ([4], False),
+        "Is 9 + 3? the same as 8 + 4?": ([], False),
         prose(3, 500): ([], False),
         "": ([], False),
         None: ([], False),
@@ -58,6 +61,59 @@ def test_copies_and_reparameterised_items_leak_and_nothing_else(spark, request,
     assert all(row.contaminated == bool(row.leaked_items) for row in found)
 
 
+def test_items_with_many_slots_and_few_words_leak(spark):
+    # The questions and their people are made up for the test.
+    run = "{} ran {} {} on {} and {} {} on {}. How far did she run?"
+    ran = run.format("Mary", 3, "km", "Monday", 5, "km", "Tuesday")
+    paid = "Mary paid $5 and Tom paid $7. How much did they pay?"
+    owes = "Ana owes Bob $4 and Cid $9"
+    figures = [str(figure) for figure in range(100_000, 105_000)]
+    series = f"Find the mean of {', '.join(figures)}"
+    expected = {
+        ran: ([10], 16, False),
+        f"{prose(1, 30)}. {ran.upper()} {prose(2, 30)}": ([10], 16, False),
+        run.format("Li Wei", 8, "miles", "Friday", 2, "miles", "Sunday"): ([10], 16, True),
+        run.format("Ada", 8, "km", "Ada", 8, "miles", "Ada"): ([], 0, False),
+        paid: ([11], 14, False),
+        owes: ([12], 9, False),
+        f"Today {owes} 2 times": ([12], 9, False),
+        "Eve owes Dan $1 and Tom $2": ([], 0, False),
+        "Ana owes Bob $4": ([], 0, False),
+        "and Cid $9": ([], 0, False),
+        series: ([13], 5004, False),
+        series.replace(" 1", " 2"): ([13], 5004, True),
+        f"Find the mean of {', '.join(map(str, range(20)))}": ([13], 24, True),
+        ", ".join(figures[9:22]): ([13], 13, False),
+        ", ".join(figures[9:21]): ([], 0, False),
+        ", ".join(map(str, range(1000, 30_000))): ([], 0, False),
+    }
+    items = benchmark(spark, *enumerate([ran, paid, owes, series], 10))
+    docs = documents(spark, expected).coalesce(1)
+    findings = ("leaked_items", "leaked_tokens", "reparameterised")
+    found = find_leaks(docs, items).select("text", *findings).collect()
+    assert {row.text: row[1:] for row in found} == expected
+    clean = {text for text, (leaked, _, _) in expected.items() if not leaked}
+    assert {row.text for row in drop_contaminated(docs, items).collect()} == clean
+
+
+def test_a_copy_leaks_wherever_the_slots_of_its_item_lie(spark):
+    def item(seed, shift):
+        draw = random.Random(seed)
+        parts = [f"{word}{'q' * seed}" for word in prose(seed, seed % 8).split()]
+        parts += [str(100 * seed + shift + at) for at in range(draw.randint(1, 30))]
+        draw.shuffle(parts)
+        return ", ".join(parts)
+
+    items = [(seed, item(seed, 0)) for seed in range(200)]
+    expected = {text: ([seed], text.count(",") + 1) for seed, text in items}
+    for seed, text in items:
+        expected[item(seed, 50)] = expected[text] if seed % 8 >= 4 else ([], 0)
+    found = find_leaks(
+        documents(spark, expected), small_table(spark, items, "item_id bigint, text string")
+    )
+    assert {row.text: (row.leaked_items, row.leaked_tokens) for row in found.collect()} == expected
+
+
 def test_each_row_is_judged_by_its_own_text(spark):
     nameless = prose("nameless", 30)
     clean = [(1, "fine"), (1, "fine"), (None, "also fine"), (2, None)]
