@@ -1,7 +1,8 @@
 """Allow or block URLs: by rule where one fits, else by boosted trees on what the URL looks like.
 
-Features and a short list of rules are column expressions and the trees are MLlib's, so judging a
-table is one scan without a shuffle. A block list of any length is given as a table and joined.
+Features and a short list of rules are column expressions, the statistics of suffixes are broadcast
+and the trees are MLlib's, so judging a table is one scan without a shuffle. A block list of any
+length is given as a table and joined.
 """
 
 from collections.abc import Sequence
@@ -17,6 +18,7 @@ from clickmill.models.boosting import TreeSettings, fit_trees
 from clickmill.models.classification import with_probability
 from clickmill.operators.lookup import lookup
 from clickmill.operators.sizing import Sized, materialize
+from clickmill.sources.tables import small_table
 from clickmill.storage.workspace import checkpoint_with_totals
 
 ALLOW, BLOCK = "allow", "block"
@@ -26,9 +28,6 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _TRAINING_PARTITIONS = 8
 
-# The suffixes with statistics of their own are this many of the most frequent.
-_MOST_SUFFIXES = 256
-
 # A suffix's share of blocked URLs starts from the overall share, at the weight of so many URLs.
 # One with fewer URLs gets no statistics, since they would give away these URLs' own labels.
 _PRIOR_URLS = 10
@@ -107,12 +106,10 @@ def fit_url_model(
         .groupBy("suffix")
         .agg((F.sum("label") + _PRIOR_URLS * share) / (seen + _PRIOR_URLS), seen)
         .where(F.col("seen") >= _PRIOR_URLS)
-        .orderBy(F.desc("seen"), "suffix")
-        .limit(_MOST_SUFFIXES)
     )
-    suffixes = {suffix: (own_share, count) for suffix, own_share, count in frequent.collect()}
-    features = _feature_vector(UrlModel(None, share, suffixes))
-    trees = fit_trees(sample.select("label", features.alias("features")), settings)
+    suffixes = {suffix: (own, count) for suffix, own, count in sorted(frequent.collect())}
+    described = _with_features(sample, UrlModel(None, share, suffixes))
+    trees = fit_trees(described.select("label", "features"), settings)
     return UrlModel(trees, share, suffixes)
 
 
@@ -133,7 +130,7 @@ def judge_urls(
     if model.trees is None:
         scored = rows.withColumn("probability", F.lit(model.blocked_share))
     else:
-        scored = with_probability(model.trees, rows.withColumn("features", _feature_vector(model)))
+        scored = with_probability(model.trees, _with_features(rows, model))
     by_model = F.when(F.col("probability") >= threshold, BLOCK).otherwise(ALLOW)
     added = {
         "host": F.col("host"),
@@ -197,14 +194,21 @@ def _suffixes() -> list[Column]:
     ]
 
 
-def _feature_vector(model: UrlModel) -> Column:
+def _with_features(rows: DataFrame, model: UrlModel) -> DataFrame:
+    """Add the ``features`` of ``url``, ``host`` and ``path``."""
+    statistics = [(suffix, *values) for suffix, values in model.suffixes.items()]
+    # The training sample bounds this table, and a broadcast leaves the sample's layout as it is.
+    known = small_table(rows.sparkSession, statistics, "suffix string, share double, seen bigint")
     features = list(lexical_features(F.col("url"), F.col("host"), F.col("path")).values())
-    shares, counts = zip((model.blocked_share, 0), *model.suffixes.values())
-    known, shares, counts = F.lit(list(model.suffixes)), F.lit(list(shares)), F.lit(list(counts))
-    for suffix in _suffixes():
-        place = F.array_position(known, suffix)
-        features += [shares[place], F.log1p(counts[place])]
-    return array_to_vector(F.array(*(feature.cast("double") for feature in features)))
+    joined = rows
+    for number, suffix in enumerate(_suffixes()):
+        key, share, seen = (f"{name}_{number}" for name in known.columns)
+        table = F.broadcast(known.toDF(key, share, seen))
+        joined = joined.join(table, suffix == F.col(key), "left")
+        features.append(F.coalesce(share, F.lit(model.blocked_share)))
+        features.append(F.log1p(F.coalesce(seen, F.lit(0))))
+    vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
+    return joined.select(*rows.columns, vector.alias("features"))
 
 
 def _with_parts(rows: DataFrame) -> DataFrame:

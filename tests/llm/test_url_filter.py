@@ -115,3 +115,18 @@ def test_trees_judge_unseen_urls_like_the_labelled_ones(spark):
     assert {row.url: row.verdict == "block" for row in judged[:-3]} == unseen
     assert all(0 <= row.block_score <= 1 and row.rule is None for row in judged)
     assert judge_urls(pages_of(spark, []), URL_RULES, model).count() == 0
+
+
+def test_every_domain_with_enough_examples_is_judged_by_them(spark):
+    draw = random.Random(0)
+    blocked = {f"site{number}.example": draw.random() < 0.5 for number in range(600)}
+    examples = [
+        (f"http://{host}/{page}", label) for host, label in blocked.items() for page in "abcdefghij"
+    ]
+    examples += [(f"http://rare.example/{page}", True) for page in "abcdefghi"]
+    labelled = small_table(spark, examples, "url string, blocked boolean")
+    model = fit_url_model(labelled, settings=TreeSettings(trees=3))
+    judged = judge_urls(pages_of(spark, [f"http://{host}/k" for host in blocked]), [], model)
+    verdicts = [(row.host, row.verdict == "block") for row in judged.collect()]
+    assert sorted(verdicts) == sorted(blocked.items())
+    assert set(model.suffixes) == {"1:example", "/:", *(f"2:{host}" for host in blocked)}
