@@ -10,9 +10,10 @@ from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions import metrics
@@ -20,14 +21,21 @@ from clickmill.functions.splits import DEFAULT_SEED
 from clickmill.functions.vectors import dot
 from clickmill.operators.block_regression import PlacedObservations, Ridge, Vectors
 from clickmill.operators.lookup import lookup
+from clickmill.operators.paired_regression import GroupedObservations
 from clickmill.operators.search import top_scores
 from clickmill.operators.sizing import Sized, materialize
-from clickmill.session import concurrently
+from clickmill.session import broadcast_bytes, concurrently
 from clickmill.sources.tables import empty_table
 
 RANK = 10
 LIST_LENGTH = 10
 
+# However short a training, one half-step gets no more than one of this many shares of a broadcast.
+_LEAST_SHARES = 32
+
+# The ratings by ``key`` and ``other``, and any rows that bring the anchors of keys.
+_Side = tuple[Sized, DataFrame | None]
+
 
 @dataclass(frozen=True)
 class AlsSettings:
@@ -159,23 +167,60 @@ def alternate(
         yield from [(Vectors(spark, none),) * 2] * settings.iterations
         return
 
-    def place(key: str, other: str, saved: DataFrame | None) -> PlacedObservations:
-        rows = pairs.frame.withColumnsRenamed({key: "key", other: "other"})
-        if saved is not None:
-            rows = _with_anchor_rows(rows, saved.withColumnRenamed(key, "key"), anchors.inertia)
-        return PlacedObservations(rows)
+    def side(key: str, other: str, saved: DataFrame | None) -> _Side:
+        rows = pairs.select("observations", "weight", "target", key=key, other=other)
+        if saved is None:
+            return rows, None
+        return rows, _anchor_rows(rows.frame, saved.withColumnRenamed(key, "key"), anchors.inertia)
+
+    def first(keys: DataFrame) -> DataFrame:
+        return start(keys.toDF("item_id")).select(F.col("item_id").alias("key"), "features")
+
+    users = side("user_id", "item_id", anchors and anchors.users)
+    items = side("item_id", "user_id", anchors and anchors.items)
+    most_held = _most_held_vectors(spark, settings)
+    has_many_users = (
+        pairs.rows > most_held and pairs.frame.select("user_id").distinct().count() > most_held
+    )
+    grouped = GroupedObservations.of(*users) if has_many_users else None
+    if grouped is None:
+        yield from _alternate_by_side(users, items, settings, first, most_held)
+        return
+    ridge, (_, item_anchors) = Ridge(settings.rank, settings.regularisation), items
+    with grouped:
+        initial = first(grouped.routes.select("key"))
+        passes = grouped.alternate(ridge, initial, settings.implicit, item_anchors)
+        yield from islice(passes, settings.iterations)
+
+
+def _most_held_vectors(spark: SparkSession, settings: AlsSettings) -> int:
+    """How many vectors the driver may pass on: over all half-steps, no more than one broadcast."""
+    half_steps = max(_LEAST_SHARES, 2 * settings.iterations)
+    return broadcast_bytes(spark) // (half_steps * 8 * (settings.rank + 3))
+
+
+def _alternate_by_side(
+    user_side: _Side,
+    item_side: _Side,
+    settings: AlsSettings,
+    first: Callable[[DataFrame], DataFrame],
+    most_held: int,
+) -> Iterator[tuple[Vectors, Vectors]]:
+    """Solve each side from its own copy of the ratings, which suits ratings of any shape."""
+
+    def place(pairs: Sized, anchors: DataFrame | None) -> PlacedObservations:
+        rows = pairs.frame
+        if anchors is not None:
+            rows = rows.unionByName(anchors, allowMissingColumns=True).fillna(0)
+        return PlacedObservations(rows, most_held)
 
     def solve(side: PlacedObservations, others: Vectors) -> Vectors:
         unrated = others.gram_matrix(settings.rank) if settings.implicit else 0.0
         return side.solve(Ridge(settings.rank, settings.regularisation, unrated), others)
 
-    by_user, by_item = concurrently(
-        spark,
-        partial(place, "user_id", "item_id", anchors and anchors.users),
-        partial(place, "item_id", "user_id", anchors and anchors.items),
-    )
-    first = start(by_item.keys.toDF("item_id")).select(F.col("item_id").alias("key"), "features")
-    items = by_item.keep(first, settings.rank)
+    spark = user_side[0].frame.sparkSession
+    by_user, by_item = concurrently(spark, partial(place, *user_side), partial(place, *item_side))
+    items = by_item.keep(first(by_item.keys), settings.rank)
     with by_user, by_item:
         for _ in range(settings.iterations):
             users = solve(by_user, items)
@@ -183,11 +228,10 @@ def alternate(
             yield users, items
 
 
-def _with_anchor_rows(rows: DataFrame, saved: DataFrame, inertia: float) -> DataFrame:
-    """Give each key with a saved vector one more row, without weight, that brings this vector."""
+def _anchor_rows(rows: DataFrame, saved: DataFrame, inertia: float) -> DataFrame:
+    """For each key with a saved vector one more row, without weight, that brings this vector."""
     keys = rows.groupBy("key").agg(
         F.min("other").alias("other"),
         F.sum(float(inertia) * F.pow("target", 2) / F.col("observations")).alias("pull"),
     )
-    anchored = keys.join(saved.select("key", F.col("features").alias("anchor")), "key")
-    return rows.unionByName(anchored, allowMissingColumns=True).fillna(0)
+    return keys.join(saved.select("key", F.col("features").alias("anchor")), "key")

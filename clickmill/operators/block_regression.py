@@ -5,8 +5,8 @@ vectors move, and a key is solved in the block where it lies. Just the first and
 block may go on in others, so only their partial equations are sent on and added up. A key with a
 third of all observations thus costs no task more than any other.
 
-Size decides how vectors travel, never what is computed: a side that was measured small goes whole
-to every task, and a large one is shuffled to the blocks that mention it.
+Size decides how vectors travel, never what is computed: a side that was measured tiny goes whole
+through the driver to every task, and any other is shuffled to the blocks that mention it.
 """
 
 from collections.abc import Iterator
@@ -22,16 +22,16 @@ from pyspark.sql import functions as F
 
 from clickmill.operators.arrays import in_blocks, lengths, to_lists, to_matrix
 from clickmill.operators.least_squares import gram_matrix
-from clickmill.session import broadcast_bytes, shuffle_partitions, task_rows
+from clickmill.session import shuffle_partitions, task_rows
 from clickmill.storage.workspace import checkpoint
 
-_SOLVED = "key bigint, features array<double>, explained double"
-_RESULT = f"{_SOLVED}, equations array<double>"
+SOLVED = "key bigint, features array<double>, explained double"
+_RESULT = f"{SOLVED}, equations array<double>"
 
 
 @dataclass(frozen=True)
 class Vectors:
-    """``features`` by ``key``: an Arrow table if they fit a broadcast, else a stored frame."""
+    """``features`` by ``key``: an Arrow table if they are few, else a frame."""
 
     spark: SparkSession
     rows: pa.Table | DataFrame
@@ -65,9 +65,10 @@ class Ridge:
     regularisation: float
     background: np.ndarray | float = 0.0
 
-    def solve_block(self, rows: pa.Table, ids: pd.Index, vectors: np.ndarray) -> pa.Table:
-        """The solutions of a block's inner keys, and the ``equations`` of its first and last."""
-        rows = rows.sort_by("key")
+    def equations(
+        self, rows: pa.Table, ids: pd.Index, vectors: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of rows that are sorted by key, and what the rows add to their equations."""
         keys, firsts = np.unique(rows["key"].to_numpy(), return_index=True)
         seen = vectors[ids.get_indexer(rows["other"].to_numpy())].T.copy()
         terms = np.vstack([seen * rows["weight"].to_numpy(), rows["target"].to_numpy()])
@@ -82,11 +83,15 @@ class Ridge:
             places, pulls = np.searchsorted(keys, anchored["key"]), anchored["pull"].to_numpy()
             equations[places, :, -2] += pulls[:, None] * to_matrix(anchored["anchor"])
             equations[places, :, -1] += pulls[:, None]
+        return keys, equations
 
+    def solve_block(self, rows: pa.Table, ids: pd.Index, vectors: np.ndarray) -> pa.Table:
+        """The solutions of a block's inner keys, and the ``equations`` of its first and last."""
+        keys, equations = self.equations(rows.sort_by("key"), ids, vectors)
         borders = sorted({0, len(keys) - 1})
         flat = to_lists(equations[borders].reshape(len(borders), -1))
         unfinished = pa.table({"key": keys[borders], "equations": flat})
-        solved = self._solve(keys[1:-1], equations[1:-1])
+        solved = self.solve(keys[1:-1], equations[1:-1])
         return pa.concat_tables([solved, unfinished], promote_options="default")
 
     def solve_borders(self, parts: pa.Table) -> pa.Table:
@@ -94,9 +99,9 @@ class Ridge:
         keys, places = np.unique(parts["key"].to_numpy(), return_inverse=True)
         sums = np.zeros((len(keys), self.size * (self.size + 2)))
         np.add.at(sums, places, to_matrix(parts["equations"]))
-        return self._solve(keys, sums.reshape(len(keys), self.size, -1))
+        return self.solve(keys, sums.reshape(len(keys), self.size, -1))
 
-    def _solve(self, keys: np.ndarray, equations: np.ndarray) -> pa.Table:
+    def solve(self, keys: np.ndarray, equations: np.ndarray) -> pa.Table:
         """Without an anchor, ``explained`` is by how much x lowers the sum of squared errors."""
         right, penalties = equations[:, :, -2], equations[:, :, -1]
         left = equations[:, :, :-2] + self.background + penalties[:, None] * np.eye(self.size)
@@ -106,10 +111,14 @@ class Ridge:
 
 
 class PlacedObservations(AbstractContextManager):
-    """Rows for ``Ridge``, at least one, stored in the order of their bigint ``key``."""
+    """Rows for ``Ridge``, at least one, stored in the order of their bigint ``key``.
+
+    The driver holds the keys' vectors only if they are no more than ``most_held``.
+    """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, most_held: int):
         self._spark = rows.sparkSession
+        self._most_held = most_held
         # A key's equations are about as large as 64 small rows.
         self._block_rows = max(1, task_rows(self._spark) // 64)
         ranges = rows.repartitionByRange("key", "other").sortWithinPartitions("key", "other")
@@ -123,8 +132,7 @@ class PlacedObservations(AbstractContextManager):
     def keep(self, vectors: DataFrame, size: int) -> Vectors:
         """Compute one vector for each key, and keep them where their size allows."""
         # Each block adds two rows of equations, as large as ``size`` vectors each.
-        rows = self._key_count + 2 * size * self._full_blocks
-        fits = rows * 8 * (size + 3) <= broadcast_bytes(self._spark)
+        fits = self._key_count + 2 * size * self._full_blocks <= self._most_held
         return Vectors(self._spark, vectors.toArrow() if fits else checkpoint(vectors))
 
     def solve(self, ridge: Ridge, others: Vectors) -> Vectors:
@@ -144,7 +152,7 @@ class PlacedObservations(AbstractContextManager):
             return ridge.solve_borders(parts)
 
         parts = results.select("key", "equations").dropna().groupBy("key")
-        borders = checkpoint(parts.applyInArrow(finish, _SOLVED))
+        borders = checkpoint(parts.applyInArrow(finish, SOLVED))
         inner = results.drop("equations").dropna(subset="features")
         return Vectors(self._spark, inner.union(borders))
 

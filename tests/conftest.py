@@ -64,3 +64,19 @@ def nothing_fits(spark):
     }
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def collected_vectors(spark, monkeypatch):
+    """The bytes of each table with ``features`` that is brought to the driver."""
+    frame_type, sizes = type(spark.range(0)), []
+    to_arrow = frame_type.toArrow
+
+    def record(frame):
+        table = to_arrow(frame)
+        if "features" in table.column_names:
+            sizes.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(frame_type, "toArrow", record)
+    return sizes

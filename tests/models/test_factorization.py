@@ -3,8 +3,10 @@ import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
-from clickmill.models.factorization import AlsSettings, fit_factors
+from clickmill.models.factorization import AlsSettings, Anchors, fit_factors
 from clickmill.models.recommender import Recommender
+from clickmill.operators.paired_regression import GroupedObservations
+from clickmill.operators.sizing import measure
 from clickmill.session import BROADCAST_BYTES, TASK_ROWS, session_settings
 from clickmill.sources.tables import small_table
 from tests.support import assert_rows, ridge
@@ -83,6 +85,34 @@ def test_one_seed_gives_one_model_at_every_size_and_partitioning(spark):
     assert not np.allclose(predictions({}, seed=2), expected, atol=1e-2)
 
 
+@pytest.mark.parametrize("implicit, anchored", [(False, False), (True, False), (False, True)])
+def test_many_users_of_few_items_get_the_same_model_without_the_driver(
+    spark, collected_vectors, implicit, anchored
+):
+    ratings = spark.range(2400).selectExpr(
+        "id % 600 - 9 AS user_id", "pmod(xxhash64(id), 9) AS item_id", "1F + id % 7 AS rating"
+    )
+    saved = spark.range(-2, 6).selectExpr("id", "array(float(id / 9), 0.5F, -0.25F) AS features")
+    anchors = Anchors(saved.toDF("user_id", "features"), saved.toDF("item_id", "features"), 5.0)
+    settings = AlsSettings(iterations=3, rank=3, implicit=implicit)
+    with session_settings(spark, {BROADCAST_BYTES: 40_000, TASK_ROWS: 1000}):
+        model = fit_factors(ratings, settings, anchors if anchored else None)
+    assert collected_vectors == []
+
+    expected = fit_factors(ratings, settings, anchors if anchored else None)
+    for sides in ((model.users, expected.users), (model.items, expected.items)):
+        found, wanted = map(vectors_of, sides)
+        assert found.keys() == wanted.keys()
+        np.testing.assert_allclose([found[key] for key in wanted], [*wanted.values()], atol=1e-5)
+
+
+@pytest.mark.parametrize("key, other", [("if(id < 600, 0, id)", "id % 9"), ("id % 600", "id")])
+def test_huge_users_and_unshared_items_are_not_grouped(spark, key, other):
+    pairs = measure(spark.range(2400).selectExpr(f"{key} AS key", f"{other} AS other"))
+    with session_settings(spark, {TASK_ROWS: 2000}):
+        assert GroupedObservations.of(pairs) is None
+
+
 def test_ids_may_exceed_32_bits(spark):
     ratings = small_table(spark, random_ratings(first_user=2**40), SCHEMA)
     assert fit_factors(ratings, AlsSettings(iterations=2)).rmse(ratings) < 0.5
