@@ -31,3 +31,8 @@ def test_comparing_recommenders(spark, shop, collected_vectors):
     methods = goods.recommender_backtest(spark, shop).collect()
     assert [method.user_count for method in methods] == [USERS] * 4
     assert sum(collected_vectors) <= LIMIT
+
+
+def test_recommending_from_implicit_feedback(spark, shop, collected_vectors):
+    assert goods.implicit_recommender(spark, shop).count() == 10 * USERS
+    assert sum(collected_vectors) <= LIMIT
