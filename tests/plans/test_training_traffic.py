@@ -36,3 +36,8 @@ def test_comparing_recommenders(spark, shop, collected_vectors):
 def test_recommending_from_implicit_feedback(spark, shop, collected_vectors):
     assert goods.implicit_recommender(spark, shop).count() == 10 * USERS
     assert sum(collected_vectors) <= LIMIT
+
+
+def test_retraining(spark, shop, collected_vectors):
+    assert goods.retrain_and_publish(spark, shop).count() == USERS + ITEMS
+    assert sum(collected_vectors) <= LIMIT
