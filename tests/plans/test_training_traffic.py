@@ -41,3 +41,8 @@ def test_recommending_from_implicit_feedback(spark, shop, collected_vectors):
 def test_retraining(spark, shop, collected_vectors):
     assert goods.retrain_and_publish(spark, shop).count() == USERS + ITEMS
     assert sum(collected_vectors) <= LIMIT
+
+
+def test_training_with_held_out_pairs(spark, shop, collected_vectors):
+    assert goods.recommender_training(spark, shop).count() == CLICKS_PER_USER * USERS
+    assert sum(collected_vectors) <= LIMIT
