@@ -5,8 +5,9 @@ from datetime import timedelta
 import pytest
 
 from clickmill.plans.goods import queries as goods
+from clickmill.plans.movies import queries as movies
 from clickmill.session import BROADCAST_BYTES, session_settings
-from tests.support import NOON, add_rows, event
+from tests.support import NOON, add_lines, add_rows, event
 
 USERS, ITEMS, CLICKS_PER_USER = 300, 16, 4
 
@@ -46,3 +47,16 @@ def test_retraining(spark, shop, collected_vectors):
 def test_training_with_held_out_pairs(spark, shop, collected_vectors):
     assert goods.recommender_training(spark, shop).count() == CLICKS_PER_USER * USERS
     assert sum(collected_vectors) <= LIMIT
+
+
+def test_searching_movie_settings(spark, shop, collected_vectors):
+    # Ratings made up for the test.
+    lines = [
+        f"{user}::{(user + step) % ITEMS}::{1 + user * step % 5}.0::{step}"
+        for user in range(USERS)
+        for step in range(CLICKS_PER_USER)
+    ]
+    add_lines(shop, "rating_lines", lines)
+    trials = movies.parameter_search(spark, shop).collect()
+    assert [trial.scored_rows for trial in trials] == [USERS] * 6
+    assert sum(collected_vectors) <= LIMIT
