@@ -6,6 +6,7 @@ import pytest
 
 from clickmill.plans.goods import queries as goods
 from clickmill.plans.movies import queries as movies
+from clickmill.plans.serving import queries as serving
 from clickmill.session import BROADCAST_BYTES, session_settings
 from tests.support import NOON, add_lines, add_rows, event
 
@@ -60,3 +61,20 @@ def test_searching_movie_settings(spark, shop, collected_vectors):
     trials = movies.parameter_search(spark, shop).collect()
     assert [trial.scored_rows for trial in trials] == [USERS] * 6
     assert sum(collected_vectors) <= LIMIT
+
+
+@pytest.fixture
+def shop_with_model(shop):
+    """A saved recommender made up for the test, which knows every user and item."""
+    for codes, factors, prefix, count in (
+        ("saved_users", "user_factors", "u", USERS),
+        ("saved_goods", "goods_factors", "g", ITEMS),
+    ):
+        add_rows(shop, codes, [(key, f"{prefix}{key}") for key in range(count)])
+        add_rows(shop, factors, [(key, [(1 + key % 7) / 8] * 10) for key in range(count)])
+    return shop
+
+
+def test_comparing_lists_after_a_refresh(spark, shop_with_model, collected_vectors):
+    assert serving.list_changes(spark, shop_with_model).where("status = 'served'").count() == USERS
+    assert sum(collected_vectors) <= LIMIT
