@@ -78,3 +78,8 @@ def shop_with_model(shop):
 def test_comparing_lists_after_a_refresh(spark, shop_with_model, collected_vectors):
     assert serving.list_changes(spark, shop_with_model).where("status = 'served'").count() == USERS
     assert sum(collected_vectors) <= LIMIT
+
+
+def test_refreshing(spark, shop_with_model, collected_vectors):
+    assert goods.recommender_refresh(spark, shop_with_model).count() == USERS + ITEMS
+    assert sum(collected_vectors) <= LIMIT
