@@ -1,5 +1,6 @@
 """Gradient-boosted trees for two classes, alone or as the features of a linear model."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -9,8 +10,14 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.splits import DEFAULT_SEED
 from clickmill.functions.vectors import sparse_vector
+from clickmill.session import task_rows
 from clickmill.storage.workspace import shared_folder
 
+# MLlib holds a bin for every slot of a row, even a sparse one. This many weigh as much as one of
+# the small rows that ``task_rows`` counts, and what it holds beside them as much as this many rows.
+_SLOTS_PER_SMALL_ROW = 4
+_SMALL_ROWS_BESIDE_SLOTS = 8
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -35,7 +42,27 @@ def fit_trees(rows: DataFrame, settings: TreeSettings = DEFAULT_TREES) -> GBTCla
         stepSize=settings.learning_rate,
         seed=settings.seed,
     )
-    return trainer.fit(rows)
+    return trainer.fit(_in_bounded_partitions(rows.select("label", "features")))
+
+
+def _in_bounded_partitions(rows: DataFrame) -> DataFrame:
+    """The rows, dealt anew if a task could not hold its partition in the form that MLlib trains on.
+
+    Spark cuts files by their compressed size, which for sparse vectors is a tiny part of that.
+    """
+    spark, first = rows.sparkSession, rows.first()
+    if first is None:
+        return rows
+    weight = len(first.features) // _SLOTS_PER_SMALL_ROW + _SMALL_ROWS_BESIDE_SLOTS
+    most_rows = max(1, task_rows(spark) // weight)
+    sizes = rows.groupBy(F.spark_partition_id()).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    if largest <= most_rows:
+        return rows
+    cores = spark.sparkContext.defaultParallelism
+    dealt = rows.repartition(cores * math.ceil(total / (cores * most_rows)))
+    # MLlib finds its thresholds in rows drawn by position, and a shuffle delivers in any order.
+    return dealt.sortWithinPartitions(F.xxhash64("label", "features"))
 
 
 def with_staged_log_odds(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
