@@ -4,12 +4,23 @@ No other module touches Py4J, so this is the one to check when Spark is upgraded
 """
 
 from contextlib import closing
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 
+class Split(NamedTuple):
+    """A row goes left if its ``slot`` is at most ``threshold``; None stands for a leaf."""
+
+    slot: int
+    threshold: float
+    left: "Split | None"
+    right: "Split | None"
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` for any location that the session can read."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -38,3 +49,15 @@ def observed_totals(frame: DataFrame, name: str) -> list[float]:
 def drop_training_summary(spark: SparkSession, model: LogisticRegressionModel) -> None:
     """Free a model of its summary, which would take the session along to every scoring task."""
     model._java_obj.setSummary(spark._jvm.scala.Option.empty())
+
+
+def tree_splits(tree: DecisionTreeRegressionModel) -> Split | None:
+    """The splits of a tree over continuous features, from its root."""
+
+    def read(node: JavaObject) -> Split | None:
+        if node.numDescendants() == 0:
+            return None
+        split, children = node.split(), (node.leftChild(), node.rightChild())
+        return Split(split.featureIndex(), split.threshold(), *map(read, children))
+
+    return read(tree._java_obj.rootNode())

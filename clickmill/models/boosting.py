@@ -1,23 +1,32 @@
 """Gradient-boosted trees for two classes, alone or as the features of a linear model."""
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.functions.metrics import sigmoid
 from clickmill.functions.splits import DEFAULT_SEED
 from clickmill.functions.vectors import sparse_vector
+from clickmill.jvm import Split, tree_splits
+from clickmill.models.logistic import LinearClassifier, Settings, fit_logistic
 from clickmill.session import task_rows
-from clickmill.storage.workspace import shared_folder
+from clickmill.storage.workspace import checkpoint, shared_folder
 
 # MLlib holds a bin for every slot of a row, even a sparse one. This many weigh as much as one of
 # the small rows that ``task_rows`` counts, and what it holds beside them as much as this many rows.
 _SLOTS_PER_SMALL_ROW = 4
 _SMALL_ROWS_BESIDE_SLOTS = 8
 
+# MLlib scales a feature by a variance that counts a weighted row as one draw. With no row above one
+# of this many shares of all weight, that is the variance of the single rows to within such a share.
+_WEIGHT_SHARES = 1_000_000
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -79,14 +88,64 @@ def with_staged_log_odds(model: GBTClassificationModel, rows: DataFrame) -> Data
 
 def leaves_as_features(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
     """Add ``leaves``, the leaf reached in each tree, and replace ``features`` by their marks."""
-    trees, leaves_per_tree = model.getNumTrees, 2 ** model.getMaxDepth()
     only_leaves = {model.leafCol: "leaves", model.probabilityCol: "", model.rawPredictionCol: ""}
     reached = model.transform(rows, only_leaves).select(
         *rows.columns, vector_to_array(F.col("leaves")).cast("array<int>").alias("leaves")
     )
+    return reached.withColumn("features", _leaf_marks(model))
+
+
+def _leaf_marks(model: GBTClassificationModel) -> Column:
+    trees, leaves_per_tree = model.getNumTrees, 2 ** model.getMaxDepth()
     slots = F.array(*(F.col("leaves")[tree] + tree * leaves_per_tree for tree in range(trees)))
-    marks = sparse_vector(trees * leaves_per_tree, slots, F.array_repeat(F.lit(1.0), trees))
-    return reached.withColumn("features", marks)
+    return sparse_vector(trees * leaves_per_tree, slots, F.array_repeat(F.lit(1.0), trees))
+
+
+def reached_leaves(model: GBTClassificationModel, columns: Sequence[str]) -> list[Column]:
+    """The leaf reached in each tree by features that are plain columns, one for each slot."""
+
+    def descend(split: Split | None, numbers: Iterator[int]) -> str:
+        if split is None:
+            return str(next(numbers))
+        left, right = descend(split.left, numbers), descend(split.right, numbers)
+        return f"if(`{columns[split.slot]}` <= double('{split.threshold!r}'), {left}, {right})"
+
+    return [F.expr(descend(tree_splits(tree), count())) for tree in model.trees]
+
+
+def fit_leaf_model(
+    model: GBTClassificationModel, rows: DataFrame, leaves: Sequence[Column], settings: Settings
+) -> LinearClassifier:
+    """Logistic regression of ``label`` on the marks of the leaves.
+
+    Rows with the same leaves and label are alike to it, so in a large table one weighted row stands
+    for many of them.
+    """
+    reached = rows.select("label", F.array(*leaves).alias("leaves"))
+    heaviest = math.ceil(rows.count() / _WEIGHT_SHARES)
+    if heaviest <= 1:
+        single = reached.withColumn("features", _leaf_marks(model))
+        return LinearClassifier.of(fit_logistic(single, settings))
+    groups = reached.groupBy("leaves", "label").count()
+    spread = groups.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    marked = checkpoint(spread.select("label", "count", _leaf_marks(model).alias("features")))
+    remaining = F.explode(F.sequence("count", F.lit(1), F.lit(-heaviest))).alias("remaining")
+    weighted = marked.select("label", "features", remaining).select(
+        "label", "features", F.least("remaining", F.lit(heaviest)).alias("weight")
+    )
+    return LinearClassifier.of(fit_logistic(weighted, settings, {"weightCol": "weight"}))
+
+
+def leaf_probability(leaf_model: LinearClassifier, leaves: Sequence[Column]) -> Column:
+    """The probability of class 1 that a model of their marks gives the leaves."""
+    per_tree = len(leaf_model.weights) // len(leaves)
+    weights = (
+        F.lit(leaf_model.weights[tree * per_tree : (tree + 1) * per_tree])[leaf]
+        for tree, leaf in enumerate(leaves)
+    )
+    # As a chain of additions, all trees would become one method, too long for the JVM to compile.
+    log_odds = F.aggregate(F.array(*weights), F.lit(0.0), lambda total, weight: total + weight)
+    return sigmoid(log_odds + leaf_model.intercept)
 
 
 def read_tree_nodes(spark: SparkSession, saved_model: str) -> DataFrame:

@@ -7,10 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.models.boosting import fit_trees, leaves_as_features
-from clickmill.models.classification import with_probability
+from clickmill.models.boosting import fit_leaf_model, fit_trees, leaf_probability, reached_leaves
 from clickmill.models.factorization import LIST_LENGTH
-from clickmill.models.logistic import fit_logistic
 from clickmill.models.recommender import Recommender
 from clickmill.operators.lookup import lookup
 from clickmill.operators.ranking import top_per_group
@@ -21,7 +19,7 @@ from clickmill.plans.serving.lists import known_sides
 from clickmill.session import concurrently
 from clickmill.sources.documents import read_event_documents
 from clickmill.storage.versions import publish_tables
-from clickmill.storage.workspace import checkpoint, checkpoint_with_totals
+from clickmill.storage.workspace import cached, checkpoint, checkpoint_with_totals
 
 _EARLIER = ("pair_clicks", "user_clicks", "item_clicks")
 _EVER = ("pair_total", "user_total", "item_total")
@@ -89,12 +87,11 @@ def _with_probabilities(candidates: DataFrame) -> DataFrame:
     if lowest == highest:
         return rows.withColumns({"fitted": F.col("label"), "probability": F.col("label")})
 
-    def described(frame: DataFrame, counts: tuple[str, ...]) -> DataFrame:
-        return frame.withColumn("features", array_to_vector(F.array("score", *counts)))
-
-    trees = fit_trees(described(rows, _EARLIER))
-    training = leaves_as_features(trees, described(rows, _EARLIER))
-    leaf_model = fit_logistic(training, _LEAF_SETTINGS)
-    fitted = with_probability(leaf_model, training).withColumnRenamed("probability", "fitted")
-    current = described(fitted.drop("leaves"), _EVER)
-    return with_probability(leaf_model, leaves_as_features(trees, current))
+    earlier, ever = ("score", *_EARLIER), ("score", *_EVER)
+    with cached(rows.select("label", *earlier)) as training:
+        trees = fit_trees(training.withColumn("features", array_to_vector(F.array(*earlier))))
+        leaves = reached_leaves(trees, earlier)
+        leaf_model = fit_leaf_model(trees, training, leaves, _LEAF_SETTINGS)
+    fitted = leaf_probability(leaf_model, leaves)
+    probability = leaf_probability(leaf_model, reached_leaves(trees, ever))
+    return rows.withColumns({"fitted": fitted, "probability": probability})

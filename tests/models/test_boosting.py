@@ -1,8 +1,11 @@
+import numpy as np
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from clickmill.models import boosting
+from clickmill.models.classification import with_probability
+from clickmill.models.logistic import TO_OPTIMUM, fit_logistic
 from clickmill.session import TASK_ROWS, session_settings
 from tests.support import assert_same_rows
 
@@ -28,3 +31,25 @@ def test_a_large_partition_is_dealt_out_before_trees_are_trained(spark, monkeypa
     sizes = training.groupBy(F.spark_partition_id()).count()
     assert max(size for _, size in sizes.collect()) <= 300
     assert boosting.fit_trees(rows).rdd.getNumPartitions() == 1
+
+
+def test_weighted_leaves_give_the_probabilities_of_single_rows(spark, monkeypatch):
+    rows, settings, seen = labelled_rows(spark), {"regParam": 0.01, **TO_OPTIMUM}, []
+    trees = boosting.fit_trees(rows, boosting.TreeSettings(trees=2, depth=2))
+    marked = boosting.leaves_as_features(trees, rows)
+    expected = with_probability(fit_logistic(marked, settings), marked)
+
+    def count_and_fit(weighted, *layers):
+        seen.extend(weighted.agg(F.count("*"), F.sum("weight")).first())
+        return fit_logistic(weighted, *layers)
+
+    monkeypatch.setattr(boosting, "_WEIGHT_SHARES", 1000)
+    monkeypatch.setattr(boosting, "fit_logistic", count_and_fit)
+    leaves = boosting.reached_leaves(trees, COLUMNS)
+    leaf_model = boosting.fit_leaf_model(trees, rows, leaves, settings)
+    found = boosting.leaf_probability(leaf_model, leaves)
+    both = expected.select("probability", found.alias("found")).toPandas()
+    fitted_rows, weight = seen
+    assert fitted_rows < 1100 and weight == 3000
+    assert expected.where(F.col("leaves") != F.array(*leaves)).isEmpty()
+    np.testing.assert_allclose(both.found, both.probability, atol=1e-4)
