@@ -172,7 +172,8 @@ class PlacedObservations(AbstractContextManager):
             return ridge.solve_block(block, ids, vectors)
 
         blocks, routes = self._blocks_and_routes
-        routed = routes.join(others.withColumnRenamed("key", "id"), "id")
+        # Left to itself, Spark would broadcast a side of some megabytes anew for every solution.
+        routed = routes.join(others.withColumnRenamed("key", "id").hint("merge"), "id")
         needed = routed.select(F.explode("blocks").alias("block"), "id", "features")
         return blocks.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(solve, _RESULT)
 
