@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.functions.metrics import rmse
 from clickmill.functions.splits import TEST, TRAIN, on_side, random_side
 from clickmill.models.factorization import (
     LIST_LENGTH,
@@ -63,7 +64,11 @@ def train_recommender(
         partial(checkpoint, audit_pairs(indexed.pairs, (indexed.users.rows, indexed.items.rows))),
     )
     saved = _with_ids(model, indexed).publish(model_folder, {"audit": audit}).factor_model()
-    return TrainingRun(audit, saved.rmse(ratings.where(on_side(TEST))), saved.predict(ratings))
+    # Stored, so that the model's vectors travel once however often the predictions are read.
+    predictions = checkpoint(saved.predict(ratings))
+    error = rmse(F.col("rating"), F.col("prediction"))
+    (test_rmse,) = predictions.where(on_side(TEST)).agg(error).first()
+    return TrainingRun(audit, test_rmse, predictions)
 
 
 def retrain_recommender(

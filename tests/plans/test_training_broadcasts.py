@@ -7,7 +7,9 @@ from contextlib import redirect_stdout
 import pytest
 
 from clickmill.models.factorization import AlsSettings, fit_factors
+from clickmill.plans.goods import training
 from clickmill.session import BROADCAST_BYTES, session_settings
+from tests.support import add_rows, event
 
 # Clicks made up for the test: as many goods as users, so that few users share an item.
 IDS = range(300)
@@ -52,3 +54,19 @@ def test_fitting_implicit_feedback_on_many_goods_broadcasts_nothing(spark, store
     model = fit_factors(ratings, AlsSettings(iterations=2, implicit=True))
     assert model.users.rows == model.items.rows == 300
     assert broadcast_columns(stored) == set()
+
+
+@pytest.fixture
+def clicks(tmp_path):
+    events = [event(at, f"u{user}", f"g{item}") for at, (user, item) in enumerate(PAIRS)]
+    return add_rows(tmp_path, "event_docs", events)
+
+
+def test_reading_predictions_does_not_send_the_model_again(spark, clicks, tmp_path):
+    run = training.train_recommender(spark, clicks, str(tmp_path / "model"), AlsSettings(1))
+    rows = run.predictions.collect()
+    scored = [row for row in rows if row.side == "test" and row.prediction is not None]
+    squares = [(row.rating - row.prediction) ** 2 for row in scored]
+    assert len(rows) == len(PAIRS)
+    assert run.test_rmse == pytest.approx((sum(squares) / len(squares)) ** 0.5)
+    assert broadcast_columns([run.predictions]) == set()
