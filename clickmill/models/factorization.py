@@ -234,4 +234,5 @@ def _anchor_rows(rows: DataFrame, saved: DataFrame, inertia: float) -> DataFrame
         F.min("other").alias("other"),
         F.sum(float(inertia) * F.pow("target", 2) / F.col("observations")).alias("pull"),
     )
-    return keys.join(saved.select("key", F.col("features").alias("anchor")), "key")
+    # Spark judges saved vectors by their compressed files, and would broadcast all of them.
+    return keys.join(saved.select("key", F.col("features").alias("anchor")).hint("merge"), "key")

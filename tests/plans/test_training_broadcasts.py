@@ -8,6 +8,7 @@ import pytest
 
 from clickmill.models.factorization import AlsSettings, fit_factors
 from clickmill.plans.goods import training
+from clickmill.plans.serving import queries as serving
 from clickmill.session import BROADCAST_BYTES, session_settings
 from tests.support import add_rows, event
 
@@ -70,3 +71,20 @@ def test_reading_predictions_does_not_send_the_model_again(spark, clicks, tmp_pa
     assert len(rows) == len(PAIRS)
     assert run.test_rmse == pytest.approx((sum(squares) / len(squares)) ** 0.5)
     assert broadcast_columns([run.predictions]) == set()
+
+
+@pytest.fixture
+def shop(clicks, tmp_path):
+    """The clicks beside a recommender made up for the test, which knows every user and item."""
+    for codes, factors, prefix in (
+        ("saved_users", "user_factors", "u"),
+        ("saved_goods", "goods_factors", "g"),
+    ):
+        add_rows(tmp_path, codes, [(key, f"{prefix}{key}") for key in IDS])
+        add_rows(tmp_path, factors, [(key, [(1 + key % 7) / 8] * 10) for key in IDS])
+    return str(tmp_path)
+
+
+def test_comparing_lists_does_not_broadcast_the_anchors(spark, shop, stored):
+    assert serving.list_changes(spark, shop).where("status = 'served'").count() == len(IDS)
+    assert not broadcast_columns(stored) & {"anchor", "pull"}
