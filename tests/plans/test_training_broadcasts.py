@@ -63,6 +63,12 @@ def clicks(tmp_path):
     return add_rows(tmp_path, "event_docs", events)
 
 
+def test_retraining_on_many_goods_broadcasts_only_the_id_tables(spark, clicks, tmp_path, stored):
+    run = training.retrain_recommender(spark, clicks, str(tmp_path / "model"), AlsSettings(2))
+    assert run.recommender.known_users().count() == len(IDS)
+    assert broadcast_columns(stored) == {"user_id", "user_code", "item_id", "item_code"}
+
+
 def test_reading_predictions_does_not_send_the_model_again(spark, clicks, tmp_path):
     run = training.train_recommender(spark, clicks, str(tmp_path / "model"), AlsSettings(1))
     rows = run.predictions.collect()
