@@ -128,7 +128,7 @@ def fit_factors(
         )
         features = F.array(*(draw / 1024 for draw in draws))
         if anchors is not None:
-            items = items.join(anchors.items, "item_id", "left")
+            items = items.join(anchors.items.hint("merge"), "item_id", "left")
             features = F.coalesce("features", features)
         return items.withColumn("features", features)
 

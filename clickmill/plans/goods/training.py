@@ -118,7 +118,8 @@ def _goods_to_go_on_from(saved: Recommender) -> DataFrame:
     if None in mean:
         return vectors
     features = F.coalesce("features", F.lit(list(mean))).alias("features")
-    return saved.saved_goods.join(vectors, "item_id", "left").select("item_id", features)
+    goods = saved.saved_goods.join(vectors.hint("merge"), "item_id", "left")
+    return goods.select("item_id", features)
 
 
 def recommend_from_implicit_feedback(clicks: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:

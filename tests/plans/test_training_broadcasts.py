@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from clickmill.models.factorization import AlsSettings, fit_factors
+from clickmill.plans.goods import queries as goods
 from clickmill.plans.goods import training
 from clickmill.plans.serving import queries as serving
 from clickmill.session import BROADCAST_BYTES, session_settings
@@ -94,3 +95,8 @@ def shop(clicks, tmp_path):
 def test_comparing_lists_does_not_broadcast_the_anchors(spark, shop, stored):
     assert serving.list_changes(spark, shop).where("status = 'served'").count() == len(IDS)
     assert not broadcast_columns(stored) & {"anchor", "pull"}
+
+
+def test_refreshing_broadcasts_no_vectors(spark, shop, stored):
+    assert goods.recommender_refresh(spark, shop).count() == 2 * len(IDS)
+    assert not broadcast_columns(stored) & {"anchor", "features", "blocks"}
