goods_coclick_neighbors: shuffle each user's goods as one list of ids

Symptom: Finding the goods that the same users clicked shuffled 48 MB for 30 MB of events.
Evidence: 35 MB came from one step, which grouped each user's goods twice, joined the two halves and sent them to the counting tasks as structs.
Fix: Gather each list once and send plain ids, among which a task finds its own goods. Very busy goods and very active users are still spread over tasks, and nothing new is broadcast.
Effect: at 1 GB of input CPU 399 -> 349 s, shuffle 0.81 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 177 -> 177 MB; at 6 GB of input CPU 1099 -> 962 s, shuffle 5.33 -> 3.38 GB, spill 0.85 -> 0.31 GB, read 0.44 -> 0.44 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 396 -> 306 s, shuffle 0.55 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 155 -> 155 MB.

@@ -6,6 +6,7 @@ Joining the links with themselves would give a group of n members n * n rows. In
   that touch it, multiplies them out as a sparse matrix and emits only each member's best.
 * A task works through many stripes but receives each list once, so the shuffle follows the size
   of the cluster and not the number of stripes.
+* Lists travel as plain ids, among which a task finds its own members by their hash.
 * A member with too much work for one stripe is split over several, whose counts are added up.
 * The widest groups are never multiplied out. Each becomes one bit in the signature of its
   members, and two members share as many of them as their signatures share bits.
@@ -16,7 +17,7 @@ import math
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.operators.arrays import flatten, lengths, positions_in_runs
@@ -54,11 +55,17 @@ def top_cooccurrences(links: DataFrame, limit: int) -> DataFrame:
     members = Sized(stored, *size)
 
     stripes = max(spark.sparkContext.defaultParallelism, math.ceil(work / stripe_work))
-    narrow_links = lookup(links.where(is_narrow), {"member": members})
+    lanes = F.ceil(F.col("work") / max(1, stripe_work // 4))
+    narrow_links = lookup(links.where(is_narrow), {"member": members}).withColumn("lanes", lanes)
     tasks = min(stripes, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    dealt = _deal_to_tasks(narrow_links, tasks, stripes, max(1, stripe_work // 4), narrow_size)
+    dealt = _deal_lists(narrow_links.where(F.col("size") <= narrow_size), tasks, stripes)
+    # Wide groups are left over only if the bits ran out.
+    if bit_count == _SIGNATURE_BITS:
+        left_over = narrow_links.where(F.col("size") > narrow_size)
+        dealt = dealt.unionByName(_deal_pieces(left_over, tasks, stripes, narrow_size))
+    received = _with_own_members(dealt.repartitionById(tasks, "task"), tasks, stripes)
     counts = (
-        _by_stripe(dealt.repartitionById(tasks, "task"))
+        _by_stripe(received)
         .groupBy("task", "stripe")
         .applyInArrow(lambda stripe: _count_stripe(stripe, limit), _COUNTS_SCHEMA)
     )
@@ -82,24 +89,90 @@ def _with_size_and_bit(links: DataFrame, narrow_size: int) -> tuple[DataFrame, i
     return checkpoint(lookup(lookup(links, {"group": sizes}), {"group": bits}, "left")), bits.rows
 
 
-def _deal_to_tasks(
-    links: DataFrame, tasks: int, stripes: int, lane_work: int, piece_size: int
-) -> DataFrame:
-    """One row per task and piece of a group: the task's ``own`` members and all ``others``."""
+def _stripe(member: Column, lane: Column, stripes: int) -> Column:
+    """The stripe that counts one lane of a member. A whole member has only lane 0."""
+    return F.pmod(F.xxhash64(member, lane.cast("bigint")), stripes)
+
+
+def _task(stripe: Column, tasks: int) -> Column:
+    return (stripe % tasks).cast("int")
+
+
+def _visitor(member: Column, signature: Column, split: Column, stripe: Column) -> Column:
+    """A member on its way to a stripe. Sorted in descending order, split ones come first."""
+    fields = {"split": split, "member": member, "signature": signature, "stripe": stripe}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _ids_and_signatures(entries: Column) -> tuple[Column, Column]:
+    """A list's ids as ``others``, and its ``signatures``, which are left empty if all are 0."""
+    # Not null: Spark is very slow to write long runs of null lists to Arrow.
+    signatures = F.when(F.array_max(entries.signature) > 0, entries.signature).otherwise(F.array())
+    return entries.member.alias("others"), signatures.alias("signatures")
+
+
+def _deal_lists(links: DataFrame, tasks: int, stripes: int) -> DataFrame:
+    """One row per group and task that counts any of its members.
+
+    The stripe of a split member does not follow from its id. Such members are the first ``placed``
+    of the list, and each is named among the ``guests`` of the task that counts it.
+    """
+
+    def visit(entry: Column) -> Column:
+        stripe = _stripe(entry.member, F.pmod(F.xxhash64("group"), entry.lanes), stripes)
+        return _visitor(entry.member, entry.signature, entry.lanes > 1, stripe)
+
+    entries = F.collect_list(F.struct("member", "signature", "lanes"))
+    visitors = F.sort_array(F.transform(entries, visit), asc=False).alias("visitors")
+    lists = (
+        links.groupBy("group")
+        .agg(visitors)
+        .select(
+            F.transform("visitors.stripe", lambda stripe: _task(stripe, tasks)).alias("tasks"),
+            F.filter("visitors", lambda visitor: visitor.split).alias("split"),
+            *_ids_and_signatures(F.col("visitors")),
+        )
+    )
+    guests = F.filter("split", lambda visitor: _task(visitor.stripe, tasks) == F.col("task"))
+    return lists.withColumn("task", F.explode(F.array_distinct("tasks"))).select(
+        "task", F.size("split").alias("placed"), guests.alias("guests"), "signatures", "others"
+    )
+
+
+def _deal_pieces(links: DataFrame, tasks: int, stripes: int, piece_size: int) -> DataFrame:
+    """One row per task and piece of a group that is too wide for one list.
+
+    A member has to meet the pieces that it is not in as well, so all members come as guests.
+    """
     pieces = F.ceil(F.col("size") / piece_size)
-    lanes = F.ceil(F.col("work") / lane_work)
-    lists = links.groupBy("group", F.pmod(F.xxhash64("member"), pieces).alias("piece")).agg(
-        F.collect_list(F.struct("member", "signature")).alias("others")
+    lists = (
+        links.groupBy("group", F.pmod(F.xxhash64("member"), pieces).alias("piece"))
+        .agg(F.collect_list(F.struct("member", "signature")).alias("entries"))
+        .select("group", "piece", *_ids_and_signatures(F.col("entries")))
     )
-    lane = F.pmod(F.xxhash64("group", "piece"), lanes)
-    visitor = F.struct("member", "signature", (lanes > 1).alias("split"), "stripe")
+    stripe = _stripe(F.col("member"), F.pmod(F.xxhash64("group", "piece"), "lanes"), stripes)
+    visitor = _visitor(F.col("member"), F.col("signature"), F.col("lanes") > 1, stripe)
     visits = (
         links.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        .withColumn("stripe", F.pmod(F.xxhash64("member", lane), stripes))
-        .groupBy("group", "piece", (F.col("stripe") % tasks).cast("int").alias("task"))
-        .agg(F.collect_list(visitor).alias("own"))
+        .groupBy("group", "piece", _task(stripe, tasks).alias("task"))
+        .agg(F.collect_list(visitor).alias("guests"))
     )
-    return visits.join(lists, ["group", "piece"]).select("task", "own", "others")
+    return visits.join(lists, ["group", "piece"]).select(
+        "task", F.size("others").alias("placed"), "guests", "signatures", "others"
+    )
+
+
+def _with_own_members(dealt: DataFrame, tasks: int, stripes: int) -> DataFrame:
+    """Add ``own``: the task's guests, and the members not yet placed whose id leads to it."""
+
+    def visit(member: Column, at: Column) -> Column:
+        stripe = _stripe(member, F.lit(0), stripes)
+        signature = F.coalesce(F.get("signatures", at), F.lit(0))
+        is_own = (at >= F.col("placed")) & (_task(stripe, tasks) == F.col("task"))
+        return F.when(is_own, _visitor(member, signature, F.lit(False), stripe))
+
+    found = F.array_compact(F.transform("others", visit))
+    return dealt.withColumn("own", F.concat("guests", found))
 
 
 def _by_stripe(dealt: DataFrame) -> DataFrame:
@@ -112,8 +185,8 @@ def _by_stripe(dealt: DataFrame) -> DataFrame:
         F.col("own.member").alias("members"),
         F.col("own.signature").alias("member_signatures"),
         F.col("own.split").alias("split"),
-        F.col("others.member").alias("neighbors"),
-        F.col("others.signature").alias("neighbor_signatures"),
+        F.col("others").alias("neighbors"),
+        F.col("signatures").alias("neighbor_signatures"),
     )
 
 
@@ -139,9 +212,11 @@ def _count_stripe(stripe: pa.Table, limit: int) -> pa.Table:
     apart = members[rows] != neighbors[columns]
     rows, columns, narrow = rows[apart], columns[apart], narrow[apart]
 
+    has_signatures = np.repeat(lengths(stripe["neighbor_signatures"]) > 0, widths)
+    neighbor_signatures = np.zeros(len(neighbors), np.int64)
+    neighbor_signatures[neighbor_codes[has_signatures]] = flatten(stripe["neighbor_signatures"])
     wide = np.bitwise_count(
-        per_code(member_codes, "member_signatures")[rows]
-        & per_code(neighbor_codes, "neighbor_signatures")[columns]
+        per_code(member_codes, "member_signatures")[rows] & neighbor_signatures[columns]
     ).astype(np.int64)
     # Cells come sorted by member and neighbour, and a stable sort keeps ties in that order.
     order = np.lexsort((-(narrow + wide), rows))

@@ -84,3 +84,47 @@ def test_a_list_is_shuffled_once_per_task_however_many_stripes_need_it(spark, mo
     ((shuffled, tasks),) = entries
     assert shuffled <= 80_000 * tasks and tasks <= 2 * spark.sparkContext.defaultParallelism
     assert not re.search("Exchange.*stripe", plan)
+
+
+def test_lists_are_gathered_once_and_travel_as_plain_ids(spark, monkeypatch):
+    frame_type, shuffled = type(spark.range(0)), []
+    repartition = frame_type.repartitionById
+
+    def record(frame, *placement):
+        shuffled.append(frame)
+        return repartition(frame, *placement)
+
+    monkeypatch.setattr(frame_type, "repartitionById", record)
+    links = spark.range(2000).selectExpr("id div 4 AS `group`", "if(id % 4 = 0, 0, id) AS member")
+    with session_settings(spark, {TASK_ROWS: 256}):
+        plan = physical_plan(top_cooccurrences(links, 3))
+    assert plan.count("Exchange hashpartitioning(group") == 1
+    (dealt,) = shuffled
+    assert dict(dealt.dtypes)["others"] == "array<bigint>"
+    assert dealt.where(F.size("signatures") > 0).isEmpty()
+    # Only the member that is in all 500 groups has to be named beside the lists.
+    assert_rows(dealt.select(F.inline("guests")).groupBy("member").count(), [(0, 500)])
+
+
+@pytest.mark.parametrize("wide_groups", [63, 64])
+def test_cooccurrences_where_groups_turn_wide_and_bits_run_out(spark, wide_groups):
+    draw = random.Random(wide_groups)
+    # With 256 rows for a task, a group is wide from nine members on.
+    sizes = [2, 8] * 40 + [9] * wide_groups
+    links = [
+        (group, member)
+        for group, size in enumerate(sizes)
+        for member in [-(2**40), *draw.sample(range(500), size - 1)]
+    ]
+    links += [(-1, 1000), (-1, 1001), (-2, 1000), (-2, 1001), (-2, -(2**40))]
+    with session_settings(spark, {TASK_ROWS: 256}):
+        found = top_cooccurrences(small_table(spark, links, "group int, member bigint"), 5)
+        assert_rows(found, cooccurrences_by_pairs(links, 5))
+
+
+@pytest.mark.usefixtures("each_setting")
+def test_cooccurrences_skip_null_keys_and_count_a_repeated_link_again(spark):
+    links = [("", 1), ("", 1), ("", 2), ("a", 2), ("a", 3), ("a", None), (None, 1), (None, 3)]
+    links += [("b", 4), ("b", None), ("c", 5), ("c", 5)]
+    found = top_cooccurrences(small_table(spark, links, "group string, member bigint"), 5)
+    assert_rows(found, [(1, 2, 2, 1), (2, 1, 2, 1), (2, 3, 1, 2), (3, 2, 1, 1)])

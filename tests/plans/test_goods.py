@@ -215,3 +215,11 @@ def test_implicit_lists_hold_more_own_clicks_than_the_most_popular_goods(spark,
     merged = rows.merge(pairs, "left")
     assert (merged.own_clicks == merged.rating.fillna(0)).all()
     assert (rows.own_clicks > 0).sum() >= pairs.item_code.value_counts().head(10).sum()
+
+
+def test_neighbors_ignore_missing_codes_and_repeated_clicks_but_not_empty_codes(spark, tmp_path):
+    # Clicks made up for the test.
+    clicks = [("", "a"), ("", ""), ("u", "a"), ("u", None), (None, "a"), (None, "b"), ("v", "b")]
+    add_clicks(tmp_path, clicks * 2)
+    found = queries.coclick_neighbors(spark, str(tmp_path))
+    assert_rows(found, [("", 1, "a", 1, 0.5**0.5), ("a", 1, "", 1, 0.5**0.5)])
